@@ -51,7 +51,9 @@ def property_clusters(table: DataFrame, k: int = 10) -> tuple[DataFrame, DataFra
     rows, n_rows = _standardise(table)
     if n_rows > 1:
         vectors = rows.withColumn("features", array_to_vector("point"))
-        model = KMeans(k=k, seed=SEED, initSteps=5, maxIter=40, tol=0.01, predictionCol="region")
+        model = KMeans(
+            k=k, seed=SEED, solver="row", initSteps=5, maxIter=40, tol=0.01, predictionCol="region"
+        )
         rows = materialize(model.fit(vectors).transform(vectors).drop("features"))
     else:
         rows = rows.withColumn("region", F.lit(0))

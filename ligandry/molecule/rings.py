@@ -6,7 +6,7 @@ from functools import lru_cache
 Bond = tuple[int, int]
 
 # A macrocycle through k symmetric rings has 2**k equally short routes, each of them a ring.
-MAX_EQUAL_ROUTES = 1024
+MAX_EQUAL_ROUTES = 256
 
 
 class InvalidStructure(ValueError):

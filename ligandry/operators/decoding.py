@@ -35,7 +35,8 @@ PARTS = {
 
 def decode_smiles(rows: DataFrame, *parts: str, text: str = "input_smiles") -> DataFrame:
     """Add ``error`` and the named ``PARTS``. Invalid text gets a reason and null parts."""
-    return _decode(rows, parts, text, structure_text.smiles_word(text), batches.decode_smiles)
+    decoded = _decode(rows, parts, structure_text.smiles_word(text), batches.decode_smiles)
+    return _unpack(decoded, parts, text, "decoded.error")
 
 
 def decode_lines(rows: DataFrame, *parts: str, text: str = "line_text") -> DataFrame:
@@ -47,8 +48,8 @@ def decode_records(rows: DataFrame, *parts: str, text: str = "record_text") -> D
     """Like ``decode_smiles``, for V2000 records."""
     tables = rows.withColumn("blocks", F.expr(structure_text.connection_table(text)))
     readable = "IF(blocks.error IS NULL, blocks.columns, NULL)"
-    decoded = _decode(tables, parts, text, readable, batches.decode_connection_tables)
-    return decoded.withColumn("error", F.expr("coalesce(blocks.error, error)")).drop("blocks")
+    decoded = _decode(tables, parts, readable, batches.decode_connection_tables)
+    return _unpack(decoded, parts, text, "coalesce(blocks.error, decoded.error)").drop("blocks")
 
 
 def valid_structures(rows: DataFrame, *parts: str, text: str = "input_smiles") -> DataFrame:
@@ -56,9 +57,7 @@ def valid_structures(rows: DataFrame, *parts: str, text: str = "input_smiles") -
     return decode_smiles(rows, *parts, text=text).where("error IS NULL").drop("error")
 
 
-def _decode(
-    rows: DataFrame, parts: Sequence[str], text: str, argument: str, decode_batch: Callable
-) -> DataFrame:
+def _decode(rows: DataFrame, parts: Sequence[str], argument: str, decode: Callable) -> DataFrame:
     if unknown := set(parts).difference(PARTS):
         raise ValueError(f"Unknown parts {sorted(unknown)}; choose from {list(PARTS)}")
     parts = list(dict.fromkeys(parts))
@@ -66,13 +65,16 @@ def _decode(
 
     @F.arrow_udf(", ".join(["error string", *[f"{part} {PARTS[part]}" for part in parts]]))
     def decode_structures(values: pa.Array) -> pa.Array:
-        return decode_batch(values, parts)
+        return decode(values, parts)
 
     # The mark keeps Spark from copying the call into every filter on its result.
-    decoded = rows.withColumn("decoded", decode_structures.asNondeterministic()(F.expr(argument)))
+    return rows.withColumn("decoded", decode_structures.asNondeterministic()(F.expr(argument)))
+
+
+def _unpack(decoded: DataFrame, parts: Sequence[str], text: str, reason: str) -> DataFrame:
     blank = f"decoded.error IS NOT NULL AND {structure_text.is_blank(text)}"
     columns = {part: F.expr(f"decoded.{part}") for part in parts}
-    columns["error"] = F.expr(f"IF({blank}, 'no structure text', decoded.error)")
+    columns["error"] = F.expr(f"IF({blank}, 'no structure text', {reason})")
     return decoded.withColumns(columns).drop("decoded")
 
 
