@@ -28,7 +28,7 @@ class StoredLibrary:
 
     def apply(self, changes: DataFrame) -> DataFrame:
         """Merge the changes that count. Return the others, with a ``reason``, for quarantine."""
-        distinct = spread(changes, "change_id").dropDuplicates(["change_id"])
+        distinct = spread(changes.distinct())
         new_text = "IF(change_kind = 'put', input_smiles, NULL)"
         reason = """CASE change_kind WHEN 'withdraw' THEN NULL WHEN 'put' THEN error
             ELSE 'unknown kind of change' END AS reason"""

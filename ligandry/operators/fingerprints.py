@@ -96,8 +96,7 @@ def tidy(fingerprints: DataFrame) -> DataFrame:
 
 def one_per_compound(fingerprints: DataFrame) -> DataFrame:
     """Tidy fingerprints without repeated rows, materialized for the joins that read them again."""
-    distinct = spread(fingerprints, "compound_id").dropDuplicates(["compound_id"])
-    return materialize(tidy(distinct))
+    return materialize(tidy(spread(fingerprints.dropDuplicates(["compound_id"]))))
 
 
 def with_representatives(prints: DataFrame, *apart: str) -> DataFrame:

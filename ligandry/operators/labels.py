@@ -18,7 +18,7 @@ def is_active(activity: str = "activity") -> str:
 
 def keyed_measurements(activities: DataFrame) -> DataFrame:
     """Each measurement once, with ``smiles`` made canonical, or null where it is invalid."""
-    distinct = spread(activities, "measurement_id").dropDuplicates(["measurement_id"])
+    distinct = spread(activities.dropDuplicates(["measurement_id"]))
     return decode_smiles(distinct, "smiles", text="smiles").drop("error")
 
 

@@ -55,7 +55,7 @@ def nearest_neighbours(
             "probe_id AS compound_id", "similarity AS bar", "target_id AS last_id"
         )
         probes = rows.where("asks").drop("sort_keys").join(bars, "compound_id", "left")
-        probes = materialize(spread(probes, "compound_id"))
+        probes = materialize(spread(probes))
         best = _leading(matches(probes, rows.where("answers"), threshold), wanted)
 
     lists = best.groupBy(F.expr("probe_id AS node")).agg(
@@ -105,7 +105,7 @@ def _with_sort_keys(rows: DataFrame, n_rows: int) -> DataFrame:
     """
     supply_workers(rows.sparkSession)
     n_orders = 2 + math.ceil(2 * (n_rows / _STRETCH) ** 0.27)
-    keyed = spread(rows, "compound_id").withColumn("sort_keys", minhash_keys("on_bits", n_orders))
+    keyed = spread(rows).withColumn("sort_keys", minhash_keys("on_bits", n_orders))
     return materialize(keyed.drop("node", "n_copies"))
 
 

@@ -57,11 +57,10 @@ def likely_pairs(prints: DataFrame, threshold: float, recall: float = 0.99) -> D
         .withColumn("bands", bitsets.minhash_keys("on_bits", n_bands))
         .drop("on_bits")
     )
-    signed = (
-        materialize(banded)
-        .selectExpr("*", "posexplode(bands) AS (band_no, band)")
-        .selectExpr("*", "xxhash64(spec, band_no, band) AS signature", "n_bits AS most_shared")
-    )
+    signatures = "transform(bands, (band, number) -> xxhash64(spec, number, band))"
+    signed = materialize(
+        banded.selectExpr("* EXCEPT (bands)", f"array_append({signatures}, whole) AS signatures")
+    ).selectExpr("*", "explode(signatures) AS signature", "n_bits AS most_shared")
     candidates = _candidates(signed, signed, n_words, TILE_ROWS, "p.compound_id > t.compound_id")
     return _as_pairs(_measure(candidates, prints, prints, threshold))
 
@@ -118,6 +117,7 @@ def _with_sketch(prints: DataFrame, n_words: int, threshold: float) -> DataFrame
         "compound_id",
         "on_bits",
         "xxhash64(fp_spec) AS spec",
+        "xxhash64(fp_spec, on_bits) AS whole",
         "double(size(on_bits)) AS n_bits",
         f"coalesce({bar}, {double(threshold)}) AS bar",
         f"coalesce({last_id}, {(1 << 63) - 1}) AS last_id",
@@ -153,29 +153,32 @@ def _prefix_signatures(ordered: DataFrame, least_shared: str, paired: bool) -> D
         rows = rows.selectExpr("*", f"explode({earlier}) AS partner")
         rows, partner = rows.where(f"(token ^ partner) & {_BIT_CLASSES - 1} = 0"), "partner"
     return rows.selectExpr(
-        "*",
+        *ordered.columns,
         f"xxhash64(spec, token, {partner}) AS signature",
         f"least(n_bits, n_bits - place + {extra}) AS most_shared",
-    )
+    ).union(ordered.selectExpr("*", "whole", "n_bits"))
 
 
 def _candidates(
     probes: DataFrame, targets: DataFrame, n_words: int, tile_rows: int, condition: str
 ) -> DataFrame:
-    """The distinct pairs that share a signature and that no cheap bound rules out."""
+    """The distinct pairs that share a signature and that no cheap bound rules out.
+
+    Equal sets share all signatures, so they are paired only under the hash of the ``whole`` set.
+    """
     words = [f"word{number}" for number in range(n_words)]
-    kept = ["signature", "compound_id", "n_bits", "most_shared", *words]
+    kept = ["signature", "compound_id", "whole", "n_bits", "most_shared", *words]
     # A pair must share this part of the sum of its sizes; a hair more to beat the probe's last id.
     share = f"bar / (1 + bar) - {_ROUNDING} AS share"
-    probes, targets = _tiled(
-        probes.selectExpr(*kept, share, "last_id"), targets.selectExpr(*kept), tile_rows
-    )
+    probes = probes.selectExpr(*kept, share, "last_id", "signature = whole AS by_whole")
+    probes, targets = _tiled(probes, targets.selectExpr(*kept), tile_rows)
     both = "(p.n_bits + t.n_bits)"
     needed = f"IF(t.compound_id > p.last_id, p.share + 2 * {_ROUNDING}, p.share) * {both}"
     differing = " + ".join(f"double(bit_count(p.{word} ^ t.{word}))" for word in words)
     on = f"""p.tile = t.tile
         AND least(p.most_shared, t.most_shared) >= p.share * {both}
         AND {both} - ({differing}) >= 2 * {needed}
+        AND (p.whole != t.whole OR p.by_whole)
         AND ({condition})"""
     pairs = probes.alias("p").join(targets.alias("t").hint("merge"), F.expr(on))
     pairs = pairs.selectExpr("p.compound_id AS probe_id", "t.compound_id AS target_id")

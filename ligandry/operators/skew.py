@@ -25,7 +25,7 @@ def salted_join(
     how: str = "inner",
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a ``lookup`` that has one row per key, and may be just as large.
+    """Join ``rows`` to a ``lookup`` that has only a few rows per key, but may be just as large.
 
     One pass with a bounded sketch finds the keys that would overload a task. Their rows are dealt
     out by ``row_id``, and their lookup rows are repeated to match. That pass reads ``rows``, or

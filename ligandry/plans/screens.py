@@ -8,6 +8,7 @@ from ligandry.operators.decoding import valid_structures
 from ligandry.operators.fingerprints import Fingerprinter, tidy
 from ligandry.operators.scaffolds import best_hops
 from ligandry.operators.screening import LOOSE, STRICT, TOP_N
+from ligandry.operators.skew import salted_join
 from ligandry.plans import inputs
 from ligandry.projects.steps import write_screen
 from ligandry.session import materialize, output_folder
@@ -60,6 +61,31 @@ def scaffold_hops(spark: SparkSession, data_dir: str, threshold: float = STRICT)
     return hops.select("query_id", "first_pos", "n_hops", "source_pos", "similarity")
 
 
+def candidate_analogues(
+    spark: SparkSession, data_dir: str, threshold: float = STRICT, top_n: int = 5
+) -> DataFrame:
+    """Screen the library with every proposed compound, to find close analogues already on hand.
+
+    Each library structure is named by its first entry. Each distinct candidate is screened once.
+    """
+    fingerprinter = Fingerprinter()
+
+    def described(entries: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        decoded = valid_structures(entries, "smiles", *fingerprinter.parts)
+        rows = materialize(fingerprinter.fingerprint_decoded(decoded, [key, "smiles"]))
+        return rows, rows.groupBy("smiles", "fp_spec", "on_bits").agg(F.min(key).alias(key))
+
+    _, library = described(inputs.entries(spark, data_dir), "source_pos")
+    candidates, queries = described(read_spread(spark, data_dir, "candidates"), "candidate_id")
+    queries = queries.withColumnRenamed("candidate_id", "query_id")
+    hits = screening.screen(library.drop("smiles"), queries, threshold, "source_pos")
+    best = screening.top_hits(hits, top_n, "source_pos").join(queries, "query_id")
+    columns = ["source_pos", "similarity", "hit_rank"]
+    asked = candidates.select("candidate_id", "smiles")
+    answered = salted_join(asked, best.select("smiles", *columns), ["smiles"], "candidate_id")
+    return answered.select("candidate_id", *columns)
+
+
 def _queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return tidy(read_table(spark, data_dir, "external_queries"))
 

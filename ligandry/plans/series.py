@@ -75,7 +75,7 @@ def series_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("smiles", "first.*")
         .join(means, "smiles", "left")
     )
-    untested = spread(scaffolds.untested_in_active_series(materialize(structures)), "source_pos")
+    untested = spread(scaffolds.untested_in_active_series(materialize(structures)))
     described = inputs.describer(spark, data_dir, ["drug_like"]).describe(untested, text="smiles")
     columns = ["source_pos", "supplier", "order_code", "first_pos", "best_activity"]
     return materialize(described.select(*columns, "drug_like")).where("drug_like").select(columns)

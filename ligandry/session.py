@@ -34,12 +34,16 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get(_CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(spark):
             raise ValueError(f"Set {_CHECKPOINT_DIR} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="ligandry-")
     if not context.getCheckpointDir():
@@ -60,12 +64,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a stage whose cost lies in computing, which byte sizes would understate."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+    configured = spark.conf.get("spark.sql.shuffle.partitions", "1" if _is_local(spark) else "200")
+    return max(spark.sparkContext.defaultParallelism, int(configured))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out to all tasks before costly work. No key value may be frequent."""
+    """Deal rows out to all tasks before costly work: evenly, or by keys of which none is hot."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 

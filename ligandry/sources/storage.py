@@ -68,9 +68,16 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
 
 
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
-    """Write ``rows`` as the Parquet table ``name`` in ``folder``, and return the stored table."""
-    rows.write.parquet(f"{folder}/{name}", "overwrite", list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    """Write ``rows`` as the Parquet table ``name`` in ``folder``, and return the stored table.
+
+    An earlier table of that name is replaced. A folder that holds anything else is left alone.
+    """
+    spark, path = rows.sparkSession, f"{folder}/{name}"
+    own = ("part-", "_", ".", *[f"{column}=" for column in partition_by])
+    if foreign := [entry for entry in names_in(spark, path) if not entry.startswith(own)]:
+        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of a table")
+    rows.write.parquet(path, "overwrite", list(partition_by) or None)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def report_figures(spark: SparkSession, folder: str, name: str, **figures) -> None:

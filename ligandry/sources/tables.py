@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from ligandry.session import spread
 from ligandry.sources import storage
 
-# The first column of each table is its id.
 SCHEMAS = {
     "smiles_list": """source_pos bigint, input_smiles string, supplier string, order_code string,
         listed_at timestamp""",
@@ -46,7 +45,7 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
     if storage.size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _ROW_GROUP_BYTES:
-        return spread(table, SCHEMAS[name].split()[0])
+        return spread(table)
     return table
 
 

@@ -30,7 +30,7 @@ def track_structures(entries: DataFrame, folder: str) -> DataStreamWriter:
     """Per distinct structure, its number of entries and the earliest; undated ones come last."""
     earliest = "min(struct(listed_at IS NULL AS undated, listed_at, source_pos, supplier))"
     structures = (
-        valid_structures(spread(entries, "source_pos"), "smiles")
+        valid_structures(spread(entries), "smiles")
         .groupBy("smiles")
         .agg(F.expr(f"{earliest} AS first"), F.expr("count(*) AS n_entries"))
         .select("first.source_pos", "first.supplier", "first.listed_at", "n_entries", "smiles")
@@ -45,7 +45,7 @@ def scaffold_counts(spark: SparkSession, folder: str) -> KeyedTable:
 
 def track_scaffolds(entries: DataFrame, folder: str) -> DataStreamWriter:
     """The number of compounds and the lowest position of every scaffold."""
-    counts = scaffold_frequencies(valid_structures(spread(entries, "source_pos"), "scaffold"))
+    counts = scaffold_frequencies(valid_structures(spread(entries), "scaffold"))
     return _upsert_changes(counts, scaffold_counts(entries.sparkSession, folder), folder)
 
 

@@ -51,6 +51,14 @@ def test_a_new_load_replaces_the_earlier_one(spark, tmp_path):
     assert json.loads((tmp_path / "load_summary.json").read_text()) == {"loaded": 1, "rejected": 0}
 
 
+def test_a_folder_that_is_no_table_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "library").mkdir()
+    (tmp_path / "library" / "notes.txt").write_text("keep")
+    with pytest.raises(FileExistsError):
+        load_compounds(spark, ["C"]).write(str(tmp_path))
+    assert (tmp_path / "library" / "notes.txt").read_text() == "keep"
+
+
 @pytest.mark.parametrize("source_type", ["mol2", "SMILES", "sdf"])
 def test_other_source_types_are_refused(spark, source_type):
     with pytest.raises(ValueError):
