@@ -28,17 +28,33 @@ def tanimoto(n_shared: str, one: str, other: str) -> str:
     return f"{n_shared} / greatest(size({one}) + size({other}) - {n_shared}, 1)"
 
 
-def sketch_words(bits: str, n_words: int) -> list[str]:
-    """The set folded by exclusive or into ``n_words`` (a power of two) 64-bit words.
+def fold_sets(sets: pa.Array, n_words: int) -> pa.StructArray:
+    """Sketches of sets: their bits folded by exclusive or into ``word0``, ``word1`` and so on."""
+    bit = pc.list_flatten(sets).to_numpy().astype(np.int64)
+    row = np.arange(len(sets)).repeat(pc.list_value_length(sets).fill_null(0))
+    words = np.zeros((n_words, len(sets)), np.int64)
+    np.bitwise_xor.at(words.ravel(), bit % n_words * len(sets) + row, 1 << (bit // n_words & 63))
+    return pa.StructArray.from_arrays(list(words), [f"word{n}" for n in range(n_words)])
 
-    Two sketches never differ in more places than their sets do, so a few popcounts rule out most
-    pairs without losing any (Sandes, Teodoro and Melo 2017).
+
+def sketch(bits: str, n_words: int) -> Column:
+    """``fold_sets`` of a column. Spark has no scalar function that packs an array into bits."""
+
+    @F.arrow_udf(", ".join(f"word{n} bigint" for n in range(n_words)))
+    def fold(sets: pa.Array) -> pa.Array:
+        return fold_sets(sets, n_words)
+
+    return fold(bits)
+
+
+def least_differing(one: str, other: str, n_words: int) -> str:
+    """A lower bound on the bits in which two sets differ, from the words of their sketches.
+
+    A few popcounts thus rule out most pairs without losing any (Sandes, Teodoro and Melo 2017).
+    They are added as doubles, which Spark does not check for overflow.
     """
-    toggled = f"word ^ shiftleft(1L, shiftright(bit, {n_words.bit_length() - 1}))"
-    return [
-        f"aggregate({bits}, 0L, (word, bit) -> IF(bit & {n_words - 1} = {number}, {toggled}, word))"
-        for number in range(n_words)
-    ]
+    counts = [f"double(bit_count({one}.word{n} ^ {other}.word{n}))" for n in range(n_words)]
+    return f"({' + '.join(counts)})"
 
 
 def minhash_keys(bits: str, n_keys: int) -> Column:

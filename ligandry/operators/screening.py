@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ligandry.functions import bitsets
 from ligandry.functions.sql import double
 from ligandry.operators.labels import is_active
 from ligandry.operators.similarity_joins import matches, with_similarity
 from ligandry.operators.skew import top_per_group
-from ligandry.session import materialize
+from ligandry.session import materialize, supply_workers
 
 STRICT = 0.7
 LOOSE = 0.3
 TOP_N = 100
 
-MAX_BROADCAST_QUERIES = 256
+MAX_BROADCAST_QUERIES = 1000
+_MAX_SKETCH_WORDS = 32
 
 QUERY_NAME = "coalesce(query_name, 'Query') AS query_name"
 
@@ -42,10 +44,18 @@ def screen(
         targets = rows.selectExpr(f"{key} AS compound_id", "fp_spec", "on_bits")
         hits = matches(probes, targets, threshold).toDF("query_id", key, "n_shared", "similarity")
         return hits.join(rows, key).select("query_id", *kept, "n_shared", "similarity")
-    sizes = "size(on_bits), size(query_bits)"
+    supply_workers(library.sparkSession)
+    sets = few["query_bits"].combine_chunks()
+    # Eight sketch bits per set bit keep the bound tight.
+    n_words = min(1 + len(sets.flatten()) // (8 * len(sets) or 1), _MAX_SKETCH_WORDS)
+    sketched = few.append_column("query_sketch", bitsets.fold_sets(sets, n_words))
+    most_differing = double((1 - threshold) / (1 + threshold) + 1e-12)
+    could_reach = f"""{bitsets.least_differing("sketch", "query_sketch", n_words)}
+        <= {most_differing} * (double(size(on_bits)) + size(query_bits))"""
     return (
-        library.join(F.broadcast(library.sparkSession.createDataFrame(few)), "fp_spec")
-        .where(f"least({sizes}) / greatest({sizes}, 1) >= {double(threshold)}")
+        library.withColumn("sketch", bitsets.sketch("on_bits", n_words))
+        .join(F.broadcast(library.sparkSession.createDataFrame(sketched)), "fp_spec")
+        .where(f"({could_reach}) IS NOT false")
         .transform(with_similarity, "on_bits", "query_bits", threshold)
         .select("query_id", *kept, "n_shared", "similarity")
         .distinct()

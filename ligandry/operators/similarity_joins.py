@@ -49,7 +49,6 @@ def likely_pairs(prints: DataFrame, threshold: float, recall: float = 0.99) -> D
     A pair exactly at the threshold is found with probability ``recall``, a closer one more often,
     and equal fingerprints always. The hashes are fixed, so every run finds the same pairs.
     """
-    supply_workers(prints.sparkSession)
     n_words, per_band = _sketch_size(threshold), threshold**bitsets.MINHASHES_PER_KEY
     n_bands = math.ceil(math.log1p(-recall) / math.log1p(-min(per_band, recall)))
     banded = (
@@ -112,8 +111,9 @@ def _rarity(prints: DataFrame) -> Sequence[int]:
 
 def _with_sketch(prints: DataFrame, n_words: int, threshold: float) -> DataFrame:
     bar, last_id = ("bar", "last_id") if "bar" in prints.columns else ("NULL", "NULL")
-    words = bitsets.sketch_words("on_bits", n_words)
-    return prints.where("size(on_bits) > 0").selectExpr(
+    supply_workers(prints.sparkSession)
+    filled = prints.where("size(on_bits) > 0")
+    return filled.withColumn("sketch", bitsets.sketch("on_bits", n_words)).selectExpr(
         "compound_id",
         "on_bits",
         "xxhash64(fp_spec) AS spec",
@@ -121,7 +121,7 @@ def _with_sketch(prints: DataFrame, n_words: int, threshold: float) -> DataFrame
         "double(size(on_bits)) AS n_bits",
         f"coalesce({bar}, {double(threshold)}) AS bar",
         f"coalesce({last_id}, {(1 << 63) - 1}) AS last_id",
-        *[f"coalesce({word}, 0) AS word{number}" for number, word in enumerate(words)],
+        *[f"coalesce(sketch.word{number}, 0) AS word{number}" for number in range(n_words)],
     )
 
 
@@ -174,10 +174,9 @@ def _candidates(
     probes, targets = _tiled(probes, targets.selectExpr(*kept), tile_rows)
     both = "(p.n_bits + t.n_bits)"
     needed = f"IF(t.compound_id > p.last_id, p.share + 2 * {_ROUNDING}, p.share) * {both}"
-    differing = " + ".join(f"double(bit_count(p.{word} ^ t.{word}))" for word in words)
     on = f"""p.tile = t.tile
         AND least(p.most_shared, t.most_shared) >= p.share * {both}
-        AND {both} - ({differing}) >= 2 * {needed}
+        AND {both} - {bitsets.least_differing("p", "t", n_words)} >= 2 * {needed}
         AND (p.whole != t.whole OR p.by_whole)
         AND ({condition})"""
     pairs = probes.alias("p").join(targets.alias("t").hint("merge"), F.expr(on))

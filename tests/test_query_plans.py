@@ -33,12 +33,12 @@ def test_subgraphs_and_matches_are_aggregated_before_any_shuffle(spark, data_dir
     assert first_stage.count("ArrowEvalPython") == plan.count("ArrowEvalPython") == 1
 
 
-def test_a_screen_stays_in_the_jvm_and_shuffles_only_hits(spark, data_dir):
+def test_a_screen_sketches_once_and_shuffles_only_hits(spark, data_dir):
     library, queries = [
         tidy(read_table(spark, data_dir, f"external_{name}")) for name in ("fingerprints", "queries")
     ]
     plan = plan_of(screening.top_hits(screening.screen(library, queries)))
-    assert "Python" not in plan and plan.count("array_intersect") == 1
+    assert plan.count("ArrowEvalPython") == plan.count("array_intersect") == 1
     assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]
     assert "row_number(), 100, Partial" in plan
 
