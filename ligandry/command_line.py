@@ -46,7 +46,8 @@ def parser() -> argparse.ArgumentParser:
     top = argparse.ArgumentParser("ligandry", description="Compound-library analytics on Spark.")
     commands = top.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.split("\n")[0], description=job.__doc__)
+        purpose = inspect.getdoc(job)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("input", help="the folder of input tables or files")
         command.add_argument("--save-as", help="write the result to this new Parquet table")
         for option in list(inspect.signature(job).parameters.values())[2:]:

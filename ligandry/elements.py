@@ -1,5 +1,7 @@
 """Elements, their weights and valences, and the codes of the bond types."""
 
+import numpy as np
+
 # Average atomic weights, in order of atomic number.
 _PERIODIC_TABLE = """
 H 1.008  He 4.003  Li 6.941  Be 9.012  B 10.812  C 12.011  N 14.007  O 15.999  F 18.998
@@ -25,29 +27,31 @@ HALOGENS = tuple(ATOMIC_NUMBER[symbol] for symbol in ("F", "Cl", "Br", "I"))
 SINGLE, DOUBLE, TRIPLE, AROMATIC = 1, 2, 3, 4
 BOND_TYPES = {"single": SINGLE, "double": DOUBLE, "triple": TRIPLE, "aromatic": AROMATIC}
 
-MAX_VALENCE = 8
-
-# Valences of the uncharged non-metals.
+# Valences of the uncharged non-metals. A metal may have any valence up to eight.
 _VALENCES = {
-    ATOMIC_NUMBER[symbol]: allowed
-    for symbols, allowed in {
-        "He Ne Ar Kr Xe Rn": (0,),
-        "H F Cl Br I": (1,),
-        "O": (2,),
-        "B N": (3,),
-        "C Si Ge": (4,),
-        "P As": (3, 5),
-        "S Se Te": (2, 4, 6),
-    }.items()
-    for symbol in symbols.split()
+    "He Ne Ar Kr Xe Rn": (0,),
+    "H F Cl Br I": (1,),
+    "O": (2,),
+    "B N": (3,),
+    "C Si Ge": (4,),
+    "P As": (3, 5),
+    "S Se Te": (2, 4, 6),
 }
+_MAX_VALENCE = 8
+
+
+def _fitting_valences(symbol: str) -> list[int]:
+    listed = (allowed for symbols, allowed in _VALENCES.items() if symbol in symbols.split())
+    allowed = next(listed, range(_MAX_VALENCE + 1))
+    return [next((v for v in allowed if v >= used), -1) for used in range(_MAX_VALENCE + 2)]
+
 
+_FITTING = np.array([_fitting_valences(symbol) for symbol in ["", *SYMBOLS]])
 
-def valences(element: int, charge: int) -> tuple[int, ...]:
-    """Allowed valences, ascending; none for metals. An ion bonds like its isoelectronic element."""
-    return _VALENCES.get(element - charge, ())
 
+def valence(element, charge, used):
+    """The lowest valence that holds ``used`` bond orders and hydrogens, or -1 if none does.
 
-def implied_hydrogens(element: int, charge: int, bond_orders: int) -> int:
-    """Hydrogens that bring an atom up to the lowest valence that fits its bonds."""
-    return next((v - bond_orders for v in valences(element, charge) if v >= bond_orders), 0)
+    An ion bonds like the element with as many electrons. Takes numbers or arrays.
+    """
+    return _FITTING[np.clip(element - charge, 0, len(SYMBOLS)), np.minimum(used, _MAX_VALENCE + 1)]

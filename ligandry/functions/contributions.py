@@ -10,8 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Row
 
-from ligandry.functions.sql import let, long_array
-from ligandry.molecule.elements import (
+from ligandry.elements import (
     AROMATIC,
     ATOMIC_NUMBER,
     DOUBLE,
@@ -23,6 +22,7 @@ from ligandry.molecule.elements import (
     P,
     S,
 )
+from ligandry.functions.sql import constant_array, let
 
 # Atom types with their logP and molar refractivity contributions (Wildman and Crippen 1999).
 _PUBLISHED = """
@@ -85,7 +85,7 @@ def published_contributions() -> str:
 
 def _sums(types: str, logp_shares, molmr_shares, decimals: int) -> str:
     def total(shares) -> str:
-        scaled = long_array(round(s * _SCALE) if math.isfinite(s) else None for s in shares)
+        scaled = constant_array(round(s * _SCALE) if math.isfinite(s) else None for s in shares)
         summed = f"aggregate(types, 0L, (total, type) -> total + {scaled}[type])"
         return f"round({summed} / {_SCALE}D, {decimals})"
 

@@ -4,8 +4,7 @@ Sums run over scaled integers or sorted terms. Every spelling of a structure the
 same value to the last digit, and rounding never moves a compound across a rule's limit.
 """
 
-from ligandry.functions.sql import count_where, let, long_array
-from ligandry.molecule.elements import (
+from ligandry.elements import (
     AROMATIC,
     DOUBLE,
     HALOGENS,
@@ -18,6 +17,7 @@ from ligandry.molecule.elements import (
     P,
     S,
 )
+from ligandry.functions.sql import constant_array, count_where, let
 
 DESCRIPTORS = (
     "molwt",
@@ -61,8 +61,8 @@ ALIPHATIC_RING_COUNT = count_where("rings", f"r -> exists(r, k -> bonds[k].type
 
 def molecular_weight() -> str:
     """Average atomic weights, hydrogens included. A labelled atom weighs its mass number."""
-    weight = f"""a.h_count * {MILLIDALTONS[0]}
-        + IF(a.isotope > 0, a.isotope * 1000, element_at({long_array(MILLIDALTONS)}, a.element))"""
+    average = f"element_at({constant_array(MILLIDALTONS)}, a.element)"
+    weight = f"a.h_count * {MILLIDALTONS[0]} + IF(a.isotope > 0, a.isotope * 1000, {average})"
     return f"aggregate(atoms, 0L, (total, a) -> total + {weight}) / 1000D"
 
 
@@ -166,10 +166,7 @@ def bertz_index() -> str:
         return f"aggregate(sort_array({counts}), 0D, (total, n) -> total + n * log2(n))"
 
     whole = f"aggregate(connections, 0D, (total, n) -> total + n, total -> {x_log_x('total')})"
-    per_element = let(
-        "elements",
-        "atoms.element",
-        "transform(array_distinct(elements), e -> size(elements) - size(array_remove(elements, e)))",
-    )
+    count = "e -> size(elements) - size(array_remove(elements, e))"
+    per_element = let("elements", "atoms.element", f"transform(array_distinct(elements), {count})")
     return f"""2 * {whole} - {summed("array_remove(connections, 1D)")}
         + {x_log_x(HEAVY_ATOM_COUNT)} - {summed(per_element)}"""

@@ -20,9 +20,9 @@ def double(value: float) -> str:
     return f"{float(value)!r}D"
 
 
-def long_array(values: Iterable[int | None]) -> str:
+def constant_array(values: Iterable[float | None], kind: str = "BIGINT") -> str:
     """A constant array, given as one string because long argument lists are slow to plan."""
-    return f"try_cast(split('{','.join(map(str, values))}', ',') AS ARRAY<BIGINT>)"
+    return f"try_cast(split('{','.join(map(str, values))}', ',') AS ARRAY<{kind}>)"
 
 
 def is_present(number: str) -> str:

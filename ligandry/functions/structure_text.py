@@ -76,10 +76,6 @@ def connection_table(record: str) -> str:
         WHEN exists(block.bonds, b -> least(b.first, b.second) < 0
                 OR greatest(b.first, b.second) >= n.atoms) THEN 'a bond to an absent atom'
         WHEN exists(block.bonds, b -> b.type < 1 OR b.type > 4) THEN 'an unknown bond order'
-        WHEN exists(block.bonds, b -> b.first = b.second) OR n.bonds > size(array_distinct(
-                transform(block.bonds, b -> least(b.first, b.second) * 1000
-                    + greatest(b.first, b.second))))
-            THEN 'a bond is repeated or joins an atom to itself'
         WHEN exists(block.charges, p -> p.atom < 0 OR p.atom >= n.atoms OR abs(p.value) > 15)
             OR exists(block.isotopes, p -> p.atom < 0 OR p.atom >= n.atoms OR p.value < 0)
             THEN 'an impossible charge or isotope entry'

@@ -1,6 +1,6 @@
-"""The sequential steps on one molecule that column expressions cannot state.
+"""The graph steps that column expressions cannot state, run on one Arrow batch inside a Spark task.
 
-They run inside Spark tasks, behind ``ligandry.operators.decoding``: following the branches of a
-SMILES, finding rings, and choosing a canonical spelling. Descriptors and fingerprints are not
-computed here; Spark derives them from the atom and bond arrays that decoding returns.
+They follow the branches of a SMILES, find rings, measure distances and choose a canonical spelling.
+The molecules of a batch lie end to end in NumPy arrays, so no Python code runs per row. Descriptors
+and fingerprints are not computed here: Spark derives them from the arrays that decoding returns.
 """

@@ -1,0 +1,83 @@
+"""NumPy idioms for groups of rows that lie end to end."""
+
+from types import SimpleNamespace
+
+import numpy as np
+import pyarrow as pa
+
+
+class Columns(SimpleNamespace):
+    """Named arrays of one length. Indexing picks the same rows from all of them."""
+
+    def __len__(self) -> int:
+        return len(next(iter(vars(self).values())))
+
+    def __getitem__(self, rows: np.ndarray) -> "Columns":
+        rows = np.flatnonzero(rows) if rows.dtype == bool else rows
+        return Columns(**{name: column[rows] for name, column in vars(self).items()})
+
+    def __add__(self, more: "Columns") -> "Columns":
+        return Columns(**{n: np.concatenate([c, getattr(more, n)]) for n, c in vars(self).items()})
+
+
+def offsets(groups: np.ndarray, n_groups: int = 0) -> np.ndarray:
+    """Where each group starts in a sorted column of group numbers, followed by its length."""
+    return np.concatenate([[0], np.bincount(groups, minlength=n_groups).cumsum()])
+
+
+def rows_of(starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the listed groups, given ``offsets``, and for each its place in that list."""
+    sizes = np.diff(starts)[groups]
+    listed = np.arange(len(groups)).repeat(sizes)
+    return np.arange(len(listed)) + (starts[groups + 1] - sizes.cumsum())[listed], listed
+
+
+def pairs_within(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows i < j with one group number, for small groups such as an atom's bonds."""
+    later, earlier = rows_of(offsets(groups), groups)
+    return earlier[earlier < later], later[earlier < later]
+
+
+def total(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    return np.bincount(groups, values, n_groups).astype(np.int64)
+
+
+def least(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
+    """The least value per group; 0 for a group without rows."""
+    found = np.zeros(n_groups, values.dtype)
+    found[groups] = values
+    np.minimum.at(found, groups, values)
+    return found
+
+
+def follow(pointers: np.ndarray) -> np.ndarray:
+    """Where each chain of pointers ends: at a row that points to itself."""
+    while not np.array_equal(pointers, further := pointers[pointers]):
+        pointers = further
+    return pointers
+
+
+def components(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each node, the lowest node that the edges from ``a`` to ``b`` connect it with."""
+    root = np.arange(n_nodes)
+    while (apart := a != b).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        root = follow(root)
+        a, b = root[a], root[b]
+    return root
+
+
+def distinct_runs(values: np.ndarray, starts: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The distinct runs of rows between ``starts``, as bytes, and which of them each run is."""
+    row_bytes = values.itemsize * int(np.prod(values.shape[1:]))
+    buffers = [None, pa.py_buffer(starts * row_bytes), pa.py_buffer(values.tobytes())]
+    runs = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, buffers).dictionary_encode()
+    return runs.dictionary.to_pylist(), runs.indices.to_numpy()
+
+
+def order_sign(groups: np.ndarray, one: np.ndarray, other: np.ndarray, n_groups: int) -> np.ndarray:
+    """Per group, 1 if an even number of swaps turns one order of its rows into another, else -1."""
+    rows = np.argsort(groups)
+    i, j = (rows[side] for side in pairs_within(groups[rows]))
+    return 1 - 2 * (total(groups[i], (one[i] < one[j]) != (other[i] < other[j]), n_groups) % 2)

@@ -1,237 +1,153 @@
 """Decode one Arrow batch of structures into the nested columns that Spark works on."""
 
 from collections.abc import Callable, Sequence
-from functools import cached_property, lru_cache
-from itertools import chain
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from ligandry.molecule import graph
+from ligandry.elements import AROMATIC, DOUBLE, TRIPLE, C
+from ligandry.molecule import distances, reading
+from ligandry.molecule.arrays import least, offsets
 from ligandry.molecule.canonical import canonical_smiles
-from ligandry.molecule.elements import AROMATIC, DOUBLE, MAX_VALENCE, TRIPLE, C
-from ligandry.molecule.rings import InvalidStructure
+from ligandry.molecule.graph import Graphs, reject
+from ligandry.molecule.perception import perceive
 
-# Bond lengths (1 / order) in sixths, by bond type.
-_SIXTHS = np.array([0, 6, 3, 2, 4], np.int32)
-_UNREACHABLE = 1 << 29
-_NEAREST_COMPARED = 100
-_CELLS_AT_ONCE = 1 << 20
+# Characters or atoms decoded at once, which bounds memory however long the batch's texts are.
+_SLICE_SIZE = 1 << 19
 
 
 def decode_smiles(words: pa.Array, parts: Sequence[str]) -> pa.StructArray:
-    distinct = words.dictionary_encode()
-    return _decode(distinct.dictionary.to_pylist(), graph.from_smiles, parts).take(distinct.indices)
+    repeated = words.dictionary_encode()
+    sizes = pc.binary_length(repeated.dictionary)
+    return _in_slices(repeated.dictionary, sizes, reading.from_smiles, parts).take(repeated.indices)
 
 
 def decode_connection_tables(tables: pa.StructArray, parts: Sequence[str]) -> pa.StructArray:
-    def read(row) -> graph.Molecule:
-        if row[0] is None:
-            raise InvalidStructure("unreadable record")
-        return graph.from_connection_table(*[column.tolist() for column in row])
-
-    columns = [column.to_numpy(zero_copy_only=False) for column in tables.flatten()]
-    return _decode(list(zip(*columns)), read, parts)
-
-
-def _decode(sources: list, read: Callable, parts: Sequence[str]) -> pa.StructArray:
-    nested = [part for part in parts if hasattr(_Graphs, part)]
-    graphs, rows = _Graphs(), []
-    for source in sources:
-        try:
-            molecule = read(source)
-            rows.append(_plain_parts(molecule, parts))
-        except InvalidStructure as problem:
-            rows.append({"error": str(problem)})
-            continue
-        if nested:
-            graphs.add(molecule)
-    invalid = np.array(["error" in row for row in rows], bool)
-    positions = pa.array(np.cumsum(~invalid) - 1, mask=invalid)
-    columns = {part: getattr(graphs, part)().take(positions) for part in nested}
-    for part in {"error", *parts}.difference(nested):
-        kind = pa.int32() if part in ("scaffold_atoms", "n_cycles") else pa.string()
-        columns[part] = pa.array([row.get(part) for row in rows], kind)
-    names = ["error", *parts]
-    return pa.StructArray.from_arrays([columns[name] for name in names], names)
-
-
-def _plain_parts(molecule: graph.Molecule, parts: Sequence[str]) -> dict:
-    row = {"n_cycles": molecule.n_cycles}
-    if "smiles" in parts:
-        row["smiles"] = canonical_smiles(molecule)
-    if "flat_smiles" in parts:
-        row["flat_smiles"] = canonical_smiles(graph.without_stereo(molecule))
-    if "scaffold" in parts or "scaffold_atoms" in parts:
-        atoms, bonds, orders, types, rings, *_ = graph.scaffold_of(molecule)
-        key = map(tuple, (atoms, bonds, orders, types, map(tuple, rings)))
-        row["scaffold"], row["scaffold_atoms"] = _scaffold_smiles(*key), len(atoms)
-    return row
-
-
-@lru_cache(maxsize=1 << 14)
-def _scaffold_smiles(*fields) -> str:
-    return canonical_smiles(graph.Molecule(*fields, 0, {}, {}))
-
-
-def _starts(sizes) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-
-
-def _nest(sizes, **fields) -> pa.ListArray:
-    """Lists of the given sizes, of structs with the given fields."""
-    values = pa.StructArray.from_arrays(list(map(pa.array, fields.values())), list(fields))
-    return pa.ListArray.from_arrays(_starts(sizes), values)
-
-
-def _least(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    """The least positive value per index, or 0 where there is none."""
-    least = np.full(size, _UNREACHABLE, np.int32)
-    np.minimum.at(least, index[values > 0], values[values > 0])
-    return least % _UNREACHABLE
-
-
-class _Graphs:
-    """The molecules of a batch laid end to end, so that NumPy handles all of them at once."""
-
-    def __init__(self):
-        self.atom_fields, self.bond_ends, self.bond_types, self.ring_bonds = [], [], [], []
-        self.n_atoms, self.n_bonds, self.n_rings, self.ring_sizes = [], [], [], []
-
-    def add(self, molecule: graph.Molecule) -> None:
-        self.atom_fields += chain.from_iterable(molecule.atoms)
-        self.bond_ends += chain.from_iterable(molecule.bonds)
-        self.bond_types += molecule.types
-        self.ring_bonds += chain.from_iterable(molecule.rings)
-        self.ring_sizes += map(len, molecule.rings)
-        self.n_atoms.append(len(molecule.atoms))
-        self.n_bonds.append(len(molecule.bonds))
-        self.n_rings.append(len(molecule.rings))
+    sizes = tables.flatten()[0].value_lengths().fill_null(0)
+    return _in_slices(tables, sizes, reading.from_connection_tables, parts)
+
+
+def _in_slices(sources: pa.Array, sizes: pa.Array, read: Callable, parts) -> pa.StructArray:
+    slice_no = (sizes.to_numpy() + 1).cumsum() // _SLICE_SIZE
+    cuts = [0, *np.flatnonzero(np.diff(slice_no)) + 1, len(sources)]
+    return pa.concat_arrays([_decode(read(sources[a:b]), parts) for a, b in pairwise(cuts)])
+
+
+def _decode(written: Graphs, parts: Sequence[str]) -> pa.StructArray:
+    decoded = _Parts(written)
+    columns = [getattr(decoded, part)() for part in parts]
+    valid = pa.array(np.arange(len(written)), mask=written.errors.astype(bool))
+    columns = [pa.array(written.errors, pa.string()), *[column.take(valid) for column in columns]]
+    return pa.StructArray.from_arrays(columns, ["error", *parts])
+
+
+def _arrow(values) -> pa.Array:
+    is_integer = isinstance(values, np.ndarray) and values.dtype.kind == "i"
+    return pa.array(values.astype(np.int32) if is_integer else values)
+
+
+def _lists(starts: np.ndarray, values) -> pa.ListArray:
+    return pa.ListArray.from_arrays(_arrow(starts), _arrow(values))
+
+
+def _structs(**fields) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(map(_arrow, fields.values())), list(fields))
+
+
+class _Parts:
+    """One method for each part that can be asked for. Each returns a value per molecule."""
+
+    def __init__(self, written: Graphs):
+        self._graphs, self._ring_members = perceive(written)
+        self._molecule = self._graphs.atoms.molecule
+
+    def _atom_no(self, atoms: np.ndarray) -> np.ndarray:
+        return atoms - self._graphs.atom_starts[self._molecule[atoms]]
+
+    def _bond_no(self, bonds: np.ndarray) -> np.ndarray:
+        return bonds - self._graphs.bond_starts[self._molecule[self._graphs.bonds.a[bonds]]]
+
+    def _spelled(self, graphs: Graphs) -> pa.Array:
+        texts = canonical_smiles(graphs)
+        reject(graphs.errors, np.flatnonzero(texts.is_null()), "too many rings to label")
+        return texts
+
+    def _if_measured(self, values: pa.Array) -> pa.Array:
+        too_large = np.diff(self._graphs.atom_starts) > distances.MAX_ATOMS
+        return values.take(pa.array(np.arange(len(values)), mask=too_large))
 
     @cached_property
-    def _bond_fields(self) -> dict[str, np.ndarray]:
-        ends, n = np.array(self.bond_ends, np.int32), len(self.bond_types)
-        sizes = np.array(self.ring_sizes, np.int32)
-        first_bond = _starts(self.n_bonds)[:-1].repeat(self.n_rings).repeat(sizes)
-        in_ring = np.array(self.ring_bonds, np.int32) + first_bond
-        return {
-            "atom_a": np.minimum(ends[::2], ends[1::2]),
-            "atom_b": np.maximum(ends[::2], ends[1::2]),
-            "type": np.array(self.bond_types, np.int32),
-            "n_rings": np.bincount(in_ring, minlength=n).astype(np.int32),
-            "smallest_ring": _least(in_ring, sizes.repeat(sizes), n),
-        }
-
-    def bonds(self) -> pa.ListArray:
-        return _nest(self.n_bonds, **self._bond_fields)
-
-    def rings(self) -> pa.ListArray:
-        members = pa.array(self.ring_bonds, pa.int32())
-        rings = pa.ListArray.from_arrays(_starts(self.ring_sizes), members)
-        return pa.ListArray.from_arrays(_starts(self.n_rings), rings)
+    def _scaffolds(self) -> Graphs:
+        return self._graphs.scaffolds()
 
     @cached_property
-    def _links(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each bond from both ends, by atom: (atom, neighbour, bond), numbered within the batch."""
-        bonds = self._bond_fields
-        ends = np.column_stack([bonds["atom_a"], bonds["atom_b"]]).ravel()
-        ends += _starts(self.n_atoms)[:-1].repeat(self.n_bonds).repeat(2)
-        link = np.argsort(ends, kind="stable").astype(np.int32)
-        return ends[link], ends[link ^ 1], link >> 1
-
-    def atoms(self) -> pa.ListArray:
-        element, charge, isotope, h_count = np.array(self.atom_fields, np.int32).reshape(-1, 4).T
-        atom, neighbour, bond = self._links
-        kind, ring = self._bond_fields["type"][bond], self._bond_fields["smallest_ring"][bond]
-        molecule = np.arange(len(self.n_atoms)).repeat(self.n_atoms)[atom]
-
-        def count_links(passing) -> np.ndarray:
-            return np.bincount(atom[passing], minlength=len(element)).astype(np.int32)
-
-        degree = count_links(kind > 0)
-        return _nest(
-            self.n_atoms,
-            element=element,
-            charge=charge,
-            isotope=isotope,
-            h_count=h_count,
-            degree=degree,
-            n_hetero=count_links(element[neighbour] != C),
-            aromatic=count_links(kind == AROMATIC) > 0,
-            unsaturated=count_links((kind == DOUBLE) | (kind == TRIPLE)) > 0,
-            smallest_ring=_least(atom, ring, len(element)),
-            links=_nest(
-                degree,
-                atom=neighbour - _starts(self.n_atoms)[molecule],
-                element=element[neighbour],
-                bond=bond - _starts(self.n_bonds)[molecule],
-                type=kind,
-                smallest_ring=ring,
-            ),
+    def _profiles(self) -> tuple[np.ndarray, np.ndarray]:
+        return distances.distance_profiles(self._graphs)
+
+    def smiles(self) -> pa.Array:
+        return self._spelled(self._graphs)
+
+    def flat_smiles(self) -> pa.Array:
+        return self._spelled(self._graphs.without_stereo())
+
+    def scaffold(self) -> pa.Array:
+        return self._spelled(self._scaffolds)
+
+    def scaffold_atoms(self) -> pa.Array:
+        return _arrow(np.diff(self._scaffolds.atom_starts))
+
+    def n_cycles(self) -> pa.Array:
+        graphs = self._graphs
+        fragments = self._molecule[graphs.fragment == np.arange(len(graphs.atoms))]
+        surplus = graphs.bond_starts - graphs.atom_starts + offsets(fragments, len(graphs))
+        return _arrow(np.diff(surplus))
+
+    def atoms(self) -> pa.Array:
+        graphs, atoms, links = self._graphs, self._graphs.atoms, self._graphs.links
+        kind, ring = graphs.bonds.type[links.bond], graphs.bonds.smallest_ring[links.bond]
+        neighbours = _structs(
+            atom=self._atom_no(links.other),
+            element=atoms.element[links.other],
+            bond=self._bond_no(links.bond),
+            type=kind,
+            smallest_ring=ring,
         )
+        fields = _structs(
+            element=atoms.element,
+            charge=atoms.charge,
+            isotope=atoms.isotope,
+            h_count=atoms.hydrogens,
+            degree=graphs.degree,
+            n_hetero=graphs.sum_links(atoms.element[links.other] != C),
+            aromatic=graphs.sum_links(kind == AROMATIC) > 0,
+            unsaturated=graphs.sum_links((kind == DOUBLE) | (kind == TRIPLE)) > 0,
+            smallest_ring=least(links.atom[ring > 0], ring[ring > 0], len(atoms)),
+            links=_lists(offsets(links.atom, len(atoms)), neighbours),
+        )
+        return _lists(graphs.atom_starts, fields)
+
+    def bonds(self) -> pa.Array:
+        bonds = self._graphs.bonds
+        fields = _structs(
+            atom_a=self._atom_no(bonds.a),
+            atom_b=self._atom_no(bonds.b),
+            type=bonds.type,
+            n_rings=bonds.n_rings,
+            smallest_ring=bonds.smallest_ring,
+        )
+        return _lists(self._graphs.bond_starts, fields)
 
-    @cached_property
-    def _distances(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per atom, its summed distances and a class shared by atoms with equal nearest ones."""
-        sizes, starts, bonds = np.array(self.n_atoms), _starts(self.n_atoms), self._bond_fields
-        owner = np.arange(len(sizes)).repeat(self.n_bonds)
-        total, symmetry = np.zeros((2, starts[-1]), np.int64)
-        mixers = np.random.RandomState(0).randint(1 << 62, size=_NEAREST_COMPARED, dtype=np.int64)
-        for size in np.unique(sizes):
-            alike, step = np.flatnonzero(sizes == size), max(1, _CELLS_AT_ONCE // size**2)
-            for chunk in np.split(alike, range(step, len(alike), step)):
-                k = np.flatnonzero(np.isin(owner, chunk, kind="table"))
-                a, b, length = bonds["atom_a"][k], bonds["atom_b"][k], _SIXTHS[bonds["type"][k]]
-                far = _shortest_paths(len(chunk), size, chunk.searchsorted(owner[k]), a, b, length)
-                profile = np.sort(far)[:, :, :_NEAREST_COMPARED] @ mixers[:size]
-                atoms = starts[chunk, None] + np.arange(size)
-                total[atoms] = far.sum(axis=2, where=far < _UNREACHABLE)
-                symmetry[atoms] = atoms[:, :1] + (profile[:, None] == profile[:, :, None]).argmax(2)
-        return total, symmetry
-
-    def distance_sums(self) -> pa.ListArray:
-        return pa.ListArray.from_arrays(_starts(self.n_atoms), self._distances[0] / 6)
-
-    def connections(self) -> pa.ListArray:
-        """Per class of equivalent bond pairs or multiple bonds, how many connections it holds."""
-        (atom, neighbour, bond), symmetry = self._links, self._distances[1]
-        order, n = 6 / _SIXTHS[self._bond_fields["type"][bond]], len(symmetry)
-        molecule = np.arange(len(self.n_atoms)).repeat(self.n_atoms)
-        local, width = symmetry - _starts(self.n_atoms)[molecule], max(self.n_atoms, default=1)
-
-        def group(middle, one, other) -> np.ndarray:
-            one, other = local[one], local[other]
-            return (middle * width + np.minimum(one, other)) * width + np.maximum(one, other)
-
-        k = np.flatnonzero((order > 1) & (atom < neighbour))
-        groups = [group(n + molecule[atom[k]], atom[k], neighbour[k])]
-        weights = [order[k] * (order[k] - 1) / 2]
-        for gap in range(1, MAX_VALENCE):
-            k = np.flatnonzero(atom[:-gap] == atom[gap:])
-            groups.append(group(symmetry[atom[k]], neighbour[k], neighbour[k + gap]))
-            weights.append(order[k] * order[k + gap])
-        distinct, which = np.unique(np.concatenate(groups), return_inverse=True)
-        totals = np.bincount(which, np.concatenate(weights)).astype(float)
-        owner = np.append(molecule, range(len(self.n_atoms))).astype(int)[distinct // width**2]
-        sizes = np.bincount(owner, minlength=len(self.n_atoms))
-        return pa.ListArray.from_arrays(_starts(sizes), totals[np.argsort(owner, kind="stable")])
-
-
-def _shortest_paths(n_molecules: int, size: int, owner, a, b, length) -> np.ndarray:
-    """Distance matrices of equally large molecules: along a spanning tree, then ring by ring."""
-    far = np.zeros((n_molecules, size, size), np.int32)
-    stem = np.zeros((n_molecules, size), np.int32)
-    step = np.full((n_molecules, size), _UNREACHABLE, np.int32)
-    stem[owner, b] = a
-    in_tree = stem[owner, b] == a
-    step[owner[in_tree], b[in_tree]] = length[in_tree]
-    for atom in range(1, size):
-        via_stem = far[np.arange(n_molecules), stem[:, atom], :atom] + step[:, atom, None]
-        far[:, atom, :atom] = far[:, :atom, atom] = np.minimum(via_stem, _UNREACHABLE)
-    closing = np.flatnonzero(~in_tree)
-    while closing.size:
-        who, first = np.unique(owner[closing], return_index=True)
-        k, closing = closing[first], np.delete(closing, first)
-        via = far[who, a[k], :, None] + (far[who, b[k]] + length[k, None])[:, None, :]
-        far[who] = np.minimum(far[who], np.minimum(via, via.transpose(0, 2, 1)))
-    return far
+    def rings(self) -> pa.Array:
+        members, starts = self._ring_members.bond, offsets(self._ring_members.number)
+        molecule = self._molecule[self._graphs.bonds.a[members[starts[:-1]]]]
+        return _lists(offsets(molecule, len(self._graphs)), _lists(starts, self._bond_no(members)))
+
+    def distance_sums(self) -> pa.Array:
+        return self._if_measured(_lists(self._graphs.atom_starts, self._profiles[0]))
+
+    def connections(self) -> pa.Array:
+        molecule, sizes = distances.connection_classes(self._graphs, self._profiles[1])
+        return self._if_measured(_lists(offsets(molecule, len(self._graphs)), sizes))

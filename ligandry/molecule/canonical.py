@@ -1,224 +1,105 @@
 """One SMILES per structure: the key on which Spark joins and groups compounds.
 
-Atoms are coloured by repeatedly mixing in their neighbours' colours, then written depth first in
-colour order. In chains and lone rings, atoms that keep one colour are interchangeable. Around
-fused rings and stereo marks they need not be, so there each choice is tried and the least text wins.
+Atoms are coloured by repeatedly mixing in their neighbours' colours, then written in colour order.
+In chains and lone rings, atoms that keep one colour are interchangeable. Around fused rings and
+stereo marks they need not be, so there every unlike choice is tried and the least text wins.
 """
 
-from functools import lru_cache
-from itertools import combinations, count
-
-from ligandry.molecule import elements
-from ligandry.molecule.elements import AROMATIC, DOUBLE, SINGLE, TRIPLE, H
-from ligandry.molecule.graph import IMPLIED, Atom, Molecule, bond_order_sums
-from ligandry.molecule.rings import InvalidStructure
-
-_PRIME = (1 << 61) - 1
-_MIX = 1_000_000_007
-_BARE = {"B", "C", "N", "O", "P", "S", "F", "Cl", "Br", "I"}
-_SIGNS = {SINGLE: "", DOUBLE: "=", TRIPLE: "#", AROMATIC: ""}
-
-# Powers of nine, so that no mix of at most eight bonds adds up to another mix.
-_WEIGHTS = {SINGLE: 1, DOUBLE: 9, TRIPLE: 81, AROMATIC: 729}
-_IN_RING = 6561
-
-
-def canonical_smiles(molecule: Molecule) -> str:
-    """A valid SMILES that is equal for two molecules exactly when they are the same structure."""
-    speller = _Speller(molecule)
-    return min(speller.spellings(speller.first_colours, ()))[0]
-
-
-@lru_cache(maxsize=1 << 12)
-def _atom_style(atom: Atom, used: int, degree: int, lower_case: bool, ring_size: int):
-    """An atom's text, first colour, and precedence: chain ends come first and ring atoms last."""
-    symbol = elements.SYMBOLS[atom.element - 1]
-    bare = symbol in _BARE and not atom.charge and not atom.isotope
-    bare = bare and atom.hydrogens == elements.implied_hydrogens(atom.element, 0, used)
-    text = symbol.lower() if lower_case else symbol
-    if not bare or (lower_case and atom.hydrogens and symbol != "C"):
-        text = _bracketed(atom, lower_case, "")
-    colour = 0
-    for value in (*atom, ring_size):
-        colour = pow(colour + value + _MIX, 17, _PRIME)
-    return text, colour, ((degree or 20) + 10 * bool(ring_size)) * _PRIME
-
-
-def _bracketed(atom: Atom, lower_case: bool, mark: str) -> str:
-    symbol = elements.SYMBOLS[atom.element - 1]
-    hydrogens = {0: "", 1: "H"}.get(atom.hydrogens, f"H{atom.hydrogens}")
-    charge = {0: "", 1: "+", -1: "-"}.get(atom.charge, f"{atom.charge:+}")
-    symbol = symbol.lower() if lower_case else symbol
-    return f"[{atom.isotope or ''}{symbol}{mark}{hydrogens}{charge}]"
-
-
-@lru_cache(maxsize=1 << 12)
-def _at_lowest_valence(atom: Atom, used: int) -> bool:
-    return (used + atom.hydrogens,) == elements.valences(atom.element, atom.charge)[:1]
-
-
-def _double_bond_sides(molecule: Molecule) -> tuple[Molecule, dict]:
-    """For each end of a marked double bond: that bond's ``{(end, substituent): side}``.
-
-    Substituents whose mark would also mark an unmarked double bond are left out. An end that is
-    left with nothing else gets its hydrogen as an atom of the returned molecule.
-    """
-    atoms, bonds, orders, types = map(list, molecule[:4])
-    ring_bonds, marked, unmarked = set().union(*molecule.rings), {}, []
-    for k in [k for k, kind in enumerate(types) if kind == DOUBLE and k not in ring_bonds]:
-        sides = {}
-        for end in bonds[k]:
-            others = [sum(bond) - end for bond in bonds if end in bond and bond != bonds[k]]
-            others += [IMPLIED] * atoms[end].hydrogens
-            flips = list(zip(others, (1, -1)))
-            said = {molecule.slopes.get((end, other), 0) * flip for other, flip in flips} - {0}
-            if len(said) != 1 or len(others) > 2:
-                unmarked.append(bonds[k])
-                break
-            sides.update({(end, other): min(said) * flip for other, flip in flips})
-        else:
-            marked.update(dict.fromkeys(bonds[k], sides))
-    touched = {other for sides in marked.values() for _, other in sides}
-    barred = {a for ends in unmarked if touched.issuperset(set(ends) - marked.keys()) for a in ends}
-    for end, sides in marked.items():
-        hydrogen_side = sides.pop((end, IMPLIED), 0)
-        own = {other for atom, other in sides if atom == end}
-        if hydrogen_side and own <= barred:
-            sides[end, len(atoms)] = hydrogen_side
-            atoms[end] = atoms[end]._replace(hydrogens=0)
-            bonds.append((end, len(atoms)))
-            atoms.append(Atom(H, 0, 0, 0))
-            orders.append(SINGLE)
-            types.append(SINGLE)
-        for other in own & barred if hydrogen_side or own - barred else ():
-            del sides[end, other]
-    return Molecule(atoms, bonds, orders, types, *molecule[4:]), marked
-
-
-class _Speller:
-    def __init__(self, molecule: Molecule):
-        molecule, self.sides = _double_bond_sides(molecule) if molecule.slopes else (molecule, {})
-        self.atoms, bonds, orders, types, rings, _, self.centres, _ = molecule
-        n = len(self.atoms)
-        used = bond_order_sums(n, bonds, orders)
-        lower = {atom for bond, kind in zip(bonds, types) if kind == AROMATIC for atom in bond}
-        # Lower case implies the lowest valence, so any other atom has its bonds spelled out.
-        if unusual := {i for i in lower if not _at_lowest_valence(self.atoms[i], used[i])}:
-            unusual.update(*[b for b, o in zip(bonds, orders) if o == DOUBLE and unusual & set(b)])
-            types = [o if unusual & set(b) else t for b, o, t in zip(bonds, orders, types)]
-            lower -= unusual
-        weights, ring_size, ring_degree = [_WEIGHTS[kind] for kind in types], [0] * n, [0] * n
-        for ring in rings:
-            for k in ring:
-                weights[k] = _WEIGHTS[types[k]] * _IN_RING
-                for atom in bonds[k]:
-                    ring_size[atom] += len(ring)
-                    ring_degree[atom] += 1
-        self.links = links = [[] for _ in range(n)]
-        for (a, b), kind, weight in zip(bonds, types, weights):
-            sign = "-" if kind == SINGLE and a in lower and b in lower else _SIGNS[kind]
-            links[a].append((b, a, weight, sign))
-            links[b].append((a, b, weight, sign))
-        self.weighted, self.lower = list(zip(bonds, weights)), lower
-        flags = map(lower.__contains__, range(n))
-        styles = map(_atom_style, self.atoms, used, map(len, links), flags, ring_size)
-        self.texts, self.first_colours, self.precedence = zip(*styles) if n else ((), (), ())
-        self.delicate = {
-            link[0]
-            for atom, degree in enumerate(ring_degree)
-            if degree > 2
-            for link in links[atom]
-            if link[2] >= _IN_RING
-        }
-        for atom in (*self.centres, *self.sides):
-            self.delicate.update([atom], [link[0] for link in links[atom]])
-
-    def _refine(self, colours):
-        before, distinct = 0, len(set(colours))
-        while before < distinct < len(colours):
-            mixed = [colour * _MIX for colour in colours]
-            for (a, b), weight in self.weighted:
-                mixed[a] += colours[b] * weight
-                mixed[b] += colours[a] * weight
-            colours = [value * value % _PRIME for value in mixed]
-            before, distinct = distinct, len(set(colours))
-        return colours
-
-    def spellings(self, colours, chosen: tuple[int, ...]):
-        """Yield (text, places of the chosen atoms) for each unlike way to break delicate ties."""
-        colours = self._refine(colours)
-        tied = [colours[atom] for atom in self.delicate if colours.count(colours[atom]) > 1]
-        if not tied:
-            text, place = self._write(colours)
-            yield text, tuple([place[atom] for atom in chosen])
-            return
-        seen, lowest = set(), min(tied)
-        for atom in [atom for atom, colour in enumerate(colours) if colour == lowest]:
-            apart = [*colours[:atom], pow(lowest + len(chosen), 17, _PRIME), *colours[atom + 1 :]]
-            found = set()
-            for spelling in self.spellings(apart, (*chosen, atom)):
-                if spelling in seen:  # a symmetry maps this choice onto an earlier one
-                    break
-                found.add(spelling)
-                yield spelling
-            seen |= found
-
-    def _write(self, colours) -> tuple[str, dict[int, int]]:
-        """Each atom fills four slots of the text: punctuation, bond sign, atom and ring labels."""
-        rank = [tier + colour for tier, colour in zip(self.precedence, colours)]
-        slots, place, parent, last_child, closures = [], {}, {}, {}, []
-        while len(place) < len(rank):
-            root = min(set(range(len(rank))).difference(place), key=rank.__getitem__)
-            stack = [(root, None, 0, "." if place else "")]
-            while stack:
-                atom, origin, _, sign = stack.pop()
-                if atom in place:
-                    closures.append((place[origin], place[atom], origin, atom, sign))
-                    continue
-                place[atom], parent[atom] = len(slots), origin
-                slots += ("", sign, self.texts[atom], "")
-                if origin in last_child and origin is not None:
-                    slots[last_child[origin]] += "("
-                    slots[-4] = ")"
-                last_child[origin] = place[atom]
-                onward = [link for link in self.links[atom] if link[0] not in place]
-                if len(onward) > 1:
-                    onward.sort(key=lambda link: (rank[link[0]], link[2]), reverse=True)
-                stack += onward
-        closures.sort()
-        slopes = {}
-        if self.sides:
-            chain_bonds = [(origin, atom) for atom, origin in parent.items()]
-            slopes = self._slopes(chain_bonds + [closure[2:4] for closure in closures])
-            for bond in slopes.keys() & chain_bonds:
-                slots[place[bond[1]] + 1] = slopes[bond]
-        busy_until = {}
-        for start, end, opener, closer, sign in closures:
-            label = next(label for label in count(1) if busy_until.get(label, -1) < start)
-            if label > 99:
-                raise InvalidStructure("more rings are open at once than a SMILES can label")
-            busy_until[label], text = end, f"%{label}" if label > 9 else str(label)
-            slots[start + 3] += slopes.get((opener, closer), sign) + text
-            slots[end + 3] += text
-        for centre, around in self.centres.items():
-            partners = [a + b - centre for _, _, a, b, _ in closures if centre in (a, b)]
-            early = [atom for atom in (parent[centre], IMPLIED, *partners) if atom in around]
-            order = early + sorted(set(around).difference(early), key=place.get)
-            swaps = sum(order.index(a) > order.index(b) for a, b in combinations(around, 2))
-            handed = len(order) >= 3 and self.atoms[centre].hydrogens < 2
-            mark = "@@" if handed and swaps % 2 else "@"
-            slots[place[centre] + 2] = _bracketed(self.atoms[centre], centre in self.lower, mark)
-        return "".join(slots), place
-
-    def _slopes(self, written_bonds: list) -> dict:
-        """Direction marks by (from, to). Conjugated bonds share marks; the first one is "/"."""
-        slope = {}
-        for first in written_bonds:
-            pending = [(*first, 1)]
-            for a, b, value in pending:
-                for bond, up in (((a, b), value), ((b, a), -value)) if (a, b) not in slope else ():
-                    sides = self.sides.get(bond[0], ())
-                    if bond in sides:
-                        slope[a, b], slope[b, a] = value, -value
-                        pending += [(*key, side * sides[bond] * up) for key, side in sides.items()]
-        return {bond: "/" if value > 0 else "\\" for bond, value in slope.items()}
+import numpy as np
+import pyarrow as pa
+
+from ligandry.molecule.arrays import Columns, least
+from ligandry.molecule.graph import Graphs
+from ligandry.molecule.writing import write_smiles
+
+_COLOUR_BITS = 56
+
+
+def canonical_smiles(graphs: Graphs) -> pa.Array:
+    """Valid SMILES that are equal for two molecules exactly when they are the same structure."""
+    trials, origin, found = _coloured(graphs), np.arange(len(graphs)), []
+    while True:
+        # Finish every trial by always taking the first choice, and write it.
+        colour = trials.atoms.colour.copy()
+        choices = tied = _lowest_ties(trials, colour)
+        while tied.size:
+            _single_out(trials, colour, tied[np.diff(trials.atoms.molecule[tied], prepend=-1) > 0])
+            tied = _lowest_ties(trials, colour)
+        texts, place = write_smiles(trials, colour)
+        found.append(pa.table({"origin": origin, "text": texts}))
+        if not choices.size:
+            break
+        # Unless its text shows it to mirror another, a trial branches into one for each choice.
+        choices = choices[_is_unlike(trials, origin, texts, place)[trials.atoms.molecule[choices]]]
+        parents = trials.atoms.molecule[choices]
+        chosen = choices - trials.atom_starts[parents]
+        trials, origin = trials.copies(parents), origin[parents]
+        _single_out(trials, trials.atoms.colour, trials.atom_starts[:-1] + chosen)
+    per_molecule = pa.concat_tables(found).group_by("origin", use_threads=False)
+    return per_molecule.aggregate([("text", "min")]).sort_by("origin")["text_min"].combine_chunks()
+
+
+def _mixed(*columns: np.ndarray) -> np.ndarray:
+    """A hash of the columns. It is fixed for good, since stored keys depend on it."""
+    value = np.uint64(1)
+    for column in columns:
+        value = (value + column.astype(np.uint64)) * np.uint64(0xBF58476D1CE4E5B9)
+        value = (value ^ value >> 29) * np.uint64(0x94D049BB133111EB)
+    return (value >> 64 - _COLOUR_BITS).view(np.int64)
+
+
+def _coloured(graphs: Graphs) -> Graphs:
+    """A copy whose atoms have a ``colour``, and are ``delicate`` where a tie may be no symmetry."""
+    atoms, bonds, links = graphs.atoms, graphs.bonds, graphs.links
+    is_marked, in_ring = (atoms.turn != 0) | (atoms.side != 0), bonds.n_rings[links.bond] > 0
+    is_fused = graphs.sum_links(in_ring) > 2
+    beside = graphs.sum_links(is_marked[links.other] | is_fused[links.other] & in_ring) > 0
+    delicate, rings = is_marked | beside, graphs.sum_bonds(bonds.smallest_ring)
+    colour = _mixed(atoms.element, atoms.charge, atoms.isotope, atoms.hydrogens, rings, delicate)
+    _refine(graphs, colour, np.ones(len(graphs), bool))
+    return Graphs(Columns(**vars(atoms), colour=colour, delicate=delicate), bonds, graphs.errors)
+
+
+def _refine(graphs: Graphs, colour: np.ndarray, is_busy: np.ndarray) -> None:
+    """Mix colours in place, in each busy molecule for as long as that tells more atoms apart."""
+    molecule, links, n_colours = graphs.atoms.molecule, graphs.links, 0
+    atoms, links = np.flatnonzero(is_busy[molecule]), links[is_busy[molecule[links.atom]]]
+    links.weight = _mixed(graphs.bonds.type[links.bond] + 8 * graphs.bonds.n_rings[links.bond]) | 1
+    while atoms.size:
+        for _ in range(2):
+            np.add.at(colour, links.atom, colour[links.other] * links.weight)
+            colour[atoms] = _mixed(colour[atoms])
+        keys = np.sort(_keys(molecule[atoms], colour[atoms]))
+        is_new, before = np.diff(keys, prepend=-1) > 0, n_colours
+        n_colours = np.bincount(molecule[atoms][is_new], minlength=len(graphs))
+        is_busy = (before < n_colours) & (n_colours < np.diff(graphs.atom_starts))
+        atoms, links = atoms[is_busy[molecule[atoms]]], links[is_busy[molecule[links.atom]]]
+
+
+def _keys(molecule: np.ndarray, colour: np.ndarray) -> np.ndarray:
+    """Numbers that sort by molecule and then by colour."""
+    return molecule << 42 | colour >> _COLOUR_BITS - 42
+
+
+def _lowest_ties(graphs: Graphs, colour: np.ndarray) -> np.ndarray:
+    """In each molecule, the delicate atoms of the lowest colour that several of them have."""
+    atoms = np.flatnonzero(graphs.atoms.delicate)
+    molecule = graphs.atoms.molecule[atoms]
+    keys = _keys(molecule, colour[atoms])
+    _, group, size = np.unique(keys, return_inverse=True, return_counts=True)
+    atoms, molecule, group = (column[size[group] > 1] for column in (atoms, molecule, group))
+    return atoms[group == least(molecule, group, len(graphs))[molecule]]
+
+
+def _single_out(graphs: Graphs, colour: np.ndarray, atoms: np.ndarray) -> None:
+    colour[atoms] = _mixed(colour[atoms])
+    _refine(graphs, colour, np.bincount(graphs.atoms.molecule[atoms], minlength=len(graphs)) > 0)
+
+
+def _is_unlike(trials: Graphs, origin: np.ndarray, texts: pa.Array, place) -> np.ndarray:
+    """Which trials are no mirror of an earlier one: the same text, with its colours in place."""
+    pattern = np.zeros(len(trials), np.int64)
+    np.add.at(pattern, trials.atoms.molecule, _mixed(trials.atoms.colour, place))
+    text_no = texts.dictionary_encode("encode").indices.to_numpy()
+    firsts = np.unique(_mixed(origin, text_no, pattern), return_index=True)[1]
+    return np.bincount(firsts, minlength=len(trials)) > 0

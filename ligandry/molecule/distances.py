@@ -1,0 +1,72 @@
+"""Shortest distances within molecules, where a bond is 1 / order long."""
+
+import numpy as np
+
+from ligandry.molecule.arrays import pairs_within, rows_of
+from ligandry.molecule.graph import Graphs
+
+# The distance matrix of a larger molecule would not fit in a task. Its indices are null.
+MAX_ATOMS = 10_000
+
+# Bond lengths in sixths, by bond type.
+_SIXTHS = np.array([0, 6, 3, 2, 4], np.int32)
+_UNREACHABLE = 1 << 29
+_NEAREST_COMPARED = 100
+_CELLS_AT_ONCE = 1 << 20
+
+
+def distance_profiles(graphs: Graphs) -> tuple[np.ndarray, np.ndarray]:
+    """Per atom: its summed distances, and the first atom whose nearest distances equal its own."""
+    sizes, bonds = np.diff(graphs.atom_starts), graphs.bonds
+    sixths, alike = np.zeros(len(graphs.atoms)), np.arange(len(graphs.atoms))
+    mixers = np.random.RandomState(0).randint(1 << 62, size=_NEAREST_COMPARED, dtype=np.int64)
+    for size in np.unique(sizes[(sizes > 0) & (sizes <= MAX_ATOMS)]):
+        equally_large, step = np.flatnonzero(sizes == size), max(1, _CELLS_AT_ONCE // size**2)
+        for chunk in np.split(equally_large, range(step, len(equally_large), step)):
+            (k, owner), first = rows_of(graphs.bond_starts, chunk), graphs.atom_starts[chunk]
+            a, b = bonds.a[k] - first[owner], bonds.b[k] - first[owner]
+            far = _shortest_paths(len(chunk), size, owner, a, b, _SIXTHS[bonds.type[k]])
+            profile = np.sort(far)[:, :, :_NEAREST_COMPARED] @ mixers[:size]
+            atoms = first[:, None] + np.arange(size)
+            sixths[atoms] = (far & _UNREACHABLE - 1).sum(axis=2)
+            alike[atoms] = first[:, None] + (profile[:, None] == profile[:, :, None]).argmax(axis=2)
+    return sixths / 6, alike
+
+
+def _shortest_paths(n_molecules: int, size: int, owner, a, b, length) -> np.ndarray:
+    """Distance matrices of equally large molecules: along a spanning tree, then ring by ring."""
+    far = np.zeros((n_molecules, size, size), np.int32)
+    stem = np.zeros((n_molecules, size), np.int32)
+    step = np.full((n_molecules, size), _UNREACHABLE, np.int32)
+    stem[owner, b] = a
+    in_tree = stem[owner, b] == a
+    step[owner[in_tree], b[in_tree]] = length[in_tree]
+    for atom in range(1, size):
+        via_stem = far[np.arange(n_molecules), stem[:, atom], :atom] + step[:, atom, None]
+        far[:, atom, :atom] = far[:, :atom, atom] = np.minimum(via_stem, _UNREACHABLE)
+    closing = np.flatnonzero(~in_tree)
+    while closing.size:
+        who, first = np.unique(owner[closing], return_index=True)
+        k, closing = closing[first], np.delete(closing, first)
+        via = far[who, a[k], :, None] + (far[who, b[k]] + length[k, None])[:, None, :]
+        far[who] = np.minimum(far[who], np.minimum(via, via.transpose(0, 2, 1)))
+    return far
+
+
+def connection_classes(graphs: Graphs, alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The molecule and size of each class of equivalent bond pairs or multiple bonds.
+
+    Two bonds that meet count as the product of their orders, and a bond of order o as o(o - 1) / 2.
+    """
+    links, molecule = graphs.links, graphs.atoms.molecule
+    order, local = 6 / _SIXTHS[graphs.bonds.type[links.bond]], alike - graphs.atom_starts[molecule]
+    (i, j), k = pairs_within(links.atom), np.flatnonzero((order > 1) & (links.atom < links.other))
+    one = local[np.append(links.other[i], links.atom[k])]
+    other = local[np.append(links.other[j], links.other[k])]
+    no_middle = 2 * graphs.atom_starts[molecule[links.atom[k]]] + 1
+    middle = np.append(2 * alike[links.atom[i]], no_middle)
+    width = local.max(initial=0) + 1
+    key = (middle * width + np.minimum(one, other)) * width + np.maximum(one, other)
+    classes, which = np.unique(key, return_inverse=True)
+    sizes = np.bincount(which, np.append(order[i] * order[j], order[k] * (order[k] - 1) / 2))
+    return molecule[classes // (2 * width**2)], sizes.astype(float)

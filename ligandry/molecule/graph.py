@@ -1,262 +1,120 @@
-"""From written atoms and bonds to a checked graph with hydrogens, rings and aromatic bonds."""
-
-import re
-from functools import lru_cache
-from itertools import combinations
-from typing import NamedTuple
-
-from ligandry.molecule import elements
-from ligandry.molecule.elements import AROMATIC, DOUBLE, SINGLE, TRIPLE, C, H, N, O, S
-from ligandry.molecule.rings import Bond, InvalidStructure, find_rings, pair_off
-
-# Stands for a hydrogen or lone pair wherever stereo refers to a neighbour.
-IMPLIED = -1
-
-_UNMARKED = 0
-_ORDERS = {"": _UNMARKED, "-": SINGLE, "/": SINGLE, "\\": SINGLE, "=": DOUBLE, "#": TRIPLE}
-_SLOPES = {"/": 1, "\\": -1}
-_TOKEN = re.compile(r"Cl|Br|\[.*?\]|%..|.")
-_ATOM = re.compile(r"(\[?)(\d*)([A-Za-z][a-z]?)(@*)(H\d?)?([+-]*)(\d*)")
-
-
-class Atom(NamedTuple):
-    element: int
-    charge: int
-    isotope: int
-    hydrogens: int
-
-
-_BONDED_HYDROGEN = Atom(H, 0, 0, 0)
-_UNSUPPORTED_HYDROGEN = "lone, charged or isotopic hydrogen is not supported"
-
-
-class WrittenAtom(NamedTuple):
-    element: int
-    charge: int
-    isotope: int
-    hydrogens: int | None  # None leaves them to the valence rule
-    lower_case: bool
-    room: int  # bond orders that a lower-case atom needs to reach its lowest valence
-
-
-class Molecule(NamedTuple):
-    atoms: list[Atom]
-    bonds: list[Bond]
-    orders: list[int]  # with alternating bonds in aromatic rings
-    types: list[int]
-    rings: list[list[int]]  # bond numbers
-    n_cycles: int  # bonds - atoms + fragments
-    centres: dict[int, list[int]]  # marked centre -> its neighbours, anticlockwise
-    slopes: dict[Bond, int]  # (from, to) -> 1 if that reads "/", -1 if it reads "\"
-
-
-@lru_cache(maxsize=1 << 12)
-def _written(symbol: str, charge: int, isotope: int, hydrogens: int | None, lower_case: bool):
-    if symbol not in elements.ATOMIC_NUMBER:
-        raise InvalidStructure(f"unknown element '{symbol}'")
-    element = elements.ATOMIC_NUMBER[symbol]
-    room = min(elements.valences(element, charge), default=0) - (hydrogens or 0)
-    return WrittenAtom(element, charge, isotope, hydrogens, lower_case, room * lower_case)
-
-
-@lru_cache(maxsize=1 << 12)
-def _read_atom(token: str) -> WrittenAtom | None:
-    if not (match := _ATOM.match(token)):
-        return None
-    bracket, isotope, symbol, _, hydrogens, signs, size = match.groups("")
-    lower_case = symbol in ("b", "c", "n", "o", "p", "s", "as", "se")
-    return _written(
-        symbol.capitalize() if lower_case else symbol,
-        (signs.count("+") - signs.count("-")) * int(size or 1),
-        int(isotope or 0),
-        int(hydrogens[1:] or len(hydrogens)) if bracket else None,
-        lower_case,
-    )
-
-
-def from_smiles(text: str) -> Molecule:
-    """Follow the branches and ring labels of a SMILES whose token order is already checked."""
-    if not text:
-        raise InvalidStructure("not written in SMILES notation")
-    written, bonds, signs, branches, open_rings, centres, clockwise = [], [], [], [], {}, {}, []
-    current, sign = None, ""
-    for token in _TOKEN.findall(text):
-        if atom := _read_atom(token):
-            new = len(written)
-            written.append(atom)
-            if current is not None:
-                bonds.append((current, new))
-                signs.append(sign)
-                if current in centres:
-                    centres[current].append(new)
-            if "@" in token:
-                centres[new] = [IMPLIED] if current is None else [current, IMPLIED]
-                clockwise += [new] * ("@@" in token)
-            current, sign = new, ""
-        elif token == "(":
-            branches.append(current)
-        elif token == ")":
-            if not branches:
-                raise InvalidStructure("a branch is closed but never opened")
-            current = branches.pop()
-        elif token in _ORDERS:
-            sign = token
-        elif token == ".":
-            current = None
-        elif (label := int(token.lstrip("%"))) not in open_rings:
-            around = centres.get(current, [])
-            open_rings[label], sign = (current, sign, around, len(around)), ""
-            around.append(None)
-        else:
-            opener, first_sign, around, slot = open_rings.pop(label)
-            if opener == current or (opener, current) in bonds or (current, opener) in bonds:
-                raise InvalidStructure("a ring label repeats a bond or joins an atom to itself")
-            if sign and first_sign and _ORDERS[sign] != _ORDERS[first_sign]:
-                raise InvalidStructure("the two ends of a ring bond disagree")
-            bonds.append((opener, current) if first_sign else (current, opener))
-            signs.append(first_sign or sign)
-            around[slot], sign = current, ""
-            centres.get(current, []).append(opener)
-    if branches or open_rings:
-        raise InvalidStructure("a branch is left open" if branches else "a ring is left open")
-    for centre, around in centres.items():
-        if len(around) > 4:
-            around.remove(IMPLIED)
-        if centre in clockwise:
-            around[:2] = around[1::-1]
-    slopes = {}
-    if "/" in text or "\\" in text:
-        for (a, b), sign in zip(bonds, signs):
-            if sign in _SLOPES:
-                slopes[a, b], slopes[b, a] = _SLOPES[sign], -_SLOPES[sign]
-    return _perceive(written, bonds, [_ORDERS[sign] for sign in signs], centres, slopes)
-
-
-def from_connection_table(symbols, charges, isotopes, firsts, seconds, types) -> Molecule:
-    """Build a molecule from the columns of an atom block and a bond block, numbered from 0."""
-    table = sorted(zip(map(max, firsts, seconds), map(min, firsts, seconds), types))
-    lower_case = {atom for b, a, kind in table if kind == AROMATIC for atom in (a, b)}
-    written = [
-        _written(symbol, charge, isotope, None, i in lower_case)
-        for i, (symbol, charge, isotope) in enumerate(zip(symbols, charges, isotopes))
-    ]
-    marks = [_UNMARKED if kind == AROMATIC else kind for _, _, kind in table]
-    return _perceive(written, [(a, b) for b, a, _ in table], marks, {}, {})
-
-
-def _perceive(written: list[WrittenAtom], bonds, marks: list[int], centres, slopes) -> Molecule:
-    rings, n_cycles = find_rings(len(written), bonds)
-    ring_bonds = set().union(*rings)
-    ring_atoms = [{atom for k in ring for atom in bonds[k]} for ring in rings]
-    orders = [mark or SINGLE for mark in marks]
-    used = bond_order_sums(len(written), bonds, orders)
-    if lower_case := {i for i, atom in enumerate(written) if atom.lower_case}:
-        if lower_case.difference(*ring_atoms):
-            raise InvalidStructure("a lower-case atom lies in no ring")
-        short = {i for i in lower_case if used[i] < written[i].room}
-        free = [k for k in sorted(ring_bonds) if not marks[k] and short.issuperset(bonds[k])]
-        mate = pair_off(short, [bonds[k] for k in free])
-        for k in free:
-            a, b = bonds[k]
-            if mate[a] == b:
-                orders[k], used[a], used[b] = DOUBLE, used[a] + 1, used[b] + 1
-    atoms = list(map(_with_hydrogens, written, used))
-    molecule = Molecule(atoms, bonds, orders, orders.copy(), rings, n_cycles, centres, slopes)
-    for k in _aromatic_bonds(molecule, ring_atoms, ring_bonds):
-        molecule.types[k] = AROMATIC
-    if _BONDED_HYDROGEN not in atoms:
-        return molecule
-    if any(atoms[a].element == atoms[b].element == H for a, b in bonds):
-        raise InvalidStructure(_UNSUPPORTED_HYDROGEN)
-    return _cut_down(molecule, [i for i, atom in enumerate(atoms) if atom.element != H])
-
-
-def bond_order_sums(n_atoms: int, bonds: list[Bond], orders: list[int]) -> list[int]:
-    sums = [0] * n_atoms
-    for (a, b), order in zip(bonds, orders):
-        sums[a] += order
-        sums[b] += order
-    return sums
-
-
-@lru_cache(maxsize=1 << 12)
-def _with_hydrogens(written: WrittenAtom, used: int) -> Atom:
-    element, charge, isotope, hydrogens = written[:4]
-    if hydrogens is None:
-        hydrogens = elements.implied_hydrogens(element, charge, used)
-    if used + hydrogens > max(elements.valences(element, charge), default=elements.MAX_VALENCE):
-        raise InvalidStructure(f"the valence of {elements.SYMBOLS[element - 1]} is exceeded")
-    if element == H and (charge or isotope or not used):
-        raise InvalidStructure(_UNSUPPORTED_HYDROGEN)
-    return Atom(element, charge, isotope, hydrogens)
-
-
-def _aromatic_bonds(molecule: Molecule, ring_atoms: list[set], ring_bonds: set) -> list[int]:
-    """Bonds of the rings, and of the outlines of two fused rings, that hold 4k + 2 electrons."""
-    atoms, bonds = molecule.atoms, molecule.bonds
-    given = {}
-    for k in [k for k, order in enumerate(molecule.orders) if order > SINGLE]:
-        for atom, other in bonds[k], bonds[k][::-1]:
-            if atom in given or molecule.orders[k] == TRIPLE:
-                given[atom] = None
-            elif k in ring_bonds:
-                given[atom] = 1 if atoms[atom].element in (C, N, O, S) else None
-            else:
-                polar = atoms[atom].element == C and atoms[other].element in (N, O, S)
-                given[atom] = 0 if polar else None
-    for i in set().union(*ring_atoms).difference(given):
-        given[i] = 2 if atoms[i].element in (N, O, S) and not atoms[i].charge else None
-    flat = [pair for pair in zip(molecule.rings, ring_atoms) if None not in map(given.get, pair[1])]
-    outlines = [
-        (set(one).symmetric_difference(two), these | those)
-        for (one, these), (two, those) in combinations(flat, 2)
-        if len(set(one).intersection(two)) == 1
-    ]
-    return [k for ring, on in flat + outlines if sum(map(given.get, on)) % 4 == 2 for k in ring]
-
-
-def _cut_down(molecule: Molecule, kept: list[int]) -> Molecule:
-    """Keep some atoms, all ring atoms among them, and put hydrogens in place of each cut bond."""
-    number = {old: new for new, old in enumerate(kept)}
-    atoms, bonds, bond_number = [molecule.atoms[i] for i in kept], [], {}
-    for k, (a, b) in enumerate(molecule.bonds):
-        if a in number and b in number:
-            bond_number[k] = len(bonds)
-            bonds.append((number[a], number[b]))
-        elif a in number or b in number:
-            end = number[a if a in number else b]
-            atoms[end] = Atom(*atoms[end][:3], atoms[end].hydrogens + molecule.orders[k])
-    centres, slopes = molecule.centres.items(), molecule.slopes.items()
-    return Molecule(
-        atoms,
-        bonds,
-        [molecule.orders[k] for k in bond_number],
-        [molecule.types[k] for k in bond_number],
-        [[bond_number[k] for k in ring] for ring in molecule.rings],
-        molecule.n_cycles,
-        {number[c]: [number.get(i, IMPLIED) for i in near] for c, near in centres if c in number},
-        {(number[a], number.get(b, IMPLIED)): slope for (a, b), slope in slopes if a in number},
-    )
-
-
-def without_stereo(molecule: Molecule) -> Molecule:
-    return Molecule(*molecule[:-2], {}, {})
-
-
-def scaffold_of(molecule: Molecule) -> Molecule:
-    """Rings, the chains between them, and atoms double-bonded to either (Bemis and Murcko 1996)."""
-    degree, neighbour_sum = [0] * len(molecule.atoms), [0] * len(molecule.atoms)
-    for a, b in molecule.bonds:
-        degree[a], neighbour_sum[a] = degree[a] + 1, neighbour_sum[a] + b
-        degree[b], neighbour_sum[b] = degree[b] + 1, neighbour_sum[b] + a
-    for leaf in range(len(degree)):
-        while degree[leaf] == 1:
-            stem = neighbour_sum[leaf]
-            degree[leaf], degree[stem] = 0, degree[stem] - 1
-            neighbour_sum[stem] -= leaf
-            leaf = stem
-    kept = {atom for atom, n in enumerate(degree) if n}
-    for (a, b), kind in zip(molecule.bonds, molecule.types):
-        if kind == DOUBLE and (degree[a] or degree[b]):
-            kept.update((a, b))
-    return _cut_down(without_stereo(molecule), sorted(kept))
+"""The molecules of a batch, as one table of atoms and one of bonds."""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+from ligandry.elements import DOUBLE
+from ligandry.molecule.arrays import Columns, components, least, offsets, rows_of, total
+
+
+@dataclass
+class Graphs:
+    """Both tables are in molecule order. A bond joins the atoms in rows ``a`` < ``b``.
+
+    Stereo lives on the atoms. ``turn`` is 1 if a marked centre's neighbours run anticlockwise when
+    taken in row order after its hydrogen, and -1 if clockwise. ``side`` tells, at the end of a
+    marked double bond, whether the substituent in the lowest row lies above (1) or below (-1).
+    """
+
+    atoms: Columns
+    bonds: Columns
+    errors: np.ndarray  # per molecule: why it is invalid, or None
+
+    def __len__(self) -> int:
+        return len(self.errors)
+
+    @cached_property
+    def atom_starts(self) -> np.ndarray:
+        return offsets(self.atoms.molecule, len(self))
+
+    @cached_property
+    def bond_starts(self) -> np.ndarray:
+        return offsets(self.atoms.molecule[self.bonds.a], len(self))
+
+    @cached_property
+    def links(self) -> Columns:
+        """Each bond as seen from both of its ends, in the order of ``atom``."""
+        ends = np.column_stack([self.bonds.a, self.bonds.b]).ravel()
+        rows = np.argsort(ends, kind="stable")
+        return Columns(atom=ends[rows], other=ends[rows ^ 1], bond=rows >> 1)
+
+    @cached_property
+    def degree(self) -> np.ndarray:
+        return np.bincount(self.links.atom, minlength=len(self.atoms))
+
+    @cached_property
+    def fragment(self) -> np.ndarray:
+        """For each atom, the first atom of its fragment."""
+        return components(self.bonds.a, self.bonds.b, len(self.atoms))
+
+    def sum_links(self, values: np.ndarray) -> np.ndarray:
+        """Per atom, the sum of a value over its ``links``."""
+        return total(self.links.atom, values, len(self.atoms))
+
+    def sum_bonds(self, values: np.ndarray) -> np.ndarray:
+        return self.sum_links(values[self.links.bond])
+
+    def walk(self, atom_rank: np.ndarray, link_rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Search all fragments depth first and in step, lowest ranks first.
+
+        Returns for each atom the atom that it was reached from (-1 for none) and at which step.
+        """
+        n, links, unusable = len(self.atoms), self.links, np.iinfo(np.int64).max
+        slot = links.atom, np.arange(len(links)) - offsets(links.atom, n)[links.atom]
+        neighbours, ranks = np.full((2, n, self.degree.max(initial=1)), n)
+        neighbours[slot], ranks[slot] = links.other, link_rank
+        lowest = np.flatnonzero(atom_rank == least(self.fragment, atom_rank, n)[self.fragment])
+        at = lowest[np.unique(self.fragment[lowest], return_index=True)[1]]
+        parent, reached, step = np.full(n, -1), np.zeros(n + 1, np.int64), 1
+        reached[at] = reached[n] = step
+        while at.size:
+            options, step = neighbours.take(at, axis=0), step + 1
+            best = np.where(reached[options], unusable, ranks.take(at, axis=0)).argmin(axis=1)
+            to = options[np.arange(len(at)), best]
+            onward = reached[to] == 0
+            parent[to[onward]], reached[to[onward]] = at[onward], step
+            at = np.where(onward, to, parent[at])
+            at = at[at >= 0]
+        return parent, reached[:n]
+
+    def cut_down(self, kept: np.ndarray) -> "Graphs":
+        """Keep some atoms, with as many hydrogens in place of each cut bond as its order."""
+        lost = self.sum_links(self.bonds.order[self.links.bond] * ~kept[self.links.other])
+        atoms, bonds = self.atoms[kept], self.bonds[kept[self.bonds.a] & kept[self.bonds.b]]
+        row = kept.cumsum() - 1
+        atoms.hydrogens, bonds.a, bonds.b = atoms.hydrogens + lost[kept], row[bonds.a], row[bonds.b]
+        return Graphs(atoms, bonds, self.errors)
+
+    def copies(self, molecules: np.ndarray) -> "Graphs":
+        """A new batch of the listed molecules, which may repeat."""
+        atom_rows, molecule = rows_of(self.atom_starts, molecules)
+        bond_rows, bond_molecule = rows_of(self.bond_starts, molecules)
+        atoms, bonds = self.atoms[atom_rows], self.bonds[bond_rows]
+        moved = offsets(molecule, len(molecules))[:-1] - self.atom_starts[molecules]
+        shift = moved[bond_molecule]
+        atoms.molecule, bonds.a, bonds.b = molecule, bonds.a + shift, bonds.b + shift
+        return Graphs(atoms, bonds, self.errors[molecules])
+
+    def without_stereo(self) -> "Graphs":
+        unmarked = dict.fromkeys(["turn", "side"], np.zeros(len(self.atoms), np.int64))
+        return Graphs(Columns(**vars(self.atoms) | unmarked), self.bonds, self.errors)
+
+    def scaffolds(self) -> "Graphs":
+        """Rings, their linkers, and atoms double-bonded to either (Bemis and Murcko 1996)."""
+        degree, neighbour_sum = self.degree.copy(), self.sum_links(self.links.other)
+        leaves = np.flatnonzero(degree == 1)
+        while leaves.size:
+            stems, degree[leaves] = neighbour_sum[leaves], 0
+            np.subtract.at(degree, stems, 1)
+            np.subtract.at(neighbour_sum, stems, leaves)
+            leaves = np.unique(stems[degree[stems] == 1])
+        core, is_double = degree > 0, self.bonds.type[self.links.bond] == DOUBLE
+        attached = self.sum_links(is_double & core[self.links.other]) > 0
+        return self.cut_down(core | attached).without_stereo()
+
+
+def reject(errors: np.ndarray, molecules: np.ndarray, reason: str) -> None:
+    """Mark molecules as invalid. The first reason found is the one that is kept."""
+    errors[molecules[~errors[molecules].astype(bool)]] = reason

@@ -1,90 +1,107 @@
-"""Ring perception, and the pairing that turns a lower-case ring into alternating bonds."""
+"""Ring perception, and the pairing that turns lower-case rings into alternating bonds.
+
+Both depend only on the shape of a ring system. A library has few distinct shapes, so each is solved
+once in Python, and NumPy hands the answer to all systems of that shape.
+"""
 
 from collections import defaultdict
+from collections.abc import Callable, Iterator
 from functools import lru_cache
-
-Bond = tuple[int, int]
-
-# A macrocycle through k symmetric rings has 2**k equally short routes, each of them a ring.
-MAX_EQUAL_ROUTES = 256
-
-
-class InvalidStructure(ValueError):
-    """The text does not describe a molecule; the message is the reason shown in reject tables."""
-
-
-def find_rings(n_atoms: int, bonds: list[Bond]) -> tuple[list[list[int]], int]:
-    """The rings, as lists of bond numbers, and how many of them are independent.
-
-    A ring is a cycle that is not the symmetric difference of shorter cycles.
-    """
-    rings, systems = [], _ring_systems(n_atoms, bonds)
-    for system, n_cycles in systems.items():
-        members = _set_bits(system)
-        if n_cycles == 1:
-            rings.append(members)
-            continue
-        lowest = min(bonds[members[0]])
-        shape = tuple([(bonds[k][0] - lowest, bonds[k][1] - lowest) for k in members])
-        rings += [[members[k] for k in ring] for ring in _relevant_cycles(shape, n_cycles)]
-    return rings, sum(systems.values())
+from itertools import combinations
+
+import numpy as np
+import pyarrow as pa
+
+from ligandry.molecule.arrays import Columns, components, distinct_runs, least, offsets
+from ligandry.molecule.graph import Graphs
+
+# A macrocycle through k symmetric rings has 2 ** k equally short routes, each of them a ring. This
+# bound on the routes between two atoms gives up beyond about twelve.
+_MAX_EQUAL_ROUTES = 64
+
+
+class Shapes:
+    """Groups of bonds, told apart only by how their atoms are joined."""
+
+    def __init__(self, graphs: Graphs, bonds: np.ndarray, groups: np.ndarray):
+        groups = np.unique(groups, return_inverse=True)[1]
+        rows = np.argsort(groups, kind="stable")
+        self._bonds, self._starts, groups = bonds[rows], offsets(groups), groups[rows, None]
+        ends = np.column_stack([graphs.bonds.a[self._bonds], graphs.bonds.b[self._bonds]])
+        ends = np.unique(groups * len(graphs.atoms) + ends, return_inverse=True)[1].reshape(-1, 2)
+        ends -= least(groups[:, 0], ends[:, 0], len(self._starts))[groups]
+        self._distinct, self._which = distinct_runs(ends, self._starts)
+
+    def bond_sets(self, solve: Callable[[bytes], list[int]]) -> Columns:
+        """Rows of ``number`` and ``bond`` for the bond masks that ``solve`` finds in each group."""
+        found = [list(map(_set_bits, solve(shape))) for shape in self._distinct]
+        per_group = pa.array(found, pa.list_(pa.list_(pa.int64()))).take(self._which)
+        number = per_group.flatten().value_parent_indices().to_numpy()
+        first = self._starts[per_group.value_parent_indices().to_numpy()[number]]
+        place = per_group.flatten().flatten().to_numpy()
+        return Columns(number=number, bond=self._bonds[first + place])
+
+
+def ring_systems(graphs: Graphs) -> tuple[np.ndarray, np.ndarray]:
+    """The bonds that lie on cycles, and a label that cycles with a common bond share."""
+    bonds, n_atoms = graphs.bonds, len(graphs.atoms)
+    parent, step = graphs.walk(np.arange(n_atoms), graphs.links.other)
+    late = np.where(step[bonds.a] > step[bonds.b], bonds.a, bonds.b)
+    early = bonds.a + bonds.b - late
+    in_tree, leads_up = parent[late] == early, np.zeros(n_atoms, np.int64)
+    leads_up[late[in_tree]] = np.flatnonzero(in_tree)
+    # Each other bond closes a cycle with the tree bonds from its later atom up to its earlier one.
+    closing = np.flatnonzero(~in_tree)
+    at, on_cycle = late[closing], [(closing, closing)]
+    while closing.size:
+        on_cycle.append((closing, leads_up[at]))
+        climbing = parent[at] != early[closing]
+        closing, at = closing[climbing], parent[at][climbing]
+    closing, member = map(np.concatenate, zip(*on_cycle))
+    cyclic = np.flatnonzero(np.bincount(member))
+    return cyclic, components(closing, member, len(bonds))[cyclic]
+
+
+def _bonds_of(shape: bytes) -> list[list[int]]:
+    return np.frombuffer(shape, np.int64).reshape(-1, 2).tolist()
 
 
 def _set_bits(mask: int) -> list[int]:
-    return [k for k in range((mask & -mask).bit_length() - 1, mask.bit_length()) if mask >> k & 1]
-
-
-def _ring_systems(n_atoms: int, bonds: list[Bond]) -> dict[int, int]:
-    """Bond masks of the groups of cycles that share bonds, with their independent cycle counts."""
-    tree, route, systems = list(range(n_atoms)), [0] * n_atoms, {}
-    highest = 0
-    for k, (a, b) in enumerate(bonds):
-        loop = route[a] ^ route[b] ^ (1 << k)
-        if b > highest and b > a:
-            tree[b], route[b], highest = tree[a], loop, b
-        elif tree[a] != tree[b]:
-            for atom in [atom for atom, root in enumerate(tree) if root == tree[b]]:
-                tree[atom], route[atom] = tree[a], route[atom] ^ loop
-            highest = max(highest, a)
-        else:
-            touched = [system for system in systems if system & loop]
-            n_cycles = 1 + sum(map(systems.pop, touched))
-            systems[loop | sum(touched)] = n_cycles
-    return systems
+    return [k for k in range(mask.bit_length()) if mask >> k & 1]
 
 
 @lru_cache(maxsize=1 << 14)
-def _relevant_cycles(bonds: tuple[Bond, ...], n_cycles: int) -> list[list[int]]:
-    """Take closed walks by rising length and keep those that the shorter ones do not span."""
-    links = defaultdict(list)
+def rings_of(shape: bytes) -> list[int]:
+    """The cycles that are no symmetric difference of shorter ones; none if there are too many."""
+    bonds, links, basis, rings = _bonds_of(shape), defaultdict(list), [], []
     for k, (a, b) in enumerate(bonds):
         links[a].append((b, 1 << k))
         links[b].append((a, 1 << k))
-    basis, rings = [], []
+    if len(bonds) == len(links):
+        return [(1 << len(bonds)) - 1]
 
     def remainder(cycle: int) -> int:
         for vector in basis:
             cycle = min(cycle, cycle ^ vector)
         return cycle
 
-    searches = [_closed_walks(atom, links) for atom in links if len(links[atom]) > 2]
-    while len(basis) < n_cycles:
-        found = sorted(filter(remainder, set().union(*map(next, searches))))
+    for walks in zip(*[_closed_walks(atom, links) for atom in links if len(links[atom]) > 2]):
+        found = sorted(filter(remainder, set().union(*walks)))
         rings += found
         for cycle in found:
             if rest := remainder(cycle):
                 basis.append(rest)
-    return [_set_bits(ring) for ring in rings]
+        if len(basis) > len(bonds) - len(links):
+            return rings
+    return []
 
 
-def _closed_walks(root: int, links: dict):
+def _closed_walks(root: int, links: dict) -> Iterator[set[int]]:
     """For lengths 1, 2, 3, ..., the bond masks of two shortest routes from ``root`` that meet."""
     layer, seen = {root: [0]}, {root}
-    while True:
+    while all(len(routes) <= _MAX_EQUAL_ROUTES for routes in layer.values()):
         odd, even, beyond = set(), set(), defaultdict(list)
         for atom, routes in layer.items():
-            if len(routes) > MAX_EQUAL_ROUTES:
-                raise InvalidStructure("too many rings to list")
             for other, bit in links[atom]:
                 if other in layer:
                     odd.update(p ^ q ^ bit for p in routes for q in layer[other])
@@ -97,24 +114,33 @@ def _closed_walks(root: int, links: dict):
         seen.update(beyond)
 
 
-def pair_off(atoms: set[int], bonds: list[Bond]) -> dict[int, int]:
-    """Give each atom one partner along ``bonds``: greedily, then by augmenting paths."""
-    mate = {}
-    for a, b in bonds:
-        if a not in mate and b not in mate:
-            mate[a], mate[b] = b, a
-    while len(mate) < len(atoms):
-        path = _augmenting_path(min(atoms - mate.keys()), bonds, mate)
-        for a, b in zip(path[::2], path[1::2]):
-            mate[a], mate[b] = b, a
-    return mate
+def outlines_of(shape: bytes) -> list[int]:
+    """The outline of every two rings that share exactly one bond."""
+    return [a ^ b for a, b in combinations(rings_of(shape), 2) if (a & b).bit_count() == 1]
 
 
-def _augmenting_path(root: int, bonds: list[Bond], mate: dict[int, int]) -> list[int]:
+@lru_cache(maxsize=1 << 14)
+def pairings_of(shape: bytes) -> list[int]:
+    """One set of bonds that touches every atom once, or none if there is no such set."""
+    bonds, mate = _bonds_of(shape), {}
+    neighbours = defaultdict(list)
+    for a, b in bonds:
+        neighbours[a].append(b)
+        neighbours[b].append(a)
+    for atom in neighbours:
+        if atom not in mate:
+            if not (path := _augmenting_path(atom, neighbours, mate)):
+                return []
+            for a, b in zip(path[::2], path[1::2]):
+                mate[a], mate[b] = b, a
+    return [sum(1 << k for k, (a, b) in enumerate(bonds) if mate[a] == b)]
+
+
+def _augmenting_path(root: int, neighbours: dict, mate: dict) -> list[int] | None:
     """An alternating path to another unpaired atom, odd rings included (Gabow 1976)."""
     paths, queue = {root: [root]}, [root]
     for atom in queue:
-        for other in [a + b - atom for a, b in bonds if a == atom or b == atom]:
+        for other in neighbours[atom]:
             if other in paths:
                 for near, far in (paths[atom], paths[other]), (paths[other], paths[atom]):
                     for i, inner in enumerate(far):
@@ -126,4 +152,4 @@ def _augmenting_path(root: int, bonds: list[Bond], mate: dict[int, int]) -> list
             elif mate[other] not in paths:
                 paths[mate[other]] = paths[atom] + [other, mate[other]]
                 queue.append(mate[other])
-    raise InvalidStructure("lower-case atoms cannot be given alternating bonds")
+    return None

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ligandry.elements import BOND_TYPES, SYMBOLS
 from ligandry.functions import structure_text
 from ligandry.molecule import batches
-from ligandry.molecule.elements import BOND_TYPES, SYMBOLS
 from ligandry.session import supply_workers
 
 # Elements are atomic numbers and types are those of BOND_TYPES. Atoms and bonds count from 0.

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ligandry.molecule import arrays
 from ligandry.operators.skew import broadcast_if_small
 from ligandry.session import materialize, supply_workers, task_count, union_all
 
@@ -58,14 +59,8 @@ def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> Data
 
 def _label_components(edges: pa.Table) -> pa.Table:
     nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    root = np.arange(len(nodes))
-    while True:
-        one, two = root[ends.reshape(2, -1)]
-        if (one == two).all():
-            return pa.table({"node": nodes, "component": nodes[root]})
-        np.minimum.at(root, np.maximum(one, two), np.minimum(one, two))
-        while (root != root[root]).any():
-            root = root[root]
+    lowest = arrays.components(*ends.reshape(2, -1), len(nodes))
+    return pa.table({"node": nodes, "component": nodes[lowest]})
 
 
 def _search_small_components(

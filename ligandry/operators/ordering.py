@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from ligandry.functions.sql import long_array
+from ligandry.functions.sql import constant_array
 from ligandry.operators.skew import broadcast_if_small
 from ligandry.session import materialize, task_count
 from ligandry.sources.storage import small_table
@@ -31,14 +31,15 @@ def position_of(slot: str, parts: Iterable[tuple[int, int, int]]) -> str:
     parts = sorted(parts)
     before = accumulate([n_rows for _, n_rows, _ in parts], initial=0)
     shifts = {part: start - (first or 0) for (part, _, first), start in zip(parts, before)}
-    return f"{slot} + {long_array(map(shifts.get, range(max(shifts, default=0) + 1)))}[part]"
+    return f"{slot} + {constant_array(map(shifts.get, range(max(shifts, default=0) + 1)))}[part]"
 
 
 def number_rows(rows: DataFrame, order: Sequence, name: str) -> DataFrame:
     """Number all rows from 1 in ``order``, which must leave no ties."""
     slotted = materialize(sorted_with_slots(rows, order))
     parts = slotted.groupBy("part").agg(F.expr("count(*)"), F.expr("min(slot)")).collect()
-    return slotted.withColumn(name, F.expr(f"1 + {position_of('slot', parts)}")).drop("part", "slot")
+    number = F.expr(f"1 + {position_of('slot', parts)}")
+    return slotted.withColumn(name, number).drop("part", "slot")
 
 
 class _Search(NamedTuple):
@@ -53,7 +54,7 @@ class _Search(NamedTuple):
 
 def sketch_columns(value: str = "value") -> list:
     """Aggregates from which ``order_statistics`` starts: ``n_values`` and a grid of ``marks``."""
-    grid = f"CAST(split('{','.join(str(i / _GRID) for i in range(_GRID + 1))}', ',') AS ARRAY<DOUBLE>)"
+    grid = constant_array([i / _GRID for i in range(_GRID + 1)], "DOUBLE")
     return [
         F.expr(f"count({value}) AS n_values"),
         F.expr(f"percentile_approx({value}, {grid}, {10 * _GRID}) AS marks"),

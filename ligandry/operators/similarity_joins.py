@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ligandry.functions import bitsets
-from ligandry.functions.sql import double, long_array
+from ligandry.functions.sql import constant_array, double
 from ligandry.session import materialize, spread, supply_workers
 
 TILE_ROWS = 4096
@@ -128,7 +128,7 @@ def _with_sketch(prints: DataFrame, n_words: int, threshold: float) -> DataFrame
 def _rarest_first(
     prints: DataFrame, rarity: Sequence[int], n_words: int, threshold: float
 ) -> DataFrame:
-    token = f"shiftleft({long_array(rarity)}[int(bit & {_RARITY_SLOTS - 1})], 48) ^ bit"
+    token = f"shiftleft({constant_array(rarity)}[int(bit & {_RARITY_SLOTS - 1})], 48) ^ bit"
     tokens = f"sort_array(transform(on_bits, bit -> {token})) AS tokens"
     return _with_sketch(prints, n_words, threshold).selectExpr("* EXCEPT (on_bits)", tokens)
 

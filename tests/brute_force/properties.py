@@ -66,7 +66,8 @@ def _surface(s: Structure, atom: int) -> float:
     code = symbol + ["", "+", "-"][charge] + ["", "H", "H2", "H3", "H4"][h] + "".join(letters)
     strained = any(len(ring) == 3 and atom in set().union(*ring) for ring in s.rings)
     estimate = 1.5 * h + (30.5 - 8.2 * len(letters) if symbol == "N" else 28.5 - 8.6 * len(letters))
-    return (SURFACES | SURFACES_IN_THREE_RINGS if strained else SURFACES).get(code, max(estimate, 0))
+    surfaces = SURFACES | SURFACES_IN_THREE_RINGS if strained else SURFACES
+    return surfaces.get(code, max(estimate, 0))
 
 
 def _rotatable(s: Structure) -> int:
@@ -80,7 +81,7 @@ def _rotatable(s: Structure) -> int:
         trigonal = s.symbol(atom) == "C" and len(s.neighbours[atom]) == 3
         return trigonal and not s.is_aromatic(atom) and _doubly_bonded(s, atom, NOS)
 
-    chain = [bond for bond, kind in s.types.items() if kind == "single" and bond not in s.ring_bonds]
+    chain = {bond for bond, kind in s.types.items() if kind == "single"} - s.ring_bonds
     amides = [b for b in chain if any(map(is_acyl, b)) and any(s.symbol(a) in NOS for a in b)]
     return sum(all(map(turns, bond)) and not bond <= set().union(*amides) for bond in chain)
 

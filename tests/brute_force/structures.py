@@ -239,7 +239,7 @@ def _finish(written: list, signs: dict, centres: dict, above: dict) -> Structure
     return whole.keep([i for i, atom in enumerate(atoms) if atom[0] != "H"])
 
 
-_ATOM = re.compile(r"(Cl|Br|[BCNOPSFIcnos])|\[(\d*)([A-Z][a-z]?|[cnos])(@?@?)(H\d?)?([+-]?)\]", re.A)
+_ATOM = re.compile(r"(?a)(Cl|Br|[BCNOPSFIcnos])|\[(\d*)([A-Z][a-z]?|[cnos])(@?@?)(H\d?)?([+-]?)\]")
 _LABEL = re.compile(r"([-=#/\\]?)(\d|%\d\d)", re.A)
 
 
@@ -289,7 +289,9 @@ def _parse_smiles(text: str) -> Structure:
             previous = atom
 
     require(chain(0, None) == len(text) and not labels)
-    centres = {a: around[a] if t == "@" else around[a][1::-1] + around[a][2:] for a, t in turns.items()}
+    for atom in [atom for atom, turn in turns.items() if turn == "@@"]:
+        around[atom][:2] = around[atom][1::-1]
+    centres = {atom: around[atom] for atom in turns}
     return _finish(written, signs, centres, above)
 
 

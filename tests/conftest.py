@@ -10,9 +10,6 @@ import pytest
 
 from ligandry.session import build_session
 from ligandry.sources.tables import SCHEMAS
-
-pytest.register_assert_rewrite("tests.helpers")
-
 from tests import odd_rows
 from tests.brute_force.library import Library
 from tests.helpers import moment, table_like, write_tables
@@ -43,7 +40,7 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def medium_dir(data_root) -> str:
-    """Enough labelled compounds to judge a model's accuracy or a search's recall."""
+    """Enough labelled compounds to measure a model's accuracy or a search's recall."""
     return str(data_root / "sf0.01")
 
 

@@ -46,8 +46,9 @@ SPELLINGS = [
 OTHER_STRUCTURES = [
     *[ASPIRIN, IBUPROFEN, PARACETAMOL, "C", "O", "N", "[NH4+].[Cl-]", "[Li+].[OH-]", "OB(O)C"],
     *["FS(F)(F)(F)(F)F", "OS(=O)(=O)O", "CS(C)=O", "OP(O)(=O)C", "C[N+](=O)[O-]", "CN=[N+]=[N-]"],
-    *["C1CO1", "C1CN1", "CN1CC1", "N#CC#CC=C=C", "CC(C)(C)CC(F)(F)F", "ClC(Cl)(Cl)CCBr", "CC(=S)NC"],
+    *["C1CO1", "C1CN1", "CN1CC1", "N#CC#CC=C=C", "CC(C)(C)CC(F)(F)F", "ClC(Cl)(Cl)CCBr"],
     *["O=C1CCCCC1", "CC(C)=C1CCC1", "O=C(c1ccccc1)C1CC1", "C1CC2CCC1CC2", "C1CCC2(C1)CCCC2"],
+    *["CC(=S)NC", "C=CC(=O)OC=C", "NC(=N)NCC(=O)[O-]", "CCP(=O)(O)NC"],
     *["O=c1cc1", "O=C1C=CC(=O)C=C1", "C[n+]1ccccc1", "c1cn2ccccc2n1", "c1cc2ccc3cccc4ccc(c1)c2c34"],
     *["C1CCCCCCCCCCC1", "c1cc2ccc1CCc1ccc(cc1)CC2", "OCC" * 45, "CC(=O)NC(=O)NC", "CC(=N)N"],
 ]

@@ -75,9 +75,9 @@ def test_smiles_files_keep_their_order_across_splits(spark, expected, tmp_path):
     assert {row.line_no for row in rejects if row.file_name.startswith("Odd")} == {1, 3, 5, 14}
 
 
-@pytest.mark.parametrize("closing_line", ["$$$$\n", "$$$$\r\n"])
-def test_sdf_files_keep_their_order_across_splits(spark, expected, tmp_path, closing_line):
-    files = write_files(tmp_path / "in", expected.records, lambda r: r["record_text"] + closing_line)
+@pytest.mark.parametrize("closing", ["$$$$\n", "$$$$\r\n"])
+def test_sdf_files_keep_their_order_across_splits(spark, expected, tmp_path, closing):
+    files = write_files(tmp_path / "in", expected.records, lambda r: r["record_text"] + closing)
     with splits_of(spark, 611):
         loaded = loading.load_sdf_folder(spark, files, str(tmp_path / "out"))
     assert_matches(loaded, expected.load_sdf_files())
@@ -107,10 +107,8 @@ def test_notation_beyond_the_organic_core_is_read_or_refused_with_a_reason(spark
     benzene = odd_rows.record("", "C C C C C C", [(n, n % 6 + 1, 4) for n in range(1, 7)])
     records = [(benzene,), (benzene.replace("V2000", "V3000"),), (None,)]
     decoded = decode_records(small_table(spark, records, "record_text string"), "smiles")
-    assert_same_rows(
-        decoded.select("smiles", "error"),
-        [("c1ccccc1", None), (None, "V3000 records are not supported"), (None, "no structure text")],
-    )
+    outcomes = [row.smiles or row.error for row in decoded.collect()]
+    assert outcomes == ["c1ccccc1", "V3000 records are not supported", "no structure text"]
 
 
 def test_changes_leave_no_stale_descriptors_and_can_be_applied_twice(spark, tmp_path):
@@ -122,7 +120,8 @@ def test_changes_leave_no_stale_descriptors_and_can_be_applied_twice(spark, tmp_
     for _ in range(2):
         quarantined = library.apply(changes).select("change_id", "reason")
         assert_same_rows(quarantined, [(3, "unknown kind of change")])
-        assert_same_rows(library.table.read().select("source_pos", "molwt"), [(1, 18.015), (2, None)])
+        weights = library.table.read().select("source_pos", "molwt")
+        assert_same_rows(weights, [(1, 18.015), (2, None)])
     assert_same_rows(library.entries().select("input_smiles", "supplier"), [("O", None)])
 
 

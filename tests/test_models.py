@@ -1,4 +1,4 @@
-"""Splits and activity models. Accuracy is judged on held-out rows of the medium tables."""
+"""Splits and activity models. Accuracy is measured on held-out rows of the medium tables."""
 
 import json
 import math
@@ -46,7 +46,8 @@ def test_the_split_has_exact_sizes_and_ignores_id_order(split, usable):
 
 def test_split_and_model_do_not_depend_on_how_rows_are_stored(spark):
     rows = made_up_rows(spark, 300)
-    one, other = [training.train(r, "id", settings=QUICK) for r in (rows, rows.repartition(7, "tpsa"))]
+    one = training.train(rows, "id", settings=QUICK)
+    other = training.train(rows.repartition(7, "tpsa"), "id", settings=QUICK)
     assert sorted(rows_of(one.predict(one.rows))) == sorted(rows_of(other.predict(other.rows)))
 
 

@@ -44,7 +44,8 @@ def test_only_unfinished_or_outdated_stages_run_again(spark, tmp_path, monkeypat
         small_table(spark, [(1, "aspirin", "OC(=O)c1ccccc1OC(C)=O")], SCHEMAS["screen_queries"]),
         small_table(spark, [(n, s, 3.0 + n) for n, s in enumerate(DRUGS)], SCHEMAS["activities"]),
     )
-    folder, quick = str(tmp_path), study.StudySettings(forest=ForestSettings(n_trees=3, max_depth=2))
+    folder = str(tmp_path)
+    quick = study.StudySettings(forest=ForestSettings(n_trees=3, max_depth=2))
     assert study.run_study(spark, "drugs", inputs, folder, quick) == list(study.STAGES)
     counts = dict(rows_of(study.study_counts(spark, folder)))
     assert [counts[item] for item in ("loaded", "drug_like", "train", "test")] == [9, 9, 7, 2]
@@ -65,7 +66,8 @@ def test_only_unfinished_or_outdated_stages_run_again(spark, tmp_path, monkeypat
 
 def test_a_snapshot_gives_back_what_was_saved(spark, data_dir, expected):
     loaded = studies.project_snapshot(spark, data_dir).toArrow()
-    saved = [row | {"project_name": "study", "same_fingerprint": True} for row in expected.described]
+    constant = {"project_name": "study", "same_fingerprint": True}
+    saved = [row | constant for row in expected.described]
     assert_matches(loaded, saved, ["prediction", "prediction_before"])
     assert loaded["prediction"].null_count == 0
     before = loaded["prediction_before"].to_pylist()
@@ -80,7 +82,8 @@ def test_saving_again_replaces_the_snapshot_and_damage_is_noticed(spark, tmp_pat
     loaded = snapshot.load_project(spark, folder)
     assert (loaded.name, loaded.compounds.count(), loaded.model) == ("all", 9, None)
 
-    snapshot.save_project(snapshot.Project("few", loaded.compounds.where("compound_id < 4")), folder)
+    few = loaded.compounds.where("compound_id < 4")
+    snapshot.save_project(snapshot.Project("few", few), folder)
     loaded = snapshot.load_project(spark, folder)
     assert (loaded.name, loaded.compounds.count()) == ("few", 4)
 

@@ -34,9 +34,8 @@ def test_subgraphs_and_matches_are_aggregated_before_any_shuffle(spark, data_dir
 
 
 def test_a_screen_sketches_once_and_shuffles_only_hits(spark, data_dir):
-    library, queries = [
-        tidy(read_table(spark, data_dir, f"external_{name}")) for name in ("fingerprints", "queries")
-    ]
+    library = tidy(read_table(spark, data_dir, "external_fingerprints"))
+    queries = tidy(read_table(spark, data_dir, "external_queries"))
     plan = plan_of(screening.top_hits(screening.screen(library, queries)))
     assert plan.count("ArrowEvalPython") == plan.count("array_intersect") == 1
     assert "Exchange hashpartitioning" not in plan[plan.index("BroadcastHashJoin") :]

@@ -30,7 +30,8 @@ def awkward_fingerprints() -> list[tuple]:
     for _ in range(14):
         size = draw.choice([10, 13, 40, 300])
         core = draw.sample(range(9000), size)
-        sets += [[b for b in core if draw.random() < 0.85] + [draw.randrange(50)] for _ in range(10)]
+        for _ in range(10):
+            sets.append([bit for bit in core if draw.random() < 0.85] + [draw.randrange(50)])
     ids = draw.sample(range(-50, 5000), len(sets))
     return [(key, draw.choice("aaaaaaab"), bits) for key, bits in zip(ids, sets)]
 
@@ -99,13 +100,14 @@ def test_a_long_chain_is_searched_without_a_job_per_link(spark):
 
 @pytest.mark.parametrize(("n_picks", "shortlist"), [(30, 60), (1000, 1000)])
 def test_diverse_picks_do_not_depend_on_the_shortlist(prints, collection, n_picks, shortlist):
-    assert_same_rows(diversity.pick_diverse(prints, n_picks, shortlist), collection.diverse(n_picks))
+    picks = diversity.pick_diverse(prints, n_picks, shortlist)
+    assert_same_rows(picks, collection.diverse(n_picks))
 
 
 def test_graph_jobs_on_the_sample_collection(spark, data_dir, tables):
     sample = Collection(rows_of(tables["external_fingerprints"]))
     labels = rows_of(tables["external_descriptors"].select(["compound_id", "activity"]))
-    actives = [key for key, value in labels if is_number(value) and value >= 7 and key in sample.sets]
+    actives = {key for key, value in labels if is_number(value) and value >= 7} & sample.sets.keys()
     assert_same_rows(neighbourhoods.hit_expansion(spark, data_dir), sample.expansion(actives, 0.7))
     assert_same_rows(neighbourhoods.sphere_exclusion_clusters(spark, data_dir), sample.spheres(0.7))
     assert_same_rows(neighbourhoods.diverse_subset(spark, data_dir), sample.diverse(50))

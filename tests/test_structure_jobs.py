@@ -46,7 +46,7 @@ def test_job_matches_brute_force(spark, data_dir, expected, job):
     assert_matches(job(spark, data_dir), rows)
 
 
-def test_every_reject_is_quarantined_with_its_text_and_a_reason(spark, data_dir, expected, tmp_path):
+def test_rejects_are_quarantined_with_text_and_reason(spark, data_dir, expected, tmp_path):
     rejects = loading.ingest_rejects(spark, data_dir, str(tmp_path))
     assert_matches(rejects, expected.ingest_rejects(), ["reason"])
     stored = spark.read.parquet(str(tmp_path / "quarantine")).collect()
