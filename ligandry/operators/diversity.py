@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from ligandry.functions.bitsets import similarity_matrix
 from ligandry.operators.skew import salted_join
-from ligandry.session import materialize, spread, supply_workers
+from ligandry.session import spread, supply_workers
 from ligandry.sources.storage import small_table
 
 _CELL_ROWS = 384
 _FIXED_POINT = 1 << 40
 
 
-def pick_diverse(prints: DataFrame, n_picks: int = 50, shortlist: int = 4096) -> DataFrame:
+def pick_diverse(prints: DataFrame, n_picks: int = 50, shortlist: int = 1024) -> DataFrame:
     """MaxMin picking: each pick is the compound least similar to all earlier picks.
 
     The picks are exactly those of one scan per pick, from far fewer scans. Each scan fetches only
@@ -22,19 +22,17 @@ def pick_diverse(prints: DataFrame, n_picks: int = 50, shortlist: int = 4096) ->
     on among them for as long as the best is still ahead of where the shortlist ended.
     """
     supply_workers(prints.sparkSession)
-    pool = prints.where("size(on_bits) > 0")
-    pool, picks = pool.selectExpr("compound_id", "fp_spec", "on_bits", "0D AS closest"), []
+    pool = prints.where("size(on_bits) > 0").select("compound_id", "fp_spec", "on_bits")
+    scored, picked, picks = pool.withColumn("closest", F.lit(0.0)), [], []
     while len(picks) < n_picks:
-        leaders = pool.orderBy("closest", "compound_id").limit(shortlist).toArrow()
+        leaders = scored.orderBy("closest", "compound_id").limit(shortlist).toArrow()
         if not len(leaders):
             break
         chosen = _pick_from(leaders, n_picks - len(picks), is_everything=len(leaders) < shortlist)
-        picked = leaders.take([row for row, _ in chosen])
-        ids = picked["compound_id"].to_pylist()
-        picks += zip(ids, [closest for _, closest in chosen])
-        if len(picks) < n_picks:
-            pool = pool.where(f"compound_id NOT IN ({', '.join(map(str, ids))})")
-            pool = materialize(pool.withColumn("closest", F.greatest("closest", _closest(picked))))
+        picked.append(leaders.drop_columns("closest").take([row for row, _ in chosen]))
+        picks += zip(picked[-1]["compound_id"].to_pylist(), [closest for _, closest in chosen])
+        left = pool.where(f"compound_id NOT IN ({', '.join(str(key) for key, _ in picks)})")
+        scored = left.withColumn("closest", _closest(pa.concat_tables(picked)))
     rows = [(n, key, closest if n > 1 else None) for n, (key, closest) in enumerate(picks, 1)]
     schema = "pick_no int, compound_id bigint, closest_similarity double"
     return small_table(prints.sparkSession, rows, schema)

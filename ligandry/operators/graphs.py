@@ -144,13 +144,8 @@ def greedy_centres(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
         found, undecided = _search_small_components(undecided, _taken, "b bigint", task_edges)
         taken.append(found)
         if undecided is not None:
-            # A node that no undecided neighbour precedes is a centre. Removing what such centres
-            # take breaks a large component up.
-            from_centres = undecided.join(undecided.selectExpr("b AS a").distinct(), "a", "anti")
-            gone = materialize(from_centres.select("b").distinct())
-            undecided = undecided.join(gone, "b", "anti").join(gone.toDF("a"), "a", "anti")
-            undecided = materialize(undecided)
-            taken.append(gone)
+            gone, undecided = _thin_out(undecided, task_edges)
+            taken += gone
     return (
         edges.join(union_all(taken).toDF("a"), "a", "anti")
         .groupBy(F.expr("b AS node"))
@@ -158,6 +153,21 @@ def greedy_centres(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     )
 
 
+def _thin_out(edges: DataFrame, task_edges: int) -> tuple[list[DataFrame], DataFrame]:
+    """Nodes that are surely taken, and the edges left without them.
+
+    A node that no undecided neighbour precedes is a centre. Removing what such centres take is
+    repeated while it pays, and breaks large components up.
+    """
+    taken, n_before, n_edges = [], math.inf, edges.count()
+    while task_edges < n_edges < 0.9 * n_before:
+        from_centres = edges.join(edges.selectExpr("b AS a").distinct(), "a", "anti")
+        taken.append(gone := materialize(from_centres.select("b").distinct()))
+        edges = materialize(edges.join(gone, "b", "anti").join(gone.toDF("a"), "a", "anti"))
+        n_before, n_edges = n_edges, edges.count()
+    return taken, edges
+
+
 def _taken(edges: pa.Table) -> pa.Table:
     edges, taken = edges.sort_by([("weight", "descending"), ("a", "ascending")]), set()
     for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):

@@ -4,6 +4,9 @@ The approximate search sorts the fingerprints by MinHash keys, several times ove
 with the others in its stretch of the sorted order. Its cost does not depend on how crowded chemical
 space is. The exact search starts from that answer: the worst neighbour found so far sets a bar for
 each compound, and a signature join then finds everything that clears it.
+
+Spark cuts the sorted order at sampled points, so a few approximate neighbours can differ from run
+to run. The exact ones cannot.
 """
 
 import math

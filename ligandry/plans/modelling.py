@@ -6,7 +6,7 @@ from ligandry.functions.descriptors import DESCRIPTORS
 from ligandry.functions.sql import all_present, is_present
 from ligandry.models import features, forest, scoring, training
 from ligandry.models.forest import ForestSettings
-from ligandry.models.splits import Draw, held_out
+from ligandry.models.splits import TEST_SHARE, Draw, held_out
 from ligandry.operators.scaffolds import scaffold_frequencies
 from ligandry.operators.skew import salted_join
 from ligandry.plans import inputs
@@ -36,10 +36,18 @@ def _write_scored(scored: DataFrame, folder: str, group: str, *keys: str) -> Dat
     return stored
 
 
-def qsar_train(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def qsar_train(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    test_share: float = TEST_SHARE,
+    max_depth: int = ForestSettings.max_depth,
+) -> DataFrame:
     """From SMILES and measurements to a saved model, with its training and test accuracy."""
     rows = _labelled(spark, data_dir, inputs.compounds(spark, data_dir, "smiles"))
-    return training.train(rows, "source_pos").write(output_folder(spark, output, "model"))
+    settings = ForestSettings(max_depth=max_depth)
+    trained = training.train(rows, "source_pos", settings=settings, test_share=test_share)
+    return trained.write(output_folder(spark, output, "model"))
 
 
 def qsar_predict(

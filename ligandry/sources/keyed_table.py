@@ -1,5 +1,6 @@
 """Upserts on plain Parquet, for clusters without a table format that can merge."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,7 +73,7 @@ class KeyedTable:
     def _current_folders(self) -> tuple[list[str], list[str]]:
         """The latest finished full folder, if any, and the finished change folders after it."""
         changes = []
-        for name in reversed(storage.names_in(self.spark, self.path)):
+        for name in self._newest_first():
             folder = f"{self.path}/{name}"
             if storage.exists(self.spark, f"{folder}/_SUCCESS"):
                 if name.endswith("-full"):
@@ -80,7 +81,9 @@ class KeyedTable:
                 changes.append(folder)
         return [], changes
 
+    def _newest_first(self) -> Iterator[str]:
+        return storage.names_in(self.spark, self.path, "[0-9]*-*")
+
     def _write(self, rows: DataFrame, kind: str) -> None:
-        numbers = [name.partition("-")[0] for name in storage.names_in(self.spark, self.path)]
-        number = 1 + max(map(int, filter(str.isdigit, numbers)), default=0)
+        number = 1 + int(next(self._newest_first(), "0").partition("-")[0])
         rows.write.parquet(f"{self.path}/{number:010}-{kind}")

@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,12 +28,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is absent."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The matching names in a folder, in descending order and fetched only as they are needed."""
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    ascending = file_system.globStatus(location) or []
+    return (status.getPath().getName() for status in reversed(ascending))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -70,12 +70,13 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` in ``folder``, and return the stored table.
 
-    An earlier table of that name is replaced. A folder that holds anything else is left alone.
+    An earlier table of that name is replaced. Any other folder there is left alone.
     """
     spark, path = rows.sparkSession, f"{folder}/{name}"
-    own = ("part-", "_", ".", *[f"{column}=" for column in partition_by])
-    if foreign := [entry for entry in names_in(spark, path) if not entry.startswith(own)]:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of a table")
+    if not exists(spark, f"{path}/_SUCCESS"):
+        own = ("part-", "_", ".", *[f"{column}=" for column in partition_by])
+        if foreign := [entry for entry in names_in(spark, path) if not entry.startswith(own)]:
+            raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of a table")
     rows.write.parquet(path, "overwrite", list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
