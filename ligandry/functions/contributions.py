@@ -8,7 +8,8 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Row
+from pyspark.sql import Column, Row
+from pyspark.sql import functions as F
 
 from ligandry.elements import (
     AROMATIC,
@@ -52,7 +53,7 @@ _ALKALI = "Li Na K Rb Cs"
 _SCALE = 10**9
 
 
-def tabled_contributions(atom_types: Sequence[Row]) -> str:
+def tabled_contributions(atom_types: Sequence[Row]) -> Column:
     """Type each atom by the first fitting row of an ``atom_types`` table; round to 4 decimals."""
     branches = defaultdict(list)
     for number, row in enumerate(atom_types):
@@ -71,7 +72,7 @@ def tabled_contributions(atom_types: Sequence[Row]) -> str:
     return _sums(f"transform(atoms, a -> {type_no})", logp, molmr, decimals=4)
 
 
-def published_contributions() -> str:
+def published_contributions() -> Column:
     """Type each atom, and each of its hydrogens, as Wildman and Crippen do."""
     numbers = ", ".join(f"'{name}', {number}" for number, name in enumerate(_PUBLISHED[::3]))
     per_atom = f"""concat(
@@ -83,14 +84,14 @@ def published_contributions() -> str:
     return _sums(types, logp, molmr, decimals=5)
 
 
-def _sums(types: str, logp_shares, molmr_shares, decimals: int) -> str:
+def _sums(types: str, logp_shares, molmr_shares, decimals: int) -> Column:
     def total(shares) -> str:
         scaled = constant_array(round(s * _SCALE) if math.isfinite(s) else None for s in shares)
         summed = f"aggregate(types, 0L, (total, type) -> total + {scaled}[type])"
         return f"round({summed} / {_SCALE}D, {decimals})"
 
     both = f"named_struct('logp', {total(logp_shares)}, 'molmr', {total(molmr_shares)})"
-    return let("types", types, both)
+    return F.expr(let("types", types, both))
 
 
 def _any_of(symbols: str) -> tuple[int, ...]:

@@ -1,9 +1,12 @@
-"""Molecular descriptors as expressions over the decoded ``atoms``, ``bonds`` and ``rings``.
+"""Molecular descriptors as columns over the decoded ``atoms``, ``bonds`` and ``rings``.
 
-Sums run over scaled integers or sorted terms. Every spelling of a structure therefore gets the
-same value to the last digit, and rounding never moves a compound across a rule's limit.
+Sums run over whole numbers or sorted terms. Every spelling of a structure therefore gets the same
+value to the last digit, and rounding never moves a compound across a rule's limit.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from ligandry.elements import (
     AROMATIC,
     DOUBLE,
@@ -17,7 +20,7 @@ from ligandry.elements import (
     P,
     S,
 )
-from ligandry.functions.sql import constant_array, count_where, let
+from ligandry.functions.sql import constant_array, let
 
 DESCRIPTORS = (
     "molwt",
@@ -48,32 +51,58 @@ _POLAR_SURFACES = """
 """
 _POLAR_SURFACES_IN_THREE_RINGS = "NHss=21.94 Nsss=3.01 Oss=12.53"
 
-HEAVY_ATOM_COUNT = "array_size(atoms)"
-HETEROATOM_COUNT = count_where("atoms", f"a -> a.element != {C}")
-HYDROGEN_COUNT = "aggregate(atoms, 0, (total, a) -> total + a.h_count)"
-NET_CHARGE = "aggregate(atoms, 0, (total, a) -> total + a.charge)"
-FRAGMENT_COUNT = "array_size(atoms) - array_size(bonds) + n_cycles"
 
-RING_COUNT = "array_size(rings)"
-AROMATIC_RING_COUNT = count_where("rings", f"r -> forall(r, k -> bonds[k].type = {AROMATIC})")
-ALIPHATIC_RING_COUNT = count_where("rings", f"r -> exists(r, k -> bonds[k].type != {AROMATIC})")
+def count_where(array: str, test: str) -> Column:
+    """How many elements of ``array`` pass the lambda ``test``."""
+    return F.expr(f"array_size(filter({array}, {test}))")
+
+
+def heavy_atom_count() -> Column:
+    return F.array_size("atoms")
+
+
+def heteroatom_count() -> Column:
+    return F.array_size(F.array_remove("atoms.element", C))
+
+
+def hydrogen_count() -> Column:
+    return F.expr("aggregate(atoms, 0, (total, a) -> total + a.h_count)")
+
+
+def net_charge() -> Column:
+    return F.expr("aggregate(atoms, 0, (total, a) -> total + a.charge)")
+
+
+def fragment_count() -> Column:
+    return F.expr("array_size(atoms) - array_size(bonds) + n_cycles")
+
+
+def ring_count() -> Column:
+    return F.array_size("rings")
+
 
+def aromatic_ring_count() -> Column:
+    return count_where("rings", f"ring -> forall(ring, k -> bonds[k].type = {AROMATIC})")
 
-def molecular_weight() -> str:
+
+def aliphatic_ring_count() -> Column:
+    return ring_count() - aromatic_ring_count()
+
+
+def molecular_weight() -> Column:
     """Average atomic weights, hydrogens included. A labelled atom weighs its mass number."""
-    average = f"element_at({constant_array(MILLIDALTONS)}, a.element)"
-    weight = f"a.h_count * {MILLIDALTONS[0]} + IF(a.isotope > 0, a.isotope * 1000, {average})"
-    return f"aggregate(atoms, 0L, (total, a) -> total + {weight}) / 1000D"
+    average = f"element_at({constant_array(MILLIDALTONS, 'DOUBLE')}, a.element)"
+    weight = f"a.h_count * {MILLIDALTONS[0]}D + IF(a.isotope > 0, a.isotope * 1000D, {average})"
+    return F.expr(f"aggregate(atoms, 0D, (total, a) -> total + {weight}) / 1000")
 
 
-def fraction_sp3() -> str:
+def fraction_sp3() -> Column:
     """The share of carbons with four neighbours or hydrogens; 0 without carbon."""
     saturated = count_where("atoms", f"a -> a.element = {C} AND a.degree + a.h_count = 4")
-    carbons = count_where("atoms", f"a -> a.element = {C}")
-    return f"{saturated} / greatest({carbons}, 1)"
+    return saturated / F.greatest(heavy_atom_count() - heteroatom_count(), F.lit(1))
 
 
-def donor_count() -> str:
+def donor_count() -> Column:
     """Atoms that can donate a hydrogen bond."""
     return count_where(
         "atoms",
@@ -84,7 +113,7 @@ def donor_count() -> str:
     )
 
 
-def acceptor_count() -> str:
+def acceptor_count() -> Column:
     """Atoms that can accept a hydrogen bond. Acid OH, amide N and pyrrole NH cannot."""
     polar_double = f"far.type = {DOUBLE} AND far.element IN ({N}, {O}, {P}, {S})"
     return count_where(
@@ -101,29 +130,29 @@ def acceptor_count() -> str:
     )
 
 
-def polar_surface_area() -> str:
+def polar_surface_area() -> Column:
     """The summed surfaces of N and O. An atom outside the table is estimated from its bonds."""
+    code = f"""concat(
+        IF(a.element = {N}, 'N', 'O'),
+        CASE a.charge WHEN 0 THEN '' WHEN 1 THEN '+' WHEN -1 THEN '-' ELSE '?' END,
+        CASE a.h_count WHEN 0 THEN '' WHEN 1 THEN 'H' ELSE concat('H', a.h_count) END,
+        array_join(transform(sort_array(a.links.type), type -> substr('sdta', type, 1)), ''))"""
 
     def lookup(table: str) -> str:
         entries = [entry.split("=") for entry in table.split()]
         hundredths = ", ".join(f"'{key}', {round(float(area) * 100)}" for key, area in entries)
         return f"try_element_at(map({hundredths}), {code})"
 
-    code = f"""concat(
-        IF(a.element = {N}, 'N', 'O'),
-        CASE a.charge WHEN 0 THEN '' WHEN 1 THEN '+' WHEN -1 THEN '-' ELSE '?' END,
-        CASE a.h_count WHEN 0 THEN '' WHEN 1 THEN 'H' ELSE concat('H', a.h_count) END,
-        array_join(transform(sort_array(a.links.type), type -> substr('sdta', type, 1)), ''))"""
     area = f"""coalesce(
         IF(a.smallest_ring = 3, {lookup(_POLAR_SURFACES_IN_THREE_RINGS)}, NULL),
         {lookup(_POLAR_SURFACES)},
         greatest(0, 150 * a.h_count
             + IF(a.element = {N}, 3050 - 820 * a.degree, 2850 - 860 * a.degree)))"""
     polar = f"filter(atoms, a -> a.element = {N} OR a.element = {O})"
-    return f"aggregate({polar}, 0L, (total, a) -> total + {area}) / 100D"
+    return F.expr(f"aggregate({polar}, 0D, (total, a) -> total + {area}) / 100")
 
 
-def rotatable_bond_count() -> str:
+def rotatable_bond_count() -> Column:
     """Single chain bonds whose turning changes the shape, amide-like bonds left out."""
 
     def is_acyl(atom: str) -> str:
@@ -133,7 +162,7 @@ def rotatable_bond_count() -> str:
 
     groups = [f"l.element = {halogen}" for halogen in HALOGENS[:3]]
     groups.append(f"l.element = {C} AND atoms[l.atom].h_count = 3")
-    three_alike = " OR ".join(f"{count_where('a.links', f'l -> {group}')} >= 3" for group in groups)
+    three_alike = " OR ".join(f"size(filter(a.links, l -> {group})) >= 3" for group in groups)
     turns = f"""a.degree > 1 AND NOT (a.unsaturated AND exists(a.links, l -> l.type = {TRIPLE}))
         AND NOT (a.degree = 4 AND a.element = {C} AND ({three_alike}))"""
     in_chain = f"l.type = {SINGLE} AND l.smallest_ring = 0"
@@ -149,14 +178,14 @@ def rotatable_bond_count() -> str:
     )
 
 
-def balaban_index() -> str:
+def balaban_index() -> Column:
     """Balaban's J (1982), from each atom's summed distances within its fragment."""
     products = "transform(bonds, b -> distance_sums[b.atom_a] * distance_sums[b.atom_b])"
     total = f"aggregate(sort_array({products}), 0D, (total, product) -> total + 1 / sqrt(product))"
-    return f"array_size(bonds) * {total} / (n_cycles + 1)"
+    return F.expr(f"array_size(bonds) * {total} / (n_cycles + 1)")
 
 
-def bertz_index() -> str:
+def bertz_index() -> Column:
     """Bertz's complexity (1981): the variety of connections plus the variety of elements."""
 
     def x_log_x(x: str) -> str:
@@ -168,5 +197,5 @@ def bertz_index() -> str:
     whole = f"aggregate(connections, 0D, (total, n) -> total + n, total -> {x_log_x('total')})"
     count = "e -> size(elements) - size(array_remove(elements, e))"
     per_element = let("elements", "atoms.element", f"transform(array_distinct(elements), {count})")
-    return f"""2 * {whole} - {summed("array_remove(connections, 1D)")}
-        + {x_log_x(HEAVY_ATOM_COUNT)} - {summed(per_element)}"""
+    of_connections = f"2 * {whole} - {summed('array_remove(connections, 1D)')}"
+    return F.expr(f"{of_connections} + {x_log_x('size(atoms)')} - {summed(per_element)}")

@@ -11,11 +11,6 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def count_where(array: str, test: str) -> str:
-    """How many elements of ``array`` pass the lambda ``test``."""
-    return f"array_size(filter({array}, {test}))"
-
-
 def double(value: float) -> str:
     return f"{float(value)!r}D"
 
@@ -27,7 +22,7 @@ def constant_array(values: Iterable[float | None], kind: str = "BIGINT") -> str:
 
 def is_present(number: str) -> str:
     """Whether a number is neither null, NaN nor infinite. Spark orders NaN above infinity."""
-    return f"coalesce(abs(double({number})) < double('inf'), false)"
+    return f"({number} IS NOT NULL AND {number} > double('-inf') AND {number} < double('inf'))"
 
 
 def present(number: str) -> str:

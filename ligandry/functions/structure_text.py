@@ -1,5 +1,8 @@
 """The text level of SMILES lines and V2000 records: fields, token order and fixed columns."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from ligandry.functions.sql import let
 
 _SPACE = r"[ \t\r\n]"
@@ -29,7 +32,7 @@ def record_title(record: str) -> str:
     return rf"regexp_replace(substring_index({record}, '\n', 1), r'\r\z', '')"
 
 
-def connection_table(record: str) -> str:
+def connection_table(record: str) -> Column:
     """The atom and bond blocks of a V2000 record as a struct of parallel arrays.
 
     Its fields are ``error`` and ``columns``: ``symbols``, ``charges`` and ``isotopes`` per atom,
@@ -91,4 +94,4 @@ def connection_table(record: str) -> str:
         'seconds', block.bonds.second,
         'types', block.bonds.type)"""
     table = f"named_struct('error', {error}, 'columns', {columns})"
-    return let("lines", lines, let("n", counts, let("block", blocks, table)))
+    return F.expr(let("lines", lines, let("n", counts, let("block", blocks, table))))

@@ -46,7 +46,7 @@ def decode_lines(rows: DataFrame, *parts: str, text: str = "line_text") -> DataF
 
 def decode_records(rows: DataFrame, *parts: str, text: str = "record_text") -> DataFrame:
     """Like ``decode_smiles``, for V2000 records."""
-    tables = rows.withColumn("blocks", F.expr(structure_text.connection_table(text)))
+    tables = rows.withColumn("blocks", structure_text.connection_table(text))
     readable = "IF(blocks.error IS NULL, blocks.columns, NULL)"
     decoded = _decode(tables, parts, readable, batches.decode_connection_tables)
     return _unpack(decoded, parts, text, "coalesce(blocks.error, decoded.error)").drop("blocks")

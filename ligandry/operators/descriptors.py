@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ligandry.functions import contributions, descriptors
@@ -15,25 +15,25 @@ ALL_COLUMNS = (*DESCRIPTORS, *RULE_COLUMNS)
 # Atom types become one expression, so their table must be a parameter table, not data.
 MAX_ATOM_TYPES = 5000
 
-# Each descriptor's expression and the decoded parts that it reads.
+# Each descriptor's column and the decoded parts that it reads.
 _DEFINITIONS = {
-    "molwt": (descriptors.molecular_weight(), ["atoms"]),
-    "logp": ("contributions.logp", ["atoms"]),
-    "numhdonors": (descriptors.donor_count(), ["atoms"]),
-    "numhacceptors": (descriptors.acceptor_count(), ["atoms"]),
-    "tpsa": (descriptors.polar_surface_area(), ["atoms"]),
-    "numrotatablebonds": (descriptors.rotatable_bond_count(), ["atoms", "bonds"]),
-    "numaromaticrings": (descriptors.AROMATIC_RING_COUNT, ["bonds", "rings"]),
-    "numaliphaticrings": (descriptors.ALIPHATIC_RING_COUNT, ["bonds", "rings"]),
-    "numheteroatoms": (descriptors.HETEROATOM_COUNT, ["atoms"]),
-    "fractioncsp3": (descriptors.fraction_sp3(), ["atoms"]),
-    "heavyatomcount": (descriptors.HEAVY_ATOM_COUNT, ["atoms"]),
-    "ringcount": (descriptors.RING_COUNT, ["rings"]),
-    "molmr": ("contributions.molmr", ["atoms"]),
-    "balabanj": (descriptors.balaban_index(), ["bonds", "distance_sums", "n_cycles"]),
-    "bertzct": (descriptors.bertz_index(), ["atoms", "connections"]),
-    "n_hydrogens": (descriptors.HYDROGEN_COUNT, ["atoms"]),
-    "net_charge": (descriptors.NET_CHARGE, ["atoms"]),
+    "molwt": (descriptors.molecular_weight, ["atoms"]),
+    "logp": (lambda: F.col("contributions.logp"), ["atoms"]),
+    "numhdonors": (descriptors.donor_count, ["atoms"]),
+    "numhacceptors": (descriptors.acceptor_count, ["atoms"]),
+    "tpsa": (descriptors.polar_surface_area, ["atoms"]),
+    "numrotatablebonds": (descriptors.rotatable_bond_count, ["atoms", "bonds"]),
+    "numaromaticrings": (descriptors.aromatic_ring_count, ["bonds", "rings"]),
+    "numaliphaticrings": (descriptors.aliphatic_ring_count, ["bonds", "rings"]),
+    "numheteroatoms": (descriptors.heteroatom_count, ["atoms"]),
+    "fractioncsp3": (descriptors.fraction_sp3, ["atoms"]),
+    "heavyatomcount": (descriptors.heavy_atom_count, ["atoms"]),
+    "ringcount": (descriptors.ring_count, ["rings"]),
+    "molmr": (lambda: F.col("contributions.molmr"), ["atoms"]),
+    "balabanj": (descriptors.balaban_index, ["bonds", "distance_sums", "n_cycles"]),
+    "bertzct": (descriptors.bertz_index, ["atoms", "connections"]),
+    "n_hydrogens": (descriptors.hydrogen_count, ["atoms"]),
+    "net_charge": (descriptors.net_charge, ["atoms"]),
 }
 
 
@@ -52,7 +52,7 @@ class Describer:
         needed = set(columns).union(*[RULE_COLUMNS[rule][1] for rule in self._rules])
         self._descriptors = [name for name in _DEFINITIONS if name in needed]
         self.parts = sorted({part for name in self._descriptors for part in _DEFINITIONS[name][1]})
-        self._contributions = _contributions(atom_types) if needed & {"logp", "molmr"} else "NULL"
+        self._contributions = _contributions(atom_types) if needed & {"logp", "molmr"} else None
 
     def describe_all(self, entries: DataFrame, *keys: str, text: str = "input_smiles") -> DataFrame:
         """Every row, with ``error``, the columns, and decoded ``keys`` such as ``scaffold``."""
@@ -65,13 +65,13 @@ class Describer:
     def describe_decoded(self, decoded: DataFrame) -> DataFrame:
         """Put the columns in place of the decoded ``self.parts``."""
         kept = [f"`{name}`" for name in decoded.columns if name not in self.parts + self.columns]
-        described = decoded.withColumn("contributions", F.expr(self._contributions)).withColumns(
-            {name: F.expr(_DEFINITIONS[name][0]) for name in self._descriptors}
-        )
-        return with_rules(described, self._rules).selectExpr(*kept, *self.columns)
+        if self._contributions is not None:
+            decoded = decoded.withColumn("contributions", self._contributions)
+        values = {name: _DEFINITIONS[name][0]() for name in self._descriptors}
+        return with_rules(decoded.withColumns(values), self._rules).selectExpr(*kept, *self.columns)
 
 
-def _contributions(atom_types: DataFrame | None) -> str:
+def _contributions(atom_types: DataFrame | None) -> Column:
     if atom_types is None:
         return contributions.published_contributions()
     rows = atom_types.orderBy("type_id").take(MAX_ATOM_TYPES + 1)

@@ -73,7 +73,7 @@ class Fingerprinter:
         The hashed kinds also count what they hashed, in ``n_features`` or ``n_subgraphs``.
         """
         if self.kind == "circular":
-            features = molecules.selectExpr(*keys, f"{circular_features(self.radius)} AS features")
+            features = molecules.select(*keys, circular_features(self.radius).alias("features"))
             prints = features.selectExpr(
                 *keys,
                 "size(features) AS n_features",

@@ -54,7 +54,8 @@ def test_summaries_read_only_their_columns(spark, data_dir):
 
 
 def test_a_split_is_assigned_without_a_shuffle(spark, data_dir):
-    assert "Exchange" not in plan_of(modelling.training_split(spark, data_dir))
+    plan = plan_of(modelling.training_split(spark, data_dir))
+    assert "Exchange" not in plan and "PushedFilters: [IsNotNull(" in plan
 
 
 def test_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
