@@ -11,7 +11,11 @@ from ligandry.molecule.arrays import Columns, components, least, offsets, rows_o
 
 @dataclass
 class Graphs:
-    """Both tables are in molecule order. A bond joins the atoms in rows ``a`` < ``b``.
+    """Both tables are in molecule order. Once perceived, an invalid molecule may have no rows.
+
+    An atom has ``molecule``, ``element``, ``charge``, ``isotope`` and ``hydrogens``. A bond joins
+    the atoms in rows ``a`` < ``b``, and has an ``order`` that alternates in aromatic rings.
+    Perception adds its ``type``, ``n_rings`` and ``smallest_ring``.
 
     Stereo lives on the atoms. ``turn`` is 1 if a marked centre's neighbours run anticlockwise when
     taken in row order after its hydrogen, and -1 if clockwise. ``side`` tells, at the end of a

@@ -94,9 +94,17 @@ def tidy(fingerprints: DataFrame) -> DataFrame:
     return fingerprints.withColumn("on_bits", F.expr(as_set("on_bits")))
 
 
-def one_per_compound(fingerprints: DataFrame) -> DataFrame:
-    """Tidy fingerprints without repeated rows, materialized for the joins that read them again."""
-    return materialize(tidy(spread(fingerprints.dropDuplicates(["compound_id"]))))
+def one_per_compound(
+    fingerprints: DataFrame, attributes: DataFrame | None = None, how: str = "inner"
+) -> DataFrame:
+    """Tidy fingerprints without repeated rows, materialized for the joins that read them again.
+
+    ``attributes`` adds further columns by ``compound_id``, in an 'inner' or a 'left' join.
+    """
+    rows = fingerprints.dropDuplicates(["compound_id"])
+    if attributes is not None:
+        rows = rows.join(attributes, "compound_id", how)
+    return materialize(tidy(spread(rows)))
 
 
 def with_representatives(prints: DataFrame, *apart: str) -> DataFrame:

@@ -4,13 +4,9 @@ The approximate search sorts the fingerprints by MinHash keys, several times ove
 with the others in its stretch of the sorted order. Its cost does not depend on how crowded chemical
 space is. The exact search starts from that answer: the worst neighbour found so far sets a bar for
 each compound, and a signature join then finds everything that clears it.
-
-Spark cuts the sorted order at sampled points, so a few approximate neighbours can differ from run
-to run. The exact ones cannot.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +15,11 @@ from pyspark.sql import functions as F
 
 from ligandry.functions.bitsets import minhash_keys, similarity_matrix
 from ligandry.operators.fingerprints import with_representatives
+from ligandry.operators.ordering import number_rows
 from ligandry.operators.screening import LOOSE
 from ligandry.operators.similarity_joins import matches
 from ligandry.operators.skew import salted_join, top_per_group
-from ligandry.session import materialize, spread, supply_workers, task_count
+from ligandry.session import materialize, spread, supply_workers
 
 _STRETCH = 192
 
@@ -113,32 +110,26 @@ def _with_sort_keys(rows: DataFrame, n_rows: int) -> DataFrame:
 
 
 def _sorted_stretch_matches(rows: DataFrame, wanted: int, threshold: float) -> DataFrame:
-    def best_in_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            stretches = [batch.slice(start, _STRETCH) for start in range(0, len(batch), _STRETCH)]
-            found = [_best_in_stretch(pa.table(part), wanted, threshold) for part in stretches]
-            columns = [np.concatenate(column) for column in zip(*found)]
-            yield pa.record_batch(columns, ["probe_id", "target_id", "similarity"])
-
-    order = ["order_no", "fp_spec", "sort_key", "shuffled"]
+    """The best matches of each row within each of its stretches, which have a fixed length."""
+
+    def best_in_stretch(stretch: pa.Table) -> pa.Table:
+        ids, first = np.unique(stretch["compound_id"].to_numpy(), return_index=True)
+        stretch = stretch.take(first)
+        similarity = similarity_matrix(stretch, stretch)
+        eligible = stretch["asks"].to_numpy()[:, None] & stretch["answers"].to_numpy()
+        probe, target = np.nonzero(eligible & (similarity >= threshold))
+        by_merit = np.lexsort([-similarity[probe, target], probe])
+        kept = by_merit[np.arange(len(probe)) - probe.searchsorted(probe) < wanted]
+        found = [ids[probe[kept]], ids[target[kept]], similarity[probe[kept], target[kept]]]
+        return pa.table(found, ["probe_id", "target_id", "similarity"])
+
+    keys = rows.selectExpr("compound_id", "fp_spec", "posexplode(sort_keys) AS (order_no, key)")
+    order = ["order_no", "fp_spec", "key", F.xxhash64("order_no", "compound_id")]
+    places = number_rows(keys, order, "place")
+    stretches = places.selectExpr("compound_id", f"(place - 1) DIV {_STRETCH} AS stretch_no")
     return (
-        rows.selectExpr("* EXCEPT (sort_keys)", "posexplode(sort_keys) AS (order_no, sort_key)")
-        .selectExpr("*", "xxhash64(order_no, compound_id) AS shuffled")
-        .repartitionByRange(task_count(rows.sparkSession), *order)
-        .sortWithinPartitions(*order)
-        .drop("order_no", "sort_key", "shuffled")
-        .mapInArrow(best_in_stretches, "probe_id bigint, target_id bigint, similarity double")
+        spread(stretches.join(rows.drop("sort_keys").hint("merge"), "compound_id"), "stretch_no")
+        .groupBy("stretch_no")
+        .applyInArrow(best_in_stretch, "probe_id bigint, target_id bigint, similarity double")
         .distinct()
     )
-
-
-def _best_in_stretch(stretch: pa.Table, wanted: int, threshold: float) -> tuple[np.ndarray, ...]:
-    ids, first = np.unique(stretch["compound_id"].to_numpy(), return_index=True)
-    stretch = stretch.take(first)
-    similarity = similarity_matrix(stretch, stretch)
-    eligible = stretch["asks"].to_numpy()[:, None] & stretch["answers"].to_numpy()
-    probe, target = np.nonzero(eligible & (similarity >= threshold))
-    by_merit = np.lexsort([-similarity[probe, target], probe])
-    kept = by_merit[np.arange(len(probe)) - probe.searchsorted(probe) < wanted]
-    probe, target = probe[kept], target[kept]
-    return ids[probe], ids[target], similarity[probe, target]

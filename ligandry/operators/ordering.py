@@ -1,6 +1,7 @@
 """Positions in a global order, found without sorting a table in a single task."""
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -9,9 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ligandry.functions.sql import constant_array
-from ligandry.operators.skew import broadcast_if_small
 from ligandry.session import materialize, task_count
-from ligandry.sources.storage import small_table
 
 _GRID = 1000
 _MAX_LISTED = 10_000
@@ -71,15 +70,13 @@ def order_statistics(
     enough to list. No row is shuffled, and a trillion values take five scans.
     """
     found, searches = {}, []
-    for name, rank in set(ranks):
+    for name, rank in sorted(set(ranks)):
         searches.append(_narrowed(_Search(name, rank, None, None, False), rank, sketches[name]))
     kind = values.schema["value"].dataType.simpleString()
-    schema = f"name string, rank bigint, low {kind}, high {kind}, few_between boolean"
     between = "coalesce(value > low, true) AND coalesce(value < high, true)"
     while searches:
-        brackets = small_table(values.sparkSession, searches, schema)
         counts = (
-            values.join(broadcast_if_small(brackets, len(searches)), "name")
+            values.selectExpr("*", f"inline({_brackets_by_name(searches, kind)})")
             .where("coalesce(value <= high, true)")
             .groupBy(*_Search._fields)
             .agg(
@@ -102,6 +99,16 @@ def order_statistics(
     return found
 
 
+def _brackets_by_name(searches: list[_Search], kind: str) -> str:
+    """An expression for the searches of a row's ``name``, as an array of structs."""
+    brackets = defaultdict(list)
+    for name, rank, low, high, few_between in searches:
+        bounds = f"try_cast('{low}' AS {kind}) AS low, try_cast('{high}' AS {kind}) AS high"
+        brackets[name].append(f"struct({rank}L AS rank, {bounds}, {few_between} AS few_between)")
+    cases = [f"WHEN '{name}' THEN array({', '.join(brackets[name])})" for name in brackets]
+    return f"CASE name {' '.join(cases)} END"
+
+
 def _narrowed(search: _Search, place: int, sketch: Row) -> _Search:
     """Close in on the value at ``place`` of a sketch, with a margin of ten times its error."""
     first = math.floor((place - 2) / sketch.n_values * _GRID) - 1

@@ -36,6 +36,10 @@ def drug_like_filter(
 
 
 def _described(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return Describer(columns=columns).describe(inputs.entries(spark, data_dir)).drop("input_smiles")
+
+
+def _described_by_table(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     describer = inputs.describer(spark, data_dir, columns)
     return describer.describe(inputs.entries(spark, data_dir)).drop("input_smiles")
 
@@ -47,13 +51,12 @@ def descriptor_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def descriptor_logp_mr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lipophilicity and molar refractivity from the contributions in the table ``atom_types``."""
-    return _described(spark, data_dir, "logp", "molmr")
+    return _described_by_table(spark, data_dir, "logp", "molmr")
 
 
 def descriptor_published_logp_mr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lipophilicity and molar refractivity by Wildman and Crippen, comparable with other tools."""
-    describer = Describer(columns=["logp", "molmr"])
-    return describer.describe(inputs.entries(spark, data_dir)).drop("input_smiles")
+    return _described(spark, data_dir, "logp", "molmr")
 
 
 def descriptor_hbond(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,6 +149,6 @@ def dashboard_tables(
 ) -> DataFrame:
     """Write the six tables from which any plotting tool can draw the library dashboard."""
     extra = ["bertzct", "heavyatomcount", "lipinski_violations", "drug_like"]
-    described = materialize(_described(spark, data_dir, *profiling.CORRELATED_DESCRIPTORS, *extra))
+    described = _described_by_table(spark, data_dir, *profiling.CORRELATED_DESCRIPTORS, *extra)
     folder = output_folder(spark, output, "dashboard")
-    return reporting.write_dashboard(described, "source_pos", folder, project)
+    return reporting.write_dashboard(materialize(described), "source_pos", folder, project)

@@ -48,4 +48,4 @@ def prints_with_activity(spark: SparkSession, data_dir: str, how: str) -> DataFr
     """``collection_prints`` joined to the finite activities, by an 'inner' or a 'left' join."""
     labels = collection(spark, data_dir).select("compound_id", "activity")
     prints = read_table(spark, data_dir, "external_fingerprints")
-    return one_per_compound(prints.join(labels.where(is_present("activity")), "compound_id", how))
+    return one_per_compound(prints, labels.where(is_present("activity")), how)

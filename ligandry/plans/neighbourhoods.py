@@ -73,5 +73,5 @@ def diverse_subset(spark: SparkSession, data_dir: str, n_picks: int = 50) -> Dat
 def approx_sublibrary_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how alike the compounds within each sublibrary are."""
     groups = inputs.collection(spark, data_dir).select("compound_id", "sublibrary")
-    prints = read_table(spark, data_dir, "external_fingerprints").join(groups, "compound_id")
-    return diversity.mean_similarity(one_per_compound(prints), "sublibrary")
+    prints = one_per_compound(read_table(spark, data_dir, "external_fingerprints"), groups)
+    return diversity.mean_similarity(prints, "sublibrary")

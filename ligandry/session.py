@@ -17,6 +17,9 @@ _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Spark underestimates decoded and exploded tables, so it may broadcast only what it measured.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ligandry.operators.skew import broadcast_if_small
 from ligandry.sources import storage
 
 
@@ -54,8 +55,9 @@ class KeyedTable:
         contested = self._scan(changes)
         if not full:
             return self._winners(contested)
-        # Only the changed keys are regrouped; the rest of the table passes straight through.
+        # Only the changed keys are regrouped. If they are few, the rest is not even shuffled.
         base, changed = self._scan(full), contested.select(self.key).distinct()
+        changed = broadcast_if_small(changed, contested.count())
         winners = self._winners(base.join(changed, self.key, "semi").unionByName(contested))
         unchanged = base.join(changed, self.key, "anti").drop("written_in")
         return winners.unionByName(unchanged).select(base.columns[:-1])

@@ -1,5 +1,6 @@
 """The load entry point, the file readers, and the stored library."""
 
+import gzip
 import json
 
 import pytest
@@ -99,6 +100,12 @@ def test_sdf_files_may_end_without_a_closing_line_or_with_blank_lines(spark, tmp
     )
 
 
+def test_compressed_files_are_loaded_too(spark, tmp_path):
+    (tmp_path / "a.smi.gz").write_bytes(gzip.compress(b"CCO\tethanol\nC\n"))
+    names = load_compounds(spark, str(tmp_path)).compounds.select("line_no", "compound_name")
+    assert_same_rows(names, [(1, "ethanol"), (2, "Compound_2")])
+
+
 def test_notation_beyond_the_organic_core_is_read_or_refused_with_a_reason(spark):
     texts = ["[Cu+2].[O-]S([O-])(=O)=O", "C[S@](=O)CC", "[CH3:1]O", "[2H]C", "[H][H]", "*C"]
     entries = small_table(spark, [(text,) for text in texts], "input_smiles string")

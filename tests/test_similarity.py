@@ -70,6 +70,11 @@ def test_nearest_neighbours_among_copies_and_ties(prints, collection):
     assert_same_rows(nearest_neighbours(prints, 3), collection.neighbours(3, 0.3))
 
 
+def test_approximate_neighbours_are_the_same_however_rows_are_stored(prints):
+    first = rows_of(nearest_neighbours(prints, exact=False))
+    assert_same_rows(nearest_neighbours(prints.repartition(3), exact=False), first)
+
+
 def test_neighbours_can_be_limited_to_part_of_the_collection(prints, collection):
     found = nearest_neighbours(prints, asks="compound_id > 2000", answers="compound_id < 2500")
     assert_same_rows(found, collection.neighbours(5, 0.3, range(2001, 5000), range(-50, 2500)))
