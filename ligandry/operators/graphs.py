@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ligandry.molecule import arrays
-from ligandry.operators.skew import broadcast_if_small
-from ligandry.session import materialize, supply_workers, task_count, union_all
+from ligandry.session import broadcast_if_small, materialize, supply_workers, task_count, union_all
 
 TASK_EDGES = 1_000_000
 

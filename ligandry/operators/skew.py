@@ -7,16 +7,10 @@ from pyspark.sql import functions as F
 
 from ligandry.session import task_count
 
-MAX_BROADCAST_ROWS = 200_000
 _MAX_SALTS = 1024
 _MAX_HOT_KEYS = 4096
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a counted table of narrow rows for broadcast; a larger one is left to a shuffle."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ligandry.operators.skew import broadcast_if_small
+from ligandry.session import broadcast_if_small
 from ligandry.sources import storage
 
 

@@ -10,8 +10,7 @@ from ligandry.operators.descriptors import with_rules
 from ligandry.operators.labels import usable_measurements
 from ligandry.operators.scaffolds import scaffold_frequencies
 from ligandry.operators.screening import LOOSE, TOP_N, screen, top_hits
-from ligandry.operators.skew import broadcast_if_small
-from ligandry.session import materialize, spread
+from ligandry.session import broadcast_if_small, materialize, spread
 from ligandry.sources.keyed_table import KeyedTable
 from ligandry.streaming.progress import each_batch
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ligandry.operators import ordering, skew
 from ligandry.operators.scaffolds import member_lists, member_pages
+from ligandry.session import MAX_BROADCAST_ROWS, broadcast_if_small
 from ligandry.sources.storage import small_table
 from tests.helpers import assert_same_rows, plan_of, rows_of, settings
 
@@ -67,8 +68,8 @@ def test_top_per_group_for_small_and_large_limits(spark, limit):
 def test_only_small_tables_are_marked_for_broadcast(spark):
     rows = spark.range(10)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        for n_rows, is_broadcast in (10, True), (skew.MAX_BROADCAST_ROWS + 1, False):
-            plan = plan_of(rows.join(skew.broadcast_if_small(rows, n_rows), "id"))
+        for n_rows, is_broadcast in (10, True), (MAX_BROADCAST_ROWS + 1, False):
+            plan = plan_of(rows.join(broadcast_if_small(rows, n_rows), "id"))
             assert ("Broadcast" in plan) == is_broadcast
 
 
