@@ -20,7 +20,8 @@ def folded(features: str, n_bits: int) -> str:
 
 
 def shared_bits(one: str, other: str) -> str:
-    return f"size(array_intersect({one}, {other}))"
+    """The size of the intersection, which is not worth building for two copies of one set."""
+    return f"IF({one} = {other}, size({one}), size(array_intersect({one}, {other})))"
 
 
 def tanimoto(n_shared: str, one: str, other: str) -> str:

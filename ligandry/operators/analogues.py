@@ -114,7 +114,7 @@ def activity_cliffs(
     """Pairs of close analogues whose ``activity`` differs by at least ``min_gap``."""
     activities = measured.select("compound_id", "activity")
     return (
-        similar_pairs(measured, threshold)
+        similar_pairs(measured, threshold, differing_by={"activity": min_gap - 1e-6})
         .join(activities.toDF("compound_a", "of_a"), "compound_a")
         .join(activities.toDF("compound_b", "of_b"), "compound_b")
         .selectExpr(

@@ -12,7 +12,7 @@ Inputs are stored tables with a unique ``compound_id``, ``fp_spec``, and ``on_bi
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,16 +30,27 @@ _PAIRED_FROM = 0.6
 _ROUNDING = double(1e-12)
 
 
-def similar_pairs(prints: DataFrame, threshold: float, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Every pair that reaches ``threshold``: ``compound_a`` < ``compound_b``, ``similarity``."""
-    n_words, paired = _sketch_size(threshold), threshold >= _PAIRED_FROM
-    ordered = materialize(_rarest_first(prints, _rarity(prints), n_words, threshold))
+def similar_pairs(
+    prints: DataFrame,
+    threshold: float,
+    tile_rows: int = TILE_ROWS,
+    differing_by: Mapping[str, float] | None = None,
+) -> DataFrame:
+    """Every pair that reaches ``threshold``: ``compound_a`` < ``compound_b``, ``similarity``.
+
+    ``differing_by`` keeps only the pairs that are at least so far apart in the named columns. That
+    is tested inside the join, so the other pairs are never shuffled.
+    """
+    n_words, paired, gaps = _sketch_size(threshold), threshold >= _PAIRED_FROM, differing_by or {}
+    sketched = _with_sketch(prints, n_words, threshold, *gaps)
+    ordered = materialize(_rarest_first(sketched, _rarity(prints)))
     # The larger set of a pair probes. The smaller must share more of itself, and so needs fewer
     # signatures.
     probes = _prefix_signatures(ordered, "bar * n_bits", paired)
     targets = _prefix_signatures(ordered, "2 * bar / (1 + bar) * n_bits", paired)
     larger = "p.n_bits > t.n_bits OR p.n_bits = t.n_bits AND p.compound_id > t.compound_id"
-    candidates = _candidates(probes, targets, n_words, tile_rows, larger)
+    tests = [f"({larger})", *[f"abs(p.{n} - t.{n}) >= {double(gap)}" for n, gap in gaps.items()]]
+    candidates = _candidates(probes, targets, n_words, tile_rows, " AND ".join(tests), *gaps)
     return _as_pairs(_measure(candidates, prints, prints, threshold))
 
 
@@ -75,7 +86,7 @@ def matches(
     n_words, rarity, paired = _sketch_size(threshold), _rarity(targets), threshold >= _PAIRED_FROM
 
     def signed(prints: DataFrame) -> DataFrame:
-        ordered = materialize(_rarest_first(prints, rarity, n_words, threshold))
+        ordered = materialize(_rarest_first(_with_sketch(prints, n_words, threshold), rarity))
         return _prefix_signatures(ordered, "bar * n_bits", paired)
 
     candidates = _candidates(signed(probes), signed(targets), n_words, tile_rows, "true")
@@ -109,13 +120,14 @@ def _rarity(prints: DataFrame) -> Sequence[int]:
     return ranks
 
 
-def _with_sketch(prints: DataFrame, n_words: int, threshold: float) -> DataFrame:
+def _with_sketch(prints: DataFrame, n_words: int, threshold: float, *carried: str) -> DataFrame:
     bar, last_id = ("bar", "last_id") if "bar" in prints.columns else ("NULL", "NULL")
     supply_workers(prints.sparkSession)
     filled = prints.where("size(on_bits) > 0")
     return filled.withColumn("sketch", bitsets.sketch("on_bits", n_words)).selectExpr(
         "compound_id",
         "on_bits",
+        *carried,
         "xxhash64(fp_spec) AS spec",
         "xxhash64(fp_spec, on_bits) AS whole",
         "double(size(on_bits)) AS n_bits",
@@ -125,12 +137,10 @@ def _with_sketch(prints: DataFrame, n_words: int, threshold: float) -> DataFrame
     )
 
 
-def _rarest_first(
-    prints: DataFrame, rarity: Sequence[int], n_words: int, threshold: float
-) -> DataFrame:
+def _rarest_first(sketched: DataFrame, rarity: Sequence[int]) -> DataFrame:
     token = f"shiftleft({constant_array(rarity)}[int(bit & {_RARITY_SLOTS - 1})], 48) ^ bit"
     tokens = f"sort_array(transform(on_bits, bit -> {token})) AS tokens"
-    return _with_sketch(prints, n_words, threshold).selectExpr("* EXCEPT (on_bits)", tokens)
+    return sketched.selectExpr("* EXCEPT (on_bits)", tokens)
 
 
 def _prefix_signatures(ordered: DataFrame, least_shared: str, paired: bool) -> DataFrame:
@@ -160,14 +170,15 @@ def _prefix_signatures(ordered: DataFrame, least_shared: str, paired: bool) -> D
 
 
 def _candidates(
-    probes: DataFrame, targets: DataFrame, n_words: int, tile_rows: int, condition: str
+    probes: DataFrame, targets: DataFrame, n_words: int, tile_rows: int, test: str, *carried: str
 ) -> DataFrame:
     """The distinct pairs that share a signature and that no cheap bound rules out.
 
     Equal sets share all signatures, so they are paired only under the hash of the ``whole`` set.
+    ``test`` is a further condition on a probe ``p`` and a target ``t``, with ``carried`` columns.
     """
     words = [f"word{number}" for number in range(n_words)]
-    kept = ["signature", "compound_id", "whole", "n_bits", "most_shared", *words]
+    kept = ["signature", "compound_id", "whole", "n_bits", "most_shared", *words, *carried]
     # A pair must share this part of the sum of its sizes; a hair more to beat the probe's last id.
     share = f"bar / (1 + bar) - {_ROUNDING} AS share"
     probes = probes.selectExpr(*kept, share, "last_id", "signature = whole AS by_whole")
@@ -178,7 +189,7 @@ def _candidates(
         AND least(p.most_shared, t.most_shared) >= p.share * {both}
         AND {both} - {bitsets.least_differing("p", "t", n_words)} >= 2 * {needed}
         AND (p.whole != t.whole OR p.by_whole)
-        AND ({condition})"""
+        AND ({test})"""
     pairs = probes.alias("p").join(targets.alias("t").hint("merge"), F.expr(on))
     pairs = pairs.selectExpr("p.compound_id AS probe_id", "t.compound_id AS target_id")
     return spread(pairs, "probe_id", "target_id").distinct()
