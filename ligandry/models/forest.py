@@ -81,6 +81,7 @@ def fit_model(
         maxBins=settings.max_bins,
         featureSubsetStrategy=settings.features_per_split,
         seed=settings.seed,
+        cacheNodeIds=True,  # otherwise every pass sends the growing trees to every task
     ).fit(features.assemble(laid_out))
     return ActivityModel(forest, features, settings, label_range)
 
