@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 MINHASHES_PER_KEY = 5
 
+_MAX_SKETCH_WORDS = 32
+
 
 def as_set(bits: str) -> str:
     """Sorted bits without repeats or nulls. A null list is the empty set."""
@@ -29,6 +31,11 @@ def tanimoto(n_shared: str, one: str, other: str) -> str:
     return f"{n_shared} / greatest(size({one}) + size({other}) - {n_shared}, 1)"
 
 
+def sketch_size(n_differing: float) -> int:
+    """Enough words to count about so many differing bits with few collisions."""
+    return min(max(int(n_differing / 6.5), 2), _MAX_SKETCH_WORDS)
+
+
 def fold_sets(sets: pa.Array, n_words: int) -> pa.StructArray:
     """Sketches of sets: their bits folded by exclusive or into ``word0``, ``word1`` and so on."""
     bit = pc.list_flatten(sets).to_numpy().astype(np.int64)

@@ -15,7 +15,6 @@ LOOSE = 0.3
 TOP_N = 100
 
 MAX_BROADCAST_QUERIES = 1000
-_MAX_SKETCH_WORDS = 32
 
 QUERY_NAME = "coalesce(query_name, 'Query') AS query_name"
 
@@ -46,12 +45,11 @@ def screen(
         return hits.join(rows, key).select("query_id", *kept, "n_shared", "similarity")
     supply_workers(library.sparkSession)
     sets = few["query_bits"].combine_chunks()
-    # Eight sketch bits per set bit keep the bound tight.
-    n_words = min(1 + len(sets.flatten()) // (8 * len(sets) or 1), _MAX_SKETCH_WORDS)
+    may_differ = (1 - threshold) / (1 + threshold)  # as a share of the two sizes
+    n_words = bitsets.sketch_size(may_differ * 2 * len(sets.flatten()) / max(len(sets), 1))
     sketched = few.append_column("query_sketch", bitsets.fold_sets(sets, n_words))
-    most_differing = double((1 - threshold) / (1 + threshold) + 1e-12)
     could_reach = f"""{bitsets.least_differing("sketch", "query_sketch", n_words)}
-        <= {most_differing} * (double(size(on_bits)) + size(query_bits))"""
+        <= {double(may_differ + 1e-12)} * (double(size(on_bits)) + size(query_bits))"""
     return (
         library.withColumn("sketch", bitsets.sketch("on_bits", n_words))
         .join(F.broadcast(library.sparkSession.createDataFrame(sketched)), "fp_spec")

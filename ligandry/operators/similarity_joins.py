@@ -9,6 +9,8 @@ Each join filters and then verifies:
 4. The remaining pairs are joined to their fingerprints and measured exactly.
 
 Inputs are stored tables with a unique ``compound_id``, ``fp_spec``, and ``on_bits`` as a set.
+Signatures suit sparse fingerprints such as circular ones. Dense ones, such as path fingerprints,
+share many by chance, and are joined exactly but slowly.
 """
 
 import math
@@ -26,7 +28,7 @@ TILE_ROWS = 4096
 _MAX_TILED_SIGNATURES = 1 << 18
 _RARITY_SLOTS = 4096
 _BIT_CLASSES = 8
-_PAIRED_FROM = 0.6
+_MAX_DIFFERING_FOR_PAIRS = 28
 _ROUNDING = double(1e-12)
 
 
@@ -41,7 +43,7 @@ def similar_pairs(
     ``differing_by`` keeps only the pairs that are at least so far apart in the named columns. That
     is tested inside the join, so the other pairs are never shuffled.
     """
-    n_words, paired, gaps = _sketch_size(threshold), threshold >= _PAIRED_FROM, differing_by or {}
+    (n_words, paired), gaps = _tuning(prints, threshold), differing_by or {}
     sketched = _with_sketch(prints, n_words, threshold, *gaps)
     ordered = materialize(_rarest_first(sketched, _rarity(prints)))
     # The larger set of a pair probes. The smaller must share more of itself, and so needs fewer
@@ -60,7 +62,7 @@ def likely_pairs(prints: DataFrame, threshold: float, recall: float = 0.99) -> D
     A pair exactly at the threshold is found with probability ``recall``, a closer one more often,
     and equal fingerprints always. The hashes are fixed, so every run finds the same pairs.
     """
-    n_words, per_band = _sketch_size(threshold), threshold**bitsets.MINHASHES_PER_KEY
+    (n_words, _), per_band = _tuning(prints, threshold), threshold**bitsets.MINHASHES_PER_KEY
     n_bands = math.ceil(math.log1p(-recall) / math.log1p(-min(per_band, recall)))
     banded = (
         _with_sketch(prints, n_words, threshold)
@@ -83,7 +85,7 @@ def matches(
     Probes may bring their own, higher ``bar`` and a ``last_id``. Targets below the bar, or exactly
     at it with a higher id, need then not be returned, which makes the search much cheaper.
     """
-    n_words, rarity, paired = _sketch_size(threshold), _rarity(targets), threshold >= _PAIRED_FROM
+    (n_words, paired), rarity = _tuning(targets, threshold), _rarity(targets)
 
     def signed(prints: DataFrame) -> DataFrame:
         ordered = materialize(_rarest_first(_with_sketch(prints, n_words, threshold), rarity))
@@ -103,11 +105,17 @@ def with_similarity(pairs: DataFrame, one: str, other: str, threshold: float) ->
     )
 
 
-def _sketch_size(threshold: float) -> int:
-    """Looser thresholds allow more differing bits, which takes a wider sketch to count."""
+def _tuning(prints: DataFrame, threshold: float) -> tuple[int, bool]:
+    """The words per sketch, and whether to sign with pairs of bits. Both affect only speed.
+
+    The more bits two matching sets may differ in, the wider a sketch must be to count them, and the
+    more pairs a prefix has.
+    """
     if not 0 < threshold <= 1:
         raise ValueError("A similarity join needs a threshold above 0 and at most 1")
-    return 2 if threshold >= _PAIRED_FROM else 8
+    mean_size = prints.selectExpr("avg(size(on_bits))").first()[0] or 0
+    may_differ = 2 * mean_size * (1 - threshold) / (1 + threshold)
+    return bitsets.sketch_size(may_differ), may_differ <= _MAX_DIFFERING_FOR_PAIRS
 
 
 def _rarity(prints: DataFrame) -> Sequence[int]:

@@ -47,12 +47,25 @@ def prints(spark):
     return one_per_compound(small_table(spark, rows + rows[::9], SCHEMAS["external_fingerprints"]))
 
 
-@pytest.mark.parametrize(("threshold", "tile_rows"), [(0.7, 40), (0.3, 40), (0.6, 4096), (1, 4096)])
+@pytest.mark.parametrize(
+    ("threshold", "tile_rows"), [(0.7, 40), (0.3, 40), (0.6, 4096), (1, 4096), (0.1, 40)]
+)
 def test_no_pair_is_missed_however_signatures_are_tiled(prints, collection, threshold, tile_rows):
     pairs = similarity_joins.similar_pairs(prints, threshold, tile_rows)
     assert_same_rows(pairs, collection.pairs(threshold))
 
 
+def test_dense_fingerprints_are_joined_and_screened_exactly(spark):
+    draw = random.Random(11)
+    cores = [draw.sample(range(2048), 900) for _ in range(6)]
+    rows = [(n, "a", [bit for bit in cores[n % 6] if draw.random() < 0.82]) for n in range(60)]
+    dense = one_per_compound(small_table(spark, rows, SCHEMAS["external_fingerprints"]))
+    assert 0 < len(pairs := Collection(rows).pairs(0.7)) < 6 * 45
+    assert_same_rows(similarity_joins.similar_pairs(dense, 0.7), pairs)
+    hits = screening.screen(dense, dense.withColumnRenamed("compound_id", "query_id"), 0.7)
+    assert_same_rows(hits.where("query_id < compound_id").drop("n_shared"), pairs)
+
+
 def test_a_join_needs_a_positive_threshold(prints):
     with pytest.raises(ValueError):
         similarity_joins.similar_pairs(prints, 0)
