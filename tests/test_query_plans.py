@@ -1,5 +1,7 @@
 """The shapes of the physical plans, which decide how the jobs behave on large tables."""
 
+from unittest.mock import Mock
+
 import pytest
 
 from ligandry import session
@@ -62,3 +64,11 @@ def test_results_go_to_the_folder_that_the_session_names(spark, tmp_path):
     allowed = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False}
     with settings(spark, allowed), settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
         assert session.output_folder(spark, None, "job").startswith(f"{tmp_path}/job-")
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    on_cluster = Mock(conf={})
+    on_cluster.sparkContext.master = "yarn"
+    on_cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        session.shared_folder(on_cluster)
