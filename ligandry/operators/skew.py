@@ -1,11 +1,15 @@
 """Joins and rankings that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from ligandry.session import task_count
+from ligandry.session import materialize, task_count
+
+MAX_BROADCAST_BYTES = 32 << 20
 
 _MAX_SALTS = 1024
 _MAX_HOT_KEYS = 4096
@@ -41,6 +45,58 @@ def salted_join(
     )
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About the room that a value takes in one of Spark's rows."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(16))
+    if isinstance(kind, StringType | BinaryType):
+        return 16 + F.zeroifnull(F.octet_length(value)).cast("bigint")
+    if not isinstance(kind, ArrayType):
+        return F.lit(8)
+    if isinstance(kind.elementType, StructType | ArrayType | StringType | BinaryType):
+        sizes = F.transform(value, lambda element: _bytes_of(element, kind.elementType))
+        return 24 + F.zeroifnull(F.aggregate(sizes, F.lit(0).cast("bigint"), lambda a, b: a + b))
+    return 24 + 8 * F.zeroifnull(F.array_size(value)).cast("bigint")
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored and measured table with few rows per key, to be joined to larger tables.
+
+    It is broadcast if it measures at most ``MAX_BROADCAST_BYTES``, and otherwise joined by a
+    shuffle. Both ways give the same rows.
+    """
+
+    rows: DataFrame
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def store(cls, rows: DataFrame) -> "Lookup":
+        stored = materialize(rows)
+        sizes = stored.select(F.struct("*").alias("row")).agg(
+            F.count("*"), F.zeroifnull(F.sum(_bytes_of(F.col("row"), stored.schema)))
+        )
+        return cls(stored, *sizes.first())
+
+    def select(self, *expressions: str) -> "Lookup":
+        """The same rows under other names, or with columns that are no wider."""
+        return replace(self, rows=self.rows.selectExpr(*expressions))
+
+    def where(self, condition: str) -> "Lookup":
+        return replace(self, rows=self.rows.where(condition))
+
+    def join_to(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: str | None = None
+    ) -> DataFrame:
+        """Join ``rows`` to this table. Give ``salt_by``, as in ``salted_join``, for hot keys."""
+        if self.n_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(self.rows), list(keys), how)
+        if salt_by:
+            return salted_join(rows, self.rows, keys, salt_by, how)
+        return rows.join(self.rows, list(keys), how)
+
+
 def top_per_group(rows: DataFrame, group: str, order: str, limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group in ``order``, numbered from 1 in column ``rank``.
 
