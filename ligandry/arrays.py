@@ -27,7 +27,7 @@ def offsets(groups: np.ndarray, n_groups: int = 0) -> np.ndarray:
 
 def rows_of(starts: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the listed groups, given ``offsets``, and for each its place in that list."""
-    sizes = np.diff(starts)[groups]
+    sizes = starts[groups + 1] - starts[groups]
     listed = np.arange(len(groups)).repeat(sizes)
     return np.arange(len(listed)) + (starts[groups + 1] - sizes.cumsum())[listed], listed
 

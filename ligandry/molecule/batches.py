@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ligandry.arrays import least, offsets
 from ligandry.elements import AROMATIC, DOUBLE, TRIPLE, C
 from ligandry.molecule import distances, reading
-from ligandry.molecule.arrays import least, offsets
 from ligandry.molecule.canonical import canonical_smiles
 from ligandry.molecule.graph import Graphs, reject
 from ligandry.molecule.perception import perceive

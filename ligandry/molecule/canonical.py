@@ -8,7 +8,7 @@ stereo marks they need not be, so there every unlike choice is tried and the lea
 import numpy as np
 import pyarrow as pa
 
-from ligandry.molecule.arrays import Columns, least
+from ligandry.arrays import Columns, least
 from ligandry.molecule.graph import Graphs
 from ligandry.molecule.writing import write_smiles
 

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from ligandry.molecule.arrays import pairs_within, rows_of
+from ligandry.arrays import pairs_within, rows_of
 from ligandry.molecule.graph import Graphs
 
 # The distance matrix of a larger molecule would not fit in a task. Its indices are null.

@@ -5,8 +5,8 @@ from functools import cached_property
 
 import numpy as np
 
+from ligandry.arrays import Columns, components, least, offsets, rows_of, total
 from ligandry.elements import DOUBLE
-from ligandry.molecule.arrays import Columns, components, least, offsets, rows_of, total
 
 
 @dataclass

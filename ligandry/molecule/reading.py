@@ -10,8 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ligandry.arrays import Columns, distinct_runs, follow, order_sign, total
 from ligandry.elements import AROMATIC, ATOMIC_NUMBER, SINGLE, SYMBOLS, H
-from ligandry.molecule.arrays import Columns, distinct_runs, follow, order_sign, total
 from ligandry.molecule.graph import Graphs, reject
 
 _ATOM = re.compile(r"(\[?)(\d*)([A-Za-z][a-z]?)(@*)(H\d?)?([+-]*)(\d*)")

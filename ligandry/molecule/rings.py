@@ -12,7 +12,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from ligandry.molecule.arrays import Columns, components, distinct_runs, least, offsets
+from ligandry.arrays import Columns, components, distinct_runs, least, offsets
 from ligandry.molecule.graph import Graphs
 
 # A macrocycle through k symmetric rings has 2 ** k equally short routes, each of them a ring. This

@@ -4,8 +4,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from ligandry.arrays import Columns, components, distinct_runs, least, offsets, order_sign
 from ligandry.elements import AROMATIC, DOUBLE, SINGLE, SYMBOLS, valence
-from ligandry.molecule.arrays import Columns, components, distinct_runs, least, offsets, order_sign
 from ligandry.molecule.graph import Graphs
 
 _BARE = {"B", "C", "N", "O", "P", "S", "F", "Cl", "Br", "I"}

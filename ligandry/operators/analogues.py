@@ -12,7 +12,7 @@ from ligandry.operators import graphs
 from ligandry.operators.fingerprints import with_representatives
 from ligandry.operators.screening import STRICT
 from ligandry.operators.similarity_joins import similar_pairs
-from ligandry.operators.skew import salted_join
+from ligandry.operators.skew import Lookup, salted_join
 from ligandry.session import materialize
 
 
@@ -28,13 +28,10 @@ def _node_sizes(members: DataFrame) -> DataFrame:
     return members.where("compound_id = node").select("node", "n_copies")
 
 
-def analogue_series(
-    prints: DataFrame, threshold: float = STRICT, task_edges: int = graphs.TASK_EDGES
-) -> DataFrame:
+def analogue_series(prints: DataFrame, threshold: float = STRICT) -> DataFrame:
     """Each compound's ``series_id`` (the lowest id that any chain links it to) and its size."""
     members, edges = _analogue_graph(prints, threshold)
-    components = graphs.connected_components(edges, task_edges)
-    linked = materialize(components.join(_node_sizes(members), "node"))
+    linked = materialize(graphs.connected_components(edges).join_to(_node_sizes(members), ["node"]))
     series = linked.groupBy("component").agg(
         F.expr("min(node) AS series_id"), F.expr("sum(n_copies) AS series_size")
     )
@@ -47,7 +44,7 @@ def analogue_series(
 
 
 def sphere_exclusion(
-    prints: DataFrame, threshold: float = STRICT, task_edges: int = graphs.TASK_EDGES
+    prints: DataFrame, threshold: float = STRICT, block_edges: int = graphs.BLOCK_EDGES
 ) -> DataFrame:
     """Each compound's ``n_neighbours``, ``centre_id`` and ``cluster_size`` (Butina 1999).
 
@@ -57,24 +54,20 @@ def sphere_exclusion(
     members, edges = _analogue_graph(prints, threshold)
     sizes = _node_sizes(members)
     around = (
-        graphs.both_ways(edges)
-        .join(sizes.toDF("other", "n_other"), "other")
+        Lookup.store(sizes.toDF("other", "n_other"))
+        .join_to(graphs.both_ways(edges), ["other"], salt_by="node")
         .groupBy("node")
         .agg(F.expr("sum(n_other) AS n_around"))
     )
     n_neighbours = "n_copies - 1 + nvl(n_around, 0) AS n_neighbours"
-    nodes = materialize(sizes.join(around, "node", "left").selectExpr(*sizes.columns, n_neighbours))
+    nodes = sizes.join(around, "node", "left").selectExpr(*sizes.columns, n_neighbours)
+    nodes = Lookup.store(nodes)
     a_first = "of_a > of_b OR of_a = of_b AND a < b"
-    directed = (
-        edges.join(nodes.selectExpr("node AS a", "n_neighbours AS of_a"), "a")
-        .join(nodes.selectExpr("node AS b", "n_neighbours AS of_b"), "b")
-        .selectExpr(
-            f"IF({a_first}, a, b) AS a",
-            f"IF({a_first}, b, a) AS b",
-            "greatest(of_a, of_b) AS weight",
-        )
+    directed = graphs.with_ends(edges, nodes, "n_neighbours").selectExpr(
+        f"IF({a_first}, a, b) AS a", f"IF({a_first}, b, a) AS b", "greatest(of_a, of_b) AS weight"
     )
-    assigned = nodes.join(graphs.greedy_centres(materialize(directed), task_edges), "node", "left")
+    centres = graphs.greedy_centres(materialize(directed), block_edges)
+    assigned = nodes.rows.join(centres, "node", "left")
     assigned = materialize(assigned.withColumn("centre_id", F.expr("coalesce(centre, node)")))
     clusters = assigned.groupBy("centre_id").agg(F.expr("sum(n_copies) AS cluster_size"))
     per_node = salted_join(assigned.drop("n_copies"), clusters, ["centre_id"], "node")
@@ -84,7 +77,7 @@ def sphere_exclusion(
 
 
 def expand_hits(
-    prints: DataFrame, starts: str, threshold: float = STRICT, task_edges: int = graphs.TASK_EDGES
+    prints: DataFrame, starts: str, threshold: float = STRICT, block_edges: int = graphs.BLOCK_EDGES
 ) -> DataFrame:
     """Everything that repeated screening reaches from the rows that meet the condition ``starts``.
 
@@ -92,11 +85,11 @@ def expand_hits(
     """
     members, edges = _analogue_graph(prints, threshold)
     sources = members.where(starts).groupBy("node").agg(F.expr("min(compound_id) AS origin"))
-    reached = graphs.nearest_sources(edges, sources, task_edges)
+    reached = graphs.nearest_sources(edges, sources, block_edges)
     # A copy of a start is one screen away from it, and equally from the starts next to it.
     beside = (
-        graphs.both_ways(edges)
-        .join(sources.toDF("other", "origin"), "other")
+        Lookup.store(sources.toDF("other", "origin"))
+        .join_to(graphs.both_ways(edges), ["other"], salt_by="node")
         .groupBy("node")
         .agg(F.expr("min(origin) AS origin_beside"))
     )
@@ -112,14 +105,14 @@ def activity_cliffs(
     measured: DataFrame, threshold: float = STRICT, min_gap: float = 2
 ) -> DataFrame:
     """Pairs of close analogues whose ``activity`` differs by at least ``min_gap``."""
-    activities = measured.select("compound_id", "activity")
+    activities = Lookup.store(measured.selectExpr("compound_id AS node", "activity"))
+    pairs = similar_pairs(measured, threshold, differing_by={"activity": min_gap - 1e-6})
+    pairs = materialize(pairs.selectExpr("compound_a AS a", "compound_b AS b", "similarity"))
     return (
-        similar_pairs(measured, threshold, differing_by={"activity": min_gap - 1e-6})
-        .join(activities.toDF("compound_a", "of_a"), "compound_a")
-        .join(activities.toDF("compound_b", "of_b"), "compound_b")
+        graphs.with_ends(pairs, activities, "activity")
         .selectExpr(
-            "IF(of_a > of_b, compound_a, compound_b) AS stronger_id",
-            "IF(of_a > of_b, compound_b, compound_a) AS weaker_id",
+            "IF(of_a > of_b, a, b) AS stronger_id",
+            "IF(of_a > of_b, b, a) AS weaker_id",
             "similarity",
             "round(abs(of_a - of_b), 6) AS activity_gap",
         )

@@ -1,175 +1,195 @@
 """Searches over a table of edges ``a``, ``b`` between bigint nodes.
 
-Chains of analogues are long, and a search that takes one Spark job per link would be slow. So the
-graph is first split into its components, in a number of steps that grows with the logarithm of its
-size. Components of up to ``task_edges`` edges are searched side by side inside tasks. Larger ones
-are searched with joins, so no task ever holds more than a bounded part of the graph.
+Chains of analogues are long, and a search that takes one Spark job per link would be slow. So
+components are found by contraction, in a number of rounds that grows with the logarithm of their
+size. The same contraction orders the edges so that neighbourhoods lie together, and that order is
+cut into blocks of bounded size. In each round of a search, every block with news carries them as
+far as its own edges reach, and a join passes them on to the blocks that share a node with it.
 """
 
+import logging
 import math
-from collections import defaultdict
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ligandry.molecule import arrays
-from ligandry.session import broadcast_if_small, materialize, supply_workers, task_count, union_all
+from ligandry import arrays
+from ligandry.operators.skew import Lookup
+from ligandry.session import materialize, supply_workers, task_count
 
-TASK_EDGES = 1_000_000
+BLOCK_EDGES = 1_000_000
 
-_MAX_OPEN_LEVELS = 32
+logger = logging.getLogger(__name__)
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, a, b, b, a) AS (node, other)")
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """A ``component`` label for each ``node`` of a stored edge table.
+def with_ends(edges: DataFrame, values: Lookup, column: str) -> DataFrame:
+    """Add ``of_a`` and ``of_b``: the ``column`` that ``values`` holds for each end's ``node``."""
+    for end, other in ("ab", "ba"):
+        of_end = values.select(f"node AS {end}", f"{column} AS of_{end}")
+        edges = of_end.join_to(edges, [end], salt_by=other)
+    return edges
 
-    Each step merges the nodes that see the same lowest hash among themselves and their neighbours
-    (Łącki, Mirrokni and Włodarczyk 2018), until what is left fits in a task. The hash of a bigint
-    is one-to-one, so it serves as the merged node's id. The joins read stored tables, which lets
-    Spark split a hub's partition at run time.
+
+def connected_components(edges: DataFrame, lineage: bool = False) -> Lookup:
+    """A ``component`` label for each ``node`` of the edges.
+
+    Each round merges the nodes that see the same lowest hash among themselves and their neighbours
+    (Łącki, Mirrokni and Włodarczyk 2018), until no edge is left. The hash of a bigint is
+    one-to-one, so it serves as the merged node's id. A node's ``lineage`` lists the nodes that it
+    was merged into, last first.
     """
-    supply_workers(edges.sparkSession)
-    steps = []
-    while not steps or edges.count() > task_edges:
+    rounds, remaining = [], Lookup.store(edges.select("a", "b"))
+    while not rounds or remaining.n_rows:
         lowest = F.expr("least(xxhash64(node), min(xxhash64(other))) AS merged")
-        steps.append(materialize(both_ways(edges).groupBy("node").agg(lowest)))
-        edges = materialize(
-            edges.join(steps[-1].toDF("a", "one"), "a")
-            .join(steps[-1].toDF("b", "two"), "b")
-            .where("one != two")
-            .selectExpr("least(one, two) AS a", "greatest(one, two) AS b")
+        rounds.append(Lookup.store(both_ways(remaining.rows).groupBy("node").agg(lowest)))
+        remaining = Lookup.store(
+            with_ends(remaining.rows, rounds[-1], "merged")
+            .where("of_a != of_b")
+            .selectExpr("least(of_a, of_b) AS a", "greatest(of_a, of_b) AS b")
             .distinct()
         )
-    labels = edges.groupBy().applyInArrow(_label_components, "node bigint, component bigint")
+    logger.info("Components took %d rounds", len(rounds))
+
+    # A component that was finished early is hashed as often as the others, so labels cannot clash.
     finished = "merged"
-    for step in reversed(steps):
-        labels = step.join(labels.toDF("merged", "component"), "merged", "left")
-        labels = labels.selectExpr("node", f"coalesce(component, {finished}) AS component")
+    labels = rounds.pop().select("node", "merged AS component", *["array() AS lineage"] * lineage)
+    for merges in reversed(rounds):
         finished = f"xxhash64({finished})"
+        later = labels.select("node AS merged", "* EXCEPT (node)")
+        labels = Lookup.store(
+            later.join_to(merges.rows, ["merged"], "left", salt_by="node").selectExpr(
+                "node",
+                f"coalesce(component, {finished}) AS component",
+                *["concat(coalesce(lineage, array()), array(merged)) AS lineage"] * lineage,
+            )
+        )
     return labels
 
 
-def _label_components(edges: pa.Table) -> pa.Table:
-    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
-    lowest = arrays.components(*ends.reshape(2, -1), len(nodes))
-    return pa.table({"node": nodes, "component": nodes[lowest]})
+def _in_blocks(edges: DataFrame, together: Sequence[str], block_edges: int) -> DataFrame:
+    """The edges with a ``block`` each. Those that agree in the columns ``together`` share one."""
+    places = connected_components(edges, lineage=True).select("node AS b", "* EXCEPT (node)")
+    n_ranges, n_tasks = math.ceil(edges.count() / block_edges), task_count(edges.sparkSession)
+    block = f"bigint(spark_partition_id()) * {n_tasks} + pmod(component, {n_tasks}) AS block"
+    return materialize(
+        places.join_to(edges, ["b"], salt_by="a")
+        .repartitionByRange(max(n_ranges, 1), "component", "lineage", *together)
+        .selectExpr(block, "a", "b")
+    )
 
 
-def _search_small_components(
-    edges: DataFrame, search: Callable[[pa.Table], pa.Table], schema: str, task_edges: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """Run ``search`` on batches of whole small components. Also return the other edges, if any."""
-    components = connected_components(edges.select("a", "b"), task_edges)
-    labelled = materialize(edges.join(components.toDF("a", "component"), "a"))
-    sizes = labelled.groupBy("component").agg(F.expr("count(*) AS n_edges"))
-    n_edges, n_large = sizes.selectExpr("sum(n_edges)", f"count_if(n_edges > {task_edges})").first()
-    small, large = labelled, None
-    if n_large:
-        oversized = broadcast_if_small(sizes.where(f"n_edges > {task_edges}"), n_large)
-        small = labelled.join(oversized, "component", "anti")
-        large = materialize(labelled.join(oversized, "component", "semi").drop("component"))
-    n_batches = max(task_count(edges.sparkSession), math.ceil((n_edges or 0) / task_edges))
-    batches = small.withColumn("component", F.expr(f"pmod(component, {n_batches})"))
-    return batches.groupBy("component").applyInArrow(search, schema), large
+def _settle(
+    blocks: DataFrame, facts: DataFrame, advance: Callable[[pa.Table, pa.Table], pa.Table]
+) -> DataFrame:
+    """Spread ``facts`` about nodes until no block has anything to add, keeping each node's least.
+
+    ``advance`` gets a block's edges and the facts about its nodes, and returns the new facts.
+    """
+    supply_workers(blocks.sparkSession)
+    members = materialize(blocks.selectExpr("block", "explode(array(a, b)) AS node").distinct())
+    schema = facts.withColumn("source", F.lit(0).cast("bigint")).schema.toNullable()
+    least = F.min(F.struct(*facts.drop("node").columns)).alias("least")
+
+    def advance_block(key: tuple, edges: pa.Table, known: pa.Table) -> pa.Table:
+        news = advance(edges, known)
+        return news.append_column("source", pa.repeat(key[0], len(news)))
+
+    awake = Lookup.store(members.join(facts, "node", "semi").select("block").distinct())
+    for n_rounds in count():
+        if not awake.n_rows:
+            logger.info("The search took %d rounds", n_rounds)
+            return facts
+        edges = awake.join_to(blocks, ["block"], "semi").groupBy("block")
+        known = awake.join_to(members, ["block"], "semi").join(facts, "node")
+        known = known.withColumnRenamed("block", "its_block").groupBy("its_block")
+        news = materialize(edges.cogroup(known).applyInArrow(advance_block, schema))
+        facts = facts.union(news.drop("source")).groupBy("node").agg(least)
+        facts = materialize(facts.select("node", "least.*"))
+        touched = members.join(news, "node").where("block != source")
+        awake = Lookup.store(touched.select("block").distinct())
+
+
+class _Block:
+    """A block's arcs, grouped by the node that they leave. Nodes are numbered from 0."""
+
+    def __init__(self, tails: np.ndarray, heads: np.ndarray):
+        self.nodes, ends = np.unique(np.stack([tails, heads]), return_inverse=True)
+        tails, self.heads = ends[:, ends[0].argsort()]
+        self._starts = arrays.offsets(tails, len(self.nodes))
+
+    def arcs_from(self, front: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        rows, listed = arrays.rows_of(self._starts, front)
+        return front[listed], self.heads[rows]
 
 
 def nearest_sources(
-    edges: DataFrame, sources: DataFrame, task_edges: int = TASK_EDGES
+    edges: DataFrame, sources: DataFrame, block_edges: int = BLOCK_EDGES
 ) -> DataFrame:
     """Per reachable ``node``: its ``distance`` from a source, and the lowest ``origin`` that near.
 
-    ``sources`` has one row per ``node``, with its ``origin``.
+    ``edges`` is a stored table, and ``sources`` has one row per ``node``, with its ``origin``.
     """
-    loops = sources.selectExpr("node AS a", "node AS b", "origin")
-    edges = materialize(edges.selectExpr("a", "b", "bigint(NULL) AS origin").union(loops))
-    schema = "node bigint, origin bigint, distance int"
-    found, large = _search_small_components(edges, _breadth_first, schema, task_edges)
-    if large is None:
-        return found
-    arcs, levels, distance = both_ways(large.where("a != b")), [found], 0
-    behind = front = large.where("a = b").selectExpr("a AS node", "origin")
-    while n_front := front.count():
-        levels.append(front.withColumn("distance", F.lit(distance)))
-        if len(levels) > _MAX_OPEN_LEVELS:
-            levels = [materialize(union_all(levels).repartition("node"))]
-        reached = arcs.join(broadcast_if_small(front, n_front), "node")
-        reached = reached.groupBy(F.expr("other AS node")).agg(F.expr("min(origin) AS origin"))
-        # In an undirected graph, a link leads back by at most one level.
-        behind, front = front, materialize(reached.join(front.union(behind), "node", "anti"))
-        distance += 1
-    return union_all(levels)
-
-
-def _breadth_first(edges: pa.Table) -> pa.Table:
-    links, front, found = defaultdict(list), {}, {}
-    for a, b, origin in zip(*[edges[name].to_pylist() for name in ("a", "b", "origin")]):
-        links[a].append(b)
-        links[b].append(a)
-        if origin is not None:
-            front[a] = origin
-    distance = 0
-    while front:
-        found.update({node: (origin, distance) for node, origin in front.items()})
-        reached = {}
-        for node, origin in front.items():
-            for other in links[node]:
-                if other not in found:
-                    reached[other] = min(origin, reached.get(other, origin))
-        front, distance = reached, distance + 1
-    return pa.table(
-        {
-            "node": pa.array(found.keys(), pa.int64()),
-            "origin": pa.array([origin for origin, _ in found.values()], pa.int64()),
-            "distance": pa.array([distance for _, distance in found.values()], pa.int32()),
-        }
-    )
-
-
-def greedy_centres(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+    start = materialize(sources.selectExpr("node", "0 AS distance", "origin"))
+    return _settle(_in_blocks(edges, ["b", "a"], block_edges), start, _shorten_distances)
+
+
+def _shorten_distances(edges: pa.Table, known: pa.Table) -> pa.Table:
+    a, b = edges["a"].to_numpy(), edges["b"].to_numpy()
+    block = _Block(np.concatenate([a, b]), np.concatenate([b, a]))
+    # One number orders by distance and then by origin.
+    origins, origin_ranks = np.unique(known["origin"].to_numpy(), return_inverse=True)
+    cost = np.full(len(block.nodes), np.iinfo(np.int64).max)
+    front = block.nodes.searchsorted(known["node"].to_numpy())
+    cost[front] = known["distance"].to_numpy().astype(np.int64) * len(origins) + origin_ranks
+    before = cost.copy()
+    while len(front):
+        tails, heads = block.arcs_from(front)
+        offers = cost[tails] + len(origins)
+        front = np.unique(heads[offers < cost[heads]])
+        np.minimum.at(cost, heads, offers)
+    distances, origin_ranks = np.divmod(cost[cost < before], len(origins))
+    columns = [block.nodes[cost < before], distances.astype(np.int32), origins[origin_ranks]]
+    return pa.table(columns, ["node", "distance", "origin"])
+
+
+def greedy_centres(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """The ``centre`` of each ``node`` that is taken when free nodes take their free neighbours.
 
     Nodes act by ``weight`` descending and then by id. In the stored table ``edges``, each edge runs
     from the node ``a`` that acts first, and carries that node's ``weight``.
     """
-    taken, undecided = [], edges
-    while undecided is not None:
-        found, undecided = _search_small_components(undecided, _taken, "b bigint", task_edges)
-        taken.append(found)
-        if undecided is not None:
-            gone, undecided = _thin_out(undecided, task_edges)
-            taken += gone
+    ends = edges.selectExpr("stack(2, a, false, b, true) AS (node, is_preceded)")
+    first = ends.groupBy("node").agg(F.expr("NOT any(is_preceded) AS is_centre")).where("is_centre")
+    decided = _settle(_in_blocks(edges, ["b"], block_edges), materialize(first), _decide_centres)
     return (
-        edges.join(union_all(taken).toDF("a"), "a", "anti")
+        Lookup.store(decided.where("is_centre").selectExpr("node AS a"))
+        .join_to(edges, ["a"], "semi", salt_by="b")
         .groupBy(F.expr("b AS node"))
         .agg(F.expr("min_by(a, struct(-weight, a)) AS centre"))
     )
 
 
-def _thin_out(edges: DataFrame, task_edges: int) -> tuple[list[DataFrame], DataFrame]:
-    """Nodes that are surely taken, and the edges left without them.
-
-    A node that no undecided neighbour precedes is a centre. Removing what such centres take is
-    repeated while it pays, and breaks large components up.
-    """
-    taken, n_before, n_edges = [], math.inf, edges.count()
-    while task_edges < n_edges < 0.9 * n_before:
-        from_centres = edges.join(edges.selectExpr("b AS a").distinct(), "a", "anti")
-        taken.append(gone := materialize(from_centres.select("b").distinct()))
-        edges = materialize(edges.join(gone, "b", "anti").join(gone.toDF("a"), "a", "anti"))
-        n_before, n_edges = n_edges, edges.count()
-    return taken, edges
-
-
-def _taken(edges: pa.Table) -> pa.Table:
-    edges, taken = edges.sort_by([("weight", "descending"), ("a", "ascending")]), set()
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        if a not in taken:
-            taken.add(b)
-    return pa.table({"b": pa.array(taken, pa.int64())})
+def _decide_centres(edges: pa.Table, known: pa.Table) -> pa.Table:
+    """A node is taken once a centre precedes it, and a centre once all before it are taken."""
+    block = _Block(edges["a"].to_numpy(), edges["b"].to_numpy())
+    n_in_the_way = np.bincount(block.heads, minlength=len(block.nodes))
+    is_decided, is_centre = np.zeros((2, len(block.nodes)), bool)
+    front = block.nodes.searchsorted(known["node"].to_numpy())
+    is_decided[front], is_centre[front] = True, known["is_centre"].to_numpy()
+    was_open = ~is_decided
+    while len(front):
+        tails, heads = block.arcs_from(front)
+        np.subtract.at(n_in_the_way, heads[~is_centre[tails]], 1)
+        settles = is_centre[tails] | (n_in_the_way[heads] == 0)
+        front = np.unique(heads[settles & ~is_decided[heads]])
+        is_decided[front], is_centre[front] = True, n_in_the_way[front] == 0
+    is_new = is_decided & was_open
+    return pa.table([block.nodes[is_new], is_centre[is_new]], ["node", "is_centre"])

@@ -11,6 +11,7 @@ from ligandry.session import materialize, task_count
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+_LEAST_TASK_BYTES = 1 << 20
 _MAX_SALTS = 1024
 _MAX_HOT_KEYS = 4096
 
@@ -77,7 +78,8 @@ class Lookup:
         sizes = stored.select(F.struct("*").alias("row")).agg(
             F.count("*"), F.zeroifnull(F.sum(_bytes_of(F.col("row"), stored.schema)))
         )
-        return cls(stored, *sizes.first())
+        n_rows, n_bytes = sizes.first()
+        return cls(stored.coalesce(1 + n_bytes // _LEAST_TASK_BYTES), n_rows, n_bytes)
 
     def select(self, *expressions: str) -> "Lookup":
         """The same rows under other names, or with columns that are no wider."""

@@ -64,8 +64,14 @@ def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()._jdf
+    # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop they
+    # grow to millions of digits and stall the planner, so the stored rows start without one.
+    scan = stored.queryExecution().toRdd()
+    fresh = spark._jsparkSession.internalCreateDataFrame(scan, stored.schema(), False)
+    return DataFrame(fresh, spark)
 
 
 def task_count(spark: SparkSession) -> int:

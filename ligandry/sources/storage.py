@@ -87,6 +87,10 @@ def report_figures(spark: SparkSession, folder: str, name: str, **figures) -> No
     write_json(spark, f"{folder}/{name}.json", figures)
 
 
+def arrow_schema(schema: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(schema))
+
+
 def small_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A DataFrame of constants or summary figures that Spark can read without Python workers."""
     fields = StructType.fromDDL(schema)

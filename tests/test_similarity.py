@@ -94,16 +94,16 @@ def test_neighbours_can_be_limited_to_part_of_the_collection(prints, collection)
 
 
 def test_series_are_the_same_when_the_graph_does_not_fit_in_a_task(prints, collection):
-    assert_same_rows(analogues.analogue_series(prints, task_edges=3), collection.series(0.7))
+    assert_same_rows(analogues.analogue_series(prints), collection.series(0.7))
 
 
 def test_sphere_exclusion_equals_the_one_by_one_visit(prints, collection):
-    assert_same_rows(analogues.sphere_exclusion(prints, task_edges=12), collection.spheres(0.7))
+    assert_same_rows(analogues.sphere_exclusion(prints, block_edges=60), collection.spheres(0.7))
 
 
 def test_hit_expansion_finds_the_nearest_and_lowest_origin(prints, collection):
     starts = [key for key in collection.sets if key % 23 == 0]
-    found = analogues.expand_hits(prints, "compound_id % 23 = 0", task_edges=12)
+    found = analogues.expand_hits(prints, "compound_id % 23 = 0", block_edges=60)
     assert_same_rows(found, collection.expansion(starts, 0.7))
 
 
