@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ligandry.llm import words
-from ligandry.llm.tables import DOCUMENT_KEY, document_key
+from ligandry.llm.tables import DOCUMENT_KEY, boxed, document_key, unboxed
 from ligandry.operators.skew import Lookup
 from ligandry.session import output_folder
 from ligandry.sources import storage
@@ -221,3 +221,10 @@ def contamination(
             "zeroifnull(n_hit) > 0 AS contaminated",
         )
     )
+
+
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+    """The rows in which ``contamination`` finds no exact match, with all their columns."""
+    found = contamination(documents, benchmark, window, slop=0).where("contaminated")
+    leaks = Lookup.store(found.select(*DOCUMENT_KEY).distinct())
+    return unboxed(leaks.join_to(boxed(documents, *document_key()), DOCUMENT_KEY, "anti"))

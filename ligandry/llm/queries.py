@@ -9,8 +9,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ligandry.llm import bpe, decontamination, line_dedup, personal_data, secret_scan, spans
+from ligandry.llm import (
+    bpe,
+    decontamination,
+    line_dedup,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+    simhash,
+    spans,
+    toxicity,
+    warc,
+)
+from ligandry.llm.labelled import is_held_out
 from ligandry.llm.tables import read_corpus, read_table
+from ligandry.session import output_folder
 
 
 def _span_report(rows: DataFrame, column: str, counted: Sequence[str], *more: Column) -> DataFrame:
@@ -57,6 +71,15 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the pages as deduplicated WARC files, and report each record as it is read back."""
+    folder = output_folder(spark, output, "archives")
+    manifest = warc.write_archives(read_corpus(spark, data_dir, "pages"), folder)
+    return warc.read_archives(manifest).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its token ids and of what they decode to."""
     tokenizer = bpe.Tokenizer(spark, bpe.Vocabulary.read(rank_file))
@@ -67,3 +90,47 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
         bpe.ids_sha256(F.col("ids")).alias("ids_sha256"),
         F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chance that each document is good, from its text and from its site.
+
+    The table has no URLs, so a source stands for a host and each of its languages for a path.
+    """
+    documents, labels = read_corpus(spark, data_dir), read_table(spark, data_dir, "labels")
+    classifier = quality_classifier.DocumentClassifier.fit(documents, labels)
+    scored = quality_classifier.site_quality(documents, classifier, F.col("source"), F.col("lang"))
+    return scored.withColumns({"kept": F.expr("score >= 0.5"), "held_out": is_held_out()})
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the lowest id that steps of at most two bits reach from it."""
+    return simhash.near_duplicates(read_corpus(spark, data_dir)).selectExpr(
+        "doc_id", "format_string('%016x', fingerprint) AS fingerprint", "component_id"
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is kept. The rules decide, unless it is too short or mostly repeats."""
+    judged, _ = quality_rules.weak_quality(read_corpus(spark, data_dir))
+    base_failed = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+    return judged.selectExpr(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        f"{base_failed} AS base_failed",
+        f"NOT ({base_failed}) AND quality >= 0.5 AS kept",
+        "quality",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that is learned without the held-out labels."""
+    documents = read_corpus(spark, data_dir)
+    scored = toxicity.fit(documents, read_table(spark, data_dir, "labels")).scored(documents)
+    return scored.select(
+        "doc_id", is_held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
+    )
