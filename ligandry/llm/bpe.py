@@ -27,7 +27,8 @@ from ligandry.session import supply_workers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 6 << 20
+_SLICE_IDS = 1 << 18
 
 
 @dataclass
@@ -107,7 +108,7 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode_ids(batch: pa.Array) -> pa.Array:
-            return shared.value.decode(batch)
+            return words.in_slices(shared.value.decode, batch, batch.offsets.to_numpy(), _SLICE_IDS)
 
         return decode_ids(ids)
 

@@ -1,6 +1,6 @@
 """Arrow functions over texts, and words cut from whole batches of texts at once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -30,17 +30,21 @@ def over_texts(
     supply_workers(SparkSession.active())
 
     @F.arrow_udf(result_type)
-    def in_slices(texts: pa.Array) -> pa.Array:
+    def apply_to_texts(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())
-        return pa.concat_arrays([function(part) for part in _slices(texts, slice_bytes)])
+        return in_slices(function, texts, bytes_of(texts)[1], slice_bytes)
 
     # The mark keeps Spark from copying the call into every filter on its result.
-    return in_slices.asNondeterministic()(F.coalesce(text, F.lit("")))
+    return apply_to_texts.asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
-def _slices(texts: pa.StringArray, n_bytes: int) -> Iterator[pa.StringArray]:
-    changes = np.flatnonzero(np.diff(bytes_of(texts)[1][:-1] // n_bytes)) + 1
-    return (texts[start:end] for start, end in pairwise([0, *changes, len(texts)]))
+def in_slices(function: Callable, rows: pa.Array, offsets: np.ndarray, size: int) -> pa.Array:
+    """Apply a function to runs of whole rows whose ``offsets`` span about ``size``."""
+    cuts = [0, *np.flatnonzero(np.diff(offsets[:-1] // size)) + 1, len(rows)]
+    results = pa.concat_arrays([function(rows[start:end]) for start, end in pairwise(cuts)])
+    # Workers outlive their tasks, and would otherwise each keep their peak memory.
+    pa.default_memory_pool().release_unused()
+    return results
 
 
 def bytes_of(texts: pa.StringArray | pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
