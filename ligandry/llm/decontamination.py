@@ -5,7 +5,8 @@ word, moved back by that word's offset, say where the window could start. They a
 the postings of its second rarest word, and the few starts that survive with those of all the rest.
 A common word's postings are thus read only for documents that are already suspect.
 
-Words are the runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case.
+Words are the runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. In
+the index, a word's term is its 64-bit hash.
 """
 
 from dataclasses import dataclass
@@ -21,7 +22,7 @@ from ligandry.operators.skew import Lookup
 from ligandry.session import output_folder
 from ligandry.sources import storage
 
-# The term that is posted just after a document's last word. No word is empty.
+# What is posted just after a document's last word. No word is empty.
 _END = ""
 _ZONE = 64
 _POSTING = "id_key, text_key, position"
@@ -31,7 +32,7 @@ def _lower_case_words(texts: pa.StringArray) -> pa.ListArray:
     return words.split_words(pc.ascii_lower(texts), words.NOT_ALPHANUMERIC)
 
 
-def terms_of(text: Column) -> Column:
+def words_of(text: Column) -> Column:
     return words.over_texts(_lower_case_words, text, "array<string>")
 
 
@@ -47,23 +48,26 @@ class PositionalIndex:
     ) -> "PositionalIndex":
         """Index every document, in ``folder`` or else the shared one.
 
-        With a ``vocabulary``, only its ``term``s are posted, which is all that a search for
-        phrases of those terms reads. Positions count every word either way.
+        With a ``vocabulary``, only each ``word`` in it is posted, which is all that a search for
+        phrases of those words reads. Positions count every word either way.
         """
-        terms = F.array_append(terms_of(F.col("text")), _END).alias("terms")
-        postings = documents.select("doc_id", *document_key(), terms).selectExpr(
-            "doc_id", *DOCUMENT_KEY, "posexplode_outer(terms) AS (position, term)"
+        spark, (id_key, text_key) = documents.sparkSession, document_key()
+        listed = F.array_append(words_of(F.col("text")), _END).alias("words")
+        postings = documents.select("doc_id", text_key, listed).selectExpr(
+            "doc_id", "text_key", "posexplode_outer(words) AS (position, word)"
         )
+        postings = postings.selectExpr("* EXCEPT (word)", "xxhash64(word) AS term")
         if vocabulary is not None:
-            end = storage.small_table(documents.sparkSession, [(_END,)], "term string")
-            wanted = Lookup.store(vocabulary.select("term").union(end).distinct())
-            postings = wanted.join_to(postings, ["term"], "semi", salt_by=_POSTING)
-        folder = output_folder(documents.sparkSession, folder, "positional_index")
-        return cls(storage.write_table(postings, folder, "postings"))
+            end = storage.small_table(spark, [(_END,)], "word string")
+            wanted = vocabulary.select("word").union(end).selectExpr("xxhash64(word) AS term")
+            wanted = Lookup.store(wanted.distinct())
+            postings = wanted.join_to(postings, ["term"], "semi", salt_by="doc_id, position")
+        folder = output_folder(spark, folder, "positional_index")
+        return cls(storage.write_table(postings, folder, "postings").select("*", id_key))
 
     def documents(self) -> DataFrame:
         """One row for each indexed row, with its ``doc_id``, key and ``n_words``."""
-        ends = self.postings.where(F.col("term") == _END)
+        ends = self.postings.where(F.col("term") == F.xxhash64(F.lit(_END)))
         return ends.selectExpr("doc_id", *DOCUMENT_KEY, "bigint(position) AS n_words")
 
     def postings_of(self, terms: DataFrame) -> DataFrame:
@@ -76,17 +80,18 @@ def item_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
     if window < 1:
         raise ValueError("window must be positive")
     phrases = f"""transform(
-        slice(terms, 1, greatest(size(terms) - {window - 1}, 1)),
-        (term, i) -> array_join(slice(terms, i + 1, {window}), ' '))"""
+        slice(words, 1, greatest(size(words) - {window - 1}, 1)),
+        (word, i) -> array_join(slice(words, i + 1, {window}), ' '))"""
     return (
-        benchmark.select("item_id", terms_of(F.col("text")).alias("terms"))
+        benchmark.select("item_id", words_of(F.col("text")).alias("words"))
         .selectExpr("item_id", f"explode({phrases}) AS phrase")
         .distinct()
     )
 
 
 def _phrase_terms(phrases: DataFrame) -> DataFrame:
-    return phrases.selectExpr("phrase", "posexplode(split(phrase, ' ')) AS (offset, term)")
+    placed = phrases.selectExpr("phrase", "posexplode(split(phrase, ' ')) AS (offset, word)")
+    return placed.withColumn("term", F.xxhash64("word"))
 
 
 def _rarest_first(index: PositionalIndex, phrases: DataFrame) -> Lookup:
