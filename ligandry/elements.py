@@ -1,5 +1,7 @@
 """Elements, their weights and valences, and the codes of the bond types."""
 
+from enum import IntEnum
+
 import numpy as np
 
 # Average atomic weights, in order of atomic number.
@@ -27,6 +29,16 @@ HALOGENS = tuple(ATOMIC_NUMBER[symbol] for symbol in ("F", "Cl", "Br", "I"))
 SINGLE, DOUBLE, TRIPLE, AROMATIC = 1, 2, 3, 4
 BOND_TYPES = {"single": SINGLE, "double": DOUBLE, "triple": TRIPLE, "aromatic": AROMATIC}
 
+
+class Fate(IntEnum):
+    """What becomes of an atom when a part of its molecule is spelled out."""
+
+    DROPPED = 0
+    KEPT = 1
+    NEUTRALISED = 2  # kept, with as many hydrogens more or fewer as cancel its charge
+    STUB = 3  # written as *, to mark where the part was attached
+
+
 # Valences of the uncharged non-metals. A metal may have any valence up to eight.
 _VALENCES = {
     "He Ne Ar Kr Xe Rn": (0,),
@@ -46,7 +58,7 @@ def _fitting_valences(symbol: str) -> list[int]:
     return [next((v for v in allowed if v >= used), -1) for used in range(_MAX_VALENCE + 2)]
 
 
-_FITTING = np.array([_fitting_valences(symbol) for symbol in ["", *SYMBOLS]])
+FITTING_VALENCES = np.array([_fitting_valences(symbol) for symbol in ["", *SYMBOLS]])
 
 
 def valence(element, charge, used):
@@ -54,4 +66,5 @@ def valence(element, charge, used):
 
     An ion bonds like the element with as many electrons. Takes numbers or arrays.
     """
-    return _FITTING[np.clip(element - charge, 0, len(SYMBOLS)), np.minimum(used, _MAX_VALENCE + 1)]
+    like = np.clip(element - charge, 0, len(SYMBOLS))
+    return FITTING_VALENCES[like, np.minimum(used, _MAX_VALENCE + 1)]

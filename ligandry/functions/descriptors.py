@@ -11,7 +11,6 @@ from ligandry.elements import (
     AROMATIC,
     DOUBLE,
     HALOGENS,
-    MILLIDALTONS,
     SINGLE,
     TRIPLE,
     C,
@@ -20,7 +19,8 @@ from ligandry.elements import (
     P,
     S,
 )
-from ligandry.functions.sql import constant_array, let
+from ligandry.functions.molecules import millidaltons, ring_total
+from ligandry.functions.sql import let, summed
 
 DESCRIPTORS = (
     "molwt",
@@ -73,16 +73,18 @@ def net_charge() -> Column:
     return F.expr("aggregate(atoms, 0, (total, a) -> total + a.charge)")
 
 
-def fragment_count() -> Column:
-    return F.expr("array_size(atoms) - array_size(bonds) + n_cycles")
+def _rings_taking(n_routes: str) -> Column:
+    """Null if there are more of them than an int can count."""
+    return F.expr(summed("rings", "family", ring_total("family", n_routes), "0D")).try_cast("int")
 
 
 def ring_count() -> Column:
-    return F.array_size("rings")
+    return _rings_taking("size(stretch)")
 
 
 def aromatic_ring_count() -> Column:
-    return count_where("rings", f"ring -> forall(ring, k -> bonds[k].type = {AROMATIC})")
+    is_aromatic = f"forall(route, k -> bonds[k].type = {AROMATIC})"
+    return _rings_taking(f"size(filter(stretch, route -> {is_aromatic}))")
 
 
 def aliphatic_ring_count() -> Column:
@@ -91,9 +93,7 @@ def aliphatic_ring_count() -> Column:
 
 def molecular_weight() -> Column:
     """Average atomic weights, hydrogens included. A labelled atom weighs its mass number."""
-    average = f"element_at({constant_array(MILLIDALTONS, 'DOUBLE')}, a.element)"
-    weight = f"a.h_count * {MILLIDALTONS[0]}D + IF(a.isotope > 0, a.isotope * 1000D, {average})"
-    return F.expr(f"aggregate(atoms, 0D, (total, a) -> total + {weight}) / 1000")
+    return F.expr(summed("atoms", "a", millidaltons("a"), "0D")) / 1000
 
 
 def fraction_sp3() -> Column:
@@ -180,7 +180,7 @@ def rotatable_bond_count() -> Column:
 
 def balaban_index() -> Column:
     """Balaban's J (1982), from each atom's summed distances within its fragment."""
-    products = "transform(bonds, b -> distance_sums[b.atom_a] * distance_sums[b.atom_b])"
+    products = "transform(bonds, b -> distances[b.atom_a].total * distances[b.atom_b].total)"
     total = f"aggregate(sort_array({products}), 0D, (total, product) -> total + 1 / sqrt(product))"
     return F.expr(f"array_size(bonds) * {total} / (n_cycles + 1)")
 
@@ -191,11 +191,11 @@ def bertz_index() -> Column:
     def x_log_x(x: str) -> str:
         return f"coalesce({x} * log2({x}), 0D)"
 
-    def summed(counts: str) -> str:
+    def entropy_terms(counts: str) -> str:
         return f"aggregate(sort_array({counts}), 0D, (total, n) -> total + n * log2(n))"
 
     whole = f"aggregate(connections, 0D, (total, n) -> total + n, total -> {x_log_x('total')})"
     count = "e -> size(elements) - size(array_remove(elements, e))"
     per_element = let("elements", "atoms.element", f"transform(array_distinct(elements), {count})")
-    of_connections = f"2 * {whole} - {summed('array_remove(connections, 1D)')}"
-    return F.expr(f"{of_connections} + {x_log_x('size(atoms)')} - {summed(per_element)}")
+    of_connections = f"2 * {whole} - {entropy_terms('array_remove(connections, 1D)')}"
+    return F.expr(f"{of_connections} + {x_log_x('size(atoms)')} - {entropy_terms(per_element)}")

@@ -11,6 +11,18 @@ def let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def lets(*, body: str, **values: str) -> str:
+    """``let`` for several names, each of which may use those before it."""
+    for name, value in reversed(values.items()):
+        body = let(name, value, body)
+    return body
+
+
+def summed(array: str, name: str, term: str, zero: str = "0") -> str:
+    """The sum of ``term`` over the elements of an array, which are called ``name`` in it."""
+    return f"aggregate({array}, {zero}, (so_far, {name}) -> so_far + {term})"
+
+
 def double(value: float) -> str:
     return f"{float(value)!r}D"
 

@@ -3,12 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ligandry.functions.sql import let
+from ligandry.functions.sql import lets
 
 _SPACE = r"[ \t\r\n]"
 _BRACKET_ATOM = r"\[\d{0,3}[A-Za-z][a-z]?@{0,2}(?:H\d?)?(?:\+\+|--|[+-]\d{0,2})?(?::\d+)?\]"
 _ATOM = rf"(?:Cl|Br|[BCNOPSFIbcnops]|{_BRACKET_ATOM})"
-_SMILES = rf"{_ATOM}(?:\(?[-=#/\\.]?{_ATOM}|[-=#/\\]?(?:\d|%\d\d)|\))*+"
+_LABEL = r"(?:\d|%\d\d|%\([1-9]\d{2,5}\))"
+_SMILES = rf"{_ATOM}(?:\(?[-=#/\\.]?{_ATOM}|[-=#/\\]?{_LABEL}|\))*+"
 
 # Formal charges of the V2000 charge codes 0 to 7. Code 4 marks a radical.
 _CODED_CHARGES = "array(0, 3, 2, 1, 0, -1, -2, -3)"
@@ -56,7 +57,9 @@ def connection_table(record: str) -> Column:
     def listed(values: str) -> str:
         return f"aggregate({values}, 0, (value, pair) -> IF(pair.atom = i, pair.value, value))"
 
-    lines = rf"split(substring_index(replace({record}, '\r\n', '\n'), '\nM  END', 1), '\n')"
+    # The three header lines are free text, and are blanked so that they cannot end the record.
+    headless = rf"regexp_replace({record}, r'\A(?:[^\n]*+\n){{3}}', '\n\n\n')"
+    lines = r"split(substring_index(replace(headless, '\r\n', '\n'), '\nM  END', 1), '\n')"
     counts = f"""named_struct(
         'atoms', {number("get(lines, 3)", 1)}, 'bonds', {number("get(lines, 3)", 4)})"""
     blocks = f"""named_struct(
@@ -74,7 +77,7 @@ def connection_table(record: str) -> Column:
         WHEN contains(get(lines, 3), 'V3000') THEN 'V3000 records are not supported'
         WHEN NOT coalesce(n.atoms >= 0 AND n.bonds >= 0, false) THEN 'unreadable counts line'
         WHEN n.atoms = 0 THEN 'no atoms'
-        WHEN size(lines) < 4 + n.atoms + n.bonds OR NOT contains({record}, '\nM  END')
+        WHEN size(lines) < 4 + n.atoms + n.bonds OR NOT contains(headless, '\nM  END')
             THEN 'the record is cut off'
         WHEN exists(block.bonds, b -> least(b.first, b.second) < 0
                 OR greatest(b.first, b.second) >= n.atoms) THEN 'a bond to an absent atom'
@@ -94,4 +97,4 @@ def connection_table(record: str) -> Column:
         'seconds', block.bonds.second,
         'types', block.bonds.type)"""
     table = f"named_struct('error', {error}, 'columns', {columns})"
-    return F.expr(let("lines", lines, let("n", counts, let("block", blocks, table))))
+    return F.expr(lets(headless=headless, lines=lines, n=counts, block=blocks, body=table))

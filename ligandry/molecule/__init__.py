@@ -1,6 +1,5 @@
-"""The graph steps that column expressions cannot state, run on one Arrow batch inside a Spark task.
+"""The three graph searches that column expressions cannot state, run on Arrow batches in tasks.
 
-They follow the branches of a SMILES, find rings, measure distances and choose a canonical spelling.
-The molecules of a batch lie end to end in NumPy arrays, so no Python code runs per row. Descriptors
-and fingerprints are not computed here: Spark derives them from the arrays that decoding returns.
+They follow the branches of a SMILES, find its rings, and choose a canonical spelling. Everything
+else about a molecule is derived by Spark, in ``ligandry.functions``.
 """

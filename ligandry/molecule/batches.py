@@ -1,6 +1,9 @@
-"""Decode one Arrow batch of structures into the nested columns that Spark works on."""
+"""Read one Arrow batch of structures into the nested columns that Spark works on.
 
-from collections.abc import Callable, Sequence
+A batch holds SMILES words, or the connection tables of V2000 records.
+"""
+
+from collections.abc import Iterator, Sequence
 from functools import cached_property
 from itertools import pairwise
 
@@ -9,39 +12,53 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ligandry.arrays import least, offsets
-from ligandry.elements import AROMATIC, DOUBLE, TRIPLE, C
-from ligandry.molecule import distances, reading
+from ligandry.elements import Fate
+from ligandry.molecule import reading
 from ligandry.molecule.canonical import canonical_smiles
-from ligandry.molecule.graph import Graphs, reject
-from ligandry.molecule.perception import perceive
+from ligandry.molecule.graph import Graphs
+from ligandry.molecule.perception import for_spelling, perceive, ring_families
 
 # Characters or atoms decoded at once, which bounds memory however long the batch's texts are.
 _SLICE_SIZE = 1 << 19
 
 
-def decode_smiles(words: pa.Array, parts: Sequence[str]) -> pa.StructArray:
-    repeated = words.dictionary_encode()
-    sizes = pc.binary_length(repeated.dictionary)
-    return _in_slices(repeated.dictionary, sizes, reading.from_smiles, parts).take(repeated.indices)
-
-
-def decode_connection_tables(tables: pa.StructArray, parts: Sequence[str]) -> pa.StructArray:
-    sizes = tables.flatten()[0].value_lengths().fill_null(0)
-    return _in_slices(tables, sizes, reading.from_connection_tables, parts)
-
-
-def _in_slices(sources: pa.Array, sizes: pa.Array, read: Callable, parts) -> pa.StructArray:
-    slice_no = (sizes.to_numpy() + 1).cumsum() // _SLICE_SIZE
-    cuts = [0, *np.flatnonzero(np.diff(slice_no)) + 1, len(sources)]
-    return pa.concat_arrays([_decode(read(sources[a:b]), parts) for a, b in pairwise(cuts)])
-
-
-def _decode(written: Graphs, parts: Sequence[str]) -> pa.StructArray:
-    decoded = _Parts(written)
-    columns = [getattr(decoded, part)() for part in parts]
-    valid = pa.array(np.arange(len(written)), mask=written.errors.astype(bool))
-    columns = [pa.array(written.errors, pa.string()), *[column.take(valid) for column in columns]]
-    return pa.StructArray.from_arrays(columns, ["error", *parts])
+def decode(sources: pa.Array, parts: Sequence[str]) -> pa.StructArray:
+    """An ``error``, which never depends on the parts, and for each valid source those parts."""
+    which, found = np.arange(len(sources)), []
+    if not isinstance(sources, pa.StructArray):
+        repeated = sources.dictionary_encode()
+        sources, which = repeated.dictionary, repeated.indices
+    for _, graphs in _slices(sources):
+        valid = pa.array(np.arange(len(graphs)), mask=graphs.errors.astype(bool))
+        read, errors = _Parts(graphs), pa.array(graphs.errors, pa.string())
+        columns = [errors, *[getattr(read, part)().take(valid) for part in parts]]
+        found.append(pa.StructArray.from_arrays(columns, ["error", *parts]))
+    return pa.concat_arrays(found).take(which)
+
+
+def spell_parts(sources: pa.Array, fates: pa.ListArray, with_stereo: bool) -> pa.Array:
+    """The canonical SMILES of what each atom's ``Fate`` leaves of a molecule, or null."""
+    found = []
+    for rows, graphs in _slices(sources):
+        is_given = fates[rows].is_valid()
+        fate = np.full(len(graphs.atoms), Fate.DROPPED)
+        fate[np.asarray(is_given)[graphs.atoms.molecule]] = fates[rows].flatten()
+        part = for_spelling(graphs, fate == Fate.NEUTRALISED).cut_down(fate != Fate.DROPPED)
+        for name in "element", "charge", "isotope", "hydrogens":
+            getattr(part.atoms, name)[fate[fate != Fate.DROPPED] == Fate.STUB] = 0
+        texts = canonical_smiles(part if with_stereo else part.without_stereo())
+        found.append(pc.if_else(is_given, texts, None))
+    return pa.concat_arrays(found)
+
+
+def _slices(sources: pa.Array) -> Iterator[tuple[slice, Graphs]]:
+    if isinstance(sources, pa.StructArray):
+        read, sizes = reading.from_connection_tables, sources.flatten()[0].value_lengths()
+    else:
+        read, sizes = reading.from_smiles, pc.binary_length(sources)
+    slice_no = (sizes.fill_null(0).to_numpy() + 1).cumsum() // _SLICE_SIZE
+    for start, end in pairwise([0, *np.flatnonzero(np.diff(slice_no)) + 1, len(sources)]):
+        yield slice(start, end), perceive(read(sources[start:end]))
 
 
 def _arrow(values) -> pa.Array:
@@ -60,9 +77,8 @@ def _structs(**fields) -> pa.StructArray:
 class _Parts:
     """One method for each part that can be asked for. Each returns a value per molecule."""
 
-    def __init__(self, written: Graphs):
-        self._graphs, self._ring_members = perceive(written)
-        self._molecule = self._graphs.atoms.molecule
+    def __init__(self, graphs: Graphs):
+        self._graphs, self._molecule = graphs, graphs.atoms.molecule
 
     def _atom_no(self, atoms: np.ndarray) -> np.ndarray:
         return atoms - self._graphs.atom_starts[self._molecule[atoms]]
@@ -70,84 +86,57 @@ class _Parts:
     def _bond_no(self, bonds: np.ndarray) -> np.ndarray:
         return bonds - self._graphs.bond_starts[self._molecule[self._graphs.bonds.a[bonds]]]
 
-    def _spelled(self, graphs: Graphs) -> pa.Array:
-        texts = canonical_smiles(graphs)
-        reject(graphs.errors, np.flatnonzero(texts.is_null()), "too many rings to label")
-        return texts
-
-    def _if_measured(self, values: pa.Array) -> pa.Array:
-        too_large = np.diff(self._graphs.atom_starts) > distances.MAX_ATOMS
-        return values.take(pa.array(np.arange(len(values)), mask=too_large))
-
     @cached_property
-    def _scaffolds(self) -> Graphs:
-        return self._graphs.scaffolds()
+    def _tree_order(self) -> np.ndarray:
+        return np.lexsort([self._graphs.tree.step, self._graphs.fragment])
 
     @cached_property
-    def _profiles(self) -> tuple[np.ndarray, np.ndarray]:
-        return distances.distance_profiles(self._graphs)
+    def _place(self) -> np.ndarray:
+        return self._atom_no(self._tree_order.argsort(kind="stable"))
 
     def smiles(self) -> pa.Array:
-        return self._spelled(self._graphs)
+        return canonical_smiles(for_spelling(self._graphs))
 
     def flat_smiles(self) -> pa.Array:
-        return self._spelled(self._graphs.without_stereo())
-
-    def scaffold(self) -> pa.Array:
-        return self._spelled(self._scaffolds)
-
-    def scaffold_atoms(self) -> pa.Array:
-        return _arrow(np.diff(self._scaffolds.atom_starts))
-
-    def n_cycles(self) -> pa.Array:
-        graphs = self._graphs
-        fragments = self._molecule[graphs.fragment == np.arange(len(graphs.atoms))]
-        surplus = graphs.bond_starts - graphs.atom_starts + offsets(fragments, len(graphs))
-        return _arrow(np.diff(surplus))
-
-    def atoms(self) -> pa.Array:
-        graphs, atoms, links = self._graphs, self._graphs.atoms, self._graphs.links
-        kind, ring = graphs.bonds.type[links.bond], graphs.bonds.smallest_ring[links.bond]
-        neighbours = _structs(
-            atom=self._atom_no(links.other),
-            element=atoms.element[links.other],
-            bond=self._bond_no(links.bond),
-            type=kind,
-            smallest_ring=ring,
-        )
+        return canonical_smiles(for_spelling(self._graphs).without_stereo())
+
+    def written_atoms(self) -> pa.Array:
+        atoms, links = self._graphs.atoms, self._graphs.links
+        first_links = offsets(links.atom, len(atoms))
         fields = _structs(
             element=atoms.element,
             charge=atoms.charge,
             isotope=atoms.isotope,
-            h_count=atoms.hydrogens,
-            degree=graphs.degree,
-            n_hetero=graphs.sum_links(atoms.element[links.other] != C),
-            aromatic=graphs.sum_links(kind == AROMATIC) > 0,
-            unsaturated=graphs.sum_links((kind == DOUBLE) | (kind == TRIPLE)) > 0,
-            smallest_ring=least(links.atom[ring > 0], ring[ring > 0], len(atoms)),
-            links=_lists(offsets(links.atom, len(atoms)), neighbours),
+            hydrogens=atoms.hydrogens,
+            fills=atoms.fills > 0,
+            place=self._place,
+            neighbours=_lists(first_links, self._atom_no(links.other)),
+            bonds=_lists(first_links, self._bond_no(links.bond)),
         )
-        return _lists(graphs.atom_starts, fields)
+        return _lists(self._graphs.atom_starts, fields)
 
-    def bonds(self) -> pa.Array:
+    def written_bonds(self) -> pa.Array:
         bonds = self._graphs.bonds
-        fields = _structs(
-            atom_a=self._atom_no(bonds.a),
-            atom_b=self._atom_no(bonds.b),
-            type=bonds.type,
-            n_rings=bonds.n_rings,
-            smallest_ring=bonds.smallest_ring,
-        )
+        a, b = self._atom_no(bonds.a), self._atom_no(bonds.b)
+        fields = _structs(atom_a=a, atom_b=b, bond_order=bonds.order)
         return _lists(self._graphs.bond_starts, fields)
 
     def rings(self) -> pa.Array:
-        members, starts = self._ring_members.bond, offsets(self._ring_members.number)
-        molecule = self._molecule[self._graphs.bonds.a[members[starts[:-1]]]]
-        return _lists(offsets(molecule, len(self._graphs)), _lists(starts, self._bond_no(members)))
-
-    def distance_sums(self) -> pa.Array:
-        return self._if_measured(_lists(self._graphs.atom_starts, self._profiles[0]))
-
-    def connections(self) -> pa.Array:
-        molecule, sizes = distances.connection_classes(self._graphs, self._profiles[1])
-        return self._if_measured(_lists(offsets(molecule, len(self._graphs)), sizes))
+        bonds, *levels = ring_families(self._graphs)
+        nested, molecule = self._bond_no(bonds), self._molecule[self._graphs.bonds.a[bonds]]
+        for parents in levels:
+            nested = _lists(offsets(parents), nested)
+            molecule = least(parents, molecule, len(nested))
+        return _lists(offsets(molecule, len(self._graphs)), nested)
+
+    def tree(self) -> pa.Array:
+        graphs, atoms, place = self._graphs, self._tree_order, self._place
+        tree = graphs.tree[atoms]
+        fields = _structs(
+            atom=self._atom_no(atoms),
+            parent=np.where(tree.parent < 0, -1, place[tree.parent]),
+            bond=np.maximum(tree.bond - graphs.bond_starts[self._molecule], -1),
+            last=place[atoms] + tree.size - 1,
+            root=place[graphs.fragment[atoms]],
+        )
+        return _lists(graphs.atom_starts, fields)

@@ -6,7 +6,6 @@ from functools import cached_property
 import numpy as np
 
 from ligandry.arrays import Columns, components, least, offsets, rows_of, total
-from ligandry.elements import DOUBLE
 
 
 @dataclass
@@ -15,7 +14,7 @@ class Graphs:
 
     An atom has ``molecule``, ``element``, ``charge``, ``isotope`` and ``hydrogens``. A bond joins
     the atoms in rows ``a`` < ``b``, and has an ``order`` that alternates in aromatic rings.
-    Perception adds its ``type``, ``n_rings`` and ``smallest_ring``.
+    Perception adds its ring ``system``, and for spelling its ``type`` and its rings.
 
     Stereo lives on the atoms. ``turn`` is 1 if a marked centre's neighbours run anticlockwise when
     taken in row order after its hydrogen, and -1 if clockwise. ``side`` tells, at the end of a
@@ -60,10 +59,11 @@ class Graphs:
     def sum_bonds(self, values: np.ndarray) -> np.ndarray:
         return self.sum_links(values[self.links.bond])
 
-    def walk(self, atom_rank: np.ndarray, link_rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def walk(self, atom_rank: np.ndarray, link_rank: np.ndarray) -> Columns:
         """Search all fragments depth first and in step, lowest ranks first.
 
-        Returns for each atom the atom that it was reached from (-1 for none) and at which step.
+        Each atom gets its ``parent`` (-1 for none), the ``step`` at which it was reached, and the
+        ``size`` of its subtree.
         """
         n, links, unusable = len(self.atoms), self.links, np.iinfo(np.int64).max
         slot = links.atom, np.arange(len(links)) - offsets(links.atom, n)[links.atom]
@@ -73,15 +73,25 @@ class Graphs:
         at = lowest[np.unique(self.fragment[lowest], return_index=True)[1]]
         parent, reached, step = np.full(n, -1), np.zeros(n + 1, np.int64), 1
         reached[at] = reached[n] = step
+        left = np.zeros(n, np.int64)
         while at.size:
             options, step = neighbours.take(at, axis=0), step + 1
             best = np.where(reached[options], unusable, ranks.take(at, axis=0)).argmin(axis=1)
             to = options[np.arange(len(at)), best]
             onward = reached[to] == 0
             parent[to[onward]], reached[to[onward]] = at[onward], step
-            at = np.where(onward, to, parent[at])
+            left[at], at = step, np.where(onward, to, parent[at])
             at = at[at >= 0]
-        return parent, reached[:n]
+        return Columns(parent=parent, step=reached[:n], size=(left - reached[:n] + 1) // 2)
+
+    @cached_property
+    def tree(self) -> Columns:
+        """The ``walk`` in the order of the rows, with each atom's ``bond`` to its parent."""
+        tree = self.walk(np.arange(len(self.atoms)), self.links.other)
+        upward = self.links[self.links.other == tree.parent[self.links.atom]]
+        tree.bond = np.full(len(self.atoms), -1)
+        tree.bond[upward.atom] = upward.bond
+        return tree
 
     def cut_down(self, kept: np.ndarray) -> "Graphs":
         """Keep some atoms, with as many hydrogens in place of each cut bond as its order."""
@@ -105,19 +115,6 @@ class Graphs:
         unmarked = dict.fromkeys(["turn", "side"], np.zeros(len(self.atoms), np.int64))
         return Graphs(Columns(**vars(self.atoms) | unmarked), self.bonds, self.errors)
 
-    def scaffolds(self) -> "Graphs":
-        """Rings, their linkers, and atoms double-bonded to either (Bemis and Murcko 1996)."""
-        degree, neighbour_sum = self.degree.copy(), self.sum_links(self.links.other)
-        leaves = np.flatnonzero(degree == 1)
-        while leaves.size:
-            stems, degree[leaves] = neighbour_sum[leaves], 0
-            np.subtract.at(degree, stems, 1)
-            np.subtract.at(neighbour_sum, stems, leaves)
-            leaves = np.unique(stems[degree[stems] == 1])
-        core, is_double = degree > 0, self.bonds.type[self.links.bond] == DOUBLE
-        attached = self.sum_links(is_double & core[self.links.other]) > 0
-        return self.cut_down(core | attached).without_stereo()
-
 
 def reject(errors: np.ndarray, molecules: np.ndarray, reason: str) -> None:
     """Mark molecules as invalid. The first reason found is the one that is kept."""

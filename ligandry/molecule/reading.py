@@ -31,7 +31,7 @@ _PUNCTUATION = {
 
 def _meaning(token: str) -> dict[str, int]:
     if not (atom := _ATOM.match(token)):
-        return _PUNCTUATION.get(token) or {"label": 1 + int(token.lstrip("%"))}
+        return _PUNCTUATION.get(token) or {"label": 1 + int(token.strip("[%]"))}
     bracket, isotope, symbol, turn, hydrogens, signs, size = atom.groups("")
     return {
         "is_atom": 1,
@@ -68,7 +68,7 @@ def from_smiles(words: pa.Array) -> Graphs:
     places = np.flatnonzero(is_atom)
     continues = np.diff(molecule[places], prepend=-1) == 0
     chained = places[continues & (field("is_dot", places - 1) == 0)]
-    opening, closing = _pair_up(label > 0, molecule * 101 + label)
+    opening, closing = _pair_up(label > 0, molecule << 32 | label)
     start, end = np.append(chained - 1, opening), np.append(chained, closing)
     signs = np.append(chained, opening) - 1, end - 1
     first, second = field("order", signs[0]), field("order", signs[1])
@@ -91,6 +91,7 @@ def from_smiles(words: pa.Array) -> Graphs:
 
 def _tokens(words: pa.Array, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[dict]]:
     """Each token's molecule and kind, and what each kind of token means."""
+    words = pc.replace_substring_regex(words, r"%\((\d+)\)", r"[%\1]")
     lengths = pc.binary_length(words).to_numpy()
     reject(errors, np.flatnonzero(lengths == 0), "not written in SMILES notation")
     text = np.frombuffer("".join(words.to_numpy(zero_copy_only=False)).encode(), np.uint8)
@@ -108,8 +109,8 @@ def _check_closed(molecule, nesting, label, errors) -> None:
     depth = nesting.cumsum() - (left_open.cumsum() - left_open)[molecule]
     reject(errors, molecule[depth < 0], "a branch is closed but never opened")
     reject(errors, np.flatnonzero(left_open), "a branch is left open")
-    labels, uses = np.unique((molecule * 101 + label)[label > 0], return_counts=True)
-    reject(errors, labels[uses % 2 == 1] // 101, "a ring is left open")
+    labels, uses = np.unique((molecule << 32 | label)[label > 0], return_counts=True)
+    reject(errors, labels[uses % 2 == 1] >> 32, "a ring is left open")
 
 
 def _pair_up(chosen: np.ndarray, key: np.ndarray) -> np.ndarray:

@@ -6,122 +6,160 @@ once in Python, and NumPy hands the answer to all systems of that shape.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
-from functools import lru_cache
-from itertools import combinations
+from functools import lru_cache, reduce
+from itertools import chain, combinations, product, starmap
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
 
-from ligandry.arrays import Columns, components, distinct_runs, least, offsets
+from ligandry.arrays import components, distinct_runs, least, offsets
 from ligandry.molecule.graph import Graphs
 
-# A macrocycle through k symmetric rings has 2 ** k equally short routes, each of them a ring. This
-# bound on the routes between two atoms gives up beyond about twelve.
-_MAX_EQUAL_ROUTES = 64
-
-
-class Shapes:
-    """Groups of bonds, told apart only by how their atoms are joined."""
-
-    def __init__(self, graphs: Graphs, bonds: np.ndarray, groups: np.ndarray):
-        groups = np.unique(groups, return_inverse=True)[1]
-        rows = np.argsort(groups, kind="stable")
-        self._bonds, self._starts, groups = bonds[rows], offsets(groups), groups[rows, None]
-        ends = np.column_stack([graphs.bonds.a[self._bonds], graphs.bonds.b[self._bonds]])
-        ends = np.unique(groups * len(graphs.atoms) + ends, return_inverse=True)[1].reshape(-1, 2)
-        ends -= least(groups[:, 0], ends[:, 0], len(self._starts))[groups]
-        self._distinct, self._which = distinct_runs(ends, self._starts)
-
-    def bond_sets(self, solve: Callable[[bytes], list[int]]) -> Columns:
-        """Rows of ``number`` and ``bond`` for the bond masks that ``solve`` finds in each group."""
-        found = [list(map(_set_bits, solve(shape))) for shape in self._distinct]
-        per_group = pa.array(found, pa.list_(pa.list_(pa.int64()))).take(self._which)
-        number = per_group.flatten().value_parent_indices().to_numpy()
-        first = self._starts[per_group.value_parent_indices().to_numpy()[number]]
-        place = per_group.flatten().flatten().to_numpy()
-        return Columns(number=number, bond=self._bonds[first + place])
-
-
-def ring_systems(graphs: Graphs) -> tuple[np.ndarray, np.ndarray]:
-    """The bonds that lie on cycles, and a label that cycles with a common bond share."""
-    bonds, n_atoms = graphs.bonds, len(graphs.atoms)
-    parent, step = graphs.walk(np.arange(n_atoms), graphs.links.other)
-    late = np.where(step[bonds.a] > step[bonds.b], bonds.a, bonds.b)
+# Stretches, each with its equally short routes, each with its bonds; see ``functions.molecules``.
+type Family = list[list[set[int]]]
+
+
+def solve_shapes(
+    solve: Callable[[bytes], list], depth: int, graphs: Graphs, bonds, groups, *per_bond
+) -> list[np.ndarray]:
+    """Apply ``solve`` to each group of bonds, which it sees as rows of two ends and ``per_bond``.
+
+    It answers with bond numbers in lists of ``depth`` levels. Returned are the bonds of all answers
+    end to end, and then level by level the list that each bond, or each inner list, belongs to.
+    """
+    groups = np.unique(groups, return_inverse=True)[1]
+    rows = np.argsort(groups, kind="stable")
+    bonds, starts, groups = bonds[rows], offsets(groups), groups[rows, None]
+    ends = np.column_stack([graphs.bonds.a[bonds], graphs.bonds.b[bonds]])
+    ends = np.unique(groups * len(graphs.atoms) + ends, return_inverse=True)[1].reshape(-1, 2)
+    ends -= least(groups[:, 0], ends[:, 0], len(starts))[groups]
+    shapes, which = distinct_runs(np.column_stack([ends, *[v[bonds] for v in per_bond]]), starts)
+    kind = reduce(lambda inner, _: pa.list_(inner), range(depth), pa.int64())
+    answers, first, parents = pa.array(map(solve, shapes), kind).take(which), starts, []
+    for _ in range(depth):
+        parents.insert(0, answers.value_parent_indices().to_numpy())
+        answers, first = answers.flatten(), first[parents[0]]
+    return [bonds[first + answers.to_numpy()], *parents[:-1]]
+
+
+def ring_systems(graphs: Graphs) -> np.ndarray:
+    """Per bond, a label that cycles with a common bond share; -1 for a bond on no cycle."""
+    bonds, tree = graphs.bonds, graphs.tree
+    late = np.where(tree.step[bonds.a] > tree.step[bonds.b], bonds.a, bonds.b)
     early = bonds.a + bonds.b - late
-    in_tree, leads_up = parent[late] == early, np.zeros(n_atoms, np.int64)
-    leads_up[late[in_tree]] = np.flatnonzero(in_tree)
-    # Each other bond closes a cycle with the tree bonds from its later atom up to its earlier one.
-    closing = np.flatnonzero(~in_tree)
+    # A bond outside the tree closes a cycle with those from its later atom up to its earlier one.
+    closing = np.flatnonzero(tree.parent[late] != early)
     at, on_cycle = late[closing], [(closing, closing)]
     while closing.size:
-        on_cycle.append((closing, leads_up[at]))
-        climbing = parent[at] != early[closing]
-        closing, at = closing[climbing], parent[at][climbing]
+        on_cycle.append((closing, tree.bond[at]))
+        climbing = tree.parent[at] != early[closing]
+        closing, at = closing[climbing], tree.parent[at][climbing]
     closing, member = map(np.concatenate, zip(*on_cycle))
-    cyclic = np.flatnonzero(np.bincount(member))
-    return cyclic, components(closing, member, len(bonds))[cyclic]
+    is_cyclic = np.bincount(member, minlength=len(bonds)) > 0
+    return np.where(is_cyclic, components(closing, member, len(bonds)), -1)
 
 
 def _bonds_of(shape: bytes) -> list[list[int]]:
     return np.frombuffer(shape, np.int64).reshape(-1, 2).tolist()
 
 
-def _set_bits(mask: int) -> list[int]:
-    return [k for k in range(mask.bit_length()) if mask >> k & 1]
-
-
 @lru_cache(maxsize=1 << 14)
-def rings_of(shape: bytes) -> list[int]:
-    """The cycles that are no symmetric difference of shorter ones; none if there are too many."""
-    bonds, links, basis, rings = _bonds_of(shape), defaultdict(list), [], []
+def rings_of(shape: bytes) -> list[Family]:
+    """The cycles that are no symmetric difference of shorter ones, in families (Vismara 1997).
+
+    The members of a family differ by shorter cycles, so one of them decides for all.
+    """
+    bonds, links, basis, families = _bonds_of(shape), defaultdict(list), [], []
     for k, (a, b) in enumerate(bonds):
-        links[a].append((b, 1 << k))
-        links[b].append((a, 1 << k))
+        links[a].append((b, k))
+        links[b].append((a, k))
     if len(bonds) == len(links):
-        return [(1 << len(bonds)) - 1]
+        return [[[set(range(len(bonds)))]]]
 
     def remainder(cycle: int) -> int:
         for vector in basis:
             cycle = min(cycle, cycle ^ vector)
         return cycle
 
-    for walks in zip(*[_closed_walks(atom, links) for atom in links if len(links[atom]) > 2]):
-        found = sorted(filter(remainder, set().union(*walks)))
-        rings += found
-        for cycle in found:
+    by_length = zip(*[_closed_walks(atom, links) for atom in links if len(links[atom]) > 2])
+    while len(basis) <= len(bonds) - len(links):
+        for cycle, *walk in [walk for walk in chain(*next(by_length)) if remainder(walk[0])]:
+            families.append(_family(*walk))
             if rest := remainder(cycle):
                 basis.append(rest)
-        if len(basis) > len(bonds) - len(links):
-            return rings
-    return []
-
-
-def _closed_walks(root: int, links: dict) -> Iterator[set[int]]:
-    """For lengths 1, 2, 3, ..., the bond masks of two shortest routes from ``root`` that meet."""
-    layer, seen = {root: [0]}, {root}
-    while all(len(routes) <= _MAX_EQUAL_ROUTES for routes in layer.values()):
-        odd, even, beyond = set(), set(), defaultdict(list)
-        for atom, routes in layer.items():
-            for other, bit in links[atom]:
-                if other in layer:
-                    odd.update(p ^ q ^ bit for p in routes for q in layer[other])
-                elif other not in seen:
-                    even.update(p ^ q ^ bit for p in routes for q in beyond[other])
-                    beyond[other] += [p | bit for p in routes]
+    return families
+
+
+def _closed_walks(root: int, links: dict) -> Iterator[list[tuple]]:
+    """For lengths 1, 2, 3, ..., two shortest routes from ``root`` that meet, with a mask of bonds.
+
+    They avoid branching atoms below ``root``, so that each cycle is found from one root only.
+    """
+    layer, ways_back = {root: 0}, {root: []}
+    while True:
+        odd, even, beyond = [], [], {}
+        for atom, route in layer.items():
+            for other, k in links[atom]:
+                is_open = other not in ways_back and (other > root or len(links[other]) == 2)
+                if other in layer and atom < other:
+                    odd.append((route ^ layer[other] ^ 1 << k, {k}, (atom, other), ways_back))
+                elif other in beyond or is_open:
+                    for twin, j in ways_back.setdefault(other, []):
+                        cycle = route ^ layer[twin] ^ 1 << k ^ 1 << j
+                        even.append((cycle, {k, j}, (atom, twin), ways_back))
+                    ways_back[other].append((atom, k))
+                    beyond[other] = route | 1 << k
         yield odd
         yield even
         layer = beyond
-        seen.update(beyond)
 
 
-def outlines_of(shape: bytes) -> list[int]:
-    """The outline of every two rings that share exactly one bond."""
-    return [a ^ b for a, b in combinations(rings_of(shape), 2) if (a & b).bit_count() == 1]
+def _family(shared: set[int], ends: tuple[int, int], ways_back: dict) -> Family:
+    """Follow all shortest routes back from both ends. A stretch ends where its routes unite."""
+    family = [[shared]]
+    for at in ends:
+        routes = [(at, set())]
+        while routes := [(to, bonds | {k}) for at, bonds in routes for to, k in ways_back[at]]:
+            if len({at for at, _ in routes}) > 1:
+                continue
+            if len(routes) > 1:
+                family.append([bonds for _, bonds in routes])
+            else:
+                shared |= routes[0][1]
+            routes = [(routes[0][0], set())]
+    return family
+
+
+@lru_cache(maxsize=1 << 16)
+def aromatic_bonds_of(shape: bytes) -> set[int]:
+    """The bonds to spell as aromatic, given the electrons of each bond's atoms (-1 if unfit)."""
+    rows = np.frombuffer(shape, np.int64).reshape(-1, 3)
+    shares, unfit, found = rows[:, 2].tolist(), set(np.flatnonzero(rows[:, 2] < 0)), set()
+    families = rings_of(rows[:, :2].tobytes())
+    usable = list(filter(all, [[[r for r in s if not r & unfit] for s in f] for f in families]))
+    for family in chain(usable, *starmap(_outlines, combinations(usable, 2))):
+        held = [[sum(shares[k] for k in route) for route in stretch] for stretch in family]
+        for n, stretch in enumerate(family):
+            totals = {0}
+            for options in held[:n] + held[n + 1 :]:
+                totals = {(total + option) % 8 for total in totals for option in options}
+            found.update(*[r for r, own in zip(stretch, held[n]) if (4 - own) % 8 in totals])
+    return found
+
+
+def _outlines(one: Family, other: Family) -> Iterator[Family]:
+    """The outlines of those rings of two families that share exactly one bond."""
+    common = set().union(*chain(*one)) & set().union(*chain(*other))
+    touching = [stretch for stretch in one + other if any(common & route for route in stretch)]
+    for routes in product(*touching) if len(one[0][0] & other[0][0]) < 2 else ():
+        if len(outline := reduce(xor, routes, set())) == sum(map(len, routes)) - 2:
+            yield [[outline], *[stretch for stretch in one + other if stretch not in touching]]
 
 
 @lru_cache(maxsize=1 << 14)
 def pairings_of(shape: bytes) -> list[int]:
-    """One set of bonds that touches every atom once, or none if there is no such set."""
+    """Bonds that touch every atom once, or none if there are no such."""
     bonds, mate = _bonds_of(shape), {}
     neighbours = defaultdict(list)
     for a, b in bonds:
@@ -133,7 +171,7 @@ def pairings_of(shape: bytes) -> list[int]:
                 return []
             for a, b in zip(path[::2], path[1::2]):
                 mate[a], mate[b] = b, a
-    return [sum(1 << k for k, (a, b) in enumerate(bonds) if mate[a] == b)]
+    return [k for k, (a, b) in enumerate(bonds) if mate[a] == b]
 
 
 def _augmenting_path(root: int, neighbours: dict, mate: dict) -> list[int] | None:

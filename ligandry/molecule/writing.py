@@ -4,25 +4,29 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ligandry.arrays import Columns, components, distinct_runs, least, offsets, order_sign
+from ligandry.arrays import Columns, components, distinct_runs, least, offsets, order_sign, rows_of
 from ligandry.elements import AROMATIC, DOUBLE, SINGLE, SYMBOLS, valence
 from ligandry.molecule.graph import Graphs
 
 _BARE = {"B", "C", "N", "O", "P", "S", "F", "Cl", "Br", "I"}
-_N_LABELS = 99
+_N_STANDARD_LABELS = 99
 
-# The pieces of text other than atoms. A bond's sign is the piece numbered like its order. The
-# label after the last is null, and so is any text that would need it.
+# The pieces other than atoms and labels. A bond's sign is the piece numbered like its order.
 _PIECES = ["", "-", "=", "#", ".", "/", "\\", "(/[H])", "(\\[H])", "(", ")", ")("]
-_PIECES += [f"%{label}" if label > 9 else str(label) for label in range(1, _N_LABELS + 1)] + [None]
-_DOT, _SLOPE, _SLOPED_HYDROGEN, _FIRST_LABEL = map(_PIECES.index, (".", "/", "(/[H])", "1"))
+_DOT, _SLOPE, _SLOPED_HYDROGEN = map(_PIECES.index, (".", "/", "(/[H])"))
 _BRACKETS = np.array([_PIECES.index(piece) for piece in ("", "(", ")", ")(")])
 
 
-def write_smiles(graphs: Graphs, colour: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-    """The text of each molecule, and each atom's place in it. Colours are 56-bit numbers."""
+def write_smiles(
+    graphs: Graphs, colour: np.ndarray, crowded: np.ndarray | None = None
+) -> tuple[pa.Array, np.ndarray]:
+    """The text of each molecule, and each atom's place in it. Colours are 56-bit numbers.
+
+    Molecules that run out of standard ring labels are ``crowded``, and are written again in an
+    order that closes rings early. If that does not suffice either, labels go on as ``%(100)``.
+    """
     atoms, n = graphs.atoms, len(graphs.atoms)
-    parent, place = _visit(graphs, colour)
+    parent, place = _visit(graphs, colour, crowded)
     lower_case, sign = _notation(graphs)
     bonds = _as_written(graphs, parent, place)
     on_hydrogen = _mark_directions(graphs, bonds, place, sign)
@@ -42,36 +46,57 @@ def write_smiles(graphs: Graphs, colour: np.ndarray) -> tuple[pa.Array, np.ndarr
     closing = np.flatnonzero(~bonds.in_tree)
     closing = closing[np.argsort(bonds.rank[closing])]
     opener, closer = place[bonds.early[closing]], place[bonds.late[closing]]
-    label = _FIRST_LABEL + _ring_labels(atoms.molecule[opener], opener, closer, len(graphs))
+    label = _ring_labels(atoms.molecule[opener], opener, closer, len(graphs))
+    if crowded is None and (label >= _N_STANDARD_LABELS).any():
+        return write_smiles(graphs, colour, atoms.molecule[opener[label >= _N_STANDARD_LABELS]])
+    label_texts = [_label_text(number + 1) for number in range(label.max(initial=0) + 1)]
+    label += len(_PIECES) + len(texts)
     after = np.column_stack([opener, opener, closer]).ravel()
     ring_pieces = np.column_stack([sign[closing], label, label]).ravel()
     pieces = np.insert(pieces, 4 * after + 3, ring_pieces)
 
     starts = 4 * graphs.atom_starts + offsets(atoms.molecule[after], len(graphs))
     filled = np.flatnonzero(pieces)
-    words = pa.array(_PIECES + texts).take(pieces[filled])
+    words = pa.array(_PIECES + texts + label_texts).take(pieces[filled])
     written = pc.binary_join(pa.ListArray.from_arrays(filled.searchsorted(starts), words), "")
     return written, place - graphs.atom_starts[atoms.molecule]
 
 
-def _visit(graphs: Graphs, colour: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _visit(graphs: Graphs, colour: np.ndarray, crowded) -> tuple[np.ndarray, np.ndarray]:
     """Each atom's parent and its place in the batch's text.
 
     A fragment starts at the end of a chain if it has one. Single atoms come before rings, and rings
-    before other branches, which keeps few ring labels open.
+    before other branches, which keeps few ring labels open. In a crowded molecule, the atoms
+    nearest to the start come first, so that the text sweeps through a long ring system.
     """
     links, bonds, n = graphs.links, graphs.bonds, len(graphs.atoms)
     atom_rank = graphs.degree << 56 | colour
     group = np.where(graphs.degree[links.other] == 1, 0, 1 + (bonds.n_rings[links.bond] == 0))
     link_rank = group << 60 | colour[links.other] << 3 | bonds.type[links.bond]
-    parent, step = graphs.walk(atom_rank, link_rank)
-    roots = np.flatnonzero(parent < 0)
+    tree = graphs.walk(atom_rank, link_rank)
+    roots = np.flatnonzero(tree.parent < 0)
+    if crowded is not None:
+        far = _distances_from(graphs, roots[np.isin(graphs.atoms.molecule[roots], crowded)])
+        ranks = np.unique(link_rank, return_inverse=True)[1]
+        tree = graphs.walk(atom_rank, far[links.other] << 32 | ranks)
     is_lone = graphs.degree[roots] == 0
     roots = roots[np.lexsort([atom_rank[roots], is_lone, graphs.atoms.molecule[roots]])]
     fragment_no, place = np.zeros((2, n), np.int64)
     fragment_no[graphs.fragment[roots]] = np.arange(len(roots))
-    place[np.argsort(fragment_no[graphs.fragment] << 32 | step, kind="stable")] = np.arange(n)
-    return parent, place
+    order = np.argsort(fragment_no[graphs.fragment] << 32 | tree.step, kind="stable")
+    place[order] = np.arange(n)
+    return tree.parent, place
+
+
+def _distances_from(graphs: Graphs, front: np.ndarray) -> np.ndarray:
+    """How many atoms lie on the shortest way from one of ``front``; 0 if there is no way."""
+    far = np.zeros(len(graphs.atoms), np.int64)
+    first_links, n_steps = offsets(graphs.links.atom, len(far)), 0
+    while front.size:
+        far[front] = n_steps = n_steps + 1
+        beyond = graphs.links.other[rows_of(first_links, front)[0]]
+        front = np.unique(beyond[far[beyond] == 0])
+    return far
 
 
 def _as_written(graphs: Graphs, parent: np.ndarray, place: np.ndarray) -> Columns:
@@ -157,14 +182,20 @@ def _ring_labels(molecule: np.ndarray, opener, closer, n_molecules: int) -> np.n
     """Give each ring bond, in text order, the lowest label that is free where it opens."""
     number = np.arange(len(molecule)) - offsets(molecule, n_molecules)[molecule]
     n_steps, label = number.max(initial=0) + 1, np.zeros(len(molecule), np.int64)
-    busy_until = np.full((n_molecules, min(n_steps, _N_LABELS + 1)), -1)
+    busy_until = np.full((n_molecules, 8), -1)
     for step in range(n_steps):
         k = np.flatnonzero(number == step)
         label[k] = (busy_until[molecule[k]] < opener[k, None]).argmax(axis=1)
         busy_until[molecule[k], label[k]] = closer[k]
+        if label[k].max(initial=0) == busy_until.shape[1] - 1:
+            busy_until = np.hstack([busy_until, np.full_like(busy_until, -1)])
     return label
 
 
+def _label_text(number: int) -> str:
+    return f"%({number})" if number > _N_STANDARD_LABELS else "%" * (number > 9) + str(number)
+
+
 def _atom_texts(graphs: Graphs, lower_case, turn, written_out) -> tuple[list[str], np.ndarray]:
     """The distinct atom texts of the batch, and which one each atom has."""
     atoms, bonded = graphs.atoms, graphs.sum_bonds(graphs.bonds.order) + written_out
@@ -175,6 +206,8 @@ def _atom_texts(graphs: Graphs, lower_case, turn, written_out) -> tuple[list[str
 
 
 def _atom_text(element, charge, isotope, hydrogens, bonded, lower_case, turn) -> str:
+    if not element:
+        return "*"
     symbol = SYMBOLS[element - 1]
     is_bare = symbol in _BARE and not (charge or isotope or turn)
     is_bare = is_bare and bonded + hydrogens == valence(element, 0, bonded)

@@ -1,42 +1,54 @@
 """From structure text to columns: validity, canonical keys, and arrays of atoms and bonds.
 
-Decoding is one Arrow pass without a shuffle, and computes only the parts that are asked for.
+An Arrow pass reads the text and finds its rings, and column expressions derive the chemistry from
+that. There is no shuffle, and only what the wanted parts need is computed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ligandry.elements import BOND_TYPES, SYMBOLS
-from ligandry.functions import structure_text
+from ligandry.elements import BOND_TYPES, SYMBOLS, Fate
+from ligandry.functions import distances, molecules, structure_text
 from ligandry.molecule import batches
 from ligandry.session import supply_workers
 
-# Elements are atomic numbers and types are those of BOND_TYPES. Atoms and bonds count from 0.
-# An isotope or smallest ring of 0 means that there is none.
-PARTS = {
+# What is read from the text. Elements are atomic numbers. Atoms and bonds count from 0.
+READ_PARTS = {
     "smiles": "string",  # canonical
     "flat_smiles": "string",  # canonical, without stereo
-    "scaffold": "string",  # canonical; empty for a compound without rings
-    "scaffold_atoms": "int",
-    "n_cycles": "int",  # bonds - atoms + fragments
-    "atoms": """array<struct<
-        element int, charge int, isotope int, h_count int, degree int, n_hetero int,
-        aromatic boolean, unsaturated boolean, smallest_ring int,
-        links array<struct<atom int, element int, bond int, type int, smallest_ring int>>>>""",
-    "bonds": "array<struct<atom_a int, atom_b int, type int, n_rings int, smallest_ring int>>",
-    "rings": "array<array<int>>",  # bond numbers
-    "distance_sums": "array<double>",  # per atom, within its fragment; a bond is 1 / order long
-    "connections": "array<double>",  # per class of equivalent bond pairs or multiple bonds
+    # An atom that fills has implied hydrogens beside its written ones. Its place is in the tree.
+    "written_atoms": """array<struct<element int, charge int, isotope int, hydrogens int,
+        fills boolean, place int, neighbours array<int>, bonds array<int>>>""",
+    "written_bonds": "array<struct<atom_a int, atom_b int, bond_order int>>",
+    "rings": "array<array<array<array<int>>>>",  # families of stretches of routes of bonds
+    # A spanning tree in depth-first order. Parent, root and last descendant are places in it.
+    "tree": "array<struct<atom int, parent int, bond int, last int, root int>>",
 }
 
+_WRITTEN = ("written_atoms", "written_bonds")
+
+# What Spark derives, and from which earlier parts. An isotope or smallest ring of 0 means none.
+_DERIVED_PARTS = {
+    "bonds": (molecules.bonds(), (*_WRITTEN, "rings")),
+    "atoms": (molecules.atoms(), (*_WRITTEN, "bonds")),
+    "n_cycles": (f"array_size({molecules.closing_bonds()})", ("written_bonds", "tree")),
+    "n_fragments": ("array_size(filter(tree, t -> t.parent < 0))", ("tree",)),
+    "distances": (distances.distance_profiles(), (*_WRITTEN, "bonds", "tree")),
+    "connections": (distances.connection_classes(), ("atoms", "bonds", "distances")),
+    "parent_fates": (molecules.parent_fates(), ("written_atoms", "atoms", "tree")),
+    "scaffold": (molecules.scaffold_fates(), (*_WRITTEN, "tree")),  # spelled out afterwards
+    "scaffold_atoms": (f"array_size(array_remove(scaffold, {Fate.DROPPED}))", ("scaffold",)),
+}
+
+PARTS = (*READ_PARTS, *_DERIVED_PARTS)
+
 
 def decode_smiles(rows: DataFrame, *parts: str, text: str = "input_smiles") -> DataFrame:
     """Add ``error`` and the named ``PARTS``. Invalid text gets a reason and null parts."""
-    decoded = _decode(rows, parts, structure_text.smiles_word(text), batches.decode_smiles)
-    return _unpack(decoded, parts, text, "decoded.error")
+    return _decode(rows, parts, structure_text.smiles_word(text), text, "decoded.error")
 
 
 def decode_lines(rows: DataFrame, *parts: str, text: str = "line_text") -> DataFrame:
@@ -48,8 +60,7 @@ def decode_records(rows: DataFrame, *parts: str, text: str = "record_text") -> D
     """Like ``decode_smiles``, for V2000 records."""
     tables = rows.withColumn("blocks", structure_text.connection_table(text))
     readable = "IF(blocks.error IS NULL, blocks.columns, NULL)"
-    decoded = _decode(tables, parts, readable, batches.decode_connection_tables)
-    return _unpack(decoded, parts, text, "coalesce(blocks.error, decoded.error)").drop("blocks")
+    return _decode(tables, parts, readable, text, "nvl(blocks.error, decoded.error)").drop("blocks")
 
 
 def valid_structures(rows: DataFrame, *parts: str, text: str = "input_smiles") -> DataFrame:
@@ -57,25 +68,47 @@ def valid_structures(rows: DataFrame, *parts: str, text: str = "input_smiles") -
     return decode_smiles(rows, *parts, text=text).where("error IS NULL").drop("error")
 
 
-def _decode(rows: DataFrame, parts: Sequence[str], argument: str, decode: Callable) -> DataFrame:
+def part_smiles(fates: str, with_stereo: bool = False, text: str = "input_smiles") -> Column:
+    """The canonical SMILES of the part of a valid molecule that a ``Fate`` per atom leaves."""
+    return _spelled(structure_text.smiles_word(text), fates, with_stereo)
+
+
+def _spelled(source: str, fates: str, with_stereo: bool) -> Column:
+    @F.arrow_udf("string")
+    def spell_parts(values: pa.Array, per_atom: pa.Array) -> pa.Array:
+        return batches.spell_parts(values, per_atom, with_stereo)
+
+    return spell_parts.asNondeterministic()(F.expr(source), F.expr(fates))
+
+
+def _decode(rows: DataFrame, parts: Sequence[str], source: str, text: str, why: str) -> DataFrame:
     if unknown := set(parts).difference(PARTS):
         raise ValueError(f"Unknown parts {sorted(unknown)}; choose from {list(PARTS)}")
-    parts = list(dict.fromkeys(parts))
+    needed = set(parts)
+    for part, (_, made_from) in reversed(_DERIVED_PARTS.items()):
+        needed.update(made_from if part in needed else ())
+    read = [part for part in READ_PARTS if part in needed]
+    result = dict.fromkeys([*rows.columns, *parts, "error"])
     supply_workers(rows.sparkSession)
 
-    @F.arrow_udf(", ".join(["error string", *[f"{part} {PARTS[part]}" for part in parts]]))
-    def decode_structures(values: pa.Array) -> pa.Array:
-        return decode(values, parts)
+    @F.arrow_udf(", ".join(["error string", *[f"{part} {READ_PARTS[part]}" for part in read]]))
+    def read_structures(values: pa.Array) -> pa.Array:
+        return batches.decode(values, read)
 
     # The mark keeps Spark from copying the call into every filter on its result.
-    return rows.withColumn("decoded", decode_structures.asNondeterministic()(F.expr(argument)))
-
-
-def _unpack(decoded: DataFrame, parts: Sequence[str], text: str, reason: str) -> DataFrame:
+    rows = rows.withColumn("decoded", read_structures.asNondeterministic()(F.expr(source)))
     blank = f"decoded.error IS NOT NULL AND {structure_text.is_blank(text)}"
-    columns = {part: F.expr(f"decoded.{part}") for part in parts}
-    columns["error"] = F.expr(f"IF({blank}, 'no structure text', {reason})")
-    return decoded.withColumns(columns).drop("decoded")
+    error = F.expr(f"IF({blank}, 'no structure text', {why})")
+    columns = {part: F.col(f"decoded.{part}") for part in read}
+    rows = rows.withColumns({"decoded_from": F.expr(source), **columns, "error": error})
+    for part, (value, _) in _DERIVED_PARTS.items():
+        if part in needed:
+            # As the output of a generator, a part is computed once however it is used.
+            once = f"explode_outer(IF(error IS NULL, array({value}), NULL))"
+            rows = rows.withColumn(part, F.expr(once))
+    if "scaffold" in parts:
+        rows = rows.withColumn("scaffold", _spelled("decoded_from", "scaffold", with_stereo=False))
+    return rows.select([f"`{name}`" for name in result])
 
 
 def atom_rows(entries: DataFrame, key: str) -> DataFrame:
