@@ -88,6 +88,12 @@ class Lookup:
     def where(self, condition: str) -> "Lookup":
         return replace(self, rows=self.rows.where(condition))
 
+    def broadcast_blocks(self, max_bytes: int = MAX_BROADCAST_BYTES) -> list[DataFrame]:
+        """The rows in parts of about ``max_bytes``, each marked for broadcast."""
+        n_blocks = 1 + self.n_bytes // max_bytes
+        block_no = F.pmod(F.xxhash64(F.struct("*")), F.lit(n_blocks))
+        return [F.broadcast(self.rows.where(block_no == n)) for n in range(n_blocks)]
+
     def join_to(
         self, rows: DataFrame, keys: Sequence[str], how: str = "inner", salt_by: str | None = None
     ) -> DataFrame:

@@ -59,7 +59,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
     """The folder that the caller gave, or else an unused path in the shared folder."""
-    return given or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = given or f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    storage.logger.info("Writing %s to %s", label, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

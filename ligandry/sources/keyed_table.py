@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ligandry.session import broadcast_if_small
@@ -14,10 +14,10 @@ from ligandry.sources import storage
 class KeyedTable:
     """A table with one current row per ``key``, stored as numbered folders by a single writer.
 
-    An upsert adds a ``<n>-changes`` folder, so its cost follows the changes and not the table.
-    From time to time everything is merged into a ``<n>-full`` folder, after which the earlier
-    folders are no longer read and may be removed. Unfinished folders are ignored and repeating an
-    upsert changes nothing, so a stopped writer can simply run again.
+    The rows lie in ``n_buckets`` buckets by key. An upsert adds a ``<n>-changes`` folder, so its
+    cost follows the changes and not the table. From time to time the changes are merged into a
+    ``<n>-merged`` folder, which holds new versions of only the buckets that they touch. Unfinished
+    folders are ignored and repeating an upsert changes nothing, so a stopped writer can run again.
 
     Of two rows with one key, the higher ``precedence`` columns win, and then the later write.
     With a ``schema``, the table reads as empty before its first write.
@@ -29,34 +29,48 @@ class KeyedTable:
     precedence: tuple[str, ...] = ()
     schema: str | None = None
     max_change_folders: int = 32
+    n_buckets: int = 32
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(rows, "full")
+        self._write_buckets(rows, "full")
 
     def upsert(self, rows: DataFrame) -> None:
-        self._write(rows, "changes")
+        rows.write.parquet(self._next_folder("changes"))
         if len(self._current_folders()[1]) > self.max_change_folders:
             self.compact()
 
     def compact(self) -> None:
-        self.replace(self.read())
+        buckets, changes = self._current_folders()
+        if changes:
+            touched = self._scan(changes).select(self._bucket()).distinct().collect()
+            merged = self._merged([buckets[n] for (n,) in touched if n in buckets], changes)
+            self._write_buckets(merged, "merged")
 
     def is_written(self) -> bool:
         return any(self._current_folders())
 
     def read(self) -> DataFrame:
-        full, changes = self._current_folders()
-        if not full and not changes:
-            if self.schema is None:
-                raise FileNotFoundError(f"No table has been written at {self.path}")
-            return storage.small_table(self.spark, [], self.schema)
+        buckets, changes = self._current_folders()
+        if buckets or changes:
+            return self._merged(list(buckets.values()), changes)
+        if self.schema is None:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return storage.small_table(self.spark, [], self.schema)
+
+    def superseded_folders(self) -> list[str]:
+        """What is no longer read, and may be removed once earlier readers have finished."""
+        buckets, changes = self._current_folders()
+        in_use = {*changes, *[bucket.rpartition("/")[0] for bucket in buckets.values()]}
+        return [folder for folder in self._finished_folders() if folder not in in_use]
+
+    def _merged(self, buckets: list[str], changes: list[str]) -> DataFrame:
         if not changes:
-            return self._scan(full).drop("written_in")
+            return self._scan(buckets).drop("written_in")
         contested = self._scan(changes)
-        if not full:
+        if not buckets:
             return self._winners(contested)
         # Only the changed keys are regrouped. If they are few, the rest is not even shuffled.
-        base, changed = self._scan(full), contested.select(self.key).distinct()
+        base, changed = self._scan(buckets), contested.select(self.key).distinct()
         changed = broadcast_if_small(changed, contested.count())
         winners = self._winners(base.join(changed, self.key, "semi").unionByName(contested))
         unchanged = base.join(changed, self.key, "anti").drop("written_in")
@@ -72,20 +86,45 @@ class KeyedTable:
         winner = F.expr(f"max_by(struct({columns}), struct({order})) AS winner")
         return rows.groupBy(self.key).agg(winner).select("winner.*")
 
-    def _current_folders(self) -> tuple[list[str], list[str]]:
-        """The latest finished full folder, if any, and the finished change folders after it."""
-        changes = []
-        for name in self._newest_first():
-            folder = f"{self.path}/{name}"
-            if storage.exists(self.spark, f"{folder}/_SUCCESS"):
-                if name.endswith("-full"):
-                    return [folder], changes
-                changes.append(folder)
-        return [], changes
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self.key), F.lit(self.n_buckets))
+
+    @property
+    def _bucket_name(self) -> str:
+        return f"bucket_of_{self.n_buckets}"
+
+    def _current_folders(self) -> tuple[dict[int, str], list[str]]:
+        """The latest version of each bucket, and the change folders that are not yet merged."""
+        buckets, changes, is_merged = {}, [], False
+        for folder in self._finished_folders():
+            if folder.endswith("-changes"):
+                changes += [] if is_merged else [folder]
+                continue
+            for entry in storage.names_in(self.spark, folder, "bucket_of_*"):
+                name, _, number = entry.partition("=")
+                if name != self._bucket_name:
+                    raise ValueError(f"{self.path} was written with another number of buckets")
+                buckets.setdefault(int(number), f"{folder}/{entry}")
+            if folder.endswith("-full") or len(buckets) == self.n_buckets:
+                break
+            is_merged = True
+        return buckets, changes
+
+    def _finished_folders(self) -> Iterator[str]:
+        folders = (f"{self.path}/{name}" for name in self._newest_first())
+        return (folder for folder in folders if storage.exists(self.spark, f"{folder}/_SUCCESS"))
 
     def _newest_first(self) -> Iterator[str]:
         return storage.names_in(self.spark, self.path, "[0-9]*-*")
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _next_folder(self, kind: str) -> str:
         number = 1 + int(next(self._newest_first(), "0").partition("-")[0])
-        rows.write.parquet(f"{self.path}/{number:010}-{kind}")
+        return f"{self.path}/{number:010}-{kind}"
+
+    def _write_buckets(self, rows: DataFrame, kind: str) -> None:
+        name, folder = self._bucket_name, self._next_folder(kind)
+        bucketed = rows.withColumn(name, self._bucket()).hint("rebalance", name)
+        bucketed.write.partitionBy(name).parquet(folder)
+        if not any(storage.names_in(self.spark, folder, f"{name}=*")):
+            # Without a bucket there would be no file from which to read the columns.
+            rows.limit(0).write.parquet(self._next_folder("changes"))

@@ -3,8 +3,10 @@
 import json
 import logging
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,6 +25,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """A ``qualified`` path as Python workers reach it: on a mounted disk, HDFS, S3 or GCS."""
+    scheme, _, rest = path.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -35,6 +43,13 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[s
     return (status.getPath().getName() for status in reversed(ascending))
 
 
+def files_at(spark: SparkSession, pattern: str) -> list[str]:
+    """The ``qualified`` paths of the files that match a pattern and are not empty."""
+    file_system, location = _locate(spark, pattern)
+    found = file_system.globStatus(location) or []
+    return [entry.getPath().toString() for entry in found if entry.isFile() and entry.getLen()]
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getContentSummary(location).getLength()
