@@ -6,8 +6,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINHASHES_PER_KEY = 5
-
 _MAX_SKETCH_WORDS = 32
 
 
@@ -65,10 +63,11 @@ def least_differing(one: str, other: str, n_words: int) -> str:
     return f"({' + '.join(counts)})"
 
 
-def minhash_keys(bits: str, n_keys: int) -> Column:
-    """``n_keys`` keys of a non-empty set, each made of five 12-bit MinHash values.
+def minhash_keys(bits: str, n_keys: int, per_key: int = 5) -> Column:
+    """``n_keys`` keys of a non-empty set, each made of ``per_key`` 12-bit MinHash values.
 
-    Sets of similarity s agree in the leading j values of a key with probability s ** j.
+    Sets of similarity s agree in the leading j values of a key with probability s ** j. Beyond five
+    values they wrap around, and a key serves only to be compared whole.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -76,13 +75,13 @@ def minhash_keys(bits: str, n_keys: int) -> Column:
         distinct, which = np.unique(sets.flatten().to_numpy(), return_inverse=True)
         starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
         keys = np.zeros((len(sets), n_keys), np.int64)
-        for number in range(n_keys * MINHASHES_PER_KEY):
+        for number in range(n_keys * per_key):
             mixed = distinct.astype(np.uint64) + np.uint64(number + 1 << 32)
             for multiplier in 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15:
                 mixed = (mixed ^ mixed >> 29) * np.uint64(multiplier)
             least = np.minimum.reduceat((mixed >> 32).astype(np.uint32)[which], starts)
-            key = keys[:, number // MINHASHES_PER_KEY]
-            key[:] = key << 12 | least & 4095
+            key = keys[:, number // per_key]
+            key[:] = key << 12 ^ key >> 52 & 4095 ^ least & 4095
         return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * n_keys, keys.ravel())
 
     return minhash(bits)

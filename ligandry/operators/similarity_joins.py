@@ -3,8 +3,9 @@
 Each join filters and then verifies:
 
 1. Every fingerprint gets a few signatures, such that two similar ones must share a signature.
-2. An equi-join on the signature pairs rows up. Crowded signatures are cut into tiles of bounded
-   size, so a large family of analogues is spread over many tasks and nothing is left out.
+2. An equi-join on the signature pairs rows up. A crowded signature is lengthened by further bits
+   for as long as that saves work. What stays crowded, such as a large family of analogues, is cut
+   into tiles of bounded size, so that it is spread over many tasks and nothing is left out.
 3. Inside the join, bounds from set sizes and bit sketches discard nearly all unlike pairs.
 4. The remaining pairs are joined to their fingerprints and measured exactly.
 
@@ -15,22 +16,32 @@ share many by chance, and are joined exactly but slowly.
 
 import math
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ligandry.functions import bitsets
 from ligandry.functions.sql import constant_array, double
-from ligandry.session import materialize, spread, supply_workers
+from ligandry.operators.skew import Lookup
+from ligandry.session import materialize, spread, supply_workers, union_all
 
 TILE_ROWS = 4096
 
-_MAX_TILED_SIGNATURES = 1 << 18
+# Shuffling and sorting a row of the join costs about as much as testing 16 pairs.
+_ROW_WORK = "16 * (n_probes + n_targets)"
+# Unrelated fingerprints are rarely more similar than this.
+_CHANCE_SIMILARITY = 0.2
+_HIGH_BAR = 0.6
 _RARITY_SLOTS = 4096
 _BIT_CLASSES = 8
 _MAX_DIFFERING_FOR_PAIRS = 28
 _ROUNDING = double(1e-12)
 
+# A signature ends with the token at ``place``. A pair that first meets there has at most
+# ``n_before`` of its ``needed`` shared tokens before that one. That of a whole set has no place.
+_OF_WHOLE_SET = ("int(NULL) AS place", "0 AS n_before", "0 AS needed")
+
 
 def similar_pairs(
     prints: DataFrame,
@@ -60,19 +71,22 @@ def likely_pairs(prints: DataFrame, threshold: float, recall: float = 0.99) -> D
     """Like ``similar_pairs``, with MinHash bands as signatures.
 
     A pair exactly at the threshold is found with probability ``recall``, a closer one more often,
-    and equal fingerprints always. The hashes are fixed, so every run finds the same pairs.
+    and equal fingerprints always. The hashes are fixed, so every run finds the same pairs. Bands
+    widen with the logarithm of the table, so that a row meets about one stranger in each.
     """
-    (n_words, _), per_band = _tuning(prints, threshold), threshold**bitsets.MINHASHES_PER_KEY
+    width = max(round(math.log(prints.count() + 1, 1 / _CHANCE_SIMILARITY)), 1)
+    (n_words, _), per_band = _tuning(prints, threshold), threshold**width
     n_bands = math.ceil(math.log1p(-recall) / math.log1p(-min(per_band, recall)))
     banded = (
         _with_sketch(prints, n_words, threshold)
-        .withColumn("bands", bitsets.minhash_keys("on_bits", n_bands))
+        .withColumn("bands", bitsets.minhash_keys("on_bits", n_bands, width))
         .drop("on_bits")
     )
     signatures = "transform(bands, (band, number) -> xxhash64(spec, number, band))"
     signed = materialize(
         banded.selectExpr("* EXCEPT (bands)", f"array_append({signatures}, whole) AS signatures")
-    ).selectExpr("*", "explode(signatures) AS signature", "n_bits AS most_shared")
+    ).selectExpr("* EXCEPT (signatures)", "explode(signatures) AS signature", *_OF_WHOLE_SET)
+    signed = signed.withColumn("tokens", F.expr("cast(array() AS array<bigint>)"))
     candidates = _candidates(signed, signed, n_words, TILE_ROWS, "p.compound_id > t.compound_id")
     return _as_pairs(_measure(candidates, prints, prints, threshold))
 
@@ -85,13 +99,21 @@ def matches(
     Probes may bring their own, higher ``bar`` and a ``last_id``. Targets below the bar, or exactly
     at it with a higher id, need then not be returned, which makes the search much cheaper.
     """
-    (n_words, paired), rarity = _tuning(targets, threshold), _rarity(targets)
-
-    def signed(prints: DataFrame) -> DataFrame:
-        ordered = materialize(_rarest_first(_with_sketch(prints, n_words, threshold), rarity))
-        return _prefix_signatures(ordered, "bar * n_bits", paired)
-
-    candidates = _candidates(signed(probes), signed(targets), n_words, tile_rows, "true")
+    (n_words, _), rarity = _tuning(targets, threshold), _rarity(targets)
+    asking, answering = (
+        materialize(_rarest_first(_with_sketch(prints, n_words, threshold), rarity))
+        for prints in (probes, targets)
+    )
+    # Probes with a high bar meet the targets under fewer and rarer signatures of their own.
+    levels = {threshold, max(threshold, _HIGH_BAR)} if "bar" in probes.columns else {threshold}
+    sides = []
+    for low, high in pairwise([*sorted(levels), 2]):
+        _, paired = _tuning(targets, low)
+        apart = {name: F.xxhash64(name, F.lit(low)) for name in ("spec", "whole")}
+        group = asking.where(f"bar >= {double(low)} AND bar < {double(high)}")
+        both = group.withColumns(apart), answering.withColumns(apart | {"bar": F.expr(double(low))})
+        sides.append([_prefix_signatures(side, "bar * n_bits", paired) for side in both])
+    candidates = _candidates(*map(union_all, zip(*sides)), n_words, tile_rows, "true")
     return _measure(candidates, probes, targets, threshold)
 
 
@@ -139,7 +161,7 @@ def _with_sketch(prints: DataFrame, n_words: int, threshold: float, *carried: st
         "xxhash64(fp_spec) AS spec",
         "xxhash64(fp_spec, on_bits) AS whole",
         "double(size(on_bits)) AS n_bits",
-        f"coalesce({bar}, {double(threshold)}) AS bar",
+        f"greatest({bar}, {double(threshold)}) AS bar",
         f"coalesce({last_id}, {(1 << 63) - 1}) AS last_id",
         *[f"coalesce(sketch.word{number}, 0) AS word{number}" for number in range(n_words)],
     )
@@ -152,7 +174,7 @@ def _rarest_first(sketched: DataFrame, rarity: Sequence[int]) -> DataFrame:
 
 
 def _prefix_signatures(ordered: DataFrame, least_shared: str, paired: bool) -> DataFrame:
-    """One row per signature, with the ``most_shared`` bits of a pair that first meets there.
+    """One row per signature of each set, given the bits that it must share with a match.
 
     Two sets that share s bits share one of the first n - s + 1 of either, in any common order
     (Chaudhuri, Ganti and Kaushik 2006). Single bits of a folded fingerprint are all fairly common,
@@ -173,8 +195,65 @@ def _prefix_signatures(ordered: DataFrame, least_shared: str, paired: bool) -> D
     return rows.selectExpr(
         *ordered.columns,
         f"xxhash64(spec, token, {partner}) AS signature",
-        f"least(n_bits, n_bits - place + {extra}) AS most_shared",
-    ).union(ordered.selectExpr("*", "whole", "n_bits"))
+        "place",
+        f"{extra} AS n_before",
+        f"{needed} AS needed",
+    ).union(ordered.selectExpr("*", "whole", *_OF_WHOLE_SET))
+
+
+def _lengthened(rows: DataFrame) -> DataFrame:
+    """Each signature, as ``parent``, with every token that could be a pair's next shared one.
+
+    A set that may have no further token to share also keeps the signature at its old length.
+    """
+    last = "least(size(tokens) - needed + n_before + 1, size(tokens) - 1)"
+    first = "IF(needed <= n_before + 1, place, place + 1)"
+    longer = {
+        "signature": F.expr("xxhash64(parent, tokens[next])"),
+        "place": F.col("next"),
+        "n_before": F.expr("n_before + 1"),
+    }
+    places = f"explode(sequence({first}, {last})) AS next"
+    return rows.selectExpr("*", "signature AS parent", places).withColumns(longer).drop("next")
+
+
+def _crowds(probes: DataFrame, targets: DataFrame, *keys: str) -> DataFrame:
+    """Per signature: its ``n_probes`` and ``n_targets``, and the ``work`` of joining them."""
+    sides = probes.selectExpr(*keys, "place", "1D AS probe", "0D AS target")
+    return (
+        sides.union(targets.selectExpr(*keys, "place", "0D", "1D"))
+        .groupBy(*keys)
+        .agg(
+            F.expr("sum(probe) AS n_probes"),
+            F.expr("sum(target) AS n_targets"),
+            F.expr("count(place) > 0 AS can_grow"),
+        )
+        .selectExpr("*", f"n_probes * n_targets + {_ROW_WORK} AS work")
+    )
+
+
+def _refined(probes: DataFrame, targets: DataFrame, tile_rows: int) -> list[DataFrame]:
+    """Both sides with a ``tile`` key, after lengthening each signature for which that pays."""
+    mostly_pairs = f"work > 3 * {_ROW_WORK}"
+    oversized = f"greatest(n_probes, n_targets) > {tile_rows}"
+    sides, finished = [probes, targets], []
+
+    def among(signatures: Lookup, how: str) -> list[DataFrame]:
+        return [signatures.join_to(side, ["signature"], how, "compound_id") for side in sides]
+
+    while True:
+        crowded = Lookup.store(_crowds(*sides, "signature").where(f"{mostly_pairs} OR {oversized}"))
+        paying = tried = crowded.where(f"can_grow AND {mostly_pairs}")
+        if goes_on := crowded.n_rows and not tried.rows.isEmpty():
+            after = _crowds(*map(_lengthened, among(tried, "semi")), "parent", "signature")
+            after = after.groupBy(F.expr("parent AS signature")).agg(F.expr("sum(work) AS after"))
+            paying = Lookup.store(tried.join_to(after, ["signature"]).where("after < work"))
+            goes_on = paying.n_rows
+        staying = among(paying, "anti") if goes_on else sides
+        finished.append(_tiled(*staying, crowded.where(oversized), tile_rows))
+        if not goes_on:
+            return list(map(union_all, zip(*finished)))
+        sides = [_lengthened(materialize(side)).drop("parent") for side in among(paying, "semi")]
 
 
 def _candidates(
@@ -186,11 +265,13 @@ def _candidates(
     ``test`` is a further condition on a probe ``p`` and a target ``t``, with ``carried`` columns.
     """
     words = [f"word{number}" for number in range(n_words)]
-    kept = ["signature", "compound_id", "whole", "n_bits", "most_shared", *words, *carried]
+    most_shared = "least(n_bits, n_bits - place + n_before) AS most_shared"
+    kept = ["tile", "compound_id", "whole", "n_bits", most_shared, *words, *carried]
+    probes, targets = _refined(probes, targets, tile_rows)
     # A pair must share this part of the sum of its sizes; a hair more to beat the probe's last id.
     share = f"bar / (1 + bar) - {_ROUNDING} AS share"
     probes = probes.selectExpr(*kept, share, "last_id", "signature = whole AS by_whole")
-    probes, targets = _tiled(probes, targets.selectExpr(*kept), tile_rows)
+    probes, targets = spread(probes, "tile"), spread(targets.selectExpr(*kept), "tile")
     both = "(p.n_bits + t.n_bits)"
     needed = f"IF(t.compound_id > p.last_id, p.share + 2 * {_ROUNDING}, p.share) * {both}"
     on = f"""p.tile = t.tile
@@ -203,32 +284,23 @@ def _candidates(
     return spread(pairs, "probe_id", "target_id").distinct()
 
 
-def _tiled(probes: DataFrame, targets: DataFrame, tile_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Give both sides a ``tile`` key, such that a crowded signature becomes a grid of tiles."""
-    sides = probes.selectExpr("signature", "1D AS probe", "0D AS target").union(
-        targets.selectExpr("signature", "0D", "1D")
-    )
-    # The limit bounds the broadcast. A signature beyond it is joined whole rather than in tiles.
-    crowded = F.broadcast(
-        sides.groupBy("signature")
-        .agg(
-            F.expr(f"int(ceil(sum(probe) / {tile_rows})) AS n_rows"),
-            F.expr(f"int(ceil(sum(target) / {tile_rows})) AS n_columns"),
-        )
-        .where("least(n_rows, n_columns) > 0 AND greatest(n_rows, n_columns) > 1")
-        .orderBy(F.expr("-bigint(n_rows) * n_columns"), "signature")
-        .limit(_MAX_TILED_SIGNATURES)
-        .transform(materialize)
+def _tiled(
+    probes: DataFrame, targets: DataFrame, oversized: Lookup, tile_rows: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides a ``tile`` key, such that an oversized signature becomes a grid of tiles."""
+    grids = oversized.select(
+        "signature",
+        f"greatest(int(ceil(n_probes / {tile_rows})), 1) AS n_rows",
+        f"greatest(int(ceil(n_targets / {tile_rows})), 1) AS n_columns",
     )
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.join(crowded, "signature", "left").selectExpr(
+        placed = grids.join_to(side, ["signature"], "left", salt_by="compound_id").selectExpr(
             "*",
             f"pmod(hash(compound_id), nvl(n_{own}s, 1)) AS {own}_no",
             f"explode(nvl(sequence(0, n_{other}s - 1), array(0))) AS {other}_no",
         )
-        tile = "xxhash64(signature, row_no, column_no) AS tile"
-        return spread(placed.selectExpr(tile, *side.columns[1:]), "tile")
+        return placed.selectExpr(*side.columns, "xxhash64(signature, row_no, column_no) AS tile")
 
     return tiles(probes, "row", "column"), tiles(targets, "column", "row")
 
