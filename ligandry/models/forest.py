@@ -29,10 +29,10 @@ class NoModelError(ValueError):
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """MLlib passes over the data for each level and keeps all nodes in memory: depth is dear."""
+    """Trees grow as deep as MLlib allows. It keeps all their nodes in memory, so depth is dear."""
 
     n_trees: int = 100
-    max_depth: int = 8
+    max_depth: int = 30
     min_leaf_rows: int = 1
     max_bins: int = 32
     features_per_split: str = "all"
@@ -67,10 +67,6 @@ def fit_model(
     # partition also sends statistics for every node, so few rows are best kept in few partitions.
     n_partitions = math.ceil(max(math.sqrt(n_rows) / 32, n_rows / 1_000_000))
     laid_out = rows.repartition(n_partitions, key).sortWithinPartitions(key)
-    # Sums of labels with 16 significant bits are exact, so the order in which tasks report cannot
-    # decide between equally good splits.
-    unit = "pow(2, floor(log2(abs(activity))) - 15)"
-    laid_out = laid_out.withColumn("activity", F.expr(f"nvl(rint(activity / {unit}) * {unit}, 0)"))
     forest = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol="activity",
