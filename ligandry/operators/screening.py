@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from ligandry.functions import bitsets
 from ligandry.functions.sql import double
 from ligandry.operators.labels import is_active
-from ligandry.operators.similarity_joins import matches, with_similarity
-from ligandry.operators.skew import top_per_group
-from ligandry.session import materialize, supply_workers
+from ligandry.operators.similarity_joins import with_similarity
+from ligandry.operators.skew import MAX_BROADCAST_BYTES, Lookup, top_per_group
+from ligandry.session import materialize, supply_workers, union_all
 
 STRICT = 0.7
 LOOSE = 0.3
 TOP_N = 100
 
-MAX_BROADCAST_QUERIES = 1000
-
 QUERY_NAME = "coalesce(query_name, 'Query') AS query_name"
 
 
@@ -24,35 +22,30 @@ def screen(
     queries: DataFrame,
     threshold: float = STRICT,
     key: str = "compound_id",
-    max_broadcast: int = MAX_BROADCAST_QUERIES,
+    block_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each library row that reaches ``threshold`` for a query with the same ``fp_spec``.
 
     The result has ``query_id``, ``n_shared``, ``similarity`` and the library's columns other than
     the fingerprint. Repeated library rows count once, and a query can match itself.
 
-    A few queries are broadcast, so that the library is scanned once and only hits are shuffled.
-    More than ``max_broadcast`` of them go through the signature join instead.
+    The queries are broadcast in blocks of ``block_bytes``. The library is scanned once per block,
+    and only hits are shuffled. To join two tables that both grow, use ``similarity_joins.matches``.
     """
-    kept = library.drop("fp_spec", "on_bits").columns
-    queries = queries.selectExpr("query_id", "fp_spec", "on_bits AS query_bits")
-    few = queries.limit(max_broadcast + 1).toArrow()
-    if len(few) > max_broadcast:
-        probes = materialize(queries.toDF("compound_id", "fp_spec", "on_bits"))
-        rows = materialize(library.dropDuplicates([key]))
-        targets = rows.selectExpr(f"{key} AS compound_id", "fp_spec", "on_bits")
-        hits = matches(probes, targets, threshold).toDF("query_id", key, "n_shared", "similarity")
-        return hits.join(rows, key).select("query_id", *kept, "n_shared", "similarity")
     supply_workers(library.sparkSession)
-    sets = few["query_bits"].combine_chunks()
+    kept = library.drop("fp_spec", "on_bits").columns
     may_differ = (1 - threshold) / (1 + threshold)  # as a share of the two sizes
-    n_words = bitsets.sketch_size(may_differ * 2 * len(sets.flatten()) / max(len(sets), 1))
-    sketched = few.append_column("query_sketch", bitsets.fold_sets(sets, n_words))
+    mean_size = queries.selectExpr("avg(size(on_bits))").first()[0] or 0
+    n_words = bitsets.sketch_size(may_differ * 2 * mean_size)
+    sketch = bitsets.sketch("on_bits", n_words)
+    queries = queries.select("query_id", "fp_spec", "on_bits", sketch)
+    queries = Lookup.store(queries.toDF("query_id", "fp_spec", "query_bits", "query_sketch"))
+    blocks, library = queries.broadcast_blocks(block_bytes), library.withColumn("sketch", sketch)
+    library = materialize(library) if len(blocks) > 1 else library
     could_reach = f"""{bitsets.least_differing("sketch", "query_sketch", n_words)}
         <= {double(may_differ + 1e-12)} * (double(size(on_bits)) + size(query_bits))"""
     return (
-        library.withColumn("sketch", bitsets.sketch("on_bits", n_words))
-        .join(F.broadcast(library.sparkSession.createDataFrame(sketched)), "fp_spec")
+        union_all([library.join(block, "fp_spec") for block in blocks])
         .where(f"({could_reach}) IS NOT false")
         .transform(with_similarity, "on_bits", "query_bits", threshold)
         .select("query_id", *kept, "n_shared", "similarity")

@@ -9,6 +9,7 @@ from ligandry.operators.fingerprints import Fingerprinter
 from ligandry.operators.library import load_compounds
 from ligandry.operators.scaffolds import scaffold_frequencies
 from ligandry.plans import inputs
+from ligandry.projects.fingerprint_sets import FingerprintSet
 from ligandry.projects.steps import write_passing
 from ligandry.session import materialize, output_folder
 from ligandry.sources.storage import write_table
@@ -20,7 +21,9 @@ def descriptor_table(spark: SparkSession, data_dir: str, output: str | None = No
     entries = read_table(spark, data_dir, "smiles_list").select("source_pos", "input_smiles")
     library = load_compounds(spark, entries, describer=inputs.describer(spark, data_dir))
     table = library.compounds.selectExpr("compound_id", "compound_name", "smiles", *ALL_COLUMNS)
-    return write_table(table, output_folder(spark, output, "descriptors"), "descriptors")
+    folder = output_folder(spark, output, "descriptors")
+    write_table(library.rejects, folder, "rejects")
+    return write_table(table, folder, "descriptors")
 
 
 def drug_like_filter(
@@ -31,7 +34,9 @@ def drug_like_filter(
     describer = inputs.describer(spark, data_dir, [*shown, flag_of(criteria)])
     entries = read_table(spark, data_dir, "smiles_list").select("source_pos", "input_smiles")
     library = load_compounds(spark, entries, describer=describer)
-    subset = write_passing(library.compounds, criteria, output_folder(spark, output, "filter"))
+    folder = output_folder(spark, output, "filter")
+    write_table(library.rejects, folder, "rejects")
+    subset = write_passing(library.compounds, criteria, folder)
     return subset.select("compound_id", "source_pos", "compound_name", "smiles", *shown)
 
 
@@ -93,7 +98,8 @@ def _write_prints(
     spark: SparkSession, data_dir: str, output: str | None, fingerprinter: Fingerprinter
 ) -> DataFrame:
     prints = fingerprinter.fingerprint(inputs.entries(spark, data_dir), "source_pos")
-    return write_table(prints, output_folder(spark, output, "fingerprints"), "fingerprints")
+    folder = output_folder(spark, output, "fingerprints")
+    return FingerprintSet(prints, fingerprinter).save(folder).prints
 
 
 def fp_circular(

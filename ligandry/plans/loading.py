@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ligandry.operators import registry
+from ligandry.operators import parents, registry
 from ligandry.operators.changes import StoredLibrary
 from ligandry.operators.decoding import atom_rows, bond_rows, decode_smiles, valid_structures
 from ligandry.operators.descriptors import Describer
 from ligandry.operators.library import load_compounds
+from ligandry.operators.skew import salted_join
 from ligandry.plans import inputs
-from ligandry.session import materialize, output_folder
+from ligandry.session import materialize, output_folder, spread
 from ligandry.sources.storage import write_table
 from ligandry.sources.tables import read_spread, read_table
 
@@ -72,6 +73,26 @@ def library_upsert(spark: SparkSession, data_dir: str, output: str | None = None
     return library.entries().select(columns)
 
 
+def parent_library(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Strip counter-ions and solvents, so that salt forms are grouped and judged as one compound.
+
+    Writes ``rejects``, the described ``parents``, and the ``links`` from each entry to its parent.
+    """
+    folder = output_folder(spark, output, "parents")
+    entries = read_table(spark, data_dir, "smiles_list").select("source_pos", "input_smiles")
+    library = load_compounds(spark, entries, keys=parents.PARTS)
+    write_table(library.rejects, folder, "rejects")
+    stripped = materialize(parents.with_parents(library.compounds))
+    distinct = spread(parents.distinct_parents(stripped))
+    described = inputs.describer(spark, data_dir).describe(distinct, text="parent_smiles")
+    shown = ["parent_smiles", "parent_pos", "n_forms", "molwt", "drug_like"]
+    described = write_table(described, folder, "parents").select(shown)
+    links = salted_join(stripped, described, ["parent_smiles"], "source_pos").select(
+        *["source_pos", "parent_pos", "parent_smiles", "n_removed", "n_neutralised"], *shown[2:]
+    )
+    return write_table(links, folder, "links")
+
+
 def atom_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every atom of the library, with its hydrogens, charge, ring membership and aromaticity."""
     return atom_rows(inputs.entries(spark, data_dir), "source_pos")

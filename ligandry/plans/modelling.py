@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ligandry.functions.descriptors import DESCRIPTORS
 from ligandry.functions.sql import all_present, is_present
-from ligandry.models import features, forest, scoring, training
+from ligandry.models import campaigns, features, forest, scoring, training
 from ligandry.models.forest import ForestSettings
 from ligandry.models.splits import TEST_SHARE, Draw, held_out
 from ligandry.operators.scaffolds import scaffold_frequencies
@@ -14,8 +14,8 @@ from ligandry.session import materialize, output_folder
 from ligandry.sources.storage import write_table
 from ligandry.sources.tables import read_spread, read_table
 
-# A split on one rare bit sets few compounds apart, so trees on bits are deep and narrow.
-FINGERPRINT_FOREST = ForestSettings(max_depth=16, min_leaf_rows=5, features_per_split="sqrt")
+# There are thousands of bits and most are rare, so each split tries a sample of them.
+FINGERPRINT_FOREST = ForestSettings(min_leaf_rows=5, features_per_split="sqrt")
 
 
 def _labelled(spark: SparkSession, data_dir: str, compounds: DataFrame, *alike: str) -> DataFrame:
@@ -186,3 +186,15 @@ def qsar_from_fingerprints(
     folder = output_folder(spark, output, "fingerprint_model")
     forest.save_model(spark, trained.model, f"{folder}/model")
     return _write_scored(trained.predict(trained.rows), folder, "split_name", "compound_id")
+
+
+def screening_campaign(
+    spark: SparkSession, data_dir: str, output: str | None = None, n_rounds: int = 3
+) -> DataFrame:
+    """Show how much sooner actives are found when the model picks each batch to be tested."""
+    folder = output_folder(spark, output, "campaign")
+    replayed = campaigns.replay(_usable_rows(spark, data_dir), "compound_id", n_rounds)
+    picks = replayed.select("compound_id", "activity", "round_no", "prediction")
+    stored = write_table(picks, folder, "picks")
+    write_table(campaigns.progress(stored), folder, "progress")
+    return stored

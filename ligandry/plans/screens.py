@@ -4,18 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ligandry.operators import screening
-from ligandry.operators.decoding import valid_structures
+from ligandry.operators.containment import containing, query_patterns
+from ligandry.operators.decoding import decode_smiles, valid_structures
 from ligandry.operators.fingerprints import Fingerprinter, tidy
 from ligandry.operators.scaffolds import best_hops
 from ligandry.operators.screening import LOOSE, STRICT, TOP_N
+from ligandry.operators.similarity_joins import matches
 from ligandry.operators.skew import salted_join
 from ligandry.plans import inputs
-from ligandry.projects.steps import write_screen
-from ligandry.session import materialize, output_folder
+from ligandry.projects.fingerprint_sets import FingerprintSet
+from ligandry.projects.steps import write_invalid, write_screen
+from ligandry.session import materialize, output_folder, spread, union_all
 from ligandry.sources.storage import write_table
 from ligandry.sources.tables import read_spread, read_table
 
 
+def store_fingerprints(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    kind: str = "circular",
+    radius: int = Fingerprinter.radius,
+    n_bits: int = Fingerprinter.n_bits,
+) -> DataFrame:
+    """Fingerprint the library once, as a set that later screens can use without its structures."""
+    patterns = read_table(spark, data_dir, "key_patterns") if kind == "keys" else None
+    fingerprinter = Fingerprinter(kind, radius, n_bits, patterns)
+    prints = fingerprinter.fingerprint(inputs.entries(spark, data_dir), "source_pos")
+    folder = output_folder(spark, output, "fingerprints")
+    return FingerprintSet(prints, fingerprinter).save(folder).prints
+
+
 def virtual_screen(
     spark: SparkSession,
     data_dir: str,
@@ -23,13 +42,50 @@ def virtual_screen(
     threshold: float = STRICT,
     top_n: int = TOP_N,
     kind: str = "circular",
+    radius: int = Fingerprinter.radius,
+    n_bits: int = Fingerprinter.n_bits,
+    fingerprints: str | None = None,
 ) -> DataFrame:
-    """From raw SMILES to ranked lists of the compounds most similar to each query molecule."""
-    folder, fingerprinter = output_folder(spark, output, "screen"), Fingerprinter(kind)
-    prints = fingerprinter.fingerprint(inputs.entries(spark, data_dir), "source_pos")
-    stored = write_table(prints, folder, "fingerprints")
+    """From raw SMILES to ranked lists of the compounds most similar to each query molecule.
+
+    If ``fingerprints`` names the folder of a stored set, that set is screened with its own kind and
+    settings, and the library's structures are not read.
+    """
+    folder = output_folder(spark, output, "screen")
+    if fingerprints is None:
+        store_fingerprints(spark, data_dir, folder, kind, radius, n_bits)
+    stored = FingerprintSet.load(spark, fingerprints or folder)
+    queries = read_table(spark, data_dir, "screen_queries")
+    return write_screen(stored.prints, queries, stored.fingerprinter, folder, threshold, top_n)
+
+
+def stored_fingerprint_screen(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    threshold: float = LOOSE,
+    top_n: int = TOP_N,
+) -> DataFrame:
+    """Store wide circular, path and key fingerprints, and then screen each stored set."""
+    folder, lists = output_folder(spark, output, "fingerprint_sets"), []
+    sets = {"circular": {"radius": 3, "n_bits": 4096}, "path": {"n_bits": 16384}, "keys": {}}
+    for kind, settings in sets.items():
+        store_fingerprints(spark, data_dir, f"{folder}/{kind}", kind, **settings)
+    for kind in sets:
+        results, stored = f"{folder}/{kind}_screen", f"{folder}/{kind}"
+        hits = virtual_screen(spark, data_dir, results, threshold, top_n, fingerprints=stored)
+        lists.append(hits.selectExpr(f"'{kind}' AS fp_kind", "* EXCEPT (query_name)"))
+    return union_all(lists)
+
+
+def substructure_search(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Find every compound that contains a query molecule or its scaffold."""
+    folder = output_folder(spark, output, "substructures")
     queries = read_table(spark, data_dir, "screen_queries")
-    return write_screen(stored, queries, fingerprinter, folder, threshold, top_n)
+    write_invalid(decode_smiles(queries), queries.columns, folder, "invalid_queries")
+    hits = containing(inputs.entries(spark, data_dir), query_patterns(queries))
+    stored = write_table(hits, folder, "hits")
+    return stored.select("query_id", "pattern_kind", "source_pos", "extra_atoms")
 
 
 def _keyed(spark: SparkSession, data_dir: str, *parts: str) -> tuple[DataFrame, DataFrame]:
@@ -73,12 +129,14 @@ def candidate_analogues(
     def described(entries: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
         decoded = valid_structures(entries, "smiles", *fingerprinter.parts)
         rows = materialize(fingerprinter.fingerprint_decoded(decoded, [key, "smiles"]))
-        return rows, rows.groupBy("smiles", "fp_spec", "on_bits").agg(F.min(key).alias(key))
+        first = F.min(key).alias("compound_id")
+        return rows, materialize(spread(rows.groupBy("smiles", "fp_spec", "on_bits").agg(first)))
 
     _, library = described(inputs.entries(spark, data_dir), "source_pos")
     candidates, queries = described(read_spread(spark, data_dir, "candidates"), "candidate_id")
-    queries = queries.withColumnRenamed("candidate_id", "query_id")
-    hits = screening.screen(library.drop("smiles"), queries, threshold, "source_pos")
+    hits = matches(queries, library, threshold)
+    hits = hits.selectExpr("probe_id AS query_id", "target_id AS source_pos", "similarity")
+    queries = queries.selectExpr("compound_id AS query_id", "smiles")
     best = screening.top_hits(hits, top_n, "source_pos").join(queries, "query_id")
     columns = ["source_pos", "similarity", "hit_rank"]
     asked = candidates.select("candidate_id", "smiles")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ligandry.models.training import regression_metrics
-from ligandry.operators import labels, scaffolds
+from ligandry.operators import labels, matched_pairs, scaffolds
 from ligandry.operators.decoding import valid_structures
 from ligandry.plans import inputs
 from ligandry.projects.steps import write_scaffold_analysis
@@ -79,3 +79,14 @@ def series_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     described = inputs.describer(spark, data_dir, ["drug_like"]).describe(untested, text="smiles")
     columns = ["source_pos", "supplier", "order_code", "first_pos", "best_activity"]
     return materialize(described.select(*columns, "drug_like")).where("drug_like").select(columns)
+
+
+def matched_pair_effects(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Show how each exchange of one substituent for another changes activity, across all cores."""
+    folder, entries = output_folder(spark, output, "matched_pairs"), inputs.entries(spark, data_dir)
+    labelled = label_join(spark, data_dir).join(entries, "source_pos")
+    pairs = write_table(matched_pairs.matched_pairs(labelled), folder, "pairs")
+    exchanges = write_table(matched_pairs.exchange_effects(pairs), folder, "exchanges")
+    return exchanges.drop("mean_change")

@@ -2,6 +2,8 @@
 
 import gzip
 import json
+import logging
+from unittest.mock import patch
 
 import pytest
 
@@ -9,14 +11,15 @@ from ligandry.operators.changes import StoredLibrary
 from ligandry.operators.decoding import decode_records, decode_smiles
 from ligandry.operators.descriptors import Describer
 from ligandry.operators.library import load_compounds
-from ligandry.plans import loading
+from ligandry.plans import describing, loading
+from ligandry.sources import structure_files
 from ligandry.sources.keyed_table import KeyedTable
 from ligandry.sources.storage import small_table
 from ligandry.sources.structure_files import read_sdf_files
 from ligandry.sources.tables import SCHEMAS
 from tests import odd_rows
 from tests.brute_force.library import grouped
-from tests.helpers import assert_matches, assert_same_rows, moment, settings
+from tests.helpers import assert_matches, assert_same_rows, moment, plan_of, settings
 
 
 def splits_of(spark, n_bytes: int):
@@ -139,5 +142,58 @@ def test_a_keyed_table_compacts_and_ignores_unfinished_writes(spark, tmp_path):
     for rows in [(1, "a"), (2, "a")], [(2, "b")], [(3, "c")], [(1, "d")], [(1, "lost")]:
         table.upsert(small_table(spark, rows, schema))
     (max(tmp_path.iterdir()) / "_SUCCESS").unlink()
-    assert len(list(tmp_path.glob("*-full"))) == 1
+    assert len(list(tmp_path.glob("*-merged"))) == 1
     assert_same_rows(table.read(), [(1, "d"), (2, "b"), (3, "c")])
+
+
+def test_a_keyed_table_rewrites_only_the_buckets_that_changes_touch(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], n_buckets=8)
+    table.replace(spark.range(100).selectExpr("id", "'old' AS value"))
+    for key in 7, 100:
+        table.upsert(spark.range(key, key + 1).selectExpr("id", "'new' AS value"))
+        table.compact()
+        assert len(list(max(tmp_path.iterdir()).glob("bucket*"))) == 1
+    assert_same_rows(table.read(), [(n, "new" if n in (7, 100) else "old") for n in range(101)])
+    assert [name[-9:] for name in table.superseded_folders()] == ["4-changes", "2-changes"]
+    with pytest.raises(ValueError, match="buckets"):
+        KeyedTable(spark, str(tmp_path), ["id"], n_buckets=4).read()
+
+
+def test_files_are_loaded_whatever_their_names_start_with(spark, tmp_path):
+    files = {"a.smi": "C\n", "_b é.smi": "?\nCC\n", ".c.smi": "CCC", "_SUCCESS": ""}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    library = load_compounds(spark, str(tmp_path))
+    assert_same_rows(
+        library.compounds.select("compound_id", "compound_name", "file_name"),
+        [(0, "Compound_1", ".c.smi"), (1, "Compound_3", "_b é.smi"), (2, "Compound_4", "a.smi")],
+    )
+    assert library.n_rejected == load_compounds(spark, str(tmp_path / ".c.smi")).n_loaded == 1
+
+
+def test_a_header_line_never_ends_a_record(spark, tmp_path):
+    titles = ["M  END", "M  ENDO isomer", "plain", "M  END", "$$$$ five"]
+    records = [odd_rows.record(title, "C", []) for title in titles]
+    records[3] = records[3].replace("  made up\n", "M  END too\nM  END")
+    (tmp_path / "_a.sdf").write_text("".join(f"{text}> <a>\nb\n\n$$$$\n" for text in records))
+    with splits_of(spark, 53):
+        library = load_compounds(spark, str(tmp_path), "sdf")
+    assert_same_rows(library.compounds.select("record_no", "compound_name"), enumerate(titles, 1))
+    assert library.n_rejected == 0
+
+
+def test_reading_records_neither_shuffles_nor_sorts_their_text(spark, tmp_path):
+    (tmp_path / "a.sdf").write_text(odd_rows.record("methane", "C", []) + "$$$$\n")
+    with patch.object(structure_files, "materialize", wraps=structure_files.materialize) as store:
+        records = read_sdf_files(spark, str(tmp_path))
+    plans = plan_of(records) + "".join(plan_of(*call.args) for call in store.call_args_list)
+    assert "Window" not in plans and "Sort" not in plans and " Exchange" not in plans
+
+
+@pytest.mark.parametrize("job", [describing.descriptor_table, describing.drug_like_filter])
+def test_a_job_tells_where_it_wrote_its_rejects(spark, data_dir, expected, caplog, job):
+    caplog.set_level(logging.INFO, "ligandry")
+    job(spark, data_dir)
+    folder = [entry.args[1] for entry in caplog.records if entry.msg.startswith("Writing")][-1]
+    n_invalid = len(expected.entries) - len(expected.compounds)
+    assert spark.read.parquet(f"{folder}/rejects").count() == n_invalid

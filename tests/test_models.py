@@ -8,7 +8,7 @@ from statistics import correlation, fmean, stdev
 import pytest
 
 from ligandry.functions.descriptors import DESCRIPTORS
-from ligandry.models import forest, splits, training
+from ligandry.models import campaigns, forest, splits, training
 from ligandry.models.features import Features
 from ligandry.plans import modelling
 from tests.brute_force.library import Library, distinct, grouped, is_number
@@ -224,3 +224,19 @@ def test_fingerprints_predict_activity_given_enough_labels(spark, data_root):
     held_out = [row for row in rows if row.split_name == "test"]
     assert len(held_out) == math.ceil(len(rows) / 5)
     assert r_squared(held_out) >= 0.15
+
+
+def test_a_campaign_picks_the_best_predicted_and_learns_only_from_its_picks(spark):
+    rows = made_up_rows(spark, 390)
+    replayed = campaigns.replay(rows, "id", settings=QUICK)
+    picks = {row.id: (row.round_no, row.prediction) for row in replayed.collect()}
+    by_round = {n: [value for own, value in picks.values() if own == n] for n in (0, 3, None)}
+    assert by_round[0] == [None] * 20 and min(by_round[3]) >= max(by_round[None])
+    progress = campaigns.progress(replayed).orderBy("round_no").collect()
+    assert [row.n_tested for row in progress] == [20, 40, 60, 80]
+    assert progress[-1].share_of_actives > 2 * 80 / 390
+
+    unseen = tuple(key for key, (round_no, _) in picks.items() if round_no in (3, None))
+    altered = rows.selectExpr("* EXCEPT (activity)", f"IF(id IN {unseen}, 0, activity) AS activity")
+    again = campaigns.replay(altered, "id", settings=QUICK).collect()
+    assert {row.id: (row.round_no, row.prediction) for row in again} == picks

@@ -15,7 +15,7 @@ from ligandry.projects import snapshot, study
 from ligandry.sources.storage import small_table
 from ligandry.sources.tables import SCHEMAS
 from tests.helpers import assert_matches, rows_of
-from tests.odd_rows import ASPIRIN, CAFFEINE, IBUPROFEN, PARACETAMOL
+from tests.odd_rows import ASPIRIN, CAFFEINE, IBUPROFEN, PARACETAMOL, record
 
 DRUGS = [ASPIRIN, CAFFEINE, IBUPROFEN, PARACETAMOL, "CCO", "c1ccccc1", "CCCCO", "CC(=O)O", "CCN"]
 
@@ -108,3 +108,26 @@ def test_the_command_line_passes_options_to_a_job(spark, data_dir, tmp_path, mon
     command_line.main(["molwt_histogram", data_dir, "--n-bins", "12", "--save-as", target])
     assert spark.read.parquet(target).count() == 12
     assert "virtual_screen" in command_line.parser().format_help()
+
+
+@pytest.mark.parametrize("source_type", ["smiles", "sdf"])
+def test_a_study_runs_from_a_folder_of_files(spark, tables, tmp_path, source_type):
+    # Alcohols of one to six carbons and a second methanol, with made-up activities.
+    lengths = [1, 2, 3, 4, 5, 6, 1]
+    entries = [f"{'C' * n}O\tn{n}\n" for n in lengths]
+    if source_type == "sdf":
+        bonds = [(atom, atom + 1, 1) for atom in range(1, 7)]
+        entries = [record(f"n{n}", "C " * n + "O", bonds[:n]) + "$$$$\n" for n in lengths]
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "alcohols").write_text("".join(entries) + "broken\n")
+    measured = table_like(tables["activities"], [(n, "O" + "C" * n, n) for n in range(1, 7)])
+    data_dir = write_tables(tmp_path / "tables", tables | {"activities": measured})
+    given = (spark, data_dir, str(tmp_path / "out"), "study", str(tmp_path / "files"), source_type)
+
+    counts = dict(rows_of(studies.full_study(*given)))
+    assert [counts[item] for item in ("loaded", "rejected", "train", "test")] == [7, 1, 4, 2]
+    compounds = studies.studied_compounds(*given).where("prediction BETWEEN 1 AND 6")
+    assert_same_rows(
+        compounds.selectExpr("compound_id", "compound_name", "activity", "split_name IS NULL"),
+        [*[(n - 1, f"n{n}", n, False) for n in range(1, 7)], (6, "n1", None, True)],
+    )

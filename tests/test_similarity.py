@@ -71,12 +71,37 @@ def test_a_join_needs_a_positive_threshold(prints):
         similarity_joins.similar_pairs(prints, 0)
 
 
+@pytest.mark.parametrize("threshold", [0, 0.3, 0.7])
+def test_hits_do_not_depend_on_the_number_of_queries_or_blocks(spark, prints, threshold):
+    bits = "sequence(int(id % 130), int(id % 130 + 19)) AS on_bits"
+    queries = spark.range(1001).selectExpr("id AS query_id", "'a' AS fp_spec", bits)
+    library = prints.where("compound_id % 9 = 0")
+    fewer = rows_of(screening.screen(library, queries.where("query_id < 1000"), threshold))
+    more = screening.screen(library, queries, threshold, block_bytes=100_000)
+    assert fewer
+    assert_same_rows(more.where("query_id < 1000"), fewer)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.7])
 def test_many_queries_give_the_same_hits_without_a_broadcast(prints, threshold):
     queries = prints.where("compound_id % 7 = 0").withColumnRenamed("compound_id", "query_id")
     broadcast = rows_of(screening.screen(prints, queries, threshold))
     assert broadcast
-    assert_same_rows(screening.screen(prints, queries, threshold, max_broadcast=3), broadcast)
+    probes = queries.withColumnRenamed("query_id", "compound_id")
+    assert_same_rows(similarity_joins.matches(probes, prints, threshold), broadcast)
+
+
+@pytest.mark.parametrize(("threshold", "sizes"), [(0.7, range(2, 30)), (0.3, range(30, 36))])
+def test_lengthening_crowded_signatures_loses_no_pair(spark, monkeypatch, threshold, sizes):
+    draw, lengthen, calls = random.Random(3), similarity_joins._lengthened, []
+    rows = [(n, "a", draw.sample(range(4 * sizes[-1]), draw.choice(sizes))) for n in range(450)]
+    rows += [(-1 - n, "a", bits[: len(bits) * 3 // 4 + 1]) for n, _, bits in rows[:150]]
+    monkeypatch.setattr(similarity_joins, "_ROW_WORK", "0.3D * (n_probes + n_targets)")
+    monkeypatch.setattr(similarity_joins, "_lengthened", lambda r: calls.append(r) or lengthen(r))
+    crowded = one_per_compound(small_table(spark, rows, SCHEMAS["external_fingerprints"]))
+    pairs = similarity_joins.similar_pairs(crowded, threshold)
+    assert len(calls) >= 4
+    assert_same_rows(pairs, Collection(rows).pairs(threshold))
 
 
 def test_nearest_neighbours_among_copies_and_ties(prints, collection):
@@ -93,7 +118,7 @@ def test_neighbours_can_be_limited_to_part_of_the_collection(prints, collection)
     assert_same_rows(found, collection.neighbours(5, 0.3, range(2001, 5000), range(-50, 2500)))
 
 
-def test_series_are_the_same_when_the_graph_does_not_fit_in_a_task(prints, collection):
+def test_series_are_the_connected_components(prints, collection):
     assert_same_rows(analogues.analogue_series(prints), collection.series(0.7))
 
 
