@@ -11,10 +11,8 @@ import uuid
 from collections.abc import Iterator
 from itertools import chain
 from typing import BinaryIO
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from ligandry.session import spread, supply_workers
@@ -28,11 +26,6 @@ _END = b"\r\n\r\n"
 _INFO = b"software: ligandry\r\nformat: WARC File Format 1.1\r\n"
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = path.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
-
-
 def _info_record(file_name: str, date: str) -> bytes:
     fields = {
         "WARC-Type": "warcinfo",
@@ -60,7 +53,7 @@ def write_records(
     folder = storage.qualified(spark, folder)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _locate(folder)
+        file_system, root = storage.arrow_location(folder)
         remaining = (record.as_buffer() for batch in batches for record in batch["record"])
         for first in remaining:
             file_system.create_dir(root)
@@ -106,7 +99,7 @@ def read_records(manifest: DataFrame, with_payloads: bool = True) -> DataFrame:
 
 
 def _records_of(archive: str) -> Iterator[tuple[dict[str, str], bytes]]:
-    file_system, path = _locate(archive)
+    file_system, path = storage.arrow_location(archive)
     with io.BufferedReader(file_system.open_input_stream(path), 1 << 20) as file:
         while version := file.readline():
             if not version.startswith(b"WARC/"):
