@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from ligandry.plans import (
     describing,
@@ -31,21 +32,21 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable]:
     """The public functions of the job modules, by name."""
     return {
         name: value
-        for module in _MODULES
+        for module in modules
         for name, value in vars(module).items()
         if inspect.isfunction(value) and value.__module__ == module.__name__ and name[0] != "_"
     }
 
 
-def parser() -> argparse.ArgumentParser:
+def parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One sub-command per job, whose keyword arguments become its options."""
     top = argparse.ArgumentParser("ligandry", description="Compound-library analytics on Spark.")
     commands = top.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("input", help="the folder of input tables or files")
@@ -60,12 +61,12 @@ def parser() -> argparse.ArgumentParser:
     return top
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(parser().parse_args(arguments))
-    job, source, target = jobs()[options.pop("job")], options.pop("input"), options.pop("save_as")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
+    options = vars(parser(modules).parse_args(arguments))
+    name, source, target = (options.pop(option) for option in ("job", "input", "save_as"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("ligandry").setLevel(logging.INFO)
-    result = job(build_session(), source, **options)
+    result = jobs(modules)[name](build_session(), source, **options)
     if target:
         result.write.parquet(target)
     else:

@@ -71,7 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     stored = rows.checkpoint()._jdf
     # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop they
     # grow to millions of digits and stall the planner, so the stored rows start without one.
-    scan = stored.queryExecution().toRdd()
+    scan = stored.queryExecution().logical().rdd()
     fresh = spark._jsparkSession.internalCreateDataFrame(scan, stored.schema(), False)
     return DataFrame(fresh, spark)
 

@@ -14,7 +14,7 @@ from ligandry.plans import describing, studies
 from ligandry.projects import snapshot, study
 from ligandry.sources.storage import small_table
 from ligandry.sources.tables import SCHEMAS
-from tests.helpers import assert_matches, rows_of
+from tests.helpers import assert_matches, assert_same_rows, rows_of, table_like, write_tables
 from tests.odd_rows import ASPIRIN, CAFFEINE, IBUPROFEN, PARACETAMOL, record
 
 DRUGS = [ASPIRIN, CAFFEINE, IBUPROFEN, PARACETAMOL, "CCO", "c1ccccc1", "CCCCO", "CC(=O)O", "CCN"]
