@@ -1,8 +1,10 @@
 """From raw documents to token ids for training a language model.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the folder
-with the tables ``labels`` and ``benchmark``. All but the last return the columns that they got.
-Null, empty and repeated rows are treated as the docstrings of the operators say.
+with the tables ``labels`` and ``benchmark``. All but the last return the columns that they got,
+whatever their names. Every stage reads whole texts, and gives an empty table for an empty one.
+Rows with null or repeated ids are each judged by their own text. A row that is repeated whole goes
+through as often until the near-duplicate stage, which keeps it once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,11 +27,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A shortened text gets its ``n_chars`` anew. Texts that were null or empty stay as they were.
     """
-    rows = line_dedup.remove_repeated_chunks(boxed(docs, F.col("doc_id"), F.col("text")))
-    changes = {"text": F.col("text")}
-    if "n_chars" in docs.columns:
-        changes["n_chars"] = F.expr("IF(n_lines_removed > 0, length(text), document.n_chars)")
-    return unboxed(rows.where(r"n_lines_removed = 0 OR text RLIKE '\\S'"), **changes)
+    return line_dedup.without_repeated_chunks(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

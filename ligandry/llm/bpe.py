@@ -89,8 +89,9 @@ class Vocabulary:
 class Tokenizer:
     """A vocabulary that is broadcast to the executors, which need no access to its file.
 
-    Each row is encoded on its own and as a whole, whatever its other columns hold. A null text is
-    encoded as the empty one, and null decodes to no bytes. No text is read as a special token.
+    Each row is encoded on its own and as a whole, whatever its other columns hold and however often
+    it is repeated; an empty table stays empty. Of equal pairs, the leftmost merges first. A null
+    text is encoded as the empty one, and null decodes to no bytes. There are no special tokens.
     """
 
     def __init__(self, spark: SparkSession, vocabulary: Vocabulary):

@@ -188,7 +188,8 @@ def contamination(
 
     Every row comes back once, judged by its own whole text, also if its id is null or repeated.
     A null text has no words, and an item without words no window. Items that share an id count
-    once. An item with a null id hits words but is not listed.
+    once. An item with a null id hits words but is not listed. Other columns are ignored. Without
+    items nothing is hit, and without documents there are no rows.
     """
     windows = Lookup.store(item_windows(benchmark, window))
     index = index or PositionalIndex.build(documents, _phrase_terms(windows.rows))

@@ -150,14 +150,34 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
 
     Every row comes back once. A null text stays null, and a text that loses all its lines becomes
     empty. Rows equal in id and text are one document listed twice: they get the same result and do
-    not count as repeats of each other.
+    not count as repeats of each other. Other columns pass through, whatever their names, and an
+    empty table gives an empty one.
     """
-    rows = boxed(documents, *document_key(), F.col("text"))
-    rows = Lookup.store(repeated_lines(documents, chunking)).join_to(rows, DOCUMENT_KEY, "left")
+    rows = _shortened(documents, chunking)
+    return unboxed(rows, text=F.col("text"), n_lines_removed=F.col("n_removed"))
+
+
+def without_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Like ``remove_repeated_chunks``, with the same columns and without the rows left blank by it.
+
+    If there is a column ``n_chars``, it follows each shortened text.
+    """
+    changes = {"text": F.col("text")}
+    if "n_chars" in documents.columns:
+        changes["n_chars"] = F.expr("IF(n_removed > 0, length(text), document.n_chars)")
+    kept = _shortened(documents, chunking).where(r"n_removed = 0 OR text RLIKE '\\S'")
+    return unboxed(kept, **changes)
+
+
+def _shortened(documents: DataFrame, chunking: Chunking) -> DataFrame:
     kept = "transform(array_except(sequence(0, size(lines) - 1), repeated), i -> lines[i])"
-    shortened = let("lines", _LINES, rf"array_join({kept}, '\n')")
-    return unboxed(
-        rows,
-        text=F.expr(f"IF(repeated IS NULL, text, {shortened})"),
-        n_lines_removed=F.expr("bigint(zeroifnull(array_size(repeated)))"),
+    rest = let("lines", r"split(document.text, '\n')", rf"array_join({kept}, '\n')")
+    return (
+        Lookup.store(repeated_lines(documents, chunking))
+        .join_to(boxed(documents, *document_key()), DOCUMENT_KEY, "left")
+        .selectExpr(
+            "document",
+            f"IF(repeated IS NULL, document.text, {rest}) AS text",
+            "bigint(zeroifnull(array_size(repeated))) AS n_removed",
+        )
     )

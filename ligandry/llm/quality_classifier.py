@@ -109,7 +109,8 @@ def site_quality(
     posterior means of its host and path, without the document itself.
 
     Every row comes back once and counts once for its site, also if its id is null or repeated. A
-    null text is empty, and a null host or path is the empty one.
+    null text is empty, and a null host or path is the empty one. Other columns are ignored, and an
+    empty table gives an empty one.
     """
     site = {"host": host, "path": path}
     site = [F.coalesce(value.cast("string"), F.lit("")).alias(name) for name, value in site.items()]

@@ -120,8 +120,8 @@ def weak_quality(
     """Each ``doc_id`` with its signals and posterior ``quality``, and the model behind it.
 
     Every row comes back once and counts once in the fit, also if its id is null or repeated. A null
-    or empty text has no words, against which the default rules vote. On an empty table the model is
-    the prior belief.
+    or empty text has no words, against which the default rules vote. Other columns are ignored. An
+    empty table gives an empty one, and the prior belief as the model.
     """
     counts = materialize(signals(documents, "doc_id"))
     model = LabelModel.fit(counts, rules)

@@ -95,12 +95,13 @@ def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None =
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is good, from its text and from its site.
 
-    The table has no URLs, so a source stands for a host and each of its languages for a path.
+    The table has no URLs, so a source stands for a host and each of its languages for a path. The
+    labels of the held-out fifth of the ids are not used.
     """
     documents, labels = read_corpus(spark, data_dir), read_table(spark, data_dir, "labels")
     classifier = quality_classifier.DocumentClassifier.fit(documents, labels)
     scored = quality_classifier.site_quality(documents, classifier, F.col("source"), F.col("lang"))
-    return scored.withColumns({"kept": F.expr("score >= 0.5"), "held_out": is_held_out()})
+    return scored.withColumn("kept", F.expr("score >= 0.5"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

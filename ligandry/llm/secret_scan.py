@@ -127,21 +127,22 @@ def find_secrets(
     is a stored ``trigram_postings`` of the same documents.
 
     Every row comes back once, with the spans of its own whole text, also if its id is null or
-    repeated. A null or empty text has no spans.
+    repeated. A null or empty text has no spans. Other columns pass through, whatever their names,
+    and an empty table gives an empty one.
     """
     queries = {rule: trigram_queries.query_for(rule.pattern) for rule in rules}
     indexed = [rule for rule in queries if queries[rule] != EVERY_TEXT]
-    rows = boxed(documents, *_place(), F.col("text"))
+    rows = boxed(documents, *_place())
     if indexed:
         postings = trigram_postings(documents) if postings is None else postings
         found = Lookup.store(candidates(postings, [queries[rule] for rule in indexed]))
-        rows = found.join_to(rows, ["block"], "left", salt_by="bit, text")
+        rows = found.join_to(rows, ["block"], "left", salt_by="bit, document.text")
 
     def text_to_verify(rule: SecretRule) -> Column:
         if rule not in indexed:
-            return F.col("text")
+            return F.col("document.text")
         bitmap = F.col("candidates")[indexed.index(rule)]
-        return F.when(bitmap.bitwiseAND(F.col("bit")) != 0, F.col("text"))
+        return F.when(bitmap.bitwiseAND(F.col("bit")) != 0, F.col("document.text"))
 
     kinds = F.lit([rule.kind for rule in rules])
     per_rule = [_verified(text_to_verify(rule), rule, n) for n, rule in enumerate(rules)]

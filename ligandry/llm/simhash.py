@@ -69,7 +69,8 @@ def near_duplicates(
 
     Every row comes back once, placed by its own whole text. Null and empty texts have fingerprint 0
     and link like any other. Null ids come last, so ``component_id`` is null only in a group without
-    ids. Between texts with the same id, a hash decides which is first.
+    ids. Between texts with the same id, a hash decides which is first. Other columns are ignored,
+    and an empty table gives an empty one.
     """
     own = "struct(doc_id IS NULL AS unnamed, doc_id, text_key)"
     simhash = fingerprint(F.col("text"), shingle_words).alias("fingerprint")

@@ -66,7 +66,8 @@ class ToxicityModel:
         """Add each text's ``score`` from 0 to 1, which is 0.5 at the threshold.
 
         Every row comes back once, scored by its own whole text, also if its id is null or repeated.
-        A null or empty text scores 0.
+        A null or empty text scores 0. Other columns pass through and play no part, and an empty
+        table gives an empty one.
         """
         matched = documents.withColumn("score", _matches(F.col("text"), self.lexicon))
         odds = (_density(F.col("score")) / self.threshold) ** 2

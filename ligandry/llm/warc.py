@@ -123,7 +123,8 @@ def write_archives(
     The payload is the html in UTF-8; null is empty. Of equal payloads of at least ``min_bytes``,
     the page with the largest id is the response, and the others revisit it. A null id is the
     smallest. Rows that tie for the largest id are all responses, and a row that is repeated whole
-    gives the same record again. A null or empty URL is written as ``about:blank``.
+    gives the same record again. A null or empty URL is written as ``about:blank``. Pages of any
+    length are written whole, and an empty table gives no archive.
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     captures = _captures(pages, date)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ligandry.llm import queries
+from ligandry.llm.labelled import is_held_out
 from ligandry.llm.quality_classifier import (
     FEATURES,
     DocumentClassifier,
@@ -129,5 +130,5 @@ def test_the_classifier_on_odd_rows_and_without_labels(spark):
 
 def test_held_out_accuracy_of_the_classifier(spark, medium_dir):
     truth = dict(sample_rows(medium_dir, "labels", "doc_id", "quality"))
-    rows = queries.quality_scores(spark, medium_dir).where("held_out").collect()
+    rows = queries.quality_scores(spark, medium_dir).where(is_held_out()).collect()
     assert np.mean([r.kept == truth[r.doc_id] for r in rows if r.doc_id in truth]) >= 0.97
