@@ -138,7 +138,8 @@ def nearest_sources(
     ``edges`` is a stored table, and ``sources`` has one row per ``node``, with its ``origin``.
     """
     start = materialize(sources.selectExpr("node", "0 AS distance", "origin"))
-    return _settle(_in_blocks(edges, ["b", "a"], block_edges), start, _shorten_distances)
+    reached = _settle(_in_blocks(edges, ["b", "a"], block_edges), start, _shorten_distances)
+    return reached.select("node", "origin", "distance")
 
 
 def _shorten_distances(edges: pa.Table, known: pa.Table) -> pa.Table:

@@ -28,8 +28,8 @@ from ligandry.session import materialize, spread, supply_workers, union_all
 
 TILE_ROWS = 4096
 
-# Shuffling and sorting a row of the join costs about as much as testing 16 pairs.
-_ROW_WORK = "16 * (n_probes + n_targets)"
+# Shuffling and sorting a row of the join costs about as much as testing this many pairs.
+_PAIRS_PER_ROW = 16
 # Unrelated fingerprints are rarely more similar than this.
 _CHANCE_SIMILARITY = 0.2
 _HIGH_BAR = 0.6
@@ -41,6 +41,7 @@ _ROUNDING = double(1e-12)
 # A signature ends with the token at ``place``. A pair that first meets there has at most
 # ``n_before`` of its ``needed`` shared tokens before that one. That of a whole set has no place.
 _OF_WHOLE_SET = ("int(NULL) AS place", "0 AS n_before", "0 AS needed")
+_LAST_NEXT_PLACE = "least(size(tokens) - needed + n_before + 1, size(tokens) - 1)"
 
 
 def similar_pairs(
@@ -206,35 +207,36 @@ def _lengthened(rows: DataFrame) -> DataFrame:
 
     A set that may have no further token to share also keeps the signature at its old length.
     """
-    last = "least(size(tokens) - needed + n_before + 1, size(tokens) - 1)"
     first = "IF(needed <= n_before + 1, place, place + 1)"
     longer = {
         "signature": F.expr("xxhash64(parent, tokens[next])"),
         "place": F.col("next"),
         "n_before": F.expr("n_before + 1"),
     }
-    places = f"explode(sequence({first}, {last})) AS next"
+    places = f"explode(sequence({first}, {_LAST_NEXT_PLACE})) AS next"
     return rows.selectExpr("*", "signature AS parent", places).withColumns(longer).drop("next")
 
 
 def _crowds(probes: DataFrame, targets: DataFrame, *keys: str) -> DataFrame:
-    """Per signature: its ``n_probes`` and ``n_targets``, and the ``work`` of joining them."""
-    sides = probes.selectExpr(*keys, "place", "1D AS probe", "0D AS target")
+    """Per signature: its rows, the ``work`` of joining them, and ``n_longer`` if lengthened."""
+    n_next = f"{_LAST_NEXT_PLACE} - place AS n_next"
+    work = f"n_probes * n_targets + {double(_PAIRS_PER_ROW)} * (n_probes + n_targets) AS work"
+    sides = probes.selectExpr(*keys, n_next, "1D AS probe", "0D AS target")
     return (
-        sides.union(targets.selectExpr(*keys, "place", "0D", "1D"))
+        sides.union(targets.selectExpr(*keys, n_next, "0D", "1D"))
         .groupBy(*keys)
         .agg(
             F.expr("sum(probe) AS n_probes"),
             F.expr("sum(target) AS n_targets"),
-            F.expr("count(place) > 0 AS can_grow"),
+            F.expr("sum(n_next) AS n_longer"),
         )
-        .selectExpr("*", f"n_probes * n_targets + {_ROW_WORK} AS work")
+        .selectExpr("*", work)
     )
 
 
 def _refined(probes: DataFrame, targets: DataFrame, tile_rows: int) -> list[DataFrame]:
     """Both sides with a ``tile`` key, after lengthening each signature for which that pays."""
-    mostly_pairs = f"work > 3 * {_ROW_WORK}"
+    could_pay = f"n_probes * n_targets > {double(2 * _PAIRS_PER_ROW)} * n_longer"
     oversized = f"greatest(n_probes, n_targets) > {tile_rows}"
     sides, finished = [probes, targets], []
 
@@ -242,8 +244,8 @@ def _refined(probes: DataFrame, targets: DataFrame, tile_rows: int) -> list[Data
         return [signatures.join_to(side, ["signature"], how, "compound_id") for side in sides]
 
     while True:
-        crowded = Lookup.store(_crowds(*sides, "signature").where(f"{mostly_pairs} OR {oversized}"))
-        paying = tried = crowded.where(f"can_grow AND {mostly_pairs}")
+        crowded = Lookup.store(_crowds(*sides, "signature").where(f"{could_pay} OR {oversized}"))
+        paying = tried = crowded.where(could_pay)
         if goes_on := crowded.n_rows and not tried.rows.isEmpty():
             after = _crowds(*map(_lengthened, among(tried, "semi")), "parent", "signature")
             after = after.groupBy(F.expr("parent AS signature")).agg(F.expr("sum(work) AS after"))

@@ -43,7 +43,8 @@ def test_distances_cross_blocks_in_few_rounds(spark, edges, rounds):
     sources = small_table(spark, sources, "node bigint, origin bigint")
     expected = [(n, *min((n, 9), (LENGTH - n, 7))) for n in range(LENGTH + 1)]
     expected += [(HUB, 1, 8), (HUB + 1, 0, 8), *[(b, 2, 8) for _, b in SPOKES[1:]]]
-    assert_same_rows(graphs.nearest_sources(edges, sources, block_edges=1500), expected)
+    found = graphs.nearest_sources(edges, sources, block_edges=1500)
+    assert_same_rows(found.select("node", "distance", "origin"), expected)
     assert len(rounds()) == 2 and sum(rounds()) <= 32
 
 

@@ -96,7 +96,7 @@ def test_lengthening_crowded_signatures_loses_no_pair(spark, monkeypatch, thresh
     draw, lengthen, calls = random.Random(3), similarity_joins._lengthened, []
     rows = [(n, "a", draw.sample(range(4 * sizes[-1]), draw.choice(sizes))) for n in range(450)]
     rows += [(-1 - n, "a", bits[: len(bits) * 3 // 4 + 1]) for n, _, bits in rows[:150]]
-    monkeypatch.setattr(similarity_joins, "_ROW_WORK", "0.3D * (n_probes + n_targets)")
+    monkeypatch.setattr(similarity_joins, "_PAIRS_PER_ROW", 0.3)
     monkeypatch.setattr(similarity_joins, "_lengthened", lambda r: calls.append(r) or lengthen(r))
     crowded = one_per_compound(small_table(spark, rows, SCHEMAS["external_fingerprints"]))
     pairs = similarity_joins.similar_pairs(crowded, threshold)
