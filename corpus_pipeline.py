@@ -43,12 +43,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's ``token_ids``, and whether they decode to its text. A null text has none."""
     tokenizer = bpe.Tokenizer(spark, bpe.Vocabulary.read())
-    decoded = tokenizer.decode(F.col("token_ids"))
-    return docs.select("doc_id", "text", tokenizer.encode(F.col("text")).alias("token_ids")).select(
+    return docs.withColumn("tokens", tokenizer.round_trip(F.col("text"))).selectExpr(
         "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        (decoded == F.expr("binary(coalesce(text, ''))")).alias("round_trips"),
+        "tokens.ids AS token_ids",
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "tokens.decoded = binary(coalesce(text, '')) AS round_trips",
     )
 
 

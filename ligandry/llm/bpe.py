@@ -27,7 +27,7 @@ from ligandry.session import supply_workers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 8 << 20
 _SLICE_IDS = 1 << 18
 
 
@@ -78,6 +78,9 @@ class Vocabulary:
         return pa.ListArray.from_arrays(starts.astype(np.int32), tokens[~is_gap])
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
+        return words.in_slices(self._spelled, ids, ids.offsets.to_numpy(), _SLICE_IDS)
+
+    def _spelled(self, ids: pa.ListArray) -> pa.BinaryArray:
         tokens = self._tokens.take(ids.flatten())
         if tokens.null_count:
             raise ValueError("A token id is null or not in the vocabulary")
@@ -109,17 +112,23 @@ class Tokenizer:
 
         @F.arrow_udf("binary")
         def decode_ids(batch: pa.Array) -> pa.Array:
-            return words.in_slices(shared.value.decode, batch, batch.offsets.to_numpy(), _SLICE_IDS)
+            return shared.value.decode(batch)
 
         return decode_ids(ids)
 
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids``, their ``ids_sha256``, and the bytes ``decoded`` from them.
 
-def ids_sha256(ids: Column) -> Column:
-    """The hex digest of the ids as a token file holds them: little-endian, of 32 bits each."""
+        The digest is of the ids as a token file holds them: little-endian, of 32 bits each. Doing
+        all three in one call takes one Python worker per task, where separate calls take two.
+        """
+        shared = self._vocabulary
 
-    @F.arrow_udf("string")
-    def digest_ids(batch: pa.Array) -> pa.Array:
-        packed = (np.asarray(row.values or [], "<u4") for row in batch)
-        return pa.array([hashlib.sha256(row).hexdigest() for row in packed], pa.string())
+        def encode_and_decode(texts: pa.StringArray) -> pa.StructArray:
+            ids = shared.value.encode(texts)
+            digests = [hashlib.sha256(np.asarray(row.values, "<u4")).hexdigest() for row in ids]
+            fields = [ids, pa.array(digests, pa.string()), shared.value.decode(ids)]
+            return pa.StructArray.from_arrays(fields, ["ids", "ids_sha256", "decoded"])
 
-    return digest_ids(ids)
+        schema = "ids array<int>, ids_sha256 string, decoded binary"
+        return words.over_texts(encode_and_decode, text, schema, _SLICE_BYTES)

@@ -83,12 +83,12 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output: str | None =
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's token count, and digests of its token ids and of what they decode to."""
     tokenizer = bpe.Tokenizer(spark, bpe.Vocabulary.read(rank_file))
-    encoded = read_corpus(spark, data_dir).withColumn("ids", tokenizer.encode(F.col("text")))
-    return encoded.select(
+    encoded = read_corpus(spark, data_dir).withColumn("tokens", tokenizer.round_trip(F.col("text")))
+    return encoded.selectExpr(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        bpe.ids_sha256(F.col("ids")).alias("ids_sha256"),
-        F.sha2(tokenizer.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "tokens.ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
     )
 
 

@@ -14,6 +14,9 @@ from ligandry.session import supply_workers
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
+BATCH_BYTES = 6 << 20
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 20
 
 
@@ -25,9 +28,13 @@ def over_texts(
 ) -> Column:
     """Apply an Arrow function to whole texts, about ``slice_bytes`` at a time. Null is empty.
 
-    A worker's memory then depends on the slice and the longest text, not on Spark's batch size.
+    Spark's default batch of 10,000 documents would take several times its size on both sides, so
+    batches are limited to ``BATCH_BYTES`` unless the session has set a limit of its own.
     """
-    supply_workers(SparkSession.active())
+    spark = SparkSession.active()
+    supply_workers(spark)
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def apply_to_texts(texts: pa.Array) -> pa.Array:
