@@ -153,9 +153,8 @@ def phrase_matches(index: PositionalIndex, phrases: DataFrame, slop: int = 0) ->
 
     probes = plans.join_to(survivors.rows, ["phrase_id"], salt_by="id_key, text_key, start")
     probes = probes.selectExpr(*DOCUMENT_KEY, "phrase_id", "start", "inline(steps)")
-    other_lists = Lookup.store(probes.select(*DOCUMENT_KEY, "term").distinct()).join_to(
-        index.postings.drop("doc_id"), [*DOCUMENT_KEY, "term"], "semi"
-    )
+    suspects = Lookup.store(survivors.rows.select(*DOCUMENT_KEY).distinct())
+    other_lists = suspects.join_to(index.postings.drop("doc_id"), DOCUMENT_KEY, "semi")
     found = (
         _probe(probes, other_lists, slop, "inner")
         .groupBy(*DOCUMENT_KEY, "phrase_id", "start")
