@@ -19,6 +19,9 @@ MIN_ROWS = 5
 TOP_FEATURES = 5
 
 _PARALLEL_FITS = 3
+_MAX_GROVES = 8
+_LEAVES_PER_GROVE = 50_000
+_STATISTICS_MB = 256
 _IMPORTANCE_SCHEMA = """feature string, feature_no int, importance double, importance_rank int,
     top_five boolean"""
 
@@ -41,7 +44,9 @@ class ForestSettings:
 
 @dataclass(frozen=True)
 class ActivityModel:
-    forest: RandomForestRegressionModel
+    """The forest's trees, in one or more ``groves`` that were grown side by side."""
+
+    groves: Sequence[RandomForestRegressionModel]
     features: Features
     settings: ForestSettings
     label_range: Sequence[float]
@@ -49,10 +54,13 @@ class ActivityModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add a ``prediction`` to every row. A missing descriptor counts as 0."""
         low, high = map(double, self.label_range)
-        scored = self.forest.transform(self.features.assemble(rows))
+        scored, weights = self.features.assemble(rows), {}
+        for grove in self.groves:
+            scored, weights[grove.getPredictionCol()] = grove.transform(scored), grove.getNumTrees
+        total = " + ".join(f"{name} * {n_trees}" for name, n_trees in weights.items())
         # A mean of leaf means can leave the range of the labels by a rounding error.
-        bounded = F.expr(f"greatest({low}, least({high}, forest_mean))")
-        return scored.withColumn("prediction", bounded).drop(VECTOR, "forest_mean")
+        bounded = F.expr(f"greatest({low}, least({high}, ({total}) / {self.settings.n_trees}))")
+        return scored.withColumn("prediction", bounded).drop(VECTOR, *weights)
 
 
 def fit_model(
@@ -63,28 +71,38 @@ def fit_model(
 ) -> ActivityModel:
     """Fit a forest to ``activity``. The same rows give the same forest, however they are stored."""
     n_rows, *label_range = rows.selectExpr("count(*)", "min(activity)", "max(activity)").first()
-    # MLlib seeds its draws per partition, so the layout must follow from the rows alone. Every
-    # partition also sends statistics for every node, so few rows are best kept in few partitions.
-    n_partitions = math.ceil(max(math.sqrt(n_rows) / 32, n_rows / 1_000_000))
-    laid_out = rows.repartition(n_partitions, key).sortWithinPartitions(key)
-    forest = RandomForestRegressor(
-        featuresCol=VECTOR,
-        labelCol="activity",
-        predictionCol="forest_mean",
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        maxBins=settings.max_bins,
-        featureSubsetStrategy=settings.features_per_split,
-        seed=settings.seed,
-        cacheNodeIds=True,  # otherwise every pass sends the growing trees to every task
-    ).fit(features.assemble(laid_out))
-    return ActivityModel(forest, features, settings, label_range)
-
-
-def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
+    # Every partition sends statistics for every node, so more partitions do not speed deep trees
+    # up, where growing several groves at once does. MLlib seeds its draws per partition, so the
+    # layout must follow from the rows alone.
+    n_leaves = settings.n_trees * min(n_rows / settings.min_leaf_rows, 2**settings.max_depth)
+    n_groves = min(math.ceil(n_leaves / _LEAVES_PER_GROVE), settings.n_trees, _MAX_GROVES)
+    n_partitions = math.ceil(max(math.sqrt(n_rows) / 32 / n_groves, n_rows / 1_000_000))
+    laid_out = features.assemble(rows.repartition(n_partitions, key).sortWithinPartitions(key))
+
+    def grow(number: int) -> RandomForestRegressionModel:
+        return RandomForestRegressor(
+            featuresCol=VECTOR,
+            labelCol="activity",
+            predictionCol=f"grove_mean_{number}",
+            numTrees=len(range(number, settings.n_trees, n_groves)),
+            maxDepth=settings.max_depth,
+            minInstancesPerNode=settings.min_leaf_rows,
+            maxBins=settings.max_bins,
+            featureSubsetStrategy=settings.features_per_split,
+            seed=settings.seed + number * (n_partitions + 1),  # MLlib adds the partition's number
+            maxMemoryInMB=_STATISTICS_MB // n_groves,
+            cacheNodeIds=True,  # otherwise every pass sends the growing trees to every task
+        ).fit(laid_out)
+
+    groves = side_by_side(rows.sparkSession, grow, range(n_groves), n_groves)
+    return ActivityModel(groves, features, settings, label_range)
+
+
+def side_by_side(
+    spark: SparkSession, work: Callable, items: Sequence, n_at_once: int = _PARALLEL_FITS
+) -> list:
     """Run a few fits at once, so that the cluster stays busy between the passes of each."""
-    with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
+    with ThreadPoolExecutor(n_at_once) as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [run.result() for run in runs]
 
@@ -92,9 +110,14 @@ def side_by_side(spark: SparkSession, work: Callable, items: Sequence) -> list:
 def save_model(spark: SparkSession, model: ActivityModel | None, folder: str) -> None:
     """Store a model in ``folder``. None records that there is no model, whatever was there."""
     storage.write_json(spark, f"{folder}/model.json", {})
+
+    def save_grove(number: int) -> None:
+        model.groves[number].write().overwrite().save(_grove_folder(folder, number))
+
     if model is not None:
-        model.forest.write().overwrite().save(f"{folder}/forest")
+        side_by_side(spark, save_grove, range(len(model.groves)), _MAX_GROVES)
         description = {
+            "n_groves": len(model.groves),
             "features": asdict(model.features),
             "settings": asdict(model.settings),
             "label_range": model.label_range,
@@ -102,6 +125,10 @@ def save_model(spark: SparkSession, model: ActivityModel | None, folder: str) ->
         storage.write_json(spark, f"{folder}/model.json", description)
 
 
+def _grove_folder(folder: str, number: int) -> str:
+    return f"{folder}/forest{number or ''}"
+
+
 def has_model(spark: SparkSession, folder: str) -> bool:
     return bool(storage.read_json(spark, f"{folder}/model.json"))
 
@@ -111,8 +138,9 @@ def load_model(spark: SparkSession, folder: str) -> ActivityModel:
         raise NoModelError(
             f"No trained model in {folder}; training needs at least {MIN_ROWS} labelled compounds"
         )
+    stored = [_grove_folder(folder, number) for number in range(description.get("n_groves", 1))]
     return ActivityModel(
-        RandomForestRegressionModel.load(f"{folder}/forest"),
+        side_by_side(spark, RandomForestRegressionModel.load, stored, _MAX_GROVES),
         Features(**description["features"]),
         ForestSettings(**description["settings"]),
         description["label_range"],
@@ -123,7 +151,8 @@ def importances(spark: SparkSession, model: ActivityModel | None) -> DataFrame:
     """Each feature's share of the error removed by splits, ranked; no rows without a model."""
     rows = []
     if model is not None:
-        shares = model.forest.featureImportances.toArray().tolist()
+        total = sum(g.featureImportances.toArray() * g.getNumTrees for g in model.groves)
+        shares = (total / (total.sum() or 1)).tolist()
         for rank, i in enumerate(sorted(range(len(shares)), key=lambda i: -shares[i]), 1):
             rows.append((model.features.names[i], i + 1, shares[i], rank, rank <= TOP_FEATURES))
     return storage.small_table(spark, rows, _IMPORTANCE_SCHEMA).coalesce(1)

@@ -6,6 +6,7 @@ from collections import Counter
 from statistics import correlation, fmean, stdev
 
 import pytest
+from pyspark.sql import functions as F
 
 from ligandry.functions.descriptors import DESCRIPTORS
 from ligandry.models import campaigns, forest, splits, training
@@ -51,6 +52,18 @@ def test_split_and_model_do_not_depend_on_how_rows_are_stored(spark):
     assert sorted(rows_of(one.predict(one.rows))) == sorted(rows_of(other.predict(other.rows)))
 
 
+def test_a_forest_in_groves_is_deep_and_survives_saving(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(forest, "_LEAVES_PER_GROVE", 1000)
+    rows = made_up_rows(spark, 400).withColumn("activity", F.expr("logp + tpsa / 3e6"))
+    model = forest.fit_model(rows, "id", settings=forest.ForestSettings(n_trees=7))
+    assert [grove.getNumTrees for grove in model.groves] == [3, 2, 2]
+    assert model.groves[0].trees[0].depth > 8
+    assert r_squared(model.predict(rows).collect()) > 0.99
+    forest.save_model(spark, model, str(tmp_path))
+    loaded = forest.load_model(spark, str(tmp_path))
+    assert rows_of(loaded.predict(rows)) == rows_of(model.predict(rows))
+
+
 def test_five_rows_are_the_least_that_give_a_model(spark, tmp_path):
     metrics = training.train(made_up_rows(spark, 5), "id", settings=QUICK).write(str(tmp_path))
     sizes = {row.split_name: (row.n_rows, row.r2 is None) for row in metrics.collect()}
