@@ -33,6 +33,7 @@ _PAIRS_PER_ROW = 16
 # Unrelated fingerprints are rarely more similar than this.
 _CHANCE_SIMILARITY = 0.2
 _HIGH_BAR = 0.6
+_BAND_RATIO = 1.2
 _RARITY_SLOTS = 4096
 _BIT_CLASSES = 8
 _MAX_DIFFERING_FOR_PAIRS = 28
@@ -41,6 +42,7 @@ _ROUNDING = double(1e-12)
 # A signature ends with the token at ``place``. A pair that first meets there has at most
 # ``n_before`` of its ``needed`` shared tokens before that one. That of a whole set has no place.
 _OF_WHOLE_SET = ("int(NULL) AS place", "0 AS n_before", "0 AS needed")
+_MOST_SHARED = "least(n_bits, n_bits - place + n_before)"
 _LAST_NEXT_PLACE = "least(size(tokens) - needed + n_before + 1, size(tokens) - 1)"
 
 
@@ -114,7 +116,7 @@ def matches(
         group = asking.where(f"bar >= {double(low)} AND bar < {double(high)}")
         both = group.withColumns(apart), answering.withColumns(apart | {"bar": F.expr(double(low))})
         sides.append([_prefix_signatures(side, "bar * n_bits", paired) for side in both])
-    candidates = _candidates(*map(union_all, zip(*sides)), n_words, tile_rows, "true")
+    candidates = _candidates(*_by_size(*map(union_all, zip(*sides))), n_words, tile_rows, "true")
     return _measure(candidates, probes, targets, threshold)
 
 
@@ -202,6 +204,25 @@ def _prefix_signatures(ordered: DataFrame, least_shared: str, paired: bool) -> D
     ).union(ordered.selectExpr("*", "whole", *_OF_WHOLE_SET))
 
 
+def _by_size(probes: DataFrame, targets: DataFrame) -> list[DataFrame]:
+    """Put the target's band of sizes into each signature. A probe asks in all bands that fit.
+
+    A pair that first meets late in a probe's prefix shares few bits, so its target must be small.
+    The signatures of common bits, which come last, thus meet only a small part of the targets.
+    """
+
+    def band(size: str) -> str:
+        return f"IF(place IS NULL, 0, floor(log({double(_BAND_RATIO)}, greatest({size}, 1))))"
+
+    most = f"floor({_MOST_SHARED} * (1 + bar) / bar - n_bits + 1e-6)"
+    bands = f"explode(sequence({band('ceil(bar * n_bits - 1e-6)')}, {band(most)}))"
+    signature = F.expr("IF(place IS NULL, signature, xxhash64(signature, band))")
+    return [
+        side.withColumn("band", F.expr(own)).withColumn("signature", signature).drop("band")
+        for side, own in ((probes, bands), (targets, band("n_bits")))
+    ]
+
+
 def _lengthened(rows: DataFrame) -> DataFrame:
     """Each signature, as ``parent``, with every token that could be a pair's next shared one.
 
@@ -267,7 +288,7 @@ def _candidates(
     ``test`` is a further condition on a probe ``p`` and a target ``t``, with ``carried`` columns.
     """
     words = [f"word{number}" for number in range(n_words)]
-    most_shared = "least(n_bits, n_bits - place + n_before) AS most_shared"
+    most_shared = f"{_MOST_SHARED} AS most_shared"
     kept = ["tile", "compound_id", "whole", "n_bits", most_shared, *words, *carried]
     probes, targets = _refined(probes, targets, tile_rows)
     # A pair must share this part of the sum of its sizes; a hair more to beat the probe's last id.
