@@ -20,7 +20,6 @@ from ligandry.operators.skew import Lookup
 from ligandry.session import materialize
 
 _LINES = r"split(text, '\n')"
-_HAS_CONTENT = r"line RLIKE '\\S'"
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ligandry.llm import spans
-from ligandry.llm.spans import let
 
 CONTEXT_CHARS = 40
 SUPPORT_BONUS = 0.3

@@ -17,7 +17,7 @@ from ligandry.session import materialize
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 
-# Votes of 13 rules have at most 1.6 million patterns, whose counts the driver can hold.
+# Votes of 13 rules have at most 1.6 million patterns, whose counts fit in memory.
 MAX_RULES = 13
 
 # The belief before the data: rules are mostly right. It weighs as much as a few documents plus a

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ligandry.sources.storage import small_table
 from tests.helpers import rows_of
 
-ODD_TEXTS = [None, "", " \t\r\n", "\n\n\n", "one", "É é \U0001f600  x y\x00z \x1f"]
+ODD_TEXTS = [None, "", " \t\r\n", "\n\n\n", "one", "É é \U0001f600 \xa0x\u2028y\x00z \x1f"]
 
 # Names that the operators use for their own columns.
 CLASHING = """block bit candidates chunks component component_id document end fingerprint first

@@ -22,7 +22,7 @@ def labels_of(spark, rows):
 
 @pytest.mark.parametrize(
     "text",
-    ["BLARGOST!!", "b14rg0$7", "Вlаrgοst", "bl​arg\xadost", "ｂｌａｒｇｏｓｔ", "blargost$$$ 5"],
+    ["BLARGOST!!", "b14rg0$7", "Вlаrgοst", "bl\u200barg\xadost", "ｂｌａｒｇｏｓｔ", "blargost$$$ 5"],
 )
 def test_disguises_are_folded_away(text):
     assert weight(f"you, {text}.") == 1
