@@ -89,6 +89,7 @@ def _decode(rows: DataFrame, parts: Sequence[str], source: str, text: str, why:
         needed.update(made_from if part in needed else ())
     read = [part for part in READ_PARTS if part in needed]
     result = dict.fromkeys([*rows.columns, *parts, "error"])
+    set_aside = {name: f"given_{name}" for name in needed.difference(parts) & result.keys()}
     supply_workers(rows.sparkSession)
 
     @F.arrow_udf(", ".join(["error string", *[f"{part} {READ_PARTS[part]}" for part in read]]))
@@ -100,6 +101,7 @@ def _decode(rows: DataFrame, parts: Sequence[str], source: str, text: str, why:
     blank = f"decoded.error IS NOT NULL AND {structure_text.is_blank(text)}"
     error = F.expr(f"IF({blank}, 'no structure text', {why})")
     columns = {part: F.col(f"decoded.{part}") for part in read}
+    columns |= {copy: F.col(name) for name, copy in set_aside.items()}
     rows = rows.withColumns({"decoded_from": F.expr(source), **columns, "error": error})
     for part, (value, _) in _DERIVED_PARTS.items():
         if part in needed:
@@ -108,7 +110,7 @@ def _decode(rows: DataFrame, parts: Sequence[str], source: str, text: str, why:
             rows = rows.withColumn(part, F.expr(once))
     if "scaffold" in parts:
         rows = rows.withColumn("scaffold", _spelled("decoded_from", "scaffold", with_stereo=False))
-    return rows.select([f"`{name}`" for name in result])
+    return rows.selectExpr(*[f"`{set_aside.get(name, name)}` AS `{name}`" for name in result])
 
 
 def atom_rows(entries: DataFrame, key: str) -> DataFrame:
