@@ -6,7 +6,7 @@ from ligandry.operators.containment import containing, query_patterns
 from ligandry.plans import loading, screens, series
 from ligandry.projects.fingerprint_sets import IncompleteSetError
 from ligandry.sources.storage import small_table
-from tests.brute_force import parts
+from tests.brute_force import parts, properties
 from tests.brute_force.library import distinct, grouped
 from tests.helpers import assert_matches, assert_same_rows, entries_of, table_like, write_tables
 from tests.odd_rows import ASPIRIN, CAFFEINE
@@ -73,6 +73,18 @@ def test_a_stored_set_is_screened_with_its_own_settings(spark, tables, tmp_path,
 
 
 def test_three_stored_sets_are_screened(spark, data_dir, expected):
-    hits = screens.stored_fingerprint_screen(spark, data_dir, threshold=0.7)
-    assert_matches(hits.where("fp_kind = 'keys'"), expected.key_screen(), ["fp_kind"])
+    hits = screens.stored_fingerprint_screen(spark, data_dir)
+    by_keys = hits.where("fp_kind = 'keys' AND similarity >= 0.7")
+    assert_matches(by_keys, expected.key_screen(), ["fp_kind"])
     assert hits.where("similarity = 1").select("fp_kind").distinct().count() == 3
+
+    def features(rows, key):
+        return {row[key]: properties.circular_features(row["structure"], 3) for row in rows}
+
+    asked = features(expected.queries, "query_id")
+    known = features(expected.compounds, "source_pos")
+    errors = [
+        abs(hit.similarity - properties.tanimoto(asked[hit.query_id], known[hit.source_pos]))
+        for hit in hits.where("fp_kind = 'circular'").collect()
+    ]
+    assert sum(error <= 0.05 for error in errors) >= 0.9 * len(errors)
