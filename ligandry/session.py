@@ -66,14 +66,24 @@ def output_folder(spark: SparkSession, given: str | None, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive the loss of executors."""
-    spark = rows.sparkSession
-    shared_folder(spark)
-    stored = rows.checkpoint()._jdf
+    shared_folder(rows.sparkSession)
+    stored = rows.checkpoint()
     # A checkpoint inherits its plan's size estimate, and joins multiply estimates. In a loop they
     # grow to millions of digits and stall the planner, so the stored rows start without one.
-    scan = stored.queryExecution().logical().rdd()
-    fresh = spark._jsparkSession.internalCreateDataFrame(scan, stored.schema(), False)
-    return DataFrame(fresh, spark)
+    return _scan_of(stored._jdf.queryExecution().logical().rdd(), like=stored)
+
+
+def planned_once(rows: DataFrame) -> DataFrame:
+    """The same rows, such that all later queries share their shuffles instead of repeating them.
+
+    Nothing is stored, and what a lost executor held is computed again as usual.
+    """
+    return _scan_of(rows._jdf.queryExecution().toRdd(), like=rows)
+
+
+def _scan_of(planned, like: DataFrame) -> DataFrame:
+    spark, schema = like.sparkSession, like._jdf.schema()
+    return DataFrame(spark._jsparkSession.internalCreateDataFrame(planned, schema, False), spark)
 
 
 def task_count(spark: SparkSession) -> int:
