@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ligandry.functions.sql import let
 from ligandry.llm.tables import DOCUMENT_KEY, boxed, document_key, unboxed
 from ligandry.operators.skew import Lookup
-from ligandry.session import materialize
+from ligandry.session import materialize, planned_once
 
 _LINES = r"split(text, '\n')"
 
@@ -118,10 +118,8 @@ def _suspects(documents: DataFrame, chunking: Chunking) -> Lookup:
     )
 
 
-def repeated_lines(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+def _repeated_lines(texts: DataFrame, suspects: Lookup) -> DataFrame:
     """Per document key, the numbers of the lines that lie in a ``repeated`` chunk, from 0."""
-    suspects = _suspects(documents, chunking)
-    texts = suspects.join_to(documents.select(*document_key(), "doc_id", "text"), DOCUMENT_KEY)
     # A fringe may reach beyond the text. It equals nothing, and so counts as its own first.
     cut_out = rf"""transform(chunks, c -> struct(c.first, c.last,
         IF(c.last < size(lines), array_join({_part_of("lines")}, '\n'), NULL) AS content))"""
@@ -169,14 +167,20 @@ def without_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking(
 
 
 def _shortened(documents: DataFrame, chunking: Chunking) -> DataFrame:
+    """All documents meet the suspects in one join. Only the suspects go through another."""
+    suspects = _suspects(documents, chunking)
+    rows = planned_once(suspects.join_to(boxed(documents, *document_key()), DOCUMENT_KEY, "left"))
+    clean, suspect = rows.where("chunks IS NULL"), rows.where("chunks IS NOT NULL")
+    texts = suspect.select(*DOCUMENT_KEY, "chunks", "document.doc_id", "document.text")
     kept = "transform(array_except(sequence(0, size(lines) - 1), repeated), i -> lines[i])"
     rest = let("lines", r"split(document.text, '\n')", rf"array_join({kept}, '\n')")
     return (
-        Lookup.store(repeated_lines(documents, chunking))
-        .join_to(boxed(documents, *document_key()), DOCUMENT_KEY, "left")
+        Lookup.store(_repeated_lines(texts, suspects))
+        .join_to(suspect.drop("chunks"), DOCUMENT_KEY, "left")
         .selectExpr(
             "document",
             f"IF(repeated IS NULL, document.text, {rest}) AS text",
             "bigint(zeroifnull(array_size(repeated))) AS n_removed",
         )
+        .union(clean.selectExpr("document", "document.text", "0L"))
     )
