@@ -4,6 +4,7 @@ A rolling hash runs over the hashes of a text's lines. Where it is the lowest of
 neighbouring values there is a boundary, so that boundaries depend on nearby lines alone and stay in
 place when text is inserted elsewhere. A chunk runs from one boundary to the next, and includes the
 lines that fix the two. Any passage of ``2 * reach + window - 1`` lines thus holds a whole chunk.
+Passages of fewer but longer lines are bounded by their count of words, which no shift moves either.
 
 Only chunk hashes are shuffled at first. Chunks whose hash recurs are then compared byte by byte,
 and all but the first of equal ones are removed. No Python runs on the executors.
@@ -20,14 +21,15 @@ from ligandry.operators.skew import Lookup
 from ligandry.session import materialize, planned_once
 
 _LINES = r"split(text, '\n')"
+_LOW_HALF = 2**32 - 1
 
 
 @dataclass(frozen=True)
 class Chunking:
     """``window`` lines go into each rolling hash, and boundaries lie at most ``reach`` apart.
 
-    A line of more than ``paragraph_words`` words is a paragraph that was not wrapped, and counts
-    as a chunk too. Other lines are never removed on their own.
+    Lines that are too few to be sure of two boundaries, but have more than ``paragraph_words``
+    words, count as a chunk too. Only such a long line is ever removed on its own.
     """
 
     window: int = 2
@@ -53,17 +55,32 @@ class Chunking:
         with_ends = f"concat(array(0), {lowest}, array(greatest(size(rolling) - 1, 0)))"
         return let("rolling", rolling, f"array_distinct({with_ends})")
 
+    def paragraphs(self) -> str:
+        """From each of the ``lines`` onwards and backwards, the shortest run with enough words."""
+
+        def shortest(step: int) -> str:
+            cases, n_words = [], "0"
+            for k in range(2 * self.reach + self.window - 2):
+                n_words += f" + get(sizes, i + {step * k})"
+                first, last = sorted([0, step * k])
+                run = f"struct(i + {first} AS first, i + {last} AS last)"
+                cases.append(f"WHEN {n_words} > {self.paragraph_words} THEN {run}")
+            return f"transform(sizes, (n, i) -> CASE {' '.join(cases)} END)"
+
+        sizes = r"transform(lines, line -> regexp_count(line, '\\S++'))"
+        return let("sizes", sizes, f"array_compact(concat({shortest(1)}, {shortest(-1)}))")
+
     def chunks(self) -> str:
         """The ``first`` and ``last`` line of each chunk, given ``lines`` and their ``hashes``."""
         last = f"least(get(cuts, k + 1) + {self.window}, size(lines)) - 1"
         between = f"""transform(slice(cuts, 1, greatest(size(cuts) - 1, 1)),
             (cut, k) -> struct(cut AS first, {last} AS last))"""
-        is_paragraph = f"""substring_index(line, ' ', {self.paragraph_words}) != line
-            AND line RLIKE '^(?:\\\\s*+\\\\S++){{{self.paragraph_words + 1}}}'"""
-        paragraphs = f"""transform(lines,
-            (line, i) -> IF({is_paragraph}, struct(i AS first, i AS last), NULL))"""
         multi_line = f"filter({let('cuts', self.boundaries(), between)}, c -> c.first < c.last)"
-        return f"concat({multi_line}, array_compact({paragraphs}))"
+        # Spark finds equal numbers by hashing, but would compare all pairs of structs.
+        packed = f"""transform(concat({multi_line}, {self.paragraphs()}),
+            c -> shiftleft(bigint(c.first), 32) + c.last)"""
+        return f"""transform(array_distinct({packed}),
+            c -> struct(int(shiftright(c, 32)) AS first, int(c & {_LOW_HALF}) AS last))"""
 
 
 def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -94,7 +111,7 @@ def _with_fringes(chunking: Chunking) -> str:
         return f"flatten(transform(chunks, c -> sequence(c.holders + {low}, c.holders + {high})))"
 
     def pairs(lines: str, shift: int) -> str:
-        first = f"int(line & {2**32 - 1}) + {shift}"
+        first = f"int(line & {_LOW_HALF}) + {shift}"
         outside = f"array_except({lines}, {tagged('c.first', 'c.last')})"
         return f"transform({outside}, line -> struct({first} AS first, {first} + 1 AS last))"
 

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,20 @@ def test_a_long_enough_passage_goes_whole_wherever_it_stands(spark, chunking):
     assert shortened(spark, texts, chunking) == expected
 
 
+def test_a_passage_of_over_fifty_words_goes_whole_however_it_is_wrapped(spark):
+    dice, texts, expected = random.Random(4), [], []
+    for n in range(120):
+        words = [f"word{n}x{i}" for i in range(dice.choice([51, 52, 70, 130]))]
+        ends = sorted(dice.sample(range(1, len(words)), n % 6))
+        passage = [" ".join(words[a:b]) for a, b in pairwise([0, *ends, len(words)])]
+        for copy in range(3):
+            before = lines(f"before {n} {copy}", dice.randrange(4))
+            after = lines(f"after {n} {copy}", dice.randrange(not before, 4))
+            texts.append(before + passage + after)
+            expected.append(before + after if copy else texts[-1])
+    assert shortened(spark, texts) == expected
+
+
 def test_single_lines_and_blank_lines_stay_but_a_repeated_paragraph_goes(spark):
     paragraph, shorter = prose(1, 51), prose(2, 50)
     texts = [[own, "Home", own, *[""] * 8, own, paragraph, own, shorter] for own in "abc"]
