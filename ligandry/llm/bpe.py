@@ -2,7 +2,7 @@
 
 Texts are split into pre-tokens by a pattern. The distinct pre-tokens of a batch are merged together
 by the rank queue, and the results are copied to their places. The ids are those of the tiktoken
-library; only letters newer than that library's Unicode tables can be split otherwise.
+library.
 """
 
 import base64
@@ -27,6 +27,18 @@ from ligandry.session import supply_workers
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# Letters, then numbers, that were assigned after Unicode 16. The regex module knows them, while
+# tiktoken's patterns see them as unassigned.
+_NEWER_CODES = """0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1
+    AB6C-AB6D 107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DF1 16EA0-16EB8
+    16EBB-16ED3 16FF2-16FF3 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+    1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2
+    1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479
+    3D000-3FC3F
+    11DE0-11DE9 1246F 12475-1247F 12550-12686 16FF4-16FF6"""
+_NEWER = "[" + regex.sub(r"(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODES) + "]"
+_NEVER_ASSIGNED = "\uffff"
+
 _SLICE_BYTES = 8 << 20
 _SLICE_IDS = 1 << 18
 
@@ -49,6 +61,10 @@ class Vocabulary:
             entries = [line.split() for line in file if line.strip()]
         return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
 
+    @cached_property
+    def _splitter(self) -> regex.Pattern:
+        return regex.compile(self.pattern)
+
     @cached_property
     def _pairs(self) -> PairRanks:
         return PairRanks(self.ranks)
@@ -59,13 +75,19 @@ class Vocabulary:
         return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
-        split = regex.compile(self.pattern).findall
-        per_text = [pa.array(split(text.as_py()), pa.string()) for text in texts]
+        has_newer = pc.match_substring_regex(texts, _NEWER).to_pylist()
+        per_text = [self._split(text.as_py(), newer) for text, newer in zip(texts, has_newer)]
         pieces = pa.chunked_array(per_text, pa.string()).combine_chunks().dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary.cast(pa.binary())).take(pieces.indices)
         first_pieces = np.cumsum([0, *map(len, per_text)])
         return pa.ListArray.from_arrays(ids.offsets.take(first_pieces), ids.values)
 
+    def _split(self, text: str, has_newer: bool) -> pa.StringArray:
+        if not has_newer:
+            return pa.array(self._splitter.findall(text), pa.string())
+        matches = self._splitter.finditer(regex.sub(_NEWER, _NEVER_ASSIGNED, text))
+        return pa.array([text[slice(*match.span())] for match in matches], pa.string())
+
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         """A piece that is a token stays whole. The others start as bytes and are merged."""
         whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()

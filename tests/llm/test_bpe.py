@@ -1,6 +1,7 @@
 import hashlib
 import random
 import struct
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +43,17 @@ def test_odd_rows_and_very_long_pre_tokens_round_trip(spark, vocabulary):
     assert documents_of(spark, []).select(tokenizer.encode(F.col("text"))).collect() == []
 
 
+@pytest.mark.parametrize("neighbour", ["a", "1", "!", "\n"])
+def test_every_character_is_split_as_by_the_library(neighbour):
+    """Each byte merges with the neighbour before it, unless a pre-token ends between them."""
+    ranks = {bytes([code]): code for code in range(256)}
+    vocabulary = Vocabulary(ranks | {neighbour.encode() + b: 256 + n for b, n in ranks.items()})
+    codes = [*range(0xD800), *range(0xE000, 0x40000), *range(0xE0000, 0xE1000)]
+    texts = ["".join(neighbour + chr(code) for code in block) for block in batched(codes, 128)]
+    encoded = vocabulary.encode(pa.array(texts)).to_pylist()
+    assert encoded == list(map(library_encoder(vocabulary), texts))
+
+
 def test_decoding_null_and_unknown_ids(vocabulary):
     assert vocabulary.decode(pa.array([None, []], pa.list_(pa.int32()))).to_pylist() == [b"", b""]
     with pytest.raises(IndexError):
