@@ -76,11 +76,17 @@ class Chunking:
         between = f"""transform(slice(cuts, 1, greatest(size(cuts) - 1, 1)),
             (cut, k) -> struct(cut AS first, {last} AS last))"""
         multi_line = f"filter({let('cuts', self.boundaries(), between)}, c -> c.first < c.last)"
-        # Spark finds equal numbers by hashing, but would compare all pairs of structs.
-        packed = f"""transform(concat({multi_line}, {self.paragraphs()}),
-            c -> shiftleft(bigint(c.first), 32) + c.last)"""
-        return f"""transform(array_distinct({packed}),
-            c -> struct(int(shiftright(c, 32)) AS first, int(c & {_LOW_HALF}) AS last))"""
+        return _unpacked(_packed(f"concat({multi_line}, {self.paragraphs()})"))
+
+
+def _packed(chunks: str) -> str:
+    """Each distinct chunk as one number, which is smaller than a struct and faster to compare."""
+    return f"array_distinct(transform({chunks}, c -> shiftleft(bigint(c.first), 32) + c.last))"
+
+
+def _unpacked(chunks: str) -> str:
+    return f"""transform({chunks},
+        c -> struct(int(shiftright(c, 32)) AS first, int(c & {_LOW_HALF}) AS last))"""
 
 
 def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -122,7 +128,7 @@ def _with_fringes(chunking: Chunking) -> str:
 
 
 def _suspects(documents: DataFrame, chunking: Chunking) -> Lookup:
-    """Per document that has any, the ``chunks`` whose bytes are worth comparing."""
+    """Per document that has any, the packed ``chunks`` whose bytes are worth comparing."""
     chunks = materialize(line_chunks(documents, chunking))
     holders = "shiftleft(xxhash64(count(*), bit_xor(id_key), bit_xor(text_key)), 32) AS holders"
     recurring = chunks.groupBy("chunk_hash").agg(F.expr("count(*) AS n"), F.expr(holders))
@@ -131,14 +137,14 @@ def _suspects(documents: DataFrame, chunking: Chunking) -> Lookup:
         .join_to(chunks, ["chunk_hash"], salt_by="id_key, text_key, first")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.expr("collect_set(struct(first, last, holders)) AS chunks"))
-        .withColumn("chunks", F.expr(_with_fringes(chunking)))
+        .withColumn("chunks", F.expr(_packed(_with_fringes(chunking))))
     )
 
 
 def _repeated_lines(texts: DataFrame, suspects: Lookup) -> DataFrame:
     """Per document key, the numbers of the lines that lie in a ``repeated`` chunk, from 0."""
     # A fringe may reach beyond the text. It equals nothing, and so counts as its own first.
-    cut_out = rf"""transform(chunks, c -> struct(c.first, c.last,
+    cut_out = rf"""transform({_unpacked("chunks")}, c -> struct(c.first, c.last,
         IF(c.last < size(lines), array_join({_part_of("lines")}, '\n'), NULL) AS content))"""
     order = "struct(doc_id IS NULL AS unnamed, doc_id, id_key, text_key, first, last)"
     firsts = (
@@ -148,7 +154,7 @@ def _repeated_lines(texts: DataFrame, suspects: Lookup) -> DataFrame:
         .select("earliest.*")
     )
     return (
-        suspects.rows.selectExpr(*DOCUMENT_KEY, "inline(chunks)")
+        suspects.rows.selectExpr(*DOCUMENT_KEY, f"inline({_unpacked('chunks')})")
         .join(firsts, [*DOCUMENT_KEY, "first", "last"], "anti")
         .groupBy(*DOCUMENT_KEY)
         .agg(F.expr("array_distinct(flatten(collect_list(sequence(first, last)))) AS repeated"))
