@@ -112,7 +112,8 @@ def save_model(spark: SparkSession, model: ActivityModel | None, folder: str) ->
     storage.write_json(spark, f"{folder}/model.json", {})
 
     def save_grove(number: int) -> None:
-        model.groves[number].write().overwrite().save(_grove_folder(folder, number))
+        storage.set_aside(spark, _grove_folder(folder, number))
+        model.groves[number].save(_grove_folder(folder, number))
 
     if model is not None:
         side_by_side(spark, save_grove, range(len(model.groves)), _MAX_GROVES)

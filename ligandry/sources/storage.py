@@ -2,6 +2,7 @@
 
 import json
 import logging
+import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -13,6 +14,9 @@ from pyspark.sql.types import StructType
 
 logger = logging.getLogger("ligandry")
 
+# Spark's readers skip a folder whose name starts with an underscore.
+REPLACED = "_replaced"
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -82,17 +86,30 @@ def read_json(spark: SparkSession, path: str) -> dict | None:
         stream.close()
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Make room for a new result. An earlier one is kept, in the folder ``REPLACED`` beside it."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    name = f"{location.getName()}-{uuid.uuid4().hex}"
+    _, kept = _locate(spark, f"{location.getParent().toString()}/{REPLACED}/{name}")
+    if not (file_system.mkdirs(kept.getParent()) and file_system.rename(location, kept)):
+        raise OSError(f"Could not move {path} to {kept.toString()}")
+    logger.info("The earlier %s is kept as %s", path, kept.toString())
+
+
 def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` in ``folder``, and return the stored table.
 
-    An earlier table of that name is replaced. Any other folder there is left alone.
+    An earlier table of that name is ``set_aside``. Any other folder there is left alone.
     """
     spark, path = rows.sparkSession, f"{folder}/{name}"
     if not exists(spark, f"{path}/_SUCCESS"):
         own = ("part-", "_", ".", *[f"{column}=" for column in partition_by])
         if foreign := [entry for entry in names_in(spark, path) if not entry.startswith(own)]:
             raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of a table")
-    rows.write.parquet(path, "overwrite", list(partition_by) or None)
+    set_aside(spark, path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 

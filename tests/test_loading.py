@@ -5,6 +5,7 @@ import json
 import logging
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from ligandry.operators.changes import StoredLibrary
@@ -14,7 +15,7 @@ from ligandry.operators.library import load_compounds
 from ligandry.plans import describing, loading
 from ligandry.sources import structure_files
 from ligandry.sources.keyed_table import KeyedTable
-from ligandry.sources.storage import small_table
+from ligandry.sources.storage import REPLACED, small_table
 from ligandry.sources.structure_files import read_sdf_files
 from ligandry.sources.tables import SCHEMAS
 from tests import odd_rows
@@ -55,6 +56,13 @@ def test_a_new_load_replaces_the_earlier_one(spark, tmp_path):
     assert json.loads((tmp_path / "load_summary.json").read_text()) == {"loaded": 1, "rejected": 0}
 
 
+def test_a_replaced_table_is_kept_beside_the_new_one(spark, tmp_path):
+    for smiles in ("C", "N", "O"):
+        load_compounds(spark, [smiles]).write(str(tmp_path))
+    earlier = [pq.read_table(path) for path in (tmp_path / REPLACED).glob("library-*")]
+    assert sorted(table["smiles"].to_pylist() for table in earlier) == [["C"], ["N"]]
+
+
 def test_a_folder_that_is_no_table_is_never_overwritten(spark, tmp_path):
     (tmp_path / "library").mkdir()
     (tmp_path / "library" / "notes.txt").write_text("keep")
