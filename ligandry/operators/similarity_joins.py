@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ligandry.functions import bitsets
 from ligandry.functions.sql import constant_array, double
-from ligandry.operators.skew import Lookup
+from ligandry.operators.skew import Lookup, salted_join
 from ligandry.session import materialize, spread, supply_workers, union_all
 
 TILE_ROWS = 4096
@@ -331,15 +331,15 @@ def _tiled(
 def _measure(
     candidates: DataFrame, probes: DataFrame, targets: DataFrame, threshold: float
 ) -> DataFrame:
-    def side(prints: DataFrame, name: str) -> DataFrame:
-        return prints.selectExpr(
-            f"compound_id AS {name}_id", f"fp_spec AS {name}_spec", f"on_bits AS {name}_bits"
+    """Fetch both fingerprints of each pair. The many pairs of a hub are dealt out by salt."""
+    pairs = stored = materialize(candidates)
+    for prints, own, other in ((targets, "target", "probe"), (probes, "probe", "target")):
+        named = prints.selectExpr(
+            f"compound_id AS {own}_id", f"fp_spec AS {own}_spec", f"on_bits AS {own}_bits"
         )
-
+        pairs = salted_join(pairs, named, [f"{own}_id"], f"{other}_id", like=stored)
     return (
-        candidates.join(side(targets, "target"), "target_id")
-        .join(side(probes, "probe"), "probe_id")
-        .where("probe_spec = target_spec")
+        pairs.where("probe_spec = target_spec")
         .transform(with_similarity, "probe_bits", "target_bits", threshold)
         .select("probe_id", "target_id", "n_shared", "similarity")
     )

@@ -1,6 +1,6 @@
 """The shapes of the physical plans, which decide how the jobs behave on large tables."""
 
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
@@ -45,7 +45,10 @@ def test_a_screen_sketches_once_and_shuffles_only_hits(spark, data_dir):
 
 
 def test_the_self_join_is_an_equi_join(spark, data_dir):
-    plan = plan_of(similarity_joins.similar_pairs(inputs.collection_prints(spark, data_dir), 0.7))
+    """The candidates are stored on the way, so the plan that made them counts too."""
+    with patch.object(similarity_joins, "materialize", wraps=similarity_joins.materialize) as store:
+        pairs = similarity_joins.similar_pairs(inputs.collection_prints(spark, data_dir), 0.7)
+    plan = plan_of(store.call_args.args[0]) + plan_of(pairs)
     assert "SortMergeJoin [tile" in plan
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "Python" not in plan
 
