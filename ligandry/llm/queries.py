@@ -1,7 +1,7 @@
 """Each corpus operator applied to a whole table with production settings.
 
-The results are one narrow row per document or page. They hold digests in place of long values, so
-that two runs, or two versions of a corpus, can be compared cheaply.
+The results are one narrow row per document, page, vector or word. They hold digests in place of
+long values, so that two runs, or two versions of a corpus, can be compared cheaply.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ligandry.llm import (
     bpe,
     decontamination,
+    embedding_dedup,
     line_dedup,
     personal_data,
     quality_classifier,
@@ -19,10 +20,13 @@ from ligandry.llm import (
     secret_scan,
     simhash,
     spans,
+    spelling_variants,
+    token_alignment,
     toxicity,
     warc,
 )
 from ligandry.llm.labelled import is_held_out
+from ligandry.llm.subword_models import read_model
 from ligandry.llm.tables import read_corpus, read_table
 from ligandry.session import output_folder
 
@@ -135,3 +139,32 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", is_held_out().alias("held_out"), "score", F.expr("int(score >= 0.5) AS predicted")
     )
+
+
+def tokenizer_alignment(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    a: str = "byte_bpe_50k.json",
+    b: str = "piece_bpe_32k.model",
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its links are."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    aligner = token_alignment.Aligner(read_model(a, tokenizer_dir), read_model(b, tokenizer_dir))
+    documents = read_table(spark, data_dir, "documents")
+    aligned = token_alignment.align_corpus(documents, aligner, digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95 or more, and the lowest id that they reach."""
+    return embedding_dedup.near_duplicates(read_table(spark, data_dir, "embeddings"))
+
+
+def spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each long word of the corpus, with the far commoner spelling that it is a variant of."""
+    occurrences = spelling_variants.word_occurrences(read_corpus(spark, data_dir))
+    return spelling_variants.variant_groups(occurrences)

@@ -19,6 +19,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     - ``labels``: doc_id, quality (0 or 1), toxic (0 or 1)
     - ``benchmark``: item_id, text
     - ``pages``: page_id, url, html
+    - ``embeddings``: vec_id, embedding
     """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
