@@ -8,8 +8,12 @@ from ligandry.functions.sql import lets
 _SPACE = r"[ \t\r\n]"
 _BRACKET_ATOM = r"\[\d{0,3}[A-Za-z][a-z]?@{0,2}(?:H\d?)?(?:\+\+|--|[+-]\d{0,2})?(?::\d+)?\]"
 _ATOM = rf"(?:Cl|Br|[BCNOPSFIbcnops]|{_BRACKET_ATOM})"
-_LABEL = r"(?:\d|%\d\d|%\([1-9]\d{2,5}\))"
-_SMILES = rf"{_ATOM}(?:\(?[-=#/\\.]?{_ATOM}|[-=#/\\]?{_LABEL}|\))*+"
+_LABEL = r"\d|%\d\d"
+_LONG_LABEL = r"%\([1-9]\d{2,5}\)"
+
+# Three header lines of free text, and then all lines up to the one that ends the structure.
+_STRUCTURE_BLOCK = r"\A(?:[^\n]*+\n){3}(?:(?!M  END)[^\n]*+\n)*+M  END[^\n]*+\n?"
+_DATA_FIELD = r"(?md)^>[^\n]*+(?:\n[^\n]++)*+"
 
 # Formal charges of the V2000 charge codes 0 to 7. Code 4 marks a radical.
 _CODED_CHARGES = "array(0, 3, 2, 1, 0, -1, -2, -3)"
@@ -19,9 +23,26 @@ def is_blank(text: str) -> str:
     return rf"coalesce({text}, '') RLIKE r'^{_SPACE}*+\z'"
 
 
-def smiles_word(text: str) -> str:
-    """The first word of the text if its tokens are in SMILES order, or else ''."""
-    return rf"coalesce(regexp_extract({text}, r'^{_SPACE}*+({_SMILES})(?:{_SPACE}|\z)', 1), '')"
+def smiles_word(text: str, long_labels: bool = False) -> str:
+    """The first word of the text if its tokens are in SMILES order, or else ''.
+
+    ``long_labels`` also admits ring labels such as ``%(100)``, which are no standard SMILES.
+    """
+    label = f"{_LABEL}|{_LONG_LABEL}" if long_labels else _LABEL
+    smiles = rf"{_ATOM}(?:\(?[-=#/\\.]?{_ATOM}|[-=#/\\]?(?:{label})|\))*+"
+    return rf"coalesce(regexp_extract({text}, r'^{_SPACE}*+({smiles})(?:{_SPACE}|\z)', 1), '')"
+
+
+def bonded_parts(one: str, other: str) -> str:
+    """The SMILES of two canonical parts, with a single bond in place of the ``*`` of each.
+
+    The bond is written with the ring label 0, which canonical spellings never use.
+    """
+
+    def labelled(part: str) -> str:
+        return rf"regexp_replace({part}, r'^\*({_ATOM})|\(\*\)|\*', '$1-0')"
+
+    return f"concat({labelled(one)}, '.', {labelled(other)})"
 
 
 def line_field(line: str, index: int) -> str:
@@ -33,6 +54,24 @@ def record_title(record: str) -> str:
     return rf"regexp_replace(substring_index({record}, '\n', 1), r'\r\z', '')"
 
 
+def without_data_fields(record: str) -> str:
+    """A record up to the end of its structure; all of it if that end is missing."""
+    return f"coalesce(regexp_substr({record}, r'{_STRUCTURE_BLOCK}'), {record})"
+
+
+def data_fields(record: str) -> str:
+    """The ``name`` and ``value`` of each data field after a record's structure, in order.
+
+    A line that starts with ``>`` opens a field and names it in angle brackets; without them the
+    name is null. The value is the following lines up to an empty one, joined by LF.
+    """
+    after = rf"replace(regexp_replace({record}, r'{_STRUCTURE_BLOCK}', ''), '\r\n', '\n')"
+    name = r"get(regexp_extract_all(field, r'\A[^<\n]*+<([^>\n]*+)>', 1), 0)"
+    value = r"coalesce(get(split(field, '\n', 2), 1), '')"
+    return f"""transform(regexp_extract_all({after}, r'{_DATA_FIELD}', 0),
+        field -> named_struct('name', {name}, 'value', {value}))"""
+
+
 def connection_table(record: str) -> Column:
     """The atom and bond blocks of a V2000 record as a struct of parallel arrays.
 

@@ -4,9 +4,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ligandry.functions.descriptors import DESCRIPTORS
@@ -47,13 +50,30 @@ class Features:
             raise ValueError(f"Fold the fingerprints to at most {MAX_BIT_FEATURES} bits in all")
         return cls([f"{spec}:{bit}" for spec, bit in sorted(found)], are_bits=True)
 
+    def values(self) -> Column:
+        """A row's descriptors in order, or the names of its bits."""
+        if self.are_bits:
+            return F.expr("transform(on_bits, bit -> concat(fp_spec, ':', bit))")
+        return F.expr(filled_values(self.names))
+
     def assemble(self, rows: DataFrame) -> DataFrame:
         """Add the column ``feature_vector``."""
         if not self.are_bits:
-            return rows.withColumn(VECTOR, array_to_vector(F.expr(filled_values(self.names))))
-        names = F.expr("transform(on_bits, bit -> concat(fp_spec, ':', bit))")
-        return self._bit_encoder.transform(rows.withColumn("bit_names", names)).drop("bit_names")
+            return rows.withColumn(VECTOR, array_to_vector(self.values()))
+        named = rows.withColumn("bit_names", self.values())
+        return self._bit_encoder.transform(named).drop("bit_names")
 
     @cached_property
     def _bit_encoder(self) -> CountVectorizerModel:
         return CountVectorizerModel.from_vocabulary(self.names, "bit_names", VECTOR, binary=True)
+
+
+def value_matrix(values: pa.ListArray, names: Sequence[str]) -> np.ndarray:
+    """A batch of ``Features.values`` with one column per name. Unknown bits are left out."""
+    if pa.types.is_floating(values.type.value_type):
+        return values.flatten().to_numpy().reshape(len(values), len(names))
+    bits = values.flatten()
+    columns = pc.index_in(bits, pa.array(names, bits.type)).fill_null(len(names))
+    matrix = np.zeros((len(values), len(names) + 1), np.uint8)
+    matrix[np.arange(len(values)).repeat(values.value_lengths().fill_null(0)), columns] = 1
+    return matrix

@@ -1,27 +1,43 @@
-"""The activity model: a random regression forest, with the features that it was fitted on."""
+"""The activity model: a random regression forest, kept as a table of nodes and not in memory.
+
+MLlib builds its trees on Spark's driver, and deep trees have about one node per training row. So
+the forest is grown in groves of a few trees, each of which is written out and released as soon as
+it is finished. Everything else works from the stored nodes.
+"""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ligandry.functions.sql import double
+from ligandry.models import node_table
 from ligandry.models.features import VECTOR, Features
+from ligandry.models.node_table import WALK, NodeTable
 from ligandry.models.splits import SEED
+from ligandry.session import materialize, output_folder
 from ligandry.sources import storage
 
 MIN_ROWS = 5
 TOP_FEATURES = 5
 
-_PARALLEL_FITS = 3
-_MAX_GROVES = 8
-_LEAVES_PER_GROVE = 50_000
-_STATISTICS_MB = 256
+# Groves grow side by side as long as they cannot have more nodes than this between them.
+MAX_GROWING_NODES = 1_000_000
+
+_MAX_GROWING_GROVES = 10
+_ROWS_PER_PARTITION = 250_000
+# MLlib adds each partition's number to the seed, so the seeds of the groves lie far apart.
+_SEED_STRIDE = 1 << 32
+
+# The columns of MLlib's saved forests that the node table is made from.
+_SAVED_GROVES = """treeID int, nodeData struct<id int, prediction double,
+    impurityStats array<double>, gain double, leftChild int, rightChild int,
+    split struct<featureIndex int, leftCategoriesOrThreshold array<double>>>"""
 _IMPORTANCE_SCHEMA = """feature string, feature_no int, importance double, importance_rank int,
     top_five boolean"""
 
@@ -30,9 +46,13 @@ class NoModelError(ValueError):
     """Predictions were asked for, but no model has been trained."""
 
 
+class IncompleteModelError(NoModelError):
+    """A model's table of nodes is missing, or is not the one that was saved."""
+
+
 @dataclass(frozen=True)
 class ForestSettings:
-    """Trees grow as deep as MLlib allows. It keeps all their nodes in memory, so depth is dear."""
+    """Trees grow as deep as MLlib allows. The groves and their seeds follow from these alone."""
 
     n_trees: int = 100
     max_depth: int = 30
@@ -40,27 +60,77 @@ class ForestSettings:
     max_bins: int = 32
     features_per_split: str = "all"
     seed: int = SEED
+    trees_per_grove: int = 5
+
+    @property
+    def n_groves(self) -> int:
+        return math.ceil(self.n_trees / self.trees_per_grove)
+
+    def grove(self, number: int) -> RandomForestRegressor:
+        return RandomForestRegressor(
+            featuresCol=VECTOR,
+            labelCol="activity",
+            numTrees=min(self.trees_per_grove, self.n_trees - number * self.trees_per_grove),
+            maxDepth=self.max_depth,
+            minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.max_bins,
+            featureSubsetStrategy=self.features_per_split,
+            seed=self.seed + number * _SEED_STRIDE,
+            maxMemoryInMB=64,
+            cacheNodeIds=True,  # otherwise every pass sends the growing trees to every task
+        )
+
+    def groves_at_once(self, n_rows: int) -> int:
+        """How many may grow side by side. This changes the time taken, and never the trees."""
+        n_leaves = min(math.ceil(n_rows / self.min_leaf_rows), 2**self.max_depth)
+        n_fitting = MAX_GROWING_NODES // (2 * n_leaves * self.trees_per_grove)
+        return max(min(n_fitting, _MAX_GROWING_GROVES), 1)
 
 
 @dataclass(frozen=True)
 class ActivityModel:
-    """The forest's trees, in one or more ``groves`` that were grown side by side."""
+    """A forest's nodes, and the features that it was fitted on. A missing value counts as 0."""
 
-    groves: Sequence[RandomForestRegressionModel]
+    nodes: NodeTable
     features: Features
     settings: ForestSettings
     label_range: Sequence[float]
+    saved_in: str | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add a ``prediction`` to every row. A missing descriptor counts as 0."""
-        low, high = map(double, self.label_range)
-        scored, weights = self.features.assemble(rows), {}
-        for grove in self.groves:
-            scored, weights[grove.getPredictionCol()] = grove.transform(scored), grove.getNumTrees
-        total = " + ".join(f"{name} * {n_trees}" for name, n_trees in weights.items())
+        """Add a ``prediction`` to every row: the mean of the leaves that it reaches."""
+        return self._with_prediction(self.nodes.walk(rows, self.features)).drop(WALK)
+
+    def explain(self, rows: DataFrame, key: str) -> DataFrame:
+        """Per ``key`` and ``feature``, its ``feature_value`` and ``contribution`` (Saabas 2014).
+
+        On the way from root to leaf, each step's change of value is credited to the feature that
+        was tested. The ``prediction`` is thus the roots' ``baseline`` plus all contributions.
+        """
+        if self.features.are_bits:
+            raise ValueError("Only a model on descriptors can be explained")
+        n_trees = self.settings.n_trees
+        roots = self.nodes.rows.where("node_id = 0").select("node_value").collect()
+        per_feature = F.arrays_zip(
+            F.lit(list(self.features.names)).alias("feature"),
+            self.features.values().alias("feature_value"),
+            F.col(f"{WALK}.credits").alias("credit"),
+        )
+        return (
+            self._with_prediction(self.nodes.walk(rows, self.features, explains=True))
+            .select(key, "prediction", F.inline(per_feature))
+            .selectExpr(
+                *[key, "feature", "feature_value", f"credit / {n_trees} AS contribution"],
+                f"{double(math.fsum(root.node_value for root in roots) / n_trees)} AS baseline",
+                "prediction",
+            )
+        )
+
+    def _with_prediction(self, walked: DataFrame) -> DataFrame:
         # A mean of leaf means can leave the range of the labels by a rounding error.
-        bounded = F.expr(f"greatest({low}, least({high}, ({total}) / {self.settings.n_trees}))")
-        return scored.withColumn("prediction", bounded).drop(VECTOR, *weights)
+        low, high = map(double, self.label_range)
+        bounded = f"greatest({low}, least({high}, {WALK}.total / {self.settings.n_trees}))"
+        return walked.withColumn("prediction", F.expr(bounded))
 
 
 def fit_model(
@@ -70,81 +140,91 @@ def fit_model(
     settings: ForestSettings = ForestSettings(),
 ) -> ActivityModel:
     """Fit a forest to ``activity``. The same rows give the same forest, however they are stored."""
+    spark = rows.sparkSession
     n_rows, *label_range = rows.selectExpr("count(*)", "min(activity)", "max(activity)").first()
-    # Every partition sends statistics for every node, so more partitions do not speed deep trees
-    # up, where growing several groves at once does. MLlib seeds its draws per partition, so the
-    # layout must follow from the rows alone.
-    n_leaves = settings.n_trees * min(n_rows / settings.min_leaf_rows, 2**settings.max_depth)
-    n_groves = min(math.ceil(n_leaves / _LEAVES_PER_GROVE), settings.n_trees, _MAX_GROVES)
-    n_partitions = math.ceil(max(math.sqrt(n_rows) / 32 / n_groves, n_rows / 1_000_000))
-    laid_out = features.assemble(rows.repartition(n_partitions, key).sortWithinPartitions(key))
-
-    def grow(number: int) -> RandomForestRegressionModel:
-        return RandomForestRegressor(
-            featuresCol=VECTOR,
-            labelCol="activity",
-            predictionCol=f"grove_mean_{number}",
-            numTrees=len(range(number, settings.n_trees, n_groves)),
-            maxDepth=settings.max_depth,
-            minInstancesPerNode=settings.min_leaf_rows,
-            maxBins=settings.max_bins,
-            featureSubsetStrategy=settings.features_per_split,
-            seed=settings.seed + number * (n_partitions + 1),  # MLlib adds the partition's number
-            maxMemoryInMB=_STATISTICS_MB // n_groves,
-            cacheNodeIds=True,  # otherwise every pass sends the growing trees to every task
-        ).fit(laid_out)
-
-    groves = side_by_side(rows.sparkSession, grow, range(n_groves), n_groves)
-    return ActivityModel(groves, features, settings, label_range)
+    # MLlib draws in the order of each partition, so that order must follow from the rows alone.
+    dealt = rows.repartition(math.ceil(n_rows / _ROWS_PER_PARTITION), key).sortWithinPartitions(key)
+    examples = materialize(features.assemble(dealt).select(VECTOR, "activity"))
+    folder = output_folder(spark, None, "groves")
+
+    def grow(number: int) -> None:
+        settings.grove(number).fit(examples).save(f"{folder}/{number}")
+
+    with ThreadPoolExecutor(settings.groves_at_once(n_rows)) as pool:
+        list(pool.map(inheritable_thread_target(spark)(grow), range(settings.n_groves)))
+    nodes = _grown_nodes(spark, folder, features, settings)
+    return ActivityModel(NodeTable(nodes, _tree_sizes(nodes)), features, settings, label_range)
+
+
+def _grown_nodes(
+    spark: SparkSession, folder: str, features: Features, settings: ForestSettings
+) -> DataFrame:
+    def of_split(value: str, name: str) -> str:
+        return f"IF(leftChild >= 0, {value}, NULL) AS {name}"
+
+    saved = spark.read.schema(_SAVED_GROVES).parquet(f"{folder}/*/data")
+    grove = F.expr("int(element_at(split(_metadata.file_path, '/'), -3)) AS grove")
+    names = F.split(F.lit("\n".join(features.names)), "\n").alias("names")
+    return saved.select(grove, "treeID", "nodeData.*", names).selectExpr(
+        f"grove * {settings.trees_per_grove} + treeID + 1 AS tree_no",
+        "bigint(id) AS node_id",
+        of_split("names[split.featureIndex]", "feature"),
+        of_split("split.leftCategoriesOrThreshold[0]", "threshold"),
+        of_split("bigint(leftChild)", "left_id"),
+        of_split("bigint(rightChild)", "right_id"),
+        "bigint(impurityStats[0]) AS n_draws",
+        "prediction AS node_value",
+        of_split("split.featureIndex + 1", "feature_no"),
+        of_split("gain * impurityStats[0]", "error_removed"),
+    )
 
 
-def side_by_side(
-    spark: SparkSession, work: Callable, items: Sequence, n_at_once: int = _PARALLEL_FITS
-) -> list:
-    """Run a few fits at once, so that the cluster stays busy between the passes of each."""
-    with ThreadPoolExecutor(n_at_once) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
-        return [run.result() for run in runs]
+def _tree_sizes(nodes: DataFrame) -> list[int]:
+    return [n_nodes for _, n_nodes in sorted(nodes.groupBy("tree_no").count().collect())]
 
 
 def save_model(spark: SparkSession, model: ActivityModel | None, folder: str) -> None:
-    """Store a model in ``folder``. None records that there is no model, whatever was there."""
-    storage.write_json(spark, f"{folder}/model.json", {})
-
-    def save_grove(number: int) -> None:
-        storage.set_aside(spark, _grove_folder(folder, number))
-        model.groves[number].save(_grove_folder(folder, number))
+    """Store the table ``nodes``, and last ``model.json`` with the feature order and settings.
 
+    None records that there is no model, whatever was in the folder.
+    """
+    if model is not None and model.saved_in == storage.qualified(spark, folder):
+        return
+    storage.write_json(spark, f"{folder}/model.json", {})
     if model is not None:
-        side_by_side(spark, save_grove, range(len(model.groves)), _MAX_GROVES)
+        storage.write_table(model.nodes.rows, folder, "nodes")
         description = {
-            "n_groves": len(model.groves),
             "features": asdict(model.features),
             "settings": asdict(model.settings),
             "label_range": model.label_range,
+            "tree_sizes": model.nodes.tree_sizes,
         }
         storage.write_json(spark, f"{folder}/model.json", description)
 
 
-def _grove_folder(folder: str, number: int) -> str:
-    return f"{folder}/forest{number or ''}"
-
-
 def has_model(spark: SparkSession, folder: str) -> bool:
     return bool(storage.read_json(spark, f"{folder}/model.json"))
 
 
-def load_model(spark: SparkSession, folder: str) -> ActivityModel:
+def load_model(
+    spark: SparkSession, folder: str, block_bytes: int = node_table.BLOCK_BYTES
+) -> ActivityModel:
+    """Check a saved model's table, from which it will score in blocks of ``block_bytes``."""
     if not (description := storage.read_json(spark, f"{folder}/model.json")):
         raise NoModelError(
             f"No trained model in {folder}; training needs at least {MIN_ROWS} labelled compounds"
         )
-    stored = [_grove_folder(folder, number) for number in range(description.get("n_groves", 1))]
+    if not storage.exists(spark, f"{folder}/nodes"):
+        raise IncompleteModelError(f"The model in {folder} lacks its table of nodes")
+    nodes = spark.read.schema(node_table.SCHEMA).parquet(f"{folder}/nodes")
+    if (tree_sizes := _tree_sizes(nodes)) != description["tree_sizes"]:
+        raise IncompleteModelError(f"The nodes in {folder} are not those that were saved")
     return ActivityModel(
-        side_by_side(spark, RandomForestRegressionModel.load, stored, _MAX_GROVES),
+        NodeTable(nodes, tree_sizes, block_bytes),
         Features(**description["features"]),
         ForestSettings(**description["settings"]),
         description["label_range"],
+        storage.qualified(spark, folder),
     )
 
 
@@ -152,8 +232,10 @@ def importances(spark: SparkSession, model: ActivityModel | None) -> DataFrame:
     """Each feature's share of the error removed by splits, ranked; no rows without a model."""
     rows = []
     if model is not None:
-        total = sum(g.featureImportances.toArray() * g.getNumTrees for g in model.groves)
-        shares = (total / (total.sum() or 1)).tolist()
-        for rank, i in enumerate(sorted(range(len(shares)), key=lambda i: -shares[i]), 1):
-            rows.append((model.features.names[i], i + 1, shares[i], rank, rank <= TOP_FEATURES))
+        splits = model.nodes.rows.where("error_removed > 0")
+        removed = dict(splits.groupBy("feature_no").sum("error_removed").collect())
+        names, total = dict(enumerate(model.features.names, 1)), math.fsum(removed.values()) or 1
+        for rank, number in enumerate(sorted(names, key=lambda n: -removed.get(n, 0)), 1):
+            share = removed.get(number, 0) / total
+            rows.append((names[number], number, share, rank, rank <= TOP_FEATURES))
     return storage.small_table(spark, rows, _IMPORTANCE_SCHEMA).coalesce(1)

@@ -108,7 +108,7 @@ def cross_validate(
         model = fit_model(folds.where(f"fold_no != {fold}"), key, settings=settings)
         return materialize(model.predict(folds.where(f"fold_no = {fold}")).select(kept))
 
-    return union_all(forest.side_by_side(rows.sparkSession, score_fold, range(1, n_folds + 1)))
+    return union_all([score_fold(fold) for fold in range(1, n_folds + 1)])
 
 
 def tune(
@@ -135,11 +135,10 @@ def tune(
         model = fit_model(_part(split, "fit"), key, settings=tried)
         return error(model, "validation"), model
 
-    # The dearest trials start first, which leaves the simplest at the end.
-    grid = list(product(sorted(depths, reverse=True), sorted(leaf_sizes)))
+    grid = list(product(sorted(depths), sorted(leaf_sizes, reverse=True)))
     choices = [replace(settings, max_depth=depth, min_leaf_rows=leaf) for depth, leaf in grid]
-    trials = forest.side_by_side(spark, attempt, choices)
-    _, winner = min(reversed(trials), key=lambda trial: trial[0])
+    trials = list(map(attempt, choices))
+    _, winner = min(trials, key=lambda trial: trial[0])
     counts, test_rmse = (sizes["fit"], sizes["validation"], sizes["test"]), error(winner, "test")
     table = [
         (*point, *counts, rmse, model is winner, test_rmse if model is winner else None)

@@ -19,7 +19,8 @@ def is_active(activity: str = "activity") -> str:
 def keyed_measurements(activities: DataFrame) -> DataFrame:
     """Each measurement once, with ``smiles`` made canonical, or null where it is invalid."""
     distinct = spread(activities.dropDuplicates(["measurement_id"]))
-    return decode_smiles(distinct, "smiles", text="smiles").drop("error")
+    as_given = distinct.withColumn("input_smiles", F.col("smiles"))
+    return decode_smiles(as_given, "smiles").drop("input_smiles", "error")
 
 
 def usable_measurements(activities: DataFrame) -> DataFrame:

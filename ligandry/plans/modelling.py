@@ -4,19 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ligandry.functions.descriptors import DESCRIPTORS
 from ligandry.functions.sql import all_present, is_present
-from ligandry.models import campaigns, features, forest, scoring, training
+from ligandry.models import campaigns, features, forest, node_table, scoring, training
 from ligandry.models.forest import ForestSettings
 from ligandry.models.splits import TEST_SHARE, Draw, held_out
+from ligandry.operators import design, matched_pairs
+from ligandry.operators.labels import attach_labels
 from ligandry.operators.scaffolds import scaffold_frequencies
 from ligandry.operators.skew import salted_join
 from ligandry.plans import inputs
-from ligandry.session import materialize, output_folder
-from ligandry.sources.storage import write_table
+from ligandry.session import materialize, output_folder, spread
+from ligandry.sources.storage import small_table, write_table
 from ligandry.sources.tables import read_spread, read_table
 
 # There are thousands of bits and most are rare, so each split tries a sample of them.
 FINGERPRINT_FOREST = ForestSettings(min_leaf_rows=5, features_per_split="sqrt")
 
+_EXPLANATION_SCHEMA = """compound_id bigint, feature string, feature_value double,
+    contribution double, baseline double, prediction double"""
+
 
 def _labelled(spark: SparkSession, data_dir: str, compounds: DataFrame, *alike: str) -> DataFrame:
     activities = read_table(spark, data_dir, "activities")
@@ -82,6 +87,32 @@ def candidate_shortlist(
     return ranked.select("candidate_id", "scaffold_id", "prediction", "shortlist_rank")
 
 
+def analogue_design(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Propose new compounds: the actives with a substituent exchanged for its best replacement.
+
+    Writes the ``replacements``, and the described and scored ``analogues``. They are scored with
+    the saved ``model``; without one, one is trained and saved first.
+    """
+    folder = output_folder(spark, output, "design")
+    compounds = materialize(inputs.compounds(spark, data_dir, "smiles", "flat_smiles"))
+    if model is None:
+        training.train(_labelled(spark, data_dir, compounds), "source_pos").write(folder)
+    saved = forest.load_model(spark, model or f"{folder}/model")
+
+    labelled = attach_labels(compounds, read_table(spark, data_dir, "activities"))
+    as_listed = labelled.join(inputs.entries(spark, data_dir), "source_pos")
+    cuts = materialize(matched_pairs.single_cuts(as_listed))
+    exchanges = matched_pairs.exchange_effects(matched_pairs.matched_pairs(cuts))
+    replacements = write_table(design.best_replacements(exchanges), folder, "replacements")
+    products = design.new_analogues(cuts, replacements, compounds)
+    described = inputs.describer(spark, data_dir).describe(spread(products), text="smiles")
+    return write_table(saved.predict(described), folder, "analogues").select(
+        "source_pos", "atom_no", "smiles", "expected_activity", "molwt", "drug_like", "prediction"
+    )
+
+
 def qsar_scaffold_holdout(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -143,6 +174,41 @@ def qsar_score_collection(
     return write_table(scored, folder, "predictions")
 
 
+def qsar_forest_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store the collection's activity model as a plain table of nodes, which any system can read.
+
+    Writes the ``model``, its ``metrics``, and the ``predictions`` that the stored table gives.
+    """
+    folder = output_folder(spark, output, "forest")
+    training.train(_usable_rows(spark, data_dir), "compound_id").write(folder)
+    nodes = small_table(spark, [], node_table.SCHEMA)
+    if forest.has_model(spark, f"{folder}/model"):
+        stored = forest.load_model(spark, f"{folder}/model")
+        scored = stored.predict(_descriptor_rows(spark, data_dir))
+        write_table(scored.select("compound_id", "prediction"), folder, "predictions")
+        nodes = stored.nodes.rows
+    return nodes.drop("feature_no", "error_removed")
+
+
+def prediction_explanations(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: str | None = None
+) -> DataFrame:
+    """Show how much each descriptor raises or lowers the prediction for each stored compound.
+
+    Explains the saved ``model``; without one, one is trained on the collection and saved first.
+    """
+    folder = output_folder(spark, output, "explanations")
+    if model is None:
+        trained = training.train(_usable_rows(spark, data_dir), "compound_id").model
+        forest.save_model(spark, trained, f"{folder}/model")
+        if trained is None:
+            return write_table(small_table(spark, [], _EXPLANATION_SCHEMA), folder, "contributions")
+    stored = forest.load_model(spark, model or f"{folder}/model")
+    compounds = read_spread(spark, data_dir, "external_descriptors")
+    explained = stored.explain(compounds.select("compound_id", *DESCRIPTORS), "compound_id")
+    return write_table(explained, folder, "contributions")
+
+
 def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the descriptors by their weight in the collection's activity model."""
     trained = training.train(_usable_rows(spark, data_dir), "compound_id")

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ligandry.functions.sql import is_present
 from ligandry.models.training import regression_metrics
 from ligandry.operators import labels, matched_pairs, scaffolds
 from ligandry.operators.decoding import valid_structures
+from ligandry.operators.lab_offsets import harmonise
 from ligandry.plans import inputs
 from ligandry.projects.steps import write_scaffold_analysis
 from ligandry.session import materialize, output_folder, spread
-from ligandry.sources.storage import write_table
+from ligandry.sources.storage import report_figures, write_table
 from ligandry.sources.tables import read_table
 
 
@@ -56,6 +58,22 @@ def lab_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.selectExpr("lab", "n_rows AS n_structures", "rmse", "r2")
 
 
+def harmonised_labels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Put the measurements of all labs on one scale, by estimating and removing each lab's offset.
+
+    Writes ``lab_offsets``, and ``labels``, which can stand in for ``activities`` in training.
+    """
+    folder = output_folder(spark, output, "harmonised")
+    keyed = materialize(labels.keyed_measurements(read_table(spark, data_dir, "activities")))
+    usable = f"smiles IS NOT NULL AND {is_present('activity')}"
+    n_used, n_rows = keyed.selectExpr(f"count_if({usable})", "count(*)").first()
+    report_figures(spark, folder, "measurement_summary", used=n_used, left_out=n_rows - n_used)
+    fitted = harmonise(keyed.where(usable))
+    write_table(fitted.labs, folder, "lab_offsets")
+    table = fitted.labels.selectExpr("*", "first_id AS measurement_id", "consensus AS activity")
+    return write_table(table, folder, "labels").select(fitted.labels.columns)
+
+
 def scaffold_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the measured activity of each scaffold series."""
     compounds = inputs.compounds(spark, data_dir, "smiles", "scaffold")
@@ -87,6 +105,7 @@ def matched_pair_effects(
     """Show how each exchange of one substituent for another changes activity, across all cores."""
     folder, entries = output_folder(spark, output, "matched_pairs"), inputs.entries(spark, data_dir)
     labelled = label_join(spark, data_dir).join(entries, "source_pos")
-    pairs = write_table(matched_pairs.matched_pairs(labelled), folder, "pairs")
+    cuts = materialize(matched_pairs.single_cuts(labelled))
+    pairs = write_table(matched_pairs.matched_pairs(cuts), folder, "pairs")
     exchanges = write_table(matched_pairs.exchange_effects(pairs), folder, "exchanges")
     return exchanges.drop("mean_change")

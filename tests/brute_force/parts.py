@@ -39,7 +39,10 @@ def parent(s: Structure) -> tuple[Structure, int, int]:
 
 
 def _cuts(s: Structure) -> list[tuple]:
-    """(size, first atom, core, substituent) of each cut, the smallest substituent first."""
+    """(size, first atom, core, substituent, and the atoms of both), the smallest substituent first.
+
+    Each list of atoms begins with the one at the cut.
+    """
 
     def marked(atoms: list[int]) -> int:
         part = s.flat.keep(atoms)
@@ -49,25 +52,58 @@ def _cuts(s: Structure) -> list[tuple]:
     for bond in s.orders.keys() - s.ring_bonds:
         small, large = sorted((reachable(s, end, bond) for end in bond), key=len)
         if s.orders[bond] == 1 and 2 * len(small) <= len(large):
-            found.append((len(small), min(small), marked(large), marked(small)))
+            found.append((len(small), min(small), marked(large), marked(small), large, small))
     return sorted(found)
 
 
-def exchanges(labels: list[dict]) -> list[tuple]:
+def _pairs(labels: list[dict]) -> tuple[list, dict, list]:
+    """The labelled one-fragment structures, their cuts, and the pairs of each exchange."""
     rows = [row for row in labels if len(fragments(row["structure"])) == 1]
     rows = sorted((r["source_pos"], r["activity"], r["structure"]) for r in rows)
     cuts, pairs = {position: _cuts(s) for position, _, s in rows}, defaultdict(list)
+    cores = {position: {cut[2] for cut in own} for position, own in cuts.items()}
     for (a, of_a, one), (b, of_b, other) in combinations(rows, 2):
-        common = [(x, y) for x in cuts[a] for y in cuts[b] if x[2] == y[2]]
-        if common and one.flat.identity != other.flat.identity:
-            x, y = common[0]
+        if cores[a] & cores[b] and one.flat.identity != other.flat.identity:
+            x, y = next((x, y) for x in cuts[a] for y in cuts[b] if x[2] == y[2])
             pairs[pair(x[3], y[3])].append((a, b, x[0], y[0], {x[3]: of_a, y[3]: of_b}))
+    return rows, cuts, list(pairs.values())
+
+
+def exchanges(labels: list[dict]) -> list[tuple]:
     return [
         (*own[0][:4], len(own), *[fmean(p[4][group] for p in own) for group in own[0][4]])
-        for own in pairs.values()
+        for own in _pairs(labels)[2]
     ]
 
 
+def _bonded(one: Structure, other: Structure) -> Structure:
+    """Join the first atoms of two structures, each of which gives up a hydrogen for it."""
+    shift, atoms = len(one.atoms), one.atoms + other.atoms
+    for end in 0, shift:
+        atoms[end] = (*atoms[end][:3], atoms[end][3] - 1)
+    moved = {pair(a + shift, b + shift): order for (a, b), order in other.orders.items()}
+    return Structure(atoms, one.orders | moved | {pair(0, shift): 1})
+
+
+def analogues(labels: list[dict], known: set) -> list[dict]:
+    """The products of giving each active its best replacements, apart from the ``known`` ones."""
+    rows, cuts, by_exchange = _pairs(labels)
+    groups = {cut[3]: s.flat.keep(cut[5]) for position, _, s in rows for cut in cuts[position]}
+    options, products = defaultdict(list), {}
+    for own in by_exchange:
+        (low, worse), (high, better) = sorted((fmean(p[4][g] for p in own), g) for g in own[0][4])
+        if len(own) >= 3 and round(high - low, 6) > 0:
+            options[worse].append((-round(high - low, 6), *own[0][:2], high - low, better))
+    for position, activity, s in rows:
+        for *_, group, core, replaced in sorted(cuts[position], key=lambda cut: cut[5][0]):
+            if round(activity, 6) >= 7 and group in options:
+                *_, gain, better = min(options[group])
+                product = _bonded(s.flat.keep(core), groups[better])
+                row = {"source_pos": position, "atom_no": replaced[0], "structure": product}
+                products.setdefault(product.identity, row | {"expected_activity": activity + gain})
+    return [row | {"smiles": key} for key, row in products.items() if key not in known]
+
+
 def contains(s: Structure, pattern: Structure) -> bool:
     def kinds(structure: Structure) -> list:
         return [(*atom[:2], structure.is_aromatic(i)) for i, atom in enumerate(structure.atoms)]

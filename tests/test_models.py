@@ -12,6 +12,7 @@ from ligandry.functions.descriptors import DESCRIPTORS
 from ligandry.models import campaigns, forest, splits, training
 from ligandry.models.features import Features
 from ligandry.plans import modelling
+from tests.brute_force.forests import depth_of, trees_of
 from tests.brute_force.library import Library, distinct, grouped, is_number
 from tests.helpers import assert_matches, assert_same_rows, r_squared, rows_of
 
@@ -52,12 +53,11 @@ def test_split_and_model_do_not_depend_on_how_rows_are_stored(spark):
     assert sorted(rows_of(one.predict(one.rows))) == sorted(rows_of(other.predict(other.rows)))
 
 
-def test_a_forest_in_groves_is_deep_and_survives_saving(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(forest, "_LEAVES_PER_GROVE", 1000)
+def test_a_forest_in_groves_is_deep_and_survives_saving(spark, tmp_path):
     rows = made_up_rows(spark, 400).withColumn("activity", F.expr("logp + tpsa / 3e6"))
     model = forest.fit_model(rows, "id", settings=forest.ForestSettings(n_trees=7))
-    assert [grove.getNumTrees for grove in model.groves] == [3, 2, 2]
-    assert model.groves[0].trees[0].depth > 8
+    assert len(model.nodes.tree_sizes) == 7
+    assert depth_of(trees_of(model.nodes.rows)[1]) > 8
     assert r_squared(model.predict(rows).collect()) > 0.99
     forest.save_model(spark, model, str(tmp_path))
     loaded = forest.load_model(spark, str(tmp_path))
@@ -253,3 +253,20 @@ def test_a_campaign_picks_the_best_predicted_and_learns_only_from_its_picks(spar
     altered = rows.selectExpr("* EXCEPT (activity)", f"IF(id IN {unseen}, 0, activity) AS activity")
     again = campaigns.replay(altered, "id", settings=QUICK).collect()
     assert {row.id: (row.round_no, row.prediction) for row in again} == picks
+
+
+def test_a_campaign_with_its_real_settings_writes_its_picks_and_progress(
+    spark, medium_dir, usable, tmp_path
+):
+    rows = modelling.screening_campaign(spark, medium_dir, str(tmp_path)).collect()
+    assert {row.compound_id: row.activity for row in rows} == {
+        key: row["activity"] for key, row in usable.items()
+    }
+    assert_same_rows(spark.read.parquet(str(tmp_path / "picks")), rows)
+    batch, found = math.ceil(len(rows) / 20), Counter(r.round_no for r in rows if r.activity >= 7)
+    so_far = [sum(found[n] for n in range(last + 1)) / found.total() for last in range(4)]
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path / "progress")),
+        [(n, batch, found[n], batch * (n + 1), so_far[n]) for n in range(4)],
+    )
+    assert so_far[3] - so_far[0] > 1.5 * 3 * batch / len(rows)
