@@ -19,7 +19,7 @@ from ligandry.elements import (
     P,
     S,
 )
-from ligandry.functions.molecules import millidaltons, ring_total
+from ligandry.functions.molecules import COUNTLESS, millidaltons, ring_total
 from ligandry.functions.sql import let, summed
 
 DESCRIPTORS = (
@@ -51,6 +51,8 @@ _POLAR_SURFACES = """
 """
 _POLAR_SURFACES_IN_THREE_RINGS = "NHss=21.94 Nsss=3.01 Oss=12.53"
 
+_AROMATIC_ROUTES = f"size(filter(stretch, route -> forall(route, k -> bonds[k].type = {AROMATIC})))"
+
 
 def count_where(array: str, test: str) -> Column:
     """How many elements of ``array`` pass the lambda ``test``."""
@@ -73,22 +75,28 @@ def net_charge() -> Column:
     return F.expr("aggregate(atoms, 0, (total, a) -> total + a.charge)")
 
 
-def _rings_taking(n_routes: str) -> Column:
-    """Null if there are more of them than an int can count."""
-    return F.expr(summed("rings", "family", ring_total("family", n_routes), "0D")).try_cast("int")
+def _ring_count(of_family: str) -> Column:
+    """Null if there are more such rings than an int can count."""
+    return F.expr(summed("rings", "family", of_family, "0D")).try_cast("int")
 
 
 def ring_count() -> Column:
-    return _rings_taking("size(stretch)")
+    return _ring_count(ring_total("family"))
 
 
 def aromatic_ring_count() -> Column:
-    is_aromatic = f"forall(route, k -> bonds[k].type = {AROMATIC})"
-    return _rings_taking(f"size(filter(stretch, route -> {is_aromatic}))")
+    return _ring_count(ring_total("family", _AROMATIC_ROUTES))
 
 
 def aliphatic_ring_count() -> Column:
-    return ring_count() - aromatic_ring_count()
+    """Counted stretch by stretch, since it may be the small difference of two huge counts."""
+    longer = f"""named_struct(
+        'aromatic', least(n.aromatic * n_aromatic, {COUNTLESS}),
+        'other', n.other * size(stretch) + n.aromatic * (size(stretch) - n_aromatic))"""
+    return _ring_count(
+        f"""aggregate(family, named_struct('aromatic', 1D, 'other', 0D),
+            (n, stretch) -> {let("n_aromatic", _AROMATIC_ROUTES, longer)}).other"""
+    )
 
 
 def molecular_weight() -> Column:
@@ -179,10 +187,12 @@ def rotatable_bond_count() -> Column:
 
 
 def balaban_index() -> Column:
-    """Balaban's J (1982), from each atom's summed distances within its fragment."""
-    products = "transform(bonds, b -> distances[b.atom_a].total * distances[b.atom_b].total)"
-    total = f"aggregate(sort_array({products}), 0D, (total, product) -> total + 1 / sqrt(product))"
-    return F.expr(f"array_size(bonds) * {total} / (n_cycles + 1)")
+    """Balaban's J (1982), from each atom's summed distances within its fragment, in sixths."""
+    one, other = (f"double(distance_totals[written_atoms[b.atom_{end}].place])" for end in "ab")
+    products = f"sort_array(transform(bonds, b -> {one} * {other}))"
+    total = summed(products, "product", "6 / sqrt(product)", "0D")
+    n_cycles = "array_size(bonds) - array_size(array_remove(tree.parent, -1))"
+    return F.expr(f"array_size(bonds) * {total} / ({n_cycles} + 1)")
 
 
 def bertz_index() -> Column:

@@ -1,24 +1,73 @@
 """Shortest distances within a molecule, and the symmetry classes that follow from them.
 
-A bond is 1 / order long. Lengths are counted in sixths, so that all sums are exact. Distances are
-measured from one atom at a time and reduced at once, so no matrix of all pairs is ever held.
+A bond is 1 / order long. Lengths are counted in sixths, so that all sums are exact. Atoms are named
+by their places in the spanning tree.
 
-Along the spanning tree, an atom's row of distances follows from that of the atom before it. Any
-shorter way takes a closing bond, and so leads through a portal: an end of such a bond, whose true
-row is worked out first.
+A bond outside all rings is a bridge: every way between its two sides leads over it. So all pairs
+are measured only inside each ring system, and the bridges carry the results through the molecule.
+Apart from that, the work grows in step with the number of atoms.
 """
 
-from ligandry.functions.molecules import closing_bonds, places_of_ends
-from ligandry.functions.sql import double, let, lets, summed
+from ligandry.functions.sql import let, lets, summed, until
 
 NEAREST_COMPARED = 100
 
 # By bond type: its length in sixths, and its order in halves.
-_SIXTHS = "array(0D, 6D, 3D, 2D, 4D)"
+_SIXTHS = "array(0L, 6L, 3L, 2L, 4L)"
 _HALVES = "array(0, 2, 4, 6, 3)"
 
-# The depth of each fragment's root, which puts the fragments out of each other's reach.
-_FAR = double(2**40)
+# Of the bond between a node t of the tree and its parent.
+_IN_RING = "t.parent >= 0 AND bonds[t.bond].smallest_ring > 0"
+_LENGTH = f"IF(t.parent < 0, 0L, {_SIXTHS}[bonds[t.bond].type])"
+
+# A move reaches one atom. It is a number with the distance above its low half, and in that half the
+# bridge that it ends on: 2s leads down to place s, 2s + 1 up from there, and 0 is no bridge.
+_LOW = f"{2**32 - 1}L"
+_HIGH = f"{-(2**32)}L"
+
+
+def _low(packed: str) -> str:
+    return f"int({packed} & {_LOW})"
+
+
+def _sums_from_above(parent: str, value: str) -> str:
+    """Per node ``t`` at place ``s``: the sum of ``value`` over it and its chain of parents.
+
+    Each pass doubles the part of the chain that a sum covers.
+    """
+    start = f"transform(tree, (t, s) -> named_struct('up', {parent}, 'sum', {value}))"
+    longer = "named_struct('up', sums[e.up].up, 'sum', e.sum + sums[e.up].sum)"
+    doubled = f"transform(sums, e -> IF(e.up < 0, e, {longer}))"
+    return f"""aggregate(sequence(0, int(log2(size(tree)))), {start},
+        (sums, pass) -> IF(array_max(sums.up) < 0, sums, {doubled})).sum"""
+
+
+def _ring_systems() -> str:
+    """The places in each ring system, in order. An atom outside all rings is a system alone."""
+    is_top = f"shiftright(by_top[i], 32) = by_top[i] & {_LOW}"
+    return lets(
+        by_top="sort_array(transform(below_top, (packed, s) -> shiftleft(packed, 32) + s))",
+        starts=f"filter(sequence(0, size(tree)), i -> i = size(tree) OR {is_top})",
+        body=f"""transform(slice(starts, 2, size(starts)), (stop, n) ->
+            transform(slice(by_top, starts[n] + 1, stop - starts[n]), p -> {_low("p")}))""",
+    )
+
+
+def _tree_row(member: str) -> str:
+    """The distances along the spanning tree from one of a system's ``members`` to all of them."""
+    in_line = f"members[greatest({member}, j)] <= tree[members[least({member}, j)]].last"
+    fork = f"array_min(slice(ring.stems, least({member}, j) + 2, abs({member} - j)))"
+    own = f"ring.depths[{member}]"
+    return f"""transform(ring.depths,
+        (d, j) -> IF(ring.stems IS NULL OR {in_line}, abs(d - {own}), d + {own} - 2 * {fork}))"""
+
+
+def _girth() -> str:
+    """The length of the way around a system that is one plain ring; null for any other."""
+    last = "element_at(members, -1)"
+    closing = f"filter(atoms[tree[{last}].atom].links, l -> places[l.atom] = members[0])[0]"
+    return f"""IF(forall(members, s -> atoms[tree[s].atom].degree = size(bridges[s]) + 2),
+        shiftright(below_top[{last}], 32) + {_SIXTHS}[{closing}.type], NULL)"""
 
 
 def _by_way_of(row: str, reached_at: str, onward: str) -> str:
@@ -27,76 +76,159 @@ def _by_way_of(row: str, reached_at: str, onward: str) -> str:
 
 
 def _portals() -> str:
-    """The ``place`` and true ``row`` of both ends of each closing bond, added one by one."""
-    fork = "array_min(slice(stems, least(place, x) + 2, abs(place - x)))"
-    tree_row = f"transform(depths, (d, x) -> IF(x = place, 0D, d + depths[place] - 2 * {fork}))"
+    """The ``member`` and true ``row`` of both ends of each bond that closes a ring of the system.
+
+    Any way that is shorter than the tree's leads through one of them.
+    """
+    closing = f"""flatten(transform(members, (s, i) -> transform(
+        filter(atoms[tree[s].atom].links, l -> places[l.atom] < tree[s].parent),
+        l -> named_struct(
+            'ends', array(i, int(array_position(members, places[l.atom])) - 1),
+            'length', {_SIXTHS}[l.type]))))"""
     one, other = "p.row[c.ends[0]]", "p.row[c.ends[1]]"
     across = _by_way_of(
-        "p.row", f"least({one}, {other}) + c.length", f"known[2 * c.no + int({one} < {other})].row"
+        "p.row", f"least({one}, {other}) + c.length", f"known[2 * n + int({one} < {other})].row"
     )
+    with_bond = f"""transform(known, p -> IF(abs({one} - {other}) > c.length,
+        named_struct('member', p.member, 'row', {across}), p))"""
+    along_tree = f"""transform(flatten(closing.ends),
+        member -> named_struct('member', member, 'row', {_tree_row("member")}))"""
     return let(
         "closing",
-        f"""transform({closing_bonds()}, (k, n) ->
-            named_struct('no', n, 'ends', {places_of_ends("k")}, 'length', lengths[k]))""",
-        f"""aggregate(
-            closing,
-            transform(flatten(closing.ends),
-                place -> named_struct('place', place, 'row', {tree_row})),
-            (known, c) -> transform(known, p -> IF(abs({one} - {other}) > c.length,
-                named_struct('place', p.place, 'row', {across}), p)))""",
+        closing,
+        f"""aggregate(sequence(0, size(closing) - 1), {along_tree},
+            (known, n) -> {let("c", "closing[n]", with_bond)})""",
     )
 
 
-def distance_profiles() -> str:
-    """Per atom: the ``total`` of its distances within its fragment, and a hash of the nearest."""
-    depths = f"""aggregate(tree, cast(array() AS array<double>), (found, t) ->
-        concat(found, array(IF(t.parent < 0, {_FAR}, found[t.parent] + lengths[t.bond]))))"""
-    # The way to an atom outside the subtree turns where it did before, or else at the parent.
-    tree_row = lets(
-        depth="depths[s]",
-        descent="depth - depths[greatest(s - 1, 0)]",
-        detour="depth - 2 * stems[s]",
-        outside="zip_with(state.row, depths, (d, own) -> greatest(d + descent, own + detour))",
-        body="""concat(
-            slice(outside, 1, s),
-            transform(slice(depths, s + 1, tree[s].last - s + 1), own -> own - depth),
-            slice(outside, tree[s].last + 2, size(tree)))""",
+def _within_ring_system() -> str:
+    """Per member: its shortest ``moves``, and its ``load``, the system's part in its total.
+
+    Each row of distances is reduced at once, so no matrix of all pairs is held.
+    """
+    child = f"shiftright({_low('move')}, 1)"
+    n_beyond = f"IF(move & 1 = 0, sizes[{child}], sizes[tree[s].root] - sizes[s])"
+    is_unbranched = "forall(members, s -> tree[s].last >= element_at(members, -1))"
+    stems = "transform(members, s -> shiftright(below_top[s], 32) - lengths[s])"
+    ring = f"""named_struct(
+        'depths', transform(members, s -> shiftright(below_top[s], 32)),
+        'stems', IF(girth IS NOT NULL OR {is_unbranched}, NULL, {stems}),
+        'n_attached', transform(members, s -> {summed("bridges[s]", "move", n_beyond, "1L")}),
+        'owners', flatten(transform(members, (s, i) -> array_repeat(i, size(bridges[s]) + 1))),
+        'endings', flatten(transform(members, s -> concat(array(0L), bridges[s]))))"""
+    either_way = "transform(ring.depths, d -> least(abs(d - own), girth - abs(d - own)))"
+    by_portals = f"""aggregate(portals, {_tree_row("i")}, (best, p) ->
+        IF(best[p.member] > p.row[i], {_by_way_of("best", "p.row[i]", "p.row")}, best))"""
+    row = f"IF(girth IS NULL, {by_portals}, {let('own', 'ring.depths[i]', either_way)})"
+    load = summed("zip_with(apart, ring.n_attached, (d, n) -> d * n)", "part", "part", "0L")
+    moves = "zip_with(ring.owners, ring.endings, (j, ending) -> shiftleft(apart[j], 32) + ending)"
+    shortest = f"slice(sort_array({moves}), 2, {NEAREST_COMPARED})"
+    reduced = let("apart", row, f"named_struct('place', s, 'load', {load}, 'moves', {shortest})")
+    return lets(
+        girth=_girth(),
+        ring=ring,
+        portals=f"IF(girth IS NULL, {_portals()}, NULL)",
+        body=f"transform(members, (s, i) -> {reduced})",
     )
-    true_row = f"""aggregate(portals, tree_row, (best, p) -> IF(best[p.place] > p.row[s],
-        {_by_way_of("best", "p.row[s]", "p.row")}, best))"""
-    measure_next = lets(
-        tree_row=tree_row,
-        true_row=true_row,
-        near=f"IF(tree[0].last + 1 = size(tree), true_row, filter(true_row, d -> d < {_FAR}))",
-        body=f"""named_struct('row', tree_row, 'found', concat(state.found, array(named_struct(
-            'total', {summed("near", "d", "d", "0D")} / 6,
-            'nearest', xxhash64(slice(sort_array(near), 1, {NEAREST_COMPARED}))))))""",
+
+
+def surroundings() -> str:
+    """Per place: the ``moves`` to the atoms in and next to its ring system, and its ``load``."""
+    crossing = "IF(l.bond = t.bond, 2 * s + 1, 2 * places[l.atom])"
+    bridges = f"""transform(tree, (t, s) -> transform(
+        filter(atoms[t.atom].links, l -> l.smallest_ring = 0),
+        l -> shiftleft({_SIXTHS}[l.type], 32) + {crossing}))"""
+    # The depth below the top of the ring system, and in the low half the place of that top.
+    below_top = _sums_from_above(
+        f"IF({_IN_RING}, t.parent, -1)", f"IF({_IN_RING}, shiftleft(lengths[s], 32), s)"
     )
-    nothing = "cast(array() AS array<struct<total: double, nearest: bigint>>)"
-    start = f"named_struct('row', depths, 'found', {nothing})"
+    alone = "array(named_struct('place', members[0], 'load', 0L, 'moves', bridges[members[0]]))"
+    return lets(
+        places="written_atoms.place",
+        lengths=f"transform(tree, t -> {_LENGTH})",
+        sizes="transform(tree, (t, s) -> t.last - s + 1)",
+        bridges=bridges,
+        below_top=below_top,
+        body=f"""sort_array(flatten(transform({_ring_systems()},
+            members -> IF(size(members) = 1, {alone}, {_within_ring_system()}))))""",
+    )
+
+
+def distance_totals() -> str:
+    """Per place, the sum of its distances within its fragment, by rerooting.
+
+    Crossing a bridge brings all atoms beyond it nearer by its length, and all others further away.
+    A step within a ring system changes only that system's load.
+    """
+    n_below, n_in_fragment = "(t.last - s + 1)", "(tree[t.root].last - t.root + 1)"
+    shares = f"""transform(tree, (t, s) ->
+        IF({_IN_RING}, 0L, {_LENGTH} * {n_below} + surroundings[s].load))"""
+    step = f"""CASE
+        WHEN t.parent < 0 THEN {summed(f"slice(shares, s + 1, {n_below})", "part", "part", "0L")}
+        WHEN {_IN_RING} THEN surroundings[s].load - surroundings[t.parent].load
+        ELSE {_LENGTH} * ({n_in_fragment} - 2 * {n_below}) END"""
+    return let("shares", shares, _sums_from_above("t.parent", step))
+
+
+def _nearest_distances() -> str:
+    """The distances from place ``s`` to its nearest atoms, in order and still shifted up.
+
+    The search spreads one ring system or chain atom further in each step. It never turns back, and
+    so meets no atom twice. Once it has enough atoms, it follows only moves that could beat them.
+    """
+    n_others = NEAREST_COMPARED - 1
+    bound = f"sort_array(search.found)[{n_others - 1}] & {_HIGH}"
+    worth_following = f"""IF(size(search.found) < {n_others},
+        search.front, {let("bound", bound, "filter(search.front, move -> move < bound)")})"""
+    further = f"""flatten(transform({worth_following},
+        move -> transform(onward[{_low("move")}], next -> (move & {_HIGH}) + next)))"""
+    found = until(
+        "search",
+        start="named_struct('found', cast(array() AS array<bigint>), 'front', moves[s])",
+        is_done="size(search.front) = 0",
+        step=f"named_struct('found', concat(search.found, search.front), 'front', {further})",
+    )
+    return f"transform(slice(sort_array({found}.found), 1, {n_others}), move -> move & {_HIGH})"
+
+
+def atom_classes() -> str:
+    """Per atom, a hash that is equal for atoms whose nearest distances are.
+
+    Where the nearest are all atoms, one whose total no other has is known to stand alone.
+    """
+
+    def after_crossing(reached: str, way_back: str) -> str:
+        return f"array_remove(moves[{reached}], shiftleft({_LENGTH}, 32) + {way_back})"
+
+    both_ways = f"array({after_crossing('s', '2 * s + 1')}, {after_crossing('t.parent', '2 * s')})"
+    stands_alone = f"""size(tree) <= {NEAREST_COMPARED}
+        AND array_position(distance_totals, total) = s + 1
+        AND array_position(backwards, total) = size(tree) - s"""
     return lets(
-        lengths=f"transform(bonds, b -> {_SIXTHS}[b.type])",
-        depths=depths,
-        stems="transform(tree, t -> IF(t.parent < 0, 0D, depths[t.parent]))",
-        portals=_portals(),
-        places="sequence(0, size(tree) - 1)",
-        by_place=f"aggregate(places, {start}, (state, s) -> {measure_next}).found",
-        body="transform(written_atoms, w -> by_place[w.place])",
+        moves="surroundings.moves",
+        backwards="reverse(distance_totals)",
+        onward=f"""flatten(transform(tree,
+            (t, s) -> IF(t.parent < 0, array(array(), array()), {both_ways})))""",
+        by_place=f"""transform(distance_totals, (total, s) ->
+            IF({stands_alone}, xxhash64(-1, total), xxhash64({_nearest_distances()})))""",
+        body="transform(written_atoms.place, s -> shiftright(by_place[s], 1))",
     )
 
 
 def connection_classes() -> str:
-    """The size of each class of equivalent bond pairs or multiple bonds, given ``distances``.
+    """The size of each class of equivalent bond pairs or multiple bonds, given ``atom_classes``.
 
-    Atoms are equivalent if their nearest distances are. Two bonds that meet count as the product of
-    their orders, and a bond of order o as o(o - 1) / 2. Each is one number, with a hash of its
-    class above its count in eighths, so that sorting brings the classes together.
+    Two bonds that meet count as the product of their orders, and a bond of order o as o(o - 1) / 2.
+    Each is one number, with a hash of its class above its count in eighths, so that sorting brings
+    the classes together.
     """
 
     def entry(middle: str, one: str, other: str, eighths: str) -> str:
-        return f"shiftleft(xxhash64({middle}, kinds[{one}] + kinds[{other}]), 8) + {eighths}"
+        ends = f"atom_classes[{one}] + atom_classes[{other}]"
+        return f"shiftleft(xxhash64({middle}, {ends}), 8) + {eighths}"
 
-    meeting = entry("kinds[i]", "x.atom", "y.atom", f"2 * {_HALVES}[x.type] * {_HALVES}[y.type]")
+    product = f"2 * {_HALVES}[x.type] * {_HALVES}[y.type]"
+    meeting = entry("atom_classes[i]", "x.atom", "y.atom", product)
     pairs = f"""transform(atoms, (a, i) -> flatten(
         transform(a.links, (x, j) -> transform(slice(a.links, 1, j), y -> {meeting}))))"""
     multiple = entry("0", "b.atom_a", "b.atom_b", f"{_HALVES}[b.type] * ({_HALVES}[b.type] - 2)")
@@ -105,7 +237,6 @@ def connection_classes() -> str:
     first = "coalesce(get(ends, n - 1), 0)"
     size = summed(f"slice(entries, {first} + 1, stop - {first})", "e", "(e & 255)", "0L")
     return lets(
-        kinds="transform(distances, d -> shiftright(d.nearest, 1))",
         entries=f"sort_array(concat(flatten({pairs}), {multiples}))",
         ends=f"filter(transform(entries, (e, n) -> IF({is_last}, n + 1, 0)), stop -> stop > 0)",
         body=f"transform(ends, (stop, n) -> {size} / 8)",

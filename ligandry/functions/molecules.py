@@ -24,10 +24,13 @@ from ligandry.elements import (
 )
 from ligandry.functions.sql import constant_array, let, lets, summed
 
+# Ring counts stop growing here, far beyond any int, so that they never reach infinity.
+COUNTLESS = "1e100D"
+
 
 def ring_total(family: str, n_routes: str = "size(stretch)") -> str:
     """The rings of a family that take one of ``n_routes`` in each ``stretch``, as a double."""
-    return f"aggregate({family}, 1D, (n, stretch) -> n * {n_routes})"
+    return f"aggregate({family}, 1D, (n, stretch) -> least(n * {n_routes}, {COUNTLESS}))"
 
 
 def bonds() -> str:

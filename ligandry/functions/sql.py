@@ -18,6 +18,19 @@ def lets(*, body: str, **values: str) -> str:
     return body
 
 
+def until(name: str, *, start: str, is_done: str, step: str) -> str:
+    """Replace the value called ``name`` by ``step`` for as long as it is not done.
+
+    Spark can only fold over arrays. Nested folds of growing lengths allow more steps than could
+    ever be taken, and leave few idle turns once the work is done.
+    """
+    for level in range(3):
+        turns = f"({name}, turn{level}) -> IF({is_done}, {name}, {step})"
+        step = f"aggregate(array_repeat(0, n_turns), {name}, {turns})"
+    laps = f"({name}, n_turns) -> IF({is_done}, {name}, {step})"
+    return f"aggregate(array(4, 32, 1024, {2**20}), {start}, {laps})"
+
+
 def summed(array: str, name: str, term: str, zero: str = "0") -> str:
     """The sum of ``term`` over the elements of an array, which are called ``name`` in it."""
     return f"aggregate({array}, {zero}, (so_far, {name}) -> so_far + {term})"

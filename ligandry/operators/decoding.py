@@ -34,10 +34,11 @@ _WRITTEN = ("written_atoms", "written_bonds")
 _DERIVED_PARTS = {
     "bonds": (molecules.bonds(), (*_WRITTEN, "rings")),
     "atoms": (molecules.atoms(), (*_WRITTEN, "bonds")),
-    "n_cycles": (f"array_size({molecules.closing_bonds()})", ("written_bonds", "tree")),
     "n_fragments": ("array_size(filter(tree, t -> t.parent < 0))", ("tree",)),
-    "distances": (distances.distance_profiles(), (*_WRITTEN, "bonds", "tree")),
-    "connections": (distances.connection_classes(), ("atoms", "bonds", "distances")),
+    "surroundings": (distances.surroundings(), ("written_atoms", "atoms", "bonds", "tree")),
+    "distance_totals": (distances.distance_totals(), ("surroundings",)),
+    "atom_classes": (distances.atom_classes(), ("distance_totals",)),
+    "connections": (distances.connection_classes(), ("atom_classes",)),
     "parent_fates": (molecules.parent_fates(), ("written_atoms", "atoms", "tree")),
     "scaffold": (molecules.scaffold_fates(), (*_WRITTEN, "tree")),  # spelled out afterwards
     "scaffold_atoms": (f"array_size(array_remove(scaffold, {Fate.DROPPED}))", ("scaffold",)),
@@ -45,10 +46,14 @@ _DERIVED_PARTS = {
 
 PARTS = (*READ_PARTS, *_DERIVED_PARTS)
 
+# Columns of this library's own spelling. Only they may have ring labels beyond 99.
+_OWN_SPELLINGS = {"smiles", "flat_smiles", "scaffold", "parent_smiles", "product_smiles", "pattern"}
+
 
 def decode_smiles(rows: DataFrame, *parts: str, text: str = "input_smiles") -> DataFrame:
     """Add ``error`` and the named ``PARTS``. Invalid text gets a reason and null parts."""
-    return _decode(rows, parts, structure_text.smiles_word(text), text, "decoded.error")
+    word = structure_text.smiles_word(text, long_labels=text in _OWN_SPELLINGS)
+    return _decode(rows, parts, word, text, "decoded.error")
 
 
 def decode_lines(rows: DataFrame, *parts: str, text: str = "line_text") -> DataFrame:

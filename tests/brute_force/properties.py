@@ -4,7 +4,7 @@ import heapq
 import math
 from collections import Counter
 from functools import cache
-from itertools import combinations
+from itertools import combinations, permutations
 
 from tests.brute_force.structures import ORDER, Structure, pair
 
@@ -97,7 +97,7 @@ def _sixths_from(s: Structure, start: int) -> dict:
     return found
 
 
-def _graph_indices(s: Structure) -> dict:
+def graph_indices(s: Structure) -> dict:
     def f(x):
         return x * math.log2(x) if x else 0
 
@@ -138,7 +138,7 @@ def descriptors(s: Structure) -> dict:
         "fractioncsp3": carbons.count(4) / len(carbons) if carbons else 0,
         "heavyatomcount": len(s.atoms),
         "ringcount": len(s.rings),
-        **_graph_indices(s),
+        **graph_indices(s),
     }
 
 
@@ -195,14 +195,37 @@ def circular_features(s: Structure, radius: int = 2) -> frozenset:
     return frozenset(features)
 
 
-@cache
-def count_subgraphs(s: Structure) -> int:
+def _subgraphs(s: Structure):
     touching = {b: {pair(a, n) for a in b for n in s.neighbours[a]} for b in s.orders}
-    level, total = {frozenset([bond]) for bond in s.orders}, len(s.orders)
+    yield from (level := {frozenset([bond]) for bond in s.orders})
     for _ in range(6):
         level = {old | {new} for old in level for new in set().union(*map(touching.get, old)) - old}
-        total += len(level)
-    return total
+        yield from level
+
+
+@cache
+def count_subgraphs(s: Structure) -> int:
+    return sum(1 for _ in _subgraphs(s))
+
+
+def subgraph_shapes(s: Structure) -> set:
+    """The unlike subgraphs, told apart by refining each atom's label with its neighbours'."""
+    kinds = [hash((s.symbol(atom), s.is_aromatic(atom))) for atom in range(len(s.atoms))]
+
+    def shape(bonds) -> tuple:
+        links = {}
+        for bond in bonds:
+            for atom, other in permutations(bond):
+                links.setdefault(atom, []).append((s.types[bond], other))
+        labels = kinds
+        for _ in range(4):
+            labels = {
+                atom: hash((labels[atom], *sorted((kind, labels[n]) for kind, n in own)))
+                for atom, own in links.items()
+            }
+        return tuple(sorted(labels.values()))
+
+    return set(map(shape, _subgraphs(s)))
 
 
 def key_bits(s: Structure, patterns: list[dict]) -> list[int]:
