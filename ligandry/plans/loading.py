@@ -2,15 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ligandry.operators import parents, registry
+from ligandry.operators import parents, registry, sourcing
 from ligandry.operators.changes import StoredLibrary
 from ligandry.operators.decoding import atom_rows, bond_rows, decode_smiles, valid_structures
 from ligandry.operators.descriptors import Describer
 from ligandry.operators.library import load_compounds
 from ligandry.operators.skew import salted_join
 from ligandry.plans import inputs
+from ligandry.projects.steps import write_invalid
 from ligandry.session import materialize, output_folder, spread
 from ligandry.sources.storage import write_table
+from ligandry.sources.structure_files import read_sdf_files
 from ligandry.sources.tables import read_spread, read_table
 
 
@@ -119,6 +121,32 @@ def candidate_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def candidate_sourcing(
+    spark: SparkSession, data_dir: str, output: str | None = None, catalogues: str | None = None
+) -> DataFrame:
+    """Find where each proposed compound is in stock, from the data fields of suppliers' SDF files.
+
+    ``catalogues`` is their folder, by default that of this name among the tables. Writes
+    ``data_fields``, the ``order_list``, the valid candidates that are ``unavailable``, and both
+    kinds of rejects.
+    """
+    folder = output_folder(spark, output, "sourcing")
+    records = read_sdf_files(spark, catalogues or f"{data_dir}/catalogues", with_fields=True)
+    catalogue = materialize(sourcing.decode_catalogue(records))
+    write_invalid(catalogue, records.columns, folder, "rejected_records")
+    write_table(sourcing.field_rows(catalogue), folder, "data_fields")
+
+    proposed = read_spread(spark, data_dir, "candidates").select("candidate_id", "input_smiles")
+    candidates = materialize(decode_smiles(proposed, "flat_smiles"))
+    write_invalid(candidates, proposed.columns, folder, "rejected_candidates")
+    in_stock = sourcing.offers(catalogue)
+    sourced = materialize(sourcing.best_offers(candidates.drop("error"), in_stock))
+    write_table(sourced.where("n_offers > 0"), folder, "order_list")
+    write_table(sourced.where("n_offers = 0").select(proposed.columns), folder, "unavailable")
+    offer = ["file_name", "record_no", "stock_mg", "order_code"]
+    return sourced.select("candidate_id", "n_offers", *offer)
+
+
 def supplier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare suppliers by invalid entries, drug-likeness, scaffolds and exclusive structures."""
     entries = inputs.entries(spark, data_dir, "supplier")

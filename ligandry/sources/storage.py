@@ -47,11 +47,18 @@ def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[s
     return (status.getPath().getName() for status in reversed(ascending))
 
 
-def files_at(spark: SparkSession, pattern: str) -> list[str]:
-    """The ``qualified`` paths of the files that match a pattern and are not empty."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The ``qualified`` path of the file or folder so named, or else of all that match."""
+    if exists(spark, pattern):
+        return [qualified(spark, pattern)]
     file_system, location = _locate(spark, pattern)
-    found = file_system.globStatus(location) or []
-    return [entry.getPath().toString() for entry in found if entry.isFile() and entry.getLen()]
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or []]
+
+
+def byte_setting(spark: SparkSession, name: str) -> int:
+    """A session setting such as '128MB', as a number."""
+    sizes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return sizes.byteStringAsBytes(spark.conf.get(name))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -98,7 +105,9 @@ def set_aside(spark: SparkSession, path: str) -> None:
     logger.info("The earlier %s is kept as %s", path, kept.toString())
 
 
-def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) -> DataFrame:
+def write_table(
+    rows: DataFrame, folder: str, name: str, *partition_by: str, options: dict | None = None
+) -> DataFrame:
     """Write ``rows`` as the Parquet table ``name`` in ``folder``, and return the stored table.
 
     An earlier table of that name is ``set_aside``. Any other folder there is left alone.
@@ -109,7 +118,7 @@ def write_table(rows: DataFrame, folder: str, name: str, *partition_by: str) ->
         if foreign := [entry for entry in names_in(spark, path) if not entry.startswith(own)]:
             raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of a table")
     set_aside(spark, path)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    rows.write.options(**options or {}).parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
