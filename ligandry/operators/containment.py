@@ -1,13 +1,14 @@
 """Find the compounds that contain whole molecules, given as patterns.
 
 Inside the join, a word of hashed atom and bond kinds rules out most compounds. On the rest, the
-pattern's atoms are placed one after another, each next to an atom that is already placed.
+pattern's atoms are placed one after another, each next to an atom that is already placed. The
+search goes depth first and stops at the first full placement, so it holds only one path's choices.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ligandry.functions.sql import let
+from ligandry.functions.sql import let, lets, until
 from ligandry.operators.decoding import valid_structures
 from ligandry.operators.skew import Lookup
 from ligandry.session import materialize, union_all
@@ -28,33 +29,76 @@ def _with_traits(structures: DataFrame) -> DataFrame:
     return structures.selectExpr("*", f"inline(array({described}))")
 
 
-def _steps() -> str:
-    """Per pattern atom, in tree order: its ``kind``, and its bonds to ``earlier`` steps.
+def _fragments() -> str:
+    """Per fragment of a pattern, one step per atom: its ``kind``, ``degree`` and ``earlier`` bonds.
 
-    Equal end atoms on one neighbour can swap places, so each must come after its earlier ``twin``.
+    A step names an earlier one by how many lie between them, so fragments can be placed in any
+    order. Equal end atoms on one neighbour can swap places, so each must come after its ``twin``.
     """
     earlier = """filter(
         transform(atoms[t.atom].links,
-            l -> named_struct('step', written_atoms[l.atom].place, 'type', l.type)),
-        bond -> bond.step < s)"""
+            l -> named_struct('back', s - 1 - written_atoms[l.atom].place, 'type', l.type)),
+        bond -> bond.back >= 0)"""
     is_twin = """u.parent = t.parent AND kinds[u.atom] = kinds[t.atom]
-        AND atoms[u.atom].degree < 2 AND atoms[u.atom].links.type = atoms[t.atom].links.type"""
-    is_end = "t.last = s AND u.last = r"
-    twin = f"array_max(transform(slice(tree, 1, s), (u, r) -> IF({is_end} AND {is_twin}, r, NULL)))"
-    step = f"named_struct('kind', kinds[t.atom], 'earlier', {earlier}, 'twin', {twin})"
-    return f"transform(tree, (t, s) -> {step})"
+        AND atoms[u.atom].degree = 1 AND atoms[u.atom].links.type = atoms[t.atom].links.type"""
+    twin = f"array_min(transform(slice(tree, 1, s), (u, r) -> IF({is_twin}, s - 1 - r, NULL)))"
+    step = f"""named_struct('kind', kinds[t.atom], 'degree', atoms[t.atom].degree,
+        'earlier', {earlier}, 'twin', {twin})"""
+    per_root = """transform(filter(tree, t -> t.parent < 0),
+        t -> slice(steps, t.root + 1, t.last - t.root + 1))"""
+    return let("steps", f"transform(tree, (t, s) -> {step})", per_root)
 
 
-def _can_be_placed() -> str:
-    choices = """IF(size(step.earlier) > 0,
-        links[placed[step.earlier[0].step]].atom, sequence(0, size(kinds) - 1))"""
-    fits = """kinds[i] = step.kind AND NOT array_contains(placed, i)
+def _suits(step: str) -> str:
+    return f"kinds[i] = {step}.kind AND size(links[i]) >= {step}.degree"
+
+
+def _completes(first: str, steps: str, openings: str = "array()") -> str:
+    """Whether all ``steps`` can be placed, with the first of them on the atom ``first``.
+
+    Placements list their latest atom first. ``openings`` gives the atoms on which a further
+    fragment may begin after the placement ``placed``.
+    """
+    choices = f"IF(size(step.earlier) > 0, links[placed[step.earlier[0].back]].atom, {openings})"
+    fits = f"""{_suits("step")} AND NOT array_contains(placed, i)
         AND (step.twin IS NULL OR i > placed[step.twin])
         AND forall(step.earlier,
-            bond -> exists(links[i], l -> l.atom = placed[bond.step] AND l.type = bond.type))"""
-    longer = f"transform(filter({choices}, i -> {fits}), i -> concat(placed, array(i)))"
-    return f"""size(aggregate(steps, cast(array(array()) AS array<array<int>>),
-        (found, step) -> flatten(transform(found, placed -> {longer})))) > 0"""
+            bond -> exists(links[i], l -> l.atom = placed[bond.back] AND l.type = bond.type))"""
+    longer = f"transform(filter({choices}, i -> {fits}), i -> concat(array(i), placed))"
+    top = lets(placed="stack[0]", step=f"{steps}[size(placed)]", body=longer)
+    left = until(
+        "stack",
+        start=f"array(array({first}))",
+        is_done=f"size(stack) = 0 OR size(stack[0]) = size({steps})",
+        step=f"concat({top}, slice(stack, 2, size(stack)))",
+    )
+    return f"size({left}) > 0"
+
+
+def _holds_fragment() -> str:
+    return f"""exists(sequence(0, size(kinds) - 1),
+        i -> {_suits("fragments[0][0]")} AND {_completes("i", "fragments[0]")})"""
+
+
+def _fragments_by_room() -> str:
+    """Each fragment with the atoms on which it could begin if it were alone, the fewest first.
+
+    A fragment with many such atoms can hardly be in the way. Placing those last keeps a search that
+    must fail from trying all their combinations.
+    """
+    starts = f"""filter(sequence(0, size(kinds) - 1),
+        i -> {_suits("own[0]")} AND {_completes("i", "own")})"""
+    return f"""sort_array(zip_with(fragments, transform(fragments, own -> {starts}),
+        (own, starts) -> named_struct('room', size(starts), 'steps', own, 'starts', starts)))"""
+
+
+def _holds_all_fragments() -> str:
+    """Given ``by_room``. Equal fragments can swap places, so each begins after the one before."""
+    fragment = "by_room[fragment_no[size(placed)]]"
+    follows_equal = f"{fragment}.steps = by_room[fragment_no[size(placed)] - 1].steps"
+    openings = f"""filter({fragment}.starts,
+        i -> NOT ({follows_equal} AND i < placed[size({fragment}.steps) - 1]))"""
+    return f"exists(by_room[0].starts, i -> {_completes('i', 'steps', openings)})"
 
 
 def query_patterns(queries: DataFrame) -> DataFrame:
@@ -71,15 +115,21 @@ def containing(entries: DataFrame, patterns: DataFrame) -> DataFrame:
     bonds, hydrogens, isotopes and stereo do not matter. ``extra_atoms`` counts the other atoms.
     """
     wanted = valid_structures(patterns, "atoms", "written_atoms", "tree", text="pattern")
-    wanted = _with_traits(wanted).selectExpr(
-        *patterns.columns, "traits AS needed", f"{_steps()} AS steps"
-    )
+    prepared = ["traits AS needed", "size(kinds) AS n_atoms", f"{_fragments()} AS fragments"]
+    wanted = _with_traits(wanted).selectExpr(*patterns.columns, *prepared)
     compounds = _with_traits(valid_structures(entries, "atoms"))
     compounds = compounds.selectExpr(*entries.columns, "kinds", "traits", "atoms.links AS links")
     blocks = Lookup.store(wanted).broadcast_blocks()
     compounds = materialize(compounds) if len(blocks) > 1 else compounds
-    might_fit = "needed & ~traits = 0 AND size(steps) <= size(kinds)"
-    contains = F.expr(f"CASE WHEN {might_fit} THEN {_can_be_placed()} END")
-    return union_all([compounds.join(block, contains) for block in blocks]).selectExpr(
-        *patterns.columns, *entries.columns, "size(kinds) - size(steps) AS extra_atoms"
+    might_fit = F.expr("needed & ~traits = 0 AND n_atoms <= size(kinds)")
+    # As the output of a generator, each of these is computed once and not again in every step.
+    ordered = f"explode(array(IF(size(fragments) > 1, {_fragments_by_room()}, NULL))) AS by_room"
+    numbers = "flatten(transform(by_room, (fragment, n) -> array_repeat(n, size(fragment.steps))))"
+    in_line = f"inline(array(struct(flatten(by_room.steps) AS steps, {numbers} AS fragment_no)))"
+    return (
+        union_all([compounds.join(block, might_fit) for block in blocks])
+        .selectExpr("*", ordered)
+        .selectExpr("*", in_line)
+        .where(f"IF(by_room IS NULL, {_holds_fragment()}, {_holds_all_fragments()})")
+        .selectExpr(*patterns.columns, *entries.columns, "size(kinds) - n_atoms AS extra_atoms")
     )

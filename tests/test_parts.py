@@ -1,15 +1,27 @@
-"""Parents, matched pairs, containment and stored fingerprint sets."""
+"""Parents, matched pairs, designed analogues, containment and stored fingerprint sets."""
 
 import pytest
 
+from ligandry.functions.structure_text import bonded_parts
+from ligandry.models import forest
 from ligandry.operators.containment import containing, query_patterns
-from ligandry.plans import loading, screens, series
+from ligandry.operators.decoding import decode_smiles
+from ligandry.operators.matched_pairs import single_cuts
+from ligandry.plans import loading, modelling, screens, series
 from ligandry.projects.fingerprint_sets import IncompleteSetError
 from ligandry.sources.storage import small_table
 from tests.brute_force import parts, properties
-from tests.brute_force.library import distinct, grouped
-from tests.helpers import assert_matches, assert_same_rows, entries_of, table_like, write_tables
+from tests.brute_force.library import Library, distinct, grouped
+from tests.helpers import (
+    assert_matches,
+    assert_same_rows,
+    entries_of,
+    rows_of,
+    table_like,
+    write_tables,
+)
 from tests.odd_rows import ASPIRIN, CAFFEINE
+from tests.test_models import QUICK, made_up_rows
 
 
 def test_salt_forms_share_their_parent(spark, data_dir, expected):
@@ -54,6 +66,45 @@ def test_fragments_need_atoms_of_their_own_and_chains_match_inside_rings(spark):
     assert_same_rows(hits, [(1, "OCCO", 2), (2, "C1CCC1", 0), (4, "FC(F)(F)F", 1)])
 
 
+def test_patterns_with_countless_placements_are_settled_at_once(spark):
+    chain, pairs = "C" * 300, ".".join(["CC"] * 8)
+    cases = {
+        ("CC.CC.CC", chain): True,
+        (pairs, chain): True,
+        (pairs, "C" * 16): True,
+        (pairs, "C" * 13 + ".CCC"): False,
+        ("C" * 299, chain): True,
+        (f"{'C' * 60}C1CC1", f"{chain}C(C)C"): False,
+        ("CC.CC.CC.C1CC1", chain): False,
+        ("CC.CC.CC.CO.CO", f"{chain}OC.O"): False,
+        ("CC.CC.CC.CO.CO", f"O{chain}O"): True,
+    }
+    patterns = small_table(spark, list(cases), "pattern string, meant_for string")
+    hits = containing(entries_of(spark, {compound for _, compound in cases}), patterns)
+    found = rows_of(hits.where("meant_for = input_smiles").select("pattern", "meant_for"))
+    assert sorted(found) == sorted(case for case, is_hit in cases.items() if is_hit)
+
+
+def test_a_core_and_its_substituent_give_their_structure_back(spark, expected):
+    entries = entries_of(spark, {row["input_smiles"] for row in expected.compounds})
+    cuts = single_cuts(entries.selectExpr("*", "0D AS activity"))
+    joined = f"{bonded_parts('core', 'substituent')} AS input_smiles"
+    rows = decode_smiles(cuts.selectExpr("flat_smiles", joined), "smiles").collect()
+    assert len(rows) > 1000 and [row for row in rows if row.smiles != row.flat_smiles] == []
+
+
+def test_designed_analogues_equal_those_made_atom_by_atom(spark, medium_dir, tmp_path):
+    library, model = Library(medium_dir), str(tmp_path / "model")
+    forest.save_model(spark, forest.fit_model(made_up_rows(spark, 50), "id", settings=QUICK), model)
+    found = modelling.analogue_design(spark, medium_dir, str(tmp_path), model)
+    known = {row["structure"].flat.identity for row in library.compounds}
+    wanted = list(map(library.describe, parts.analogues(library.labels, known)))
+    assert_matches(found, wanted, ["prediction"])
+    assert wanted and found.where("prediction IS NULL").isEmpty()
+    replacements = spark.read.parquet(str(tmp_path / "replacements")).collect()
+    assert all(row.gain > 0 and row.n_pairs >= 3 for row in replacements)
+
+
 @pytest.mark.parametrize("kind", ["circular", "path", "keys", "maccs"])
 def test_a_stored_set_is_screened_with_its_own_settings(spark, tables, tmp_path, kind):
     library = table_like(tables["smiles_list"], [(1, CAFFEINE), (2, ASPIRIN), (3, "C(")])
