@@ -51,6 +51,11 @@ class Fingerprinter:
     def parts(self) -> tuple[str, ...]:
         return _PARTS[self.kind]
 
+    @property
+    def sketch_words(self) -> int:
+        """The size of a stored sketch. Path fingerprints have many times more bits to fold."""
+        return 32 if self.kind == "path" else 8
+
     @cached_property
     def spec(self) -> str:
         """The ``fp_spec`` stored with each fingerprint. Bits of unlike specs are never compared."""

@@ -1,5 +1,9 @@
 """Similarity screens: a table of query fingerprints against a library of any size."""
 
+import math
+from collections.abc import Iterable
+from statistics import fmean
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,37 @@ LOOSE = 0.3
 TOP_N = 100
 
 QUERY_NAME = "coalesce(query_name, 'Query') AS query_name"
+INDEX_COLUMNS = ("set_size", "sketch")
+
+_NEARLY_TOUCHING = 1.05
+
+
+def indexed(prints: DataFrame, n_words: int) -> DataFrame:
+    """Add the ``INDEX_COLUMNS``: each set's size, and its bits folded into ``n_words`` words.
+
+    Store the result in order of size. Screens then skip the sizes that cannot match, and rule most
+    of the rest out by their sketches, without any Python on the library's side.
+    """
+    supply_workers(prints.sparkSession)
+    columns = F.size("on_bits"), bitsets.sketch("on_bits", n_words)
+    return prints.withColumns(dict(zip(INDEX_COLUMNS, columns)))
+
+
+def size_ranges(sizes: Iterable[int], threshold: float) -> list[list[int]]:
+    """The sizes of the sets that could reach a threshold above 0 with a set of one of these sizes.
+
+    No similarity exceeds the ratio of the two sizes (Swamidass and Baldi 2007). Ranges that nearly
+    touch are merged, so there are only logarithmically many.
+    """
+    ranges = []
+    for size in sorted(sizes):
+        low = math.ceil(size * threshold - 1e-6)
+        high = math.floor(min(size / threshold + 1e-6, 2**31 - 1))
+        if ranges and low <= _NEARLY_TOUCHING * ranges[-1][1] + 1:
+            ranges[-1][1] = high
+        else:
+            ranges.append([low, high])
+    return ranges
 
 
 def screen(
@@ -27,23 +62,30 @@ def screen(
     """Each library row that reaches ``threshold`` for a query with the same ``fp_spec``.
 
     The result has ``query_id``, ``n_shared``, ``similarity`` and the library's columns other than
-    the fingerprint. Repeated library rows count once, and a query can match itself.
+    the fingerprint. Repeated library rows count once, and a query can match itself. A library that
+    is not yet ``indexed`` is indexed on the way.
 
     The queries are broadcast in blocks of ``block_bytes``. The library is scanned once per block,
     and only hits are shuffled. To join two tables that both grow, use ``similarity_joins.matches``.
     """
-    supply_workers(library.sparkSession)
-    kept = library.drop("fp_spec", "on_bits").columns
+    kept = library.drop("fp_spec", "on_bits", *INDEX_COLUMNS).columns
+    queries = queries.select("query_id", "fp_spec", "on_bits")
+    sizes = dict(queries.groupBy(F.size("on_bits")).count().dropna().collect())
     may_differ = (1 - threshold) / (1 + threshold)  # as a share of the two sizes
-    mean_size = queries.selectExpr("avg(size(on_bits))").first()[0] or 0
-    n_words = bitsets.sketch_size(may_differ * 2 * mean_size)
-    sketch = bitsets.sketch("on_bits", n_words)
-    queries = queries.select("query_id", "fp_spec", "on_bits", sketch)
-    queries = Lookup.store(queries.toDF("query_id", "fp_spec", "query_bits", "query_sketch"))
-    blocks, library = queries.broadcast_blocks(block_bytes), library.withColumn("sketch", sketch)
-    library = materialize(library) if len(blocks) > 1 else library
-    could_reach = f"""{bitsets.least_differing("sketch", "query_sketch", n_words)}
-        <= {double(may_differ + 1e-12)} * (double(size(on_bits)) + size(query_bits))"""
+    if is_indexed := set(INDEX_COLUMNS) <= set(library.columns):
+        n_words = len(library.schema["sketch"].dataType)
+    else:
+        mean_size = fmean(sizes, sizes.values()) if sizes else 0
+        library = indexed(library, n_words := bitsets.sketch_size(may_differ * 2 * mean_size))
+    if threshold > 0:
+        ranges = [f"set_size BETWEEN {a} AND {b}" for a, b in size_ranges(sizes, threshold)]
+        library = library.where(" OR ".join(ranges) or "false")
+    names = ["query_id", "fp_spec", "query_bits", "query_size", "query_sketch"]
+    blocks = Lookup.store(indexed(queries, n_words).toDF(*names)).broadcast_blocks(block_bytes)
+    library = materialize(library) if len(blocks) > 1 and not is_indexed else library
+    allowed = f"{double(may_differ + 1e-12)} * (double(set_size) + query_size)"
+    could_reach = f"""abs(double(set_size) - query_size) <= {allowed}
+        AND {bitsets.least_differing("sketch", "query_sketch", n_words)} <= {allowed}"""
     return (
         union_all([library.join(block, "fp_spec") for block in blocks])
         .where(f"({could_reach}) IS NOT false")

@@ -56,7 +56,7 @@ def virtual_screen(
         store_fingerprints(spark, data_dir, folder, kind, radius, n_bits)
     stored = FingerprintSet.load(spark, fingerprints or folder)
     queries = read_table(spark, data_dir, "screen_queries")
-    return write_screen(stored.prints, queries, stored.fingerprinter, folder, threshold, top_n)
+    return write_screen(stored.rows, queries, stored.fingerprinter, folder, threshold, top_n)
 
 
 def stored_fingerprint_screen(

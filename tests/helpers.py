@@ -49,9 +49,9 @@ def entries_of(spark: SparkSession, texts: Iterable[str]) -> DataFrame:
     return small_table(spark, list(enumerate(texts)), "source_pos bigint, input_smiles string")
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
-        result.explain()
+        result.explain(mode)
     return printed.getvalue()
 
 

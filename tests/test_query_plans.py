@@ -18,17 +18,17 @@ def test_describing_decodes_once_and_never_shuffles(spark, data_dir):
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
-def test_circular_fingerprints_never_shuffle(spark, data_dir):
+@pytest.mark.parametrize("kind", ["circular", "path"])
+def test_hashed_fingerprints_never_shuffle(spark, data_dir, kind):
     entries = read_table(spark, data_dir, "smiles_list")
-    plan = plan_of(Fingerprinter().fingerprint(entries, "source_pos"))
-    assert "Exchange" not in plan
+    plan = plan_of(Fingerprinter(kind).fingerprint(entries, "source_pos"))
+    assert "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
     assert "ReadSchema: struct<source_pos:bigint,input_smiles:string>" in plan
 
 
-@pytest.mark.parametrize("kind", ["path", "maccs"])
-def test_subgraphs_and_matches_are_aggregated_before_any_shuffle(spark, data_dir, kind):
+def test_pattern_matches_are_aggregated_before_any_shuffle(spark, data_dir):
     entries = read_table(spark, data_dir, "smiles_list")
-    plan = plan_of(Fingerprinter(kind).fingerprint(entries, "source_pos"))
+    plan = plan_of(Fingerprinter("maccs").fingerprint(entries, "source_pos"))
     first_stage = plan[plan.rindex("Exchange hashpartitioning") :]
     assert first_stage.index("partial_") < first_stage.index("Generate")
     assert first_stage.count("Generate") == plan.count("Generate")
