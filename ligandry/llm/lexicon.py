@@ -10,16 +10,17 @@ import numpy as np
 
 STEM_MARK = "*"
 
-# Digits, signs, and Cyrillic and Greek letters that stand in for a Latin letter. Since 1 can mean
-# both i and l, these two letters are folded together.
+# Digits, signs, and Cyrillic and Greek letters that stand in for a Latin letter. 1 and ! can mean
+# either i or l, and are left open as 1.
 _LOOK_ALIKES = {
+    "1": "!",
     "a": "4@аАαΑ",
     "b": "8вВΒ",
     "c": "сС",
     "e": "3еЕεΕ",
     "g": "9",
     "h": "нНһΗ",
-    "i": "1!lіІιΙı",
+    "i": "іІιΙı",
     "j": "јЈ",
     "k": "кКκΚ",
     "m": "мМΜ",
@@ -38,22 +39,38 @@ _PLAIN_MARKS = re.compile(
     r"|(?<=!)(?:(?<!\w.)|!++|(?!\w))"
     r"|(?<=[@$])[@$]{2,}+)"
 )
-_N_FOLDED_CODES = 0x20000
+_LEADING_SIGNS = re.compile(r"[@$](?<![\w@$].)[@$]*+(?=[^\W_])")
+_TRAILING_SIGNS = re.compile(r"[@$](?<=[^\W_].)[@$]*+(?![\w@$])")
+
+# Marks that show nothing: the grapheme joiner and the variation selectors.
+_BLANK_MARKS = re.compile("[\u034f\u180b-\u180f\ufe00-\ufe0f\U000e0100-\U000e01ef]")
+_PLAIN_LETTERS = {c.casefold(): letter for letter, others in _LOOK_ALIKES.items() for c in others}
 _INVISIBLE = "\0"
 
 
+def _folded_code(code: int) -> int:
+    """What a code point becomes: a letter, a space or nothing."""
+    category = unicodedata.category(character := chr(code))
+    if category == "Cf" or category == "Mn" and _BLANK_MARKS.match(character):
+        return ord(_INVISIBLE)
+    return ord(_PLAIN_LETTERS.get(character, character if category[0] in "LMN" else " "))
+
+
 @cache
-def _folded_codes() -> np.ndarray:
-    """For each code point, what it becomes: a letter, a space or nothing."""
-    plain = {c.casefold(): letter for letter, others in _LOOK_ALIKES.items() for c in others}
+def _folded_basic_plane() -> np.ndarray:
+    return np.fromiter(map(_folded_code, range(0x10000)), "<u4")
 
-    def folded(character: str) -> str:
-        category = unicodedata.category(character)
-        if category == "Cf":
-            return _INVISIBLE
-        return plain.get(character, character if category[0] in "LMN" else " ")
 
-    return np.array([ord(folded(chr(code))) for code in range(_N_FOLDED_CODES)], "<u4")
+def _normalised(text: str) -> str:
+    return _PLAIN_MARKS.sub(" ", unicodedata.normalize("NFKC", text).casefold())
+
+
+def _plain_words(normalised: str) -> str:
+    codes, known = np.frombuffer(normalised.encode("utf-32-le"), "<u4"), _folded_basic_plane()
+    folded = known.take(codes, mode="clip")
+    if len(beyond := np.flatnonzero(codes >= len(known))):
+        folded[beyond] = list(map(_folded_code, codes[beyond].tolist()))
+    return " ".join(folded.tobytes().decode("utf-32-le").replace(_INVISIBLE, "").split())
 
 
 def fold(text: str) -> str:
@@ -61,10 +78,23 @@ def fold(text: str) -> str:
 
     Accents stay, since they tell words apart in many languages.
     """
-    text = _PLAIN_MARKS.sub(" ", unicodedata.normalize("NFKC", text).casefold())
-    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    codes = np.where(codes < _N_FOLDED_CODES, _folded_codes().take(codes, mode="clip"), codes)
-    return " ".join(codes.tobytes().decode("utf-32-le").replace(_INVISIBLE, "").split())
+    return _plain_words(_normalised(text))
+
+
+def readings(text: str) -> list[str]:
+    """The folded text, and the same words without the signs at their edges, if there are any.
+
+    In '@dmin' the sign stands for a letter, and in '@admin' it does not.
+    """
+    found = [text := _normalised(text)]
+    for signs in (_LEADING_SIGNS, _TRAILING_SIGNS) if "@" in text or "$" in text else ():
+        found += [signs.sub("", reading) for reading in found]
+    return list(map(_plain_words, dict.fromkeys(found)))
+
+
+def _outline(folded: str) -> str:
+    """One spelling for all that a 1 leaves open. Matches of outlines are then checked."""
+    return folded.replace("l", "1").replace("i", "1")
 
 
 @dataclass
@@ -80,33 +110,45 @@ class Lexicon:
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         automaton = ahocorasick.Automaton()
-        by_weight = sorted(self.weights.items(), key=lambda entry: entry[1])
-        for term, weight in [*by_weight, *dict.fromkeys(self.exceptions).items()]:
+        for term, weight in [*self.weights.items(), *dict.fromkeys(self.exceptions).items()]:
             pattern = f" {fold(term)}{'' if term.endswith(STEM_MARK) else ' '}"
             if pattern.strip():
-                automaton.add_word(pattern, (len(pattern), weight))
+                alike = automaton.get(_outline(pattern), [])
+                automaton.add_word(_outline(pattern), [*alike, (pattern, weight)])
         automaton.make_automaton()
         return automaton
 
-    def hits(self, folded: str) -> list[tuple[float, list[str]]]:
-        """The heaviest match at each word: its weight, and its words with either neighbour."""
-        text, matches, excused_until = f" {folded} ", [], {}
-        for last, (length, weight) in self._automaton.iter(text) if len(self._automaton) else ():
-            start = last + 1 - length
-            if weight is None:
-                excused_until |= dict.fromkeys(range(start, last), last)
-            else:
-                matches.append((weight, start, last))
-        heaviest = {
-            start: (weight, text.find(" ", last))
-            for weight, start, last in sorted(matches)
-            if excused_until.get(start, -1) < last
-        }
+    def hits(self, *folded: str) -> list[tuple[float, list[str]]]:
+        """The heaviest match at each word in any of a text's ``readings``.
+
+        A match has its weight, and its words with either neighbour.
+        """
+        heaviest = {}
+        for text in (f" {reading} " for reading in folded):
+            word_no, counted_to = 0, 0
+            for start, last, weight in sorted(self._matches(text)):
+                word_no, counted_to = word_no + text.count(" ", counted_to, start), start
+                if word_no not in heaviest or weight >= heaviest[word_no][0]:
+                    heaviest[word_no] = weight, text, start, text.find(" ", last)
         return [
             (weight, [text[text.rfind(" ", 0, start) + 1 : end], _onwards(text, start, end)])
-            for start, (weight, end) in heaviest.items()
+            for weight, text, start, end in heaviest.values()
         ]
 
+    def _matches(self, text: str) -> list[tuple[int, int, float]]:
+        """The first and last place and the weight of each term outside the exceptions."""
+        matches, excused_until = [], {}
+        for last, alike in self._automaton.iter(_outline(text)) if len(self._automaton) else ():
+            for pattern, weight in alike:
+                start = last + 1 - len(pattern)
+                if any({a, b} == {"i", "l"} for a, b in zip(pattern, text[start : last + 1])):
+                    continue
+                if weight is None:
+                    excused_until |= dict.fromkeys(range(start, last), last)
+                else:
+                    matches.append((start, last, weight))
+        return [match for match in matches if excused_until.get(match[0], -1) < match[1]]
+
 
 def _onwards(text: str, start: int, end: int) -> str:
     return text[start + 1 : max(end, text.find(" ", end + 1))]

@@ -170,8 +170,8 @@ def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()
 
     Every row comes back once. A null text stays null, and a text that loses all its lines becomes
     empty. Rows equal in id and text are one document listed twice: they get the same result and do
-    not count as repeats of each other. Other columns pass through, whatever their names, and an
-    empty table gives an empty one.
+    not count as repeats of each other. A column ``n_lines_removed`` is replaced, and all others
+    pass through. An empty table gives an empty one.
     """
     rows = _shortened(documents, chunking)
     return unboxed(rows, text=F.col("text"), n_lines_removed=F.col("n_removed"))

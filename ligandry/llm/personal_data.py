@@ -188,8 +188,8 @@ def find_personal_data(
     next match of the same pattern.
 
     Every row comes back once, with the spans of its own whole text, also if its id is null or
-    repeated. A null or empty text has no spans. Other columns pass through, whatever their names,
-    and an empty table gives an empty one.
+    repeated. A null or empty text has no spans. A column ``personal_data`` is replaced, and all
+    others pass through. An empty table gives an empty one.
     """
     found = F.concat(*[_recognized(F.col("text"), recognizer) for recognizer in recognizers])
     return documents.withColumn("personal_data", F.filter(found, lambda s: s.score >= min_score))

@@ -5,6 +5,7 @@ on those counts estimates how each rule votes on good and on bad documents (Dawi
 The posterior probability of quality then decides, so that one rule's objection is not the end.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,7 +26,10 @@ MAX_RULES = 13
 _PRIOR_VOTES = np.array([[0.4, 0.05, 0.55], [0.02, 0.5, 0.48]])
 _PRIOR_DOCUMENTS = 10
 _PRIOR_SHARE = 0.01
-_MAX_STEPS = 500
+_MAX_STEPS = 10_000
+_TOLERANCE = 1e-10
+
+logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -97,7 +101,10 @@ class LabelModel:
 
 
 def expectation_maximisation(votes: np.ndarray, n_documents: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The likeliest class shares and vote chances, given counts of ``votes[rule, pattern]``."""
+    """The likeliest class shares and vote chances, given counts of ``votes[rule, pattern]``.
+
+    Estimates that have not settled after the last step are returned with a logged warning.
+    """
     prior_weight = _PRIOR_DOCUMENTS + _PRIOR_SHARE * n_documents.sum()
     shares, chances = np.array([0.5, 0.5]), np.stack([_PRIOR_VOTES] * len(votes))
     for _ in range(_MAX_STEPS):
@@ -109,8 +116,10 @@ def expectation_maximisation(votes: np.ndarray, n_documents: np.ndarray) -> tupl
         sizes = members.sum(axis=1) + prior_weight
         before, shares = chances, sizes / sizes.sum()
         chances = (tallies + prior_weight * _PRIOR_VOTES) / sizes[:, None]
-        if np.abs(chances - before).max() < 1e-10:
+        if (change := np.abs(chances - before).max()) < _TOLERANCE:
             break
+    else:
+        logger.warning("Rule accuracies did not converge: the last step moved one by %.1e", change)
     return shares, chances
 
 

@@ -127,8 +127,8 @@ def find_secrets(
     is a stored ``trigram_postings`` of the same documents.
 
     Every row comes back once, with the spans of its own whole text, also if its id is null or
-    repeated. A null or empty text has no spans. Other columns pass through, whatever their names,
-    and an empty table gives an empty one.
+    repeated. A null or empty text has no spans. A column ``secrets`` is replaced, and all
+    others pass through. An empty table gives an empty one.
     """
     queries = {rule: trigram_queries.query_for(rule.pattern) for rule in rules}
     indexed = [rule for rule in queries if queries[rule] != EVERY_TEXT]

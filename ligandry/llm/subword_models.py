@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 # Byte-level vocabularies write these bytes as themselves, and the others from U+0100 onwards.
 _PRINTABLE_BYTES = frozenset([*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)])
-_SPACE_MARK = "▁"
+_SPACE_MARK = "\u2581"
 _WORDS_PER_CALL = 4096
 
 

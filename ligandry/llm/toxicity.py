@@ -10,13 +10,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ligandry.functions.sql import double, let
 from ligandry.llm import words
 from ligandry.llm.labelled import training_examples
-from ligandry.llm.lexicon import STEM_MARK, Lexicon, fold
+from ligandry.llm.lexicon import STEM_MARK, Lexicon, fold, readings
 from ligandry.operators.skew import Lookup
 from ligandry.session import materialize
 
@@ -24,6 +24,9 @@ from ligandry.session import materialize
 SMOOTHING_WORDS = 100
 DEFAULT_THRESHOLD = 0.005
 
+# A lexicon is broadcast whole. One whose terms or phrases measure more than this is refused.
+MAX_LEXICON_BYTES = 64 << 20
+
 _MIN_STEM = 4
 _MAX_STEM = 12
 _MIN_RATE_RATIO = 10
@@ -43,8 +46,10 @@ def _matches(text: Column, lexicon: Lexicon) -> Column:
     shared = SparkSession.active().sparkContext.broadcast(lexicon)
 
     def match_texts(texts: pa.StringArray) -> pa.Array:
-        folded = map(fold, texts.to_pylist())
-        rows = [(text.count(" ") + bool(text), shared.value.hits(text)) for text in folded]
+        rows = [
+            (text.count(" ") + bool(text), shared.value.hits(text, *others))
+            for text, *others in map(readings, texts.to_pylist())
+        ]
         return pa.array(rows, pa.struct({"n_words": pa.int64(), "hits": pa.list_(_HIT)}))
 
     return words.over_texts(match_texts, text, _MATCHES)
@@ -66,8 +71,8 @@ class ToxicityModel:
         """Add each text's ``score`` from 0 to 1, which is 0.5 at the threshold.
 
         Every row comes back once, scored by its own whole text, also if its id is null or repeated.
-        A null or empty text scores 0. Other columns pass through and play no part, and an empty
-        table gives an empty one.
+        A null or empty text scores 0. A column ``score`` is replaced; all others pass through and
+        play no part. An empty table gives an empty one.
         """
         matched = documents.withColumn("score", _matches(F.col("text"), self.lexicon))
         odds = (_density(F.col("score")) / self.threshold) ** 2
@@ -79,23 +84,29 @@ def fit(
     labels: DataFrame,
     exceptions: Sequence[str] = (),
     max_per_class: int = 20_000,
-    max_terms: int = 50_000,
 ) -> ToxicityModel:
     """Learn a model from ``labels`` (doc_id, toxic), leaving the held-out fifth aside.
 
-    At most ``max_per_class`` documents of each class are read. The lexicon has at most
-    ``max_terms`` terms, and as many learned exception phrases beside the given ``exceptions``.
-    Without examples of both classes it is empty, and every text scores 0.
+    At most ``max_per_class`` documents of each class are read. The lexicon has every term and
+    exception phrase that they bear out, and the given ``exceptions``. Without examples of both
+    classes it is empty, and every text scores 0.
     """
     examples = training_examples(documents, labels, "toxic", max_per_class)
     folded = words.over_texts(_fold_texts, F.col("text"), "string")
     examples = _without_copies(materialize(examples.withColumn("text", folded).distinct()))
-    weights = _term_weights(examples, max_terms)
-    learned = _innocent_phrases(examples, Lexicon(weights), max_terms)
+    weights = _term_weights(examples)
+    learned = _innocent_phrases(examples, Lexicon(weights))
     lexicon = Lexicon(weights, (*exceptions, *learned))
     return ToxicityModel(lexicon, _best_threshold(examples, lexicon))
 
 
+def _all_entries(entries: DataFrame) -> list[Row]:
+    measured = Lookup.store(entries)
+    if measured.n_bytes > MAX_LEXICON_BYTES:
+        raise ValueError(f"The lexicon would take {measured.n_bytes} bytes; lower max_per_class")
+    return sorted(measured.rows.collect())
+
+
 def _without_copies(examples: DataFrame) -> DataFrame:
     """One of each group of near copies, all of whose words would else seem to mark its label.
 
@@ -119,7 +130,7 @@ def _without_copies(examples: DataFrame) -> DataFrame:
     return Lookup.store(originals.select("key")).join_to(keyed, ["key"], "semi").drop("key")
 
 
-def _term_weights(examples: DataFrame, max_terms: int) -> dict[str, float]:
+def _term_weights(examples: DataFrame) -> dict[str, float]:
     """The words and stems that toxic examples use far more often than chance would have it.
 
     A weight is the square of the toxic share of a term's uses, after adding a few innocent ones.
@@ -146,14 +157,12 @@ def _term_weights(examples: DataFrame, max_terms: int) -> dict[str, float]:
         .agg(*counts)
         .where(f"n_toxic >= {least_odds} * (n_clean + 0.5D)")
         .where(f"{evidence} >= {_MIN_LOG_LIKELIHOOD_RATIO}")
-        .orderBy(F.expr(evidence).desc(), "term")
-        .limit(max_terms)
         .selectExpr("term", f"pow(n_toxic / (n_toxic + n_clean + {_MIN_INNOCENT_USES}), 2)")
     )
-    return dict(terms.collect())
+    return dict(_all_entries(terms))
 
 
-def _innocent_phrases(examples: DataFrame, lexicon: Lexicon, max_terms: int) -> list[str]:
+def _innocent_phrases(examples: DataFrame, lexicon: Lexicon) -> list[str]:
     """Matches with a neighbouring word, where several clean examples and no toxic one have them."""
     phrases = (
         examples.select("label", _matches(F.col("text"), lexicon).alias("found"))
@@ -161,14 +170,15 @@ def _innocent_phrases(examples: DataFrame, lexicon: Lexicon, max_terms: int) ->
         .groupBy("phrase")
         .agg(F.expr("count(*) AS n_uses"), F.expr("max(label) AS is_toxic"))
         .where(f"is_toxic = 0 AND n_uses >= {_MIN_INNOCENT_USES} AND contains(trim(phrase), ' ')")
-        .orderBy(F.desc("n_uses"), "phrase")
-        .limit(max_terms)
     )
-    return [row.phrase for row in phrases.collect()]
+    return [row.phrase for row in _all_entries(phrases.select("phrase"))]
 
 
 def _best_threshold(examples: DataFrame, lexicon: Lexicon) -> float:
-    """The middle of the gap between densities at which the fewest examples are misjudged."""
+    """The middle of the gap between densities at which the fewest examples are misjudged.
+
+    Of equally good gaps the lowest is taken, which rather flags a text than misses one.
+    """
     histogram = (
         examples.select("label", _matches(F.col("text"), lexicon).alias("found"))
         .groupBy(F.round(_density(F.col("found")), 4).alias("density"))

@@ -1,14 +1,16 @@
 import random
 import re
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from ligandry.llm import line_dedup
+from ligandry.llm import line_dedup, queries
 from ligandry.llm.line_dedup import Chunking, remove_repeated_chunks
 from tests.helpers import assert_same_rows, plan_of
-from tests.llm.corpus import ODD_TEXTS, documents_of, prose
+from tests.llm.corpus import ODD_TEXTS, documents_of, prose, sample_rows
 
 
 def lines(name, count):
@@ -94,3 +96,47 @@ def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     )
     texts = [lines("one", 8), lines("two", 8), lines("one", 8)]
     assert shortened(spark, texts) == [*texts[:2], [""]]
+
+
+def chunks_of(text):
+    """The first and last line of each chunk, with the default settings."""
+    hashes, n_words = [xxhash.xxh64_intdigest(x, 42) for x in text], [len(x.split()) for x in text]
+    rolling = [(a ^ (b << 1 | b >> 63) ^ 2**63) % 2**64 for a, b in pairwise(hashes)]
+    lowest = {i + (b < a) for i, (a, b) in enumerate(pairwise(rolling))}
+    cuts = sorted({0, *lowest, max(len(rolling) - 1, 0)})
+    spans = [(a, b + 1) for a, b in pairwise(cuts)] or [(0, len(text) - 1)]
+    found = {(a, b) for a, b in spans if sum(map(bool, n_words[a : b + 1])) > 1}
+    for i in range(len(text)):
+        for runs in [(i, i + k) for k in range(4)], [(i - k, i) for k in range(min(4, i + 1))]:
+            found.update([(a, b) for a, b in runs if sum(n_words[a : b + 1]) > 50][:1])
+    return found
+
+
+def deduplicated(rows):
+    texts, places = {doc_id: text.encode().split(b"\n") for doc_id, text in rows}, defaultdict(list)
+    for doc_id, text in texts.items():
+        for a, b in chunks_of(text):
+            places[tuple(text[a : b + 1])].append((doc_id, a, b))
+    compared, passages = set(), defaultdict(set)
+    for found in (found for found in places.values() if len(found) > 1):
+        compared.update(found)
+        holders = frozenset(n for n, times in Counter(p[0] for p in found).items() if times % 2)
+        for doc_id, a, b in found:
+            passages[doc_id, len(found), holders].update(range(a, b + 1))
+    for (doc_id, *_), inside in passages.items():
+        edges = (n for n in range(len(texts[doc_id]) - 1) if (n in inside) != (n + 1 in inside))
+        compared.update((doc_id, n, n + 1) for n in edges)
+    seen, removed = set(), defaultdict(set)
+    for doc_id, a, b in sorted(compared):
+        if (content := tuple(texts[doc_id][a : b + 1])) in seen:
+            removed[doc_id].update(range(a, b + 1))
+        seen.add(content)
+    for doc_id, text in texts.items():
+        kept = [line for n, line in enumerate(text) if n not in removed[doc_id]]
+        yield doc_id, b"\n".join(kept).decode(), len(removed[doc_id])
+
+
+def test_the_report_on_the_sample_corpus(spark, medium_dir):
+    wanted = list(deduplicated(sample_rows(medium_dir, "documents", "doc_id", "text")))
+    assert any(n_removed for *_, n_removed in wanted)
+    assert_same_rows(queries.deduplicated_lines(spark, medium_dir), wanted)

@@ -1,12 +1,14 @@
 import random
 import re
-from collections import Counter
+import zlib
+from collections import Counter, defaultdict
+from statistics import fmean, pvariance
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ligandry.llm import queries
+from ligandry.llm import quality_rules, queries
 from ligandry.llm.labelled import is_held_out
 from ligandry.llm.quality_classifier import (
     FEATURES,
@@ -57,6 +59,15 @@ def test_accuracies_are_recovered_from_votes_alone():
     assert chances[:, 1, 1] / chances[:, 1, :2].sum(axis=1) == pytest.approx(accuracies, abs=0.02)
 
 
+def test_estimates_that_have_not_settled_are_reported(monkeypatch, caplog):
+    votes, n_documents = np.array([[0, 1, 1], [0, 1, 0], [2, 1, 0]]), np.array([300, 600, 100])
+    expectation_maximisation(votes, n_documents)
+    assert not caplog.text
+    monkeypatch.setattr(quality_rules, "_MAX_STEPS", 2)
+    expectation_maximisation(votes, n_documents)
+    assert "did not converge" in caplog.text
+
+
 def test_one_objection_does_not_reject_but_junk_is_rejected(spark):
     # The junk is made up for the test, by corrupting invented prose.
     good = [prose(n, 200) + "\nMenu" * 4 * (n % 5 == 0) for n in range(100)]
@@ -132,3 +143,36 @@ def test_held_out_accuracy_of_the_classifier(spark, medium_dir):
     truth = dict(sample_rows(medium_dir, "labels", "doc_id", "quality"))
     rows = queries.quality_scores(spark, medium_dir).where(is_held_out()).collect()
     assert np.mean([r.kept == truth[r.doc_id] for r in rows if r.doc_id in truth]) >= 0.97
+
+
+def shrunk_scores(rows, base_rate):
+    """Rows of (doc_id, host, path, text_score) with their score and priors, level by level."""
+    members, variance = defaultdict(list), pvariance([row[3] for row in rows])
+    for _, host, path, score in rows:
+        for site in (), (host,), (host, path):
+            members[site].append(score)
+
+    def strength(level):
+        sites = [(own, members[site[:-1]]) for site, own in members.items() if len(site) == level]
+        freedom = len(sites) - sum(len(site) == level - 1 for site in members)
+        scatter = sum(len(own) * (fmean(own) - fmean(around)) ** 2 for own, around in sites)
+        weight = sum(len(own) * (1 - len(own) / len(around)) for own, around in sites)
+        return max(1 / max((scatter / variance - freedom) / (weight - freedom), 1e-6) - 1, 1)
+
+    strengths = [strength(1), strength(2)]
+    for doc_id, host, path, own in rows:
+        priors = [fmean(members[()])]
+        for worth, others in zip(strengths, (members[host,], members[host, path])):
+            priors.append((worth * priors[-1] + sum(others) - own) / (worth + len(others) - 1))
+        good, bad = own * priors[2] / base_rate, (1 - own) * (1 - priors[2]) / (1 - base_rate)
+        yield doc_id, good / (good + bad), own, *priors[1:]
+
+
+def test_the_report_equals_shrinking_in_plain_python(spark, medium_dir):
+    scored = queries.quality_scores(spark, medium_dir)
+    own = dict(scored.select("doc_id", "text_score").collect())
+    labels = sample_rows(medium_dir, "labels", "doc_id", "quality")
+    learned = [label for doc_id, label in labels if zlib.crc32(str(doc_id).encode()) % 5]
+    sites = sample_rows(medium_dir, "documents", "doc_id", "source", "lang")
+    wanted = shrunk_scores([(*row, own[row[0]]) for row in sites], fmean([*learned, 0, 1]))
+    assert_same_rows(scored.drop("kept"), wanted)

@@ -25,7 +25,7 @@ TEXTS = [
     "trailing  ",
     " ",
     "<|endoftext|> <s> </s> <unk> <0x41>",
-    "a▁b is not spelled by its pieces",
+    "a\u2581b is not spelled by its pieces",
     "日本語のテキスト, русский текст \U0001f9ea\U0001f9ea é \xa0 x",
     "1234567 3.14 x" + "=" * 300,
     *["copied many times"] * 40,
@@ -53,7 +53,7 @@ def spans_of(text):
     a, a_bytes, b = libraries()
     a_ids, b_ids = a.encode(f" {text}", add_special_tokens=False).ids, b.encode(text)
     pieces = [
-        bytes.fromhex(piece[3:5]) if b.is_byte(n) else piece.replace("▁", " ").encode()
+        bytes.fromhex(piece[3:5]) if b.is_byte(n) else piece.replace("\u2581", " ").encode()
         for n, piece in zip(b_ids, b.id_to_piece(b_ids))
     ]
     sides = [(a_ids, [a_bytes[n] for n in a_ids]), (b_ids, pieces)]
@@ -102,7 +102,7 @@ def test_odd_rows_agree_with_a_byte_by_byte_alignment(spark, aligner, either_joi
     assert_same_rows(found.pair_counts, pair_counts)
 
 
-@pytest.mark.parametrize("texts", [[""], ["▁"], ["", "x", ""], ["x ", "", "y"]])
+@pytest.mark.parametrize("texts", [[""], ["\u2581"], ["", "x", ""], ["x ", "", "y"]])
 def test_batches_with_few_or_no_tokens(aligner, texts):
     groups = aligner.align(pa.array(texts)).field("groups").to_pylist()
     assert groups == [";".join(aligned(text)[2]) for text in texts]

@@ -1,9 +1,11 @@
+import math
 import zlib
+from collections import Counter
 
 import pytest
 
 from ligandry.llm import queries, toxicity
-from ligandry.llm.lexicon import Lexicon, fold
+from ligandry.llm.lexicon import Lexicon, fold, readings
 from ligandry.sources.storage import small_table
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import documents_of, prose, sample_rows, with_odd_rows
@@ -13,7 +15,7 @@ LEXICON = Lexicon({"blargost": 1.0, "zorp*": 0.5, "zorpling": 0.75, "go away": 2
 
 
 def weight(text):
-    return sum(one for one, _ in LEXICON.hits(fold(text)))
+    return sum(one for one, _ in LEXICON.hits(*readings(text)))
 
 
 def labels_of(spark, rows):
@@ -35,6 +37,38 @@ def test_stems_phrases_word_edges_and_exceptions():
     assert fold("In 1957, 455 cats!") == fold("in cats")
 
 
+@pytest.mark.parametrize("hidden", ["\U000e0020", "\U000e0101", "\ufe0f", "\U0001d173"])
+def test_invisible_characters_of_all_planes_hide_no_word(hidden):
+    assert weight(f"blar{hidden}gost") == weight("\U000f0000blargost\U0010ffff") == 1
+
+
+def test_a_sign_at_the_edge_of_a_word_is_read_both_ways():
+    assert weight("@blargost and blargost$, @zorp$ go @way") == 4.5
+    assert weight("@zorp tree") == 0
+
+
+def test_only_a_digit_or_sign_stands_for_both_i_and_l():
+    lexicon = Lexicon({"fail": 1.0, "fill": 2.0, "fall": 4.0})
+    texts = ["fail", "fall", "fa!l", "f111", "faii", "flll"]
+    assert [sum(w for w, _ in lexicon.hits(fold(text))) for text in texts] == [1, 4, 4, 2, 0, 0]
+
+
+def test_the_lowest_of_equally_good_thresholds_is_taken(spark):
+    rows = [(" ".join(["blargost"] * n + ["x"] * (100 - n)), n % 2) for n in range(4)]
+    examples = small_table(spark, rows, "text string, label int")
+    assert toxicity._best_threshold(examples, LEXICON) == pytest.approx(0.5 / 200)
+
+
+def test_every_term_with_enough_evidence_is_learned_or_the_fit_fails(spark, monkeypatch):
+    rude = " ".join(f"w{n:x}" for n in range(60_000))
+    rows = [(rude, 1), (rude.replace("w", "c"), 0)] * 10
+    examples = small_table(spark, rows, "text string, label int")
+    assert set(rude.split()) <= toxicity._term_weights(examples).keys()
+    monkeypatch.setattr(toxicity, "MAX_LEXICON_BYTES", 100)
+    with pytest.raises(ValueError, match="max_per_class"):
+        toxicity._all_entries(spark.range(100))
+
+
 def test_scores_fall_with_length_and_odd_rows_have_one(spark):
     rows = with_odd_rows(["blargost" + " x" * 99, "blargost" + " x" * 299, "blargost " * 99_900])
     odds = {rows[0][1]: 1, rows[1][1]: 0.25, rows[2][1]: (0.999 / 0.005) ** 2}
@@ -75,3 +109,46 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, medium_dir):
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     tested = [(truth[r.doc_id], r.predicted) for r in rows if r.held_out and r.doc_id in truth]
     assert 2 * tested.count((1, 1)) / sum(map(sum, tested)) >= 0.85
+
+
+def terms_of(word):
+    return [word, *[f"{word[:n]}*" for n in range(4, min(len(word), 12) + 1)]]
+
+
+def test_term_weights_equal_those_of_counting_in_plain_python(spark, medium_dir):
+    truth = dict(sample_rows(medium_dir, "labels", "doc_id", "toxic"))
+    texts = sample_rows(medium_dir, "documents", "doc_id", "text")
+    rows = [(fold(text), truth[doc_id]) for doc_id, text in texts if doc_id in truth]
+    uses, totals, wanted = Counter(), Counter(), {}
+    for text, label in rows:
+        totals[label] += len(words := set(text.split()))
+        uses.update((term, label) for word in words for term in terms_of(word))
+    for term, _ in uses:
+        clean, toxic = n = uses[term, 0], uses[term, 1]
+        rates = [n[label] / totals[label] / (sum(n) / totals.total()) for label in (0, 1)]
+        evidence = sum(count * math.log(rate) for count, rate in zip(n, rates) if count)
+        if evidence >= 6 and toxic / totals[1] >= 10 * (clean + 0.5) / totals[0]:
+            wanted[term] = (toxic / (toxic + clean + 3)) ** 2
+    learned = toxicity._term_weights(small_table(spark, rows, "text string, label int"))
+    assert learned == pytest.approx(wanted) and wanted
+
+
+def test_the_report_equals_looking_every_word_up(spark, medium_dir, monkeypatch):
+    fit, models = toxicity.fit, []
+    monkeypatch.setattr(toxicity, "fit", lambda *given: models.append(fit(*given)) or models[0])
+    scores = queries.toxicity_scores(spark, medium_dir).select("doc_id", "score")
+    weights, exceptions = models[0].lexicon.weights, set(models[0].lexicon.exceptions)
+
+    def weights_in(reading):
+        words = ["", *reading.split(), ""]
+        for before, word, after in zip(words, words[1:], words[2:]):
+            is_excused = exceptions & {f"{before} {word}", f"{word} {after}"}
+            yield 0 if is_excused else max(weights.get(term, 0) for term in terms_of(word))
+
+    def score(text):
+        heaviest = list(map(max, zip(*map(weights_in, readings(text)))))
+        odds = (sum(heaviest) / (len(heaviest) + 100) / models[0].threshold) ** 2
+        return odds / (1 + odds)
+
+    texts = sample_rows(medium_dir, "documents", "doc_id", "text")
+    assert_same_rows(scores, [(doc_id, score(text)) for doc_id, text in texts])
