@@ -29,7 +29,8 @@ TOP_FEATURES = 5
 # Groves grow side by side as long as they cannot have more nodes than this between them.
 MAX_GROWING_NODES = 1_000_000
 
-_MAX_GROWING_GROVES = 10
+_MAX_GROWING_GROVES = 7
+_SMALL_GROVE_NODES = 200_000
 _ROWS_PER_PARTITION = 250_000
 # MLlib adds each partition's number to the seed, so the seeds of the groves lie far apart.
 _SEED_STRIDE = 1 << 32
@@ -60,17 +61,22 @@ class ForestSettings:
     max_bins: int = 32
     features_per_split: str = "all"
     seed: int = SEED
-    trees_per_grove: int = 5
+    trees_per_grove: int = 8
+
+    @property
+    def grove_size(self) -> int:
+        """Trees whose depth keeps them small, whatever the rows, may share a larger grove."""
+        return max(self.trees_per_grove, _SMALL_GROVE_NODES // 2 ** (self.max_depth + 1))
 
     @property
     def n_groves(self) -> int:
-        return math.ceil(self.n_trees / self.trees_per_grove)
+        return math.ceil(self.n_trees / self.grove_size)
 
     def grove(self, number: int) -> RandomForestRegressor:
         return RandomForestRegressor(
             featuresCol=VECTOR,
             labelCol="activity",
-            numTrees=min(self.trees_per_grove, self.n_trees - number * self.trees_per_grove),
+            numTrees=min(self.grove_size, self.n_trees - number * self.grove_size),
             maxDepth=self.max_depth,
             minInstancesPerNode=self.min_leaf_rows,
             maxBins=self.max_bins,
@@ -83,7 +89,7 @@ class ForestSettings:
     def groves_at_once(self, n_rows: int) -> int:
         """How many may grow side by side. This changes the time taken, and never the trees."""
         n_leaves = min(math.ceil(n_rows / self.min_leaf_rows), 2**self.max_depth)
-        n_fitting = MAX_GROWING_NODES // (2 * n_leaves * self.trees_per_grove)
+        n_fitting = MAX_GROWING_NODES // (2 * n_leaves * self.grove_size)
         return max(min(n_fitting, _MAX_GROWING_GROVES), 1)
 
 
@@ -144,7 +150,9 @@ def fit_model(
     n_rows, *label_range = rows.selectExpr("count(*)", "min(activity)", "max(activity)").first()
     # MLlib draws in the order of each partition, so that order must follow from the rows alone.
     dealt = rows.repartition(math.ceil(n_rows / _ROWS_PER_PARTITION), key).sortWithinPartitions(key)
-    examples = materialize(features.assemble(dealt).select(VECTOR, "activity"))
+    unit = label_unit(label_range)
+    scaled = (F.col("activity") / unit).alias("activity")
+    examples = materialize(features.assemble(dealt).select(VECTOR, scaled))
     folder = output_folder(spark, None, "groves")
 
     def grow(number: int) -> None:
@@ -152,12 +160,21 @@ def fit_model(
 
     with ThreadPoolExecutor(settings.groves_at_once(n_rows)) as pool:
         list(pool.map(inheritable_thread_target(spark)(grow), range(settings.n_groves)))
-    nodes = _grown_nodes(spark, folder, features, settings)
+    nodes = _grown_nodes(spark, folder, features, settings, unit)
     return ActivityModel(NodeTable(nodes, _tree_sizes(nodes)), features, settings, label_range)
 
 
+def label_unit(label_range: Sequence[float]) -> float:
+    """The power of two in which MLlib is given the labels, so that they all lie below a quarter.
+
+    It closes a node whose variance is below a fixed epsilon. With larger labels, rounding errors
+    would keep half the leaves open for another pass; with tiny ones, every node would be closed.
+    """
+    return 2.0 ** min(math.frexp(max(map(abs, label_range)))[1] + 2, 500)
+
+
 def _grown_nodes(
-    spark: SparkSession, folder: str, features: Features, settings: ForestSettings
+    spark: SparkSession, folder: str, features: Features, settings: ForestSettings, unit: float
 ) -> DataFrame:
     def of_split(value: str, name: str) -> str:
         return f"IF(leftChild >= 0, {value}, NULL) AS {name}"
@@ -166,16 +183,16 @@ def _grown_nodes(
     grove = F.expr("int(element_at(split(_metadata.file_path, '/'), -3)) AS grove")
     names = F.split(F.lit("\n".join(features.names)), "\n").alias("names")
     return saved.select(grove, "treeID", "nodeData.*", names).selectExpr(
-        f"grove * {settings.trees_per_grove} + treeID + 1 AS tree_no",
+        f"grove * {settings.grove_size} + treeID + 1 AS tree_no",
         "bigint(id) AS node_id",
         of_split("names[split.featureIndex]", "feature"),
         of_split("split.leftCategoriesOrThreshold[0]", "threshold"),
         of_split("bigint(leftChild)", "left_id"),
         of_split("bigint(rightChild)", "right_id"),
         "bigint(impurityStats[0]) AS n_draws",
-        "prediction AS node_value",
+        f"prediction * {double(unit)} AS node_value",
         of_split("split.featureIndex + 1", "feature_no"),
-        of_split("gain * impurityStats[0]", "error_removed"),
+        of_split(f"gain * impurityStats[0] * {double(unit**2)}", "error_removed"),
     )
 
 

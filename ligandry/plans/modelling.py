@@ -17,7 +17,7 @@ from ligandry.sources.storage import small_table, write_table
 from ligandry.sources.tables import read_spread, read_table
 
 # There are thousands of bits and most are rare, so each split tries a sample of them.
-FINGERPRINT_FOREST = ForestSettings(min_leaf_rows=5, features_per_split="sqrt")
+FINGERPRINT_FOREST = ForestSettings(min_leaf_rows=5, features_per_split="sqrt", trees_per_grove=25)
 
 _EXPLANATION_SCHEMA = """compound_id bigint, feature string, feature_value double,
     contribution double, baseline double, prediction double"""

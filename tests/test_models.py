@@ -55,7 +55,8 @@ def test_split_and_model_do_not_depend_on_how_rows_are_stored(spark):
 
 def test_a_forest_in_groves_is_deep_and_survives_saving(spark, tmp_path):
     rows = made_up_rows(spark, 400).withColumn("activity", F.expr("logp + tpsa / 3e6"))
-    model = forest.fit_model(rows, "id", settings=forest.ForestSettings(n_trees=7))
+    in_three = forest.ForestSettings(n_trees=7, trees_per_grove=3)
+    model = forest.fit_model(rows, "id", settings=in_three)
     assert len(model.nodes.tree_sizes) == 7
     assert depth_of(trees_of(model.nodes.rows)[1]) > 8
     assert r_squared(model.predict(rows).collect()) > 0.99

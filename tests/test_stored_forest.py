@@ -55,7 +55,7 @@ def test_predictions_equal_those_of_mllib(spark, small):
     (model, groves), rows = small, noisy_rows(spark, 500)
     wanted = dict.fromkeys(range(500), 0)
     for grove in groves:
-        share = grove.getNumTrees / SMALL.n_trees
+        share = grove.getNumTrees / SMALL.n_trees * forest.label_unit(model.label_range)
         for row in grove.transform(Features().assemble(rows)).select("id", "prediction").collect():
             wanted[row.id] += row.prediction * share
     assert_same_rows(model.predict(rows).select("id", "prediction"), wanted.items())
@@ -91,6 +91,14 @@ def test_groves_and_seeds_are_the_same_for_any_number_of_rows(spark, small, monk
     assert layouts[0] == layouts[1] and sorted(n for _, n in layouts[0]) == [1, 2, 2]
 
 
+def test_the_unit_of_the_labels_changes_no_split(spark, small):
+    tiny = noisy_rows(spark, 200).withColumn("activity", F.col("activity") * 2.0**-40)
+    nodes = forest.fit_model(tiny, "id", settings=SMALL).nodes.rows
+    restored = nodes.withColumn("node_value", F.col("node_value") * 2.0**40)
+    tables = (table.drop("error_removed") for table in (restored, small[0].nodes.rows))
+    assert trees_of(next(tables)) == trees_of(next(tables))
+
+
 def test_importances_are_shares_of_the_squared_error_removed(spark, small):
     removed = dict.fromkeys(DESCRIPTORS, 0)
     for tree in trees_of(small[0].nodes.rows).values():
