@@ -191,26 +191,41 @@ def _nearest_distances() -> str:
     return f"transform(slice(sort_array({found}.found), 1, {n_others}), move -> move & {_HIGH})"
 
 
+def _ambiguous_totals() -> str:
+    """The totals that atoms share without being evidently alike.
+
+    Atoms are evidently alike if they have the very same moves, or end equal bonds of one atom.
+    """
+    far_end = f"IF(own[0] & 1 = 1, tree[s].parent, shiftright({_low('own[0]')}, 1))"
+    likeness = f"IF(size(own) = 1, xxhash64(own[0] & {_HIGH}, {far_end}), xxhash64(own))"
+    packed = f"shiftleft(distance_totals[s], 46) | shiftrightunsigned({likeness}, 18)"
+    distinct = f"sort_array(array_distinct(transform(moves, (own, s) -> {packed})))"
+    return let(
+        "totals",
+        f"transform({distinct}, packed -> shiftright(packed, 46))",
+        "filter(slice(totals, 2, size(totals)), (total, n) -> total = totals[n])",
+    )
+
+
 def atom_classes() -> str:
     """Per atom, a hash that is equal for atoms whose nearest distances are.
 
-    Where the nearest are all atoms, one whose total no other has is known to stand alone.
+    Where the nearest are all atoms, such atoms have equal totals, and so only the atoms with
+    ambiguous totals need a search.
     """
 
     def after_crossing(reached: str, way_back: str) -> str:
         return f"array_remove(moves[{reached}], shiftleft({_LENGTH}, 32) + {way_back})"
 
     both_ways = f"array({after_crossing('s', '2 * s + 1')}, {after_crossing('t.parent', '2 * s')})"
-    stands_alone = f"""size(tree) <= {NEAREST_COMPARED}
-        AND array_position(distance_totals, total) = s + 1
-        AND array_position(backwards, total) = size(tree) - s"""
+    onward = f"transform(tree, (t, s) -> IF(t.parent < 0, array(array(), array()), {both_ways}))"
+    searched = f"xxhash64({_nearest_distances()})"
     return lets(
         moves="surroundings.moves",
-        backwards="reverse(distance_totals)",
-        onward=f"""flatten(transform(tree,
-            (t, s) -> IF(t.parent < 0, array(array(), array()), {both_ways})))""",
+        ambiguous=f"IF(size(tree) <= {NEAREST_COMPARED}, {_ambiguous_totals()}, NULL)",
+        onward=f"IF(array_size(ambiguous) = 0, NULL, flatten({onward}))",
         by_place=f"""transform(distance_totals, (total, s) ->
-            IF({stands_alone}, xxhash64(-1, total), xxhash64({_nearest_distances()})))""",
+            IF(NOT array_contains(ambiguous, total), xxhash64(-1, total), {searched}))""",
         body="transform(written_atoms.place, s -> shiftright(by_place[s], 1))",
     )
 
