@@ -17,6 +17,7 @@ from ligandry.llm.quality_classifier import (
     site_quality,
 )
 from ligandry.llm.quality_rules import ABSTAIN, expectation_maximisation, weak_quality
+from ligandry.llm.tables import read_table
 from ligandry.sources.storage import small_table
 from tests.helpers import assert_same_rows
 from tests.llm.corpus import documents_of, prose, sample_rows, with_odd_rows
@@ -157,7 +158,8 @@ def shrunk_scores(rows, base_rate):
         freedom = len(sites) - sum(len(site) == level - 1 for site in members)
         scatter = sum(len(own) * (fmean(own) - fmean(around)) ** 2 for own, around in sites)
         weight = sum(len(own) * (1 - len(own) / len(around)) for own, around in sites)
-        return max(1 / max((scatter / variance - freedom) / (weight - freedom), 1e-6) - 1, 1)
+        correlation = freedom and (scatter / variance - freedom) / (weight - freedom)
+        return max(1 / max(correlation, 1e-6) - bool(freedom), 1)
 
     strengths = [strength(1), strength(2)]
     for doc_id, host, path, own in rows:
@@ -176,3 +178,15 @@ def test_the_report_equals_shrinking_in_plain_python(spark, medium_dir):
     sites = sample_rows(medium_dir, "documents", "doc_id", "source", "lang")
     wanted = shrunk_scores([(*row, own[row[0]]) for row in sites], fmean([*learned, 0, 1]))
     assert_same_rows(scored.drop("kept"), wanted)
+
+
+def test_the_sample_pages_shrink_towards_the_sites_of_their_urls(spark, medium_dir):
+    tables = (read_table(spark, medium_dir, name) for name in ("documents", "labels", "pages"))
+    classifier = DocumentClassifier.fit(next(tables), next(tables))
+    without_tags = "regexp_replace(html, '<[^>]*>', ' ') AS text"
+    pages = next(tables).selectExpr("page_id AS doc_id", "url", without_tags)
+    site = [F.coalesce(part, F.lit("")) for part in host_and_path(F.col("url"))]
+    scored = site_quality(pages, classifier, *site)
+    own = dict(scored.select("doc_id", "text_score").collect())
+    rows = [(*row, own[row[0]]) for row in pages.select("doc_id", *site).collect()]
+    assert_same_rows(scored, shrunk_scores(rows, classifier.base_rate))
