@@ -39,7 +39,7 @@ def _fragments() -> str:
         transform(atoms[t.atom].links,
             l -> named_struct('back', s - 1 - written_atoms[l.atom].place, 'type', l.type)),
         bond -> bond.back >= 0)"""
-    is_twin = """u.parent = t.parent AND kinds[u.atom] = kinds[t.atom]
+    is_twin = """t.parent >= 0 AND u.parent = t.parent AND kinds[u.atom] = kinds[t.atom]
         AND atoms[u.atom].degree = 1 AND atoms[u.atom].links.type = atoms[t.atom].links.type"""
     twin = f"array_min(transform(slice(tree, 1, s), (u, r) -> IF({is_twin}, s - 1 - r, NULL)))"
     step = f"""named_struct('kind', kinds[t.atom], 'degree', atoms[t.atom].degree,

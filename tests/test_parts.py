@@ -1,5 +1,7 @@
 """Parents, matched pairs, designed analogues, containment and stored fingerprint sets."""
 
+import random
+
 import pytest
 
 from ligandry.functions.structure_text import bonded_parts
@@ -12,6 +14,7 @@ from ligandry.projects.fingerprint_sets import IncompleteSetError
 from ligandry.sources.storage import small_table
 from tests.brute_force import parts, properties
 from tests.brute_force.library import Library, distinct, grouped
+from tests.brute_force.structures import from_smiles
 from tests.helpers import (
     assert_matches,
     assert_same_rows,
@@ -66,6 +69,16 @@ def test_fragments_need_atoms_of_their_own_and_chains_match_inside_rings(spark):
     assert_same_rows(hits, [(1, "OCCO", 2), (2, "C1CCC1", 0), (4, "FC(F)(F)F", 1)])
 
 
+def test_random_patterns_of_several_fragments_agree_with_plain_backtracking(spark):
+    draw, pieces = random.Random(2), ["C", "O", "CC", "CO", "OC", "CN", "C(C)C", "C(O)O", "C1CC1"]
+    wanted = {".".join(draw.choices(pieces, k=2 + n % 3)) for n in range(60)} | {"CO.CC"}
+    texts = {"".join(draw.choices(pieces, k=2 + n % 4)) for n in range(60)} | {"CCCO"}
+    patterns = small_table(spark, [(pattern,) for pattern in wanted], "pattern string")
+    hits = containing(entries_of(spark, texts), patterns).select("pattern", "input_smiles")
+    held = [(p, t) for p in wanted for t in texts if parts.contains(from_smiles(t), from_smiles(p))]
+    assert_same_rows(hits, held)
+
+
 def test_patterns_with_countless_placements_are_settled_at_once(spark):
     chain, pairs = "C" * 300, ".".join(["CC"] * 8)
     cases = {
