@@ -122,7 +122,7 @@ def _per_lab(structures: DataFrame, term: str, n_labs: int) -> np.ndarray:
 def _least_squares(shared: DataFrame, group: np.ndarray) -> np.ndarray:
     """Offsets, up to a shift per group, that explain each lab's excess over the plain means."""
     offsets = np.zeros(n_labs := len(group))
-    excess = _centred(_per_lab(shared, "total - n * plain_mean", n_labs), group)
+    excess = _per_lab(shared, "total - n * plain_mean", n_labs)
     if not np.isfinite(scale := np.abs(excess).max(initial=0)):
         raise ValueError("The activities are too large to be added up")
     if not scale:
@@ -139,16 +139,14 @@ def _least_squares(shared: DataFrame, group: np.ndarray) -> np.ndarray:
 
     diagonal = _per_lab(layouts, "count * n * (1 - n / n_measurements)", n_labs)
     weight = np.divide(1, diagonal, out=np.zeros(n_labs), where=diagonal > 0)
-    residual = excess / scale
-    direction, size = weight * residual, residual @ (weight * residual)
-    small_enough = size * _TOLERANCE**2
+    small_enough = _TOLERANCE**2 * weight @ (excess / scale) ** 2
+    residual, direction, before = excess / scale, np.zeros(n_labs), 1.0
     for _ in range(10 * n_labs):
+        residual = _centred(residual, group)  # no offsets could explain what rounding left here
+        if (size := weight @ residual**2) <= small_enough:
+            return offsets * scale
+        direction, before = weight * residual + size / before * direction, size
         response = excess_from(direction)
         stride = size / (direction @ response)
-        offsets += stride * direction
-        residual = _centred(residual - stride * response, group)
-        before, size = size, residual @ (weight * residual)
-        if size <= small_enough:
-            return offsets * scale
-        direction = weight * residual + size / before * direction
+        offsets, residual = offsets + stride * direction, residual - stride * response
     raise ArithmeticError("The offsets of the labs did not converge")
