@@ -77,7 +77,7 @@ def screen(
     else:
         mean_size = fmean(sizes, sizes.values()) if sizes else 0
         library = indexed(library, n_words := bitsets.sketch_size(may_differ * 2 * mean_size))
-    if threshold > 0:
+    if is_indexed and threshold > 0:
         ranges = [f"set_size BETWEEN {a} AND {b}" for a, b in size_ranges(sizes, threshold)]
         library = library.where(" OR ".join(ranges) or "false")
     names = ["query_id", "fp_spec", "query_bits", "query_size", "query_sketch"]
