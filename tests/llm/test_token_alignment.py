@@ -1,5 +1,6 @@
 import json
 import os
+import random
 from collections import Counter
 from functools import cache
 from hashlib import sha256
@@ -108,6 +109,14 @@ def test_batches_with_few_or_no_tokens(aligner, texts):
     assert groups == [";".join(aligned(text)[2]) for text in texts]
 
 
+def test_cutting_texts_into_words_changes_no_token(aligner):
+    dice, pieces = random.Random(5), [*"aé×я1.'s\n\t\xa0\x85\u2003\u3000日", "'ll", *[" "] * 6]
+    texts = ["".join(dice.choices(pieces, k=n % 20)) for n in range(3000)]
+    texts += [f"{chr(code)} {chr(code)}  x" for code in range(0x800)]
+    groups = aligner.align(pa.array(texts)).field("groups").to_pylist()
+    assert groups == [";".join(aligned(text)[2]) for text in texts]
+
+
 def test_a_tokenizer_with_tokens_of_several_words_is_refused(aligner):
     definition = json.loads(aligner.a.definition)
     definition["added_tokens"][0]["content"] = "of the"
