@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from ligandry.operators.bloom import BloomFilter
 from ligandry.session import materialize, task_count
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -104,6 +105,28 @@ class Lookup:
             return salted_join(rows, self.rows, keys, salt_by, how)
         return rows.join(self.rows, list(keys), how)
 
+    def join_to_few(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        how: str = "inner",
+        salt_by: str | None = None,
+        needed_by: DataFrame | None = None,
+    ) -> DataFrame:
+        """Like ``join_to``, for wide ``rows`` of which most have no partner here.
+
+        If this table is too large to broadcast, a Bloom filter of its keys goes in its place, and
+        only the rows that it admits are shuffled. The others are read once more and stay where they
+        are. ``needed_by`` lists finer keys for the filter; a row not listed may miss its partner.
+        """
+        if self.n_bytes <= MAX_BROADCAST_BYTES:
+            return self.join_to(rows, keys, how)
+        known = BloomFilter.of(self.rows.select(*keys) if needed_by is None else needed_by)
+        joined = self.join_to(known.admitted(rows), keys, how, salt_by)
+        if how in ("inner", "semi"):
+            return joined
+        return joined.unionByName(known.refused(rows), allowMissingColumns=True)
+
 
 def top_per_group(rows: DataFrame, group: str, order: str, limit: int, rank: str) -> DataFrame:
     """The first ``limit`` rows of each group in ``order``, numbered from 1 in column ``rank``.
