@@ -3,76 +3,20 @@
 Each benchmark item is cut into windows of consecutive words. The postings of a window's rarest
 word, moved back by that word's offset, say where the window could start. They are intersected with
 the postings of its second rarest word, and the few starts that survive with those of all the rest.
-A common word's postings are thus read only for documents that are already suspect.
-
-Words are the runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. In
-the index, a word's term is its 64-bit hash.
+A common word's postings are thus shuffled only for documents that are already suspect, and a search
+reads the index twice: once for the rare words, and once for the suspects.
 """
 
-from dataclasses import dataclass
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ligandry.llm import words
+from ligandry.llm.positional_index import PositionalIndex, words_of
 from ligandry.llm.tables import DOCUMENT_KEY, boxed, document_key, unboxed
+from ligandry.operators.bloom import BloomFilter
 from ligandry.operators.skew import Lookup
-from ligandry.session import output_folder
-from ligandry.sources import storage
+from ligandry.session import materialize
 
-# What is posted just after a document's last word. No word is empty.
-_END = ""
 _ZONE = 64
-_POSTING = "id_key, text_key, position"
-
-
-def _lower_case_words(texts: pa.StringArray) -> pa.ListArray:
-    return words.split_words(pc.ascii_lower(texts), words.NOT_ALPHANUMERIC)
-
-
-def words_of(text: Column) -> Column:
-    return words.over_texts(_lower_case_words, text, "array<string>")
-
-
-@dataclass(frozen=True)
-class PositionalIndex:
-    """Stored ``postings``: one row for each ``term`` at each ``position`` of a document."""
-
-    postings: DataFrame
-
-    @classmethod
-    def build(
-        cls, documents: DataFrame, vocabulary: DataFrame | None = None, folder: str | None = None
-    ) -> "PositionalIndex":
-        """Index every document, in ``folder`` or else the shared one.
-
-        With a ``vocabulary``, only each ``word`` in it is posted, which is all that a search for
-        phrases of those words reads. Positions count every word either way.
-        """
-        spark, (id_key, text_key) = documents.sparkSession, document_key()
-        listed = F.array_append(words_of(F.col("text")), _END).alias("words")
-        postings = documents.select("doc_id", text_key, listed).selectExpr(
-            "doc_id", "text_key", "posexplode_outer(words) AS (position, word)"
-        )
-        postings = postings.selectExpr("* EXCEPT (word)", "xxhash64(word) AS term")
-        if vocabulary is not None:
-            end = storage.small_table(spark, [(_END,)], "word string")
-            wanted = vocabulary.select("word").union(end).selectExpr("xxhash64(word) AS term")
-            wanted = Lookup.store(wanted.distinct())
-            postings = wanted.join_to(postings, ["term"], "semi", salt_by="doc_id, position")
-        folder = output_folder(spark, folder, "positional_index")
-        return cls(storage.write_table(postings, folder, "postings").select("*", id_key))
-
-    def documents(self) -> DataFrame:
-        """One row for each indexed row, with its ``doc_id``, key and ``n_words``."""
-        ends = self.postings.where(F.col("term") == F.xxhash64(F.lit(_END)))
-        return ends.selectExpr("doc_id", *DOCUMENT_KEY, "bigint(position) AS n_words")
-
-    def postings_of(self, terms: DataFrame) -> DataFrame:
-        wanted = Lookup.store(terms.select("term").distinct())
-        return wanted.join_to(self.postings.drop("doc_id"), ["term"], "semi", salt_by=_POSTING)
 
 
 def item_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -96,7 +40,7 @@ def _phrase_terms(phrases: DataFrame) -> DataFrame:
 
 def _rarest_first(index: PositionalIndex, phrases: DataFrame) -> Lookup:
     """The phrases whose words all occur, each with its ``steps`` (term, offset) by rarity."""
-    frequencies = Lookup.store(index.postings.groupBy("term").agg(F.count("*").alias("n")))
+    frequencies = Lookup.store(index.frequencies())
     terms = _phrase_terms(phrases.select("phrase").distinct())
     ordered = "sort_array(collect_list(struct(n, term, offset)))"
     return Lookup.store(
@@ -120,7 +64,7 @@ def _probe(probes: DataFrame, postings: DataFrame, slop: int, how: str) -> DataF
     low, high = (f"greatest(start + offset + {shift}, 0) DIV {_ZONE}" for shift in (-slop, slop))
     probes = probes.withColumn("zone", F.expr(f"explode(sequence({low}, {high}))"))
     postings = postings.withColumn("zone", F.expr(f"position DIV {_ZONE}"))
-    keys = [*DOCUMENT_KEY, "term", "zone"]
+    keys = ["doc_no", "term", "zone"]
     postings = postings.withColumnsRenamed({key: f"its_{key}" for key in keys})
     same = " AND ".join(f"{key} = its_{key}" for key in keys)
     near = f"abs(position - start - offset) <= {slop}"
@@ -128,36 +72,43 @@ def _probe(probes: DataFrame, postings: DataFrame, slop: int, how: str) -> DataF
 
 
 def phrase_matches(index: PositionalIndex, phrases: DataFrame, slop: int = 0) -> DataFrame:
-    """Every occurrence of each ``phrase``: the document's key, and the word where it ``start``s.
+    """Every occurrence of each ``phrase``: its ``doc_id`` and key, and the word where it ``start``s.
 
     In an ``exact`` match all words follow one another. In a proximity match each word stands within
     ``slop`` places of where the phrase would put it, as seen from its rarest word, which tolerates
     a few inserted or swapped words.
     """
-    plans = _rarest_first(index, phrases)
+    listed = index.documents().drop("n_words")
+    return listed.join(_matches(index, phrases, slop), "doc_no").drop("doc_no")
+
+
+def _possible_starts(index: PositionalIndex, plans: Lookup, slop: int) -> DataFrame:
+    """Each ``start`` of a phrase at which its two rarest words stand as they should."""
     first_steps = plans.select(
         "phrase_id",
         "steps[0].term AS term",
         "steps[0].offset AS offset",
         "coalesce(get(steps, 1), steps[0]) AS second",
     )
-    starts = first_steps.join_to(index.postings, ["term"], salt_by=_POSTING).selectExpr(
-        *DOCUMENT_KEY, "phrase_id", "position - offset AS start", "second.*"
-    )
-    second_lists = index.postings_of(first_steps.rows.select("second.term"))
-    survivors = Lookup.store(
-        _probe(starts, second_lists, slop, "semi")
-        .select(*DOCUMENT_KEY, "phrase_id", "start")
-        .distinct()
-    )
+    rare = index.narrowed_to(plans.rows.selectExpr("inline(slice(steps, 1, 2))"))
+    starts = first_steps.join_to(
+        rare.postings_of(first_steps.rows), ["term"], salt_by="doc_no, position"
+    ).selectExpr("doc_no", "phrase_id", "position - offset AS start", "second.*")
+    second_lists = rare.postings_of(first_steps.rows.select("second.term"))
+    survivors = _probe(starts, second_lists, slop, "semi")
+    return survivors.select("doc_no", "phrase_id", "start").distinct()
 
-    probes = plans.join_to(survivors.rows, ["phrase_id"], salt_by="id_key, text_key, start")
-    probes = probes.selectExpr(*DOCUMENT_KEY, "phrase_id", "start", "inline(steps)")
-    suspects = Lookup.store(survivors.rows.select(*DOCUMENT_KEY).distinct())
-    other_lists = suspects.join_to(index.postings.drop("doc_id"), DOCUMENT_KEY, "semi")
+
+def _matches(index: PositionalIndex, phrases: DataFrame, slop: int) -> DataFrame:
+    plans = _rarest_first(index, phrases)
+    starts = materialize(_possible_starts(index, plans, slop))
+    probes = plans.join_to(starts, ["phrase_id"], salt_by="doc_no, start")
+    probes = probes.selectExpr("doc_no", "phrase_id", "start", "inline(steps)")
+    suspects = BloomFilter.of(starts.select("doc_no"))
+    other_lists = suspects.admitted(index.postings_of(plans.rows.selectExpr("inline(steps)")))
     found = (
         _probe(probes, other_lists, slop, "inner")
-        .groupBy(*DOCUMENT_KEY, "phrase_id", "start")
+        .groupBy("doc_no", "phrase_id", "start")
         .agg(
             F.expr("size(collect_set(offset)) AS n_near"),
             F.expr("size(collect_set(IF(position = start + offset, offset, NULL))) AS n_in_place"),
@@ -165,9 +116,9 @@ def phrase_matches(index: PositionalIndex, phrases: DataFrame, slop: int = 0) ->
     )
     named = plans.select("phrase_id", "phrase", "size(steps) AS n_words")
     return (
-        named.join_to(found, ["phrase_id"], salt_by="id_key, text_key, start")
+        named.join_to(found, ["phrase_id"], salt_by="doc_no, start")
         .where("n_near = n_words")
-        .selectExpr(*DOCUMENT_KEY, "phrase", "start", "n_words", "n_in_place = n_words AS exact")
+        .selectExpr("doc_no", "phrase", "start", "n_words", "n_in_place = n_words AS exact")
     )
 
 
@@ -193,10 +144,10 @@ def contamination(
     windows = Lookup.store(item_windows(benchmark, window))
     index = index or PositionalIndex.build(documents, _phrase_terms(windows.rows))
     by_phrase = (
-        phrase_matches(index, windows.rows, slop)
-        .groupBy(*DOCUMENT_KEY, "phrase")
+        _matches(index, windows.rows, slop)
+        .groupBy("doc_no", "phrase")
         .agg(F.expr("flatten(collect_list(IF(exact, sequence(start, start + n_words - 1), NULL)))"))
-        .toDF(*DOCUMENT_KEY, "phrase", "hit")
+        .toDF("doc_no", "phrase", "hit")
     )
     items = windows.rows.groupBy("phrase").agg(F.expr("collect_set(item_id) AS items"))
 
@@ -205,8 +156,8 @@ def contamination(
 
     by_document = (
         Lookup.store(items)
-        .join_to(by_phrase, ["phrase"], salt_by="id_key, text_key")
-        .groupBy(*DOCUMENT_KEY)
+        .join_to(by_phrase, ["phrase"], salt_by="doc_no")
+        .groupBy("doc_no")
         .agg(
             F.expr(f"bigint(size({united('hit')})) AS n_hit"),
             F.expr(f"{united('IF(size(hit) > 0, items, NULL)')} AS exact_items"),
@@ -215,7 +166,7 @@ def contamination(
     )
     return (
         index.documents()
-        .join(by_document, list(DOCUMENT_KEY), "left")
+        .join(by_document, "doc_no", "left")
         .selectExpr(
             "doc_id",
             *DOCUMENT_KEY,
@@ -232,4 +183,4 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     """The rows in which ``contamination`` finds no exact match, with all their columns."""
     found = contamination(documents, benchmark, window, slop=0).where("contaminated")
     leaks = Lookup.store(found.select(*DOCUMENT_KEY).distinct())
-    return unboxed(leaks.join_to(boxed(documents, *document_key()), DOCUMENT_KEY, "anti"))
+    return unboxed(leaks.join_to_few(boxed(documents, *document_key()), DOCUMENT_KEY, "anti"))

@@ -20,22 +20,26 @@ _BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SLICE_BYTES = 1 << 20
 
 
-def over_texts(
-    function: Callable[[pa.StringArray], pa.Array],
-    text: Column,
-    result_type: str,
-    slice_bytes: int = _SLICE_BYTES,
-) -> Column:
-    """Apply an Arrow function to whole texts, about ``slice_bytes`` at a time. Null is empty.
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the Python workers, and keep their batches of texts small.
 
     Spark's default batch of 10,000 documents would take several times its size on both sides, so
     batches are limited to ``BATCH_BYTES`` unless the session has set a limit of its own.
     """
-    spark = SparkSession.active()
     supply_workers(spark)
     if spark.conf.get(_BATCH_LIMIT, None) is None:
         spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
 
+
+def over_texts(
+    function: Callable[[pa.StringArray], pa.Array],
+    text: Column,
+    result_type: str,
+    slice_bytes: int = _SLICE_BYTES,
+) -> Column:
+    """Apply an Arrow function to whole texts, about ``slice_bytes`` at a time. Null is empty."""
+    prepare_workers(SparkSession.active())
+
     @F.arrow_udf(result_type)
     def apply_to_texts(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.string())

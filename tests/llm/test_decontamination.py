@@ -1,12 +1,15 @@
 import hashlib
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+
+import xxhash
 
 from ligandry.llm import queries
-from ligandry.llm.decontamination import PositionalIndex, contamination, phrase_matches
+from ligandry.llm.decontamination import contamination, drop_contaminated, phrase_matches
+from ligandry.llm.positional_index import PIECE_POSTINGS, PositionalIndex
 from ligandry.sources.storage import small_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, plan_of
 from tests.llm.corpus import documents_of, sample_rows, with_odd_rows
 
 
@@ -61,8 +64,8 @@ def test_a_stored_index_of_all_words_finds_phrases_and_near_phrases(spark, tmp_p
     documents = documents_of(spark, enumerate(texts))
     index = PositionalIndex.build(documents, folder=str(tmp_path))
     phrases = small_table(spark, [("w1 w2 w3 w4 w5",)], "phrase string")
-    matches = phrase_matches(index, phrases, slop=2).select("start", "exact")
-    assert_same_rows(matches, [(1, True), (0, False), (0, False)])
+    matches = phrase_matches(index, phrases, slop=2).select("doc_id", "start", "exact")
+    assert_same_rows(matches, [(0, 1, True), (1, 0, False), (2, 0, False)])
     found = contamination(documents, benchmark_of(spark, [(8, "W1 w2, w3 w4 w5")]), index=index)
     assert_same_rows(
         found.select("doc_id", "item_ids", "near_item_ids"),
@@ -70,6 +73,30 @@ def test_a_stored_index_of_all_words_finds_phrases_and_near_phrases(spark, tmp_p
     )
 
 
+def test_the_index_posts_every_word_in_bounded_pieces_and_counts_without_them(spark):
+    rows = list(enumerate([None, "", "?!", "B a, é b", "x " * 1000 + "a", "a"]))
+    postings = [
+        (int.from_bytes(xxhash.xxh64_digest(word, 42), signed=True), doc_id, position)
+        for doc_id, text in rows
+        for position, word in enumerate(words(text))
+    ]
+    index = PositionalIndex.build(documents_of(spark, rows))
+    listed, frequencies = index.documents(), index.frequencies()
+    posted = index.postings_of(frequencies).join(listed, "doc_no")
+    assert_same_rows(posted.select("term", "doc_id", "position"), postings)
+    assert_same_rows(frequencies, Counter(term for term, *_ in postings).items())
+    assert_same_rows(listed.select("doc_id", "n_words"), [(n, len(words(t))) for n, t in rows])
+    assert index.rows.where(f"size(positions) > {PIECE_POSTINGS}").isEmpty()
+    assert "positions" not in plan_of(listed, "formatted") + plan_of(frequencies, "formatted")
+
+
+def test_only_contaminated_rows_are_dropped_whatever_their_ids(spark, either_join):
+    clean = [("a", "plain words"), (None, None), ("b", "leaked"), ("b", "leaked")]
+    rows = [*clean, ("a", "a leaked item"), (None, "Leaked item!")]
+    documents = small_table(spark, rows, "doc_id string, text string")
+    assert_same_rows(drop_contaminated(documents, benchmark_of(spark, [(1, "leaked item")])), clean)
+
+
 def test_empty_tables(spark):
     assert contamination(documents_of(spark, []), benchmark_of(spark, [(1, "a")])).collect() == []
     found = contamination(documents_of(spark, [(1, "a b")]), benchmark_of(spark, []))
