@@ -105,6 +105,17 @@ def candidates(postings: DataFrame, queries: Sequence[Query]) -> DataFrame:
     )
 
 
+def _candidate_places(blocks: DataFrame) -> DataFrame:
+    """The ``block`` and ``bit`` of each document that is a candidate for any rule."""
+    in_any = "aggregate(candidates, 0L, (so_far, bitmap) -> so_far | bitmap) AS in_any"
+    return (
+        blocks.selectExpr("block", in_any)
+        .selectExpr("*", f"explode(sequence(0, {(1 << _BLOCK_BITS) - 1})) AS within")
+        .where("bit_get(in_any, within) = 1")
+        .selectExpr("block", "shiftleft(1L, within) AS bit")
+    )
+
+
 def _verified(text: Column, rule: SecretRule, rule_no: int) -> Column:
     def is_long_enough(match: Column) -> Column:
         secret = F.regexp_extract(match.value, rule.pattern, rule.group)
@@ -136,7 +147,8 @@ def find_secrets(
     if indexed:
         postings = trigram_postings(documents) if postings is None else postings
         found = Lookup.store(candidates(postings, [queries[rule] for rule in indexed]))
-        rows = found.join_to(rows, ["block"], "left", salt_by="bit, document.text")
+        places = _candidate_places(found.rows)
+        rows = found.join_to_few(rows, ["block"], "left", "bit, document.text", needed_by=places)
 
     def text_to_verify(rule: SecretRule) -> Column:
         if rule not in indexed:

@@ -117,8 +117,8 @@ def drop_near_duplicates(
         .where("NOT is_first OR count > 1")
     )
     rows = boxed(documents, *document_key())
-    kept, repeated = surplus.join_to(rows, DOCUMENT_KEY, "anti"), surplus.where("is_first")
+    kept, repeated = surplus.join_to_few(rows, DOCUMENT_KEY, "anti"), surplus.where("is_first")
     if not repeated.rows.isEmpty():
-        once = repeated.join_to(rows, DOCUMENT_KEY, "semi").dropDuplicates(list(DOCUMENT_KEY))
+        once = repeated.join_to_few(rows, DOCUMENT_KEY, "semi").dropDuplicates(list(DOCUMENT_KEY))
         kept = kept.unionByName(once)
     return unboxed(kept)

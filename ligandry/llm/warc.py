@@ -2,7 +2,10 @@
 
 Only record headers are shuffled by payload digest. Of pages with equal payloads one stays a
 response, and the others are joined to it and become revisit records without a payload. Reading
-joins them back. Pages have a ``page_id``, a ``url`` and their ``html``; other columns are ignored.
+joins them back. Responses are written by the task that reads them; where the revisits are too many
+to broadcast, a Bloom filter tells the two apart.
+
+Pages have a ``page_id``, a ``url`` and their ``html``; other columns are ignored.
 """
 
 from datetime import UTC, datetime
@@ -128,7 +131,7 @@ def write_archives(
     """
     date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
     captures = _captures(pages, date)
-    records = Lookup.store(_revisits(captures, min_bytes)).join_to(captures, ["id"], "left")
+    records = Lookup.store(_revisits(captures, min_bytes)).join_to_few(captures, ["id"], "left")
     records = records.select(_record(date).alias("record"))
     return warc_files.write_records(records, folder, date, archive_bytes)
 
