@@ -22,6 +22,8 @@ from ligandry.session import materialize, planned_once
 
 _LINES = r"split(text, '\n')"
 _LOW_HALF = 2**32 - 1
+# In a packed chunk, the bit that says that only a count of words led to it.
+_BY_WORDS = 2**31
 
 
 @dataclass(frozen=True)
@@ -71,12 +73,12 @@ class Chunking:
         return let("sizes", sizes, f"array_compact(concat({shortest(1)}, {shortest(-1)}))")
 
     def chunks(self) -> str:
-        """The ``first`` and ``last`` line of each chunk, given ``lines`` and their ``hashes``."""
+        """Each chunk as ``_unpacked`` gives it, from ``lines`` and their ``hashes``."""
         last = f"least(get(cuts, k + 1) + {self.window}, size(lines)) - 1"
         between = f"""transform(slice(cuts, 1, greatest(size(cuts) - 1, 1)),
             (cut, k) -> struct(cut AS first, {last} AS last))"""
         multi_line = f"filter({let('cuts', self.boundaries(), between)}, c -> c.first < c.last)"
-        return _unpacked(_packed(f"concat({multi_line}, {self.paragraphs()})"))
+        return _unpacked(_marked(_packed(multi_line), _packed(self.paragraphs())))
 
 
 def _packed(chunks: str) -> str:
@@ -84,20 +86,28 @@ def _packed(chunks: str) -> str:
     return f"array_distinct(transform({chunks}, c -> shiftleft(bigint(c.first), 32) + c.last))"
 
 
+def _marked(bounded: str, others: str) -> str:
+    """Two lists of packed chunks as one, with ``_BY_WORDS`` set in all that are not ``bounded``."""
+    rest = f"transform(array_except({others}, bounded), c -> c + {_BY_WORDS})"
+    return let("bounded", bounded, f"concat(bounded, {rest})")
+
+
 def _unpacked(chunks: str) -> str:
-    return f"""transform({chunks},
-        c -> struct(int(shiftright(c, 32)) AS first, int(c & {_LOW_HALF}) AS last))"""
+    """Each packed chunk's ``first`` and ``last`` line, and whether it is one ``by_words`` only."""
+    return f"""transform({chunks}, c -> struct(int(shiftright(c, 32)) AS first,
+        int(c & {_BY_WORDS - 1}) AS last, c & {_BY_WORDS} != 0 AS by_words))"""
 
 
 def line_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """One row per chunk: its document's key, its ``first`` and ``last`` line, its ``chunk_hash``.
 
-    Blank lines do not make a chunk: one of several lines needs two with content.
+    ``by_words`` marks those that only a count of words bounds. Blank lines do not make a chunk: one
+    of several lines needs two with content.
     """
     n_with_content = rf"size(filter({_part_of('lines')}, line -> line RLIKE '\\S'))"
     hashed = f"""transform(
         filter({chunking.chunks()}, c -> c.first = c.last OR {n_with_content} > 1),
-        c -> struct(c.first, c.last, xxhash64({_part_of("hashes")}) AS chunk_hash))"""
+        c -> struct(c.first, c.last, c.by_words, xxhash64({_part_of("hashes")}) AS chunk_hash))"""
     chunks = let("lines", _LINES, let("hashes", "transform(lines, line -> xxhash64(line))", hashed))
     return documents.select(*document_key(), "text").selectExpr(*DOCUMENT_KEY, f"inline({chunks})")
 
@@ -106,15 +116,15 @@ def _part_of(per_line: str) -> str:
     return f"slice({per_line}, c.first + 1, c.last - c.first + 1)"
 
 
-def _with_fringes(chunking: Chunking) -> str:
-    """The ``chunks``, and the pairs of lines that lead outwards from each passage that they form.
+def _with_fringes(chunks: str, chunking: Chunking) -> str:
+    """The ``chunks``, and the pairs of lines that lead out of each passage that they form, packed.
 
     A repeated passage begins and ends fewer than ``reach`` lines from its outermost boundaries.
     Chunks of one passage have the same ``holders``, which tag their line numbers here.
     """
 
     def tagged(low: str, high: str) -> str:
-        return f"flatten(transform(chunks, c -> sequence(c.holders + {low}, c.holders + {high})))"
+        return f"flatten(transform(given, c -> sequence(c.holders + {low}, c.holders + {high})))"
 
     def pairs(lines: str, shift: int) -> str:
         first = f"int(line & {_LOW_HALF}) + {shift}"
@@ -123,8 +133,8 @@ def _with_fringes(chunking: Chunking) -> str:
 
     before = tagged(f"greatest(c.first - {chunking.reach - 1}, 0)", "c.first")
     after = tagged("c.last", f"c.last + {chunking.reach - 1}")
-    own = "transform(chunks, c -> struct(c.first, c.last))"
-    return f"concat({own}, {pairs(before, 0)}, {pairs(after, -1)})"
+    own = "transform(given, c -> struct(c.first, c.last))"
+    return let("given", chunks, _packed(f"concat({own}, {pairs(before, 0)}, {pairs(after, -1)})"))
 
 
 def _suspects(documents: DataFrame, chunking: Chunking) -> Lookup:
@@ -132,17 +142,27 @@ def _suspects(documents: DataFrame, chunking: Chunking) -> Lookup:
     chunks = materialize(line_chunks(documents, chunking))
     holders = "shiftleft(xxhash64(count(*), bit_xor(id_key), bit_xor(text_key)), 32) AS holders"
     recurring = chunks.groupBy("chunk_hash").agg(F.expr("count(*) AS n"), F.expr(holders))
+    bounded = _with_fringes("filter(chunks, c -> NOT c.by_words)", chunking)
+    compared = _marked(bounded, _with_fringes("chunks", chunking))
     return Lookup.store(
         Lookup.store(recurring.where("n > 1").drop("n"))
         .join_to(chunks, ["chunk_hash"], salt_by="id_key, text_key, first")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.expr("collect_set(struct(first, last, holders)) AS chunks"))
-        .withColumn("chunks", F.expr(_packed(_with_fringes(chunking))))
+        .agg(F.expr("collect_set(struct(first, last, holders, by_words)) AS chunks"))
+        .withColumn("chunks", F.expr(compared))
     )
 
 
 def _repeated_lines(texts: DataFrame, suspects: Lookup) -> DataFrame:
-    """Per document key, the numbers of the lines that lie in a ``repeated`` chunk, from 0."""
+    """Per document key, the numbers of the lines that lie in a ``repeated`` chunk, from 0.
+
+    ``n_bounded`` counts those of them that the rolling hash's boundaries led to.
+    """
+
+    def lines_where(condition: str) -> str:
+        spans = f"collect_list(IF({condition}, sequence(first, last), NULL))"
+        return f"array_distinct(flatten({spans}))"
+
     # A fringe may reach beyond the text. It equals nothing, and so counts as its own first.
     cut_out = rf"""transform({_unpacked("chunks")}, c -> struct(c.first, c.last,
         IF(c.last < size(lines), array_join({_part_of("lines")}, '\n'), NULL) AS content))"""
@@ -157,24 +177,34 @@ def _repeated_lines(texts: DataFrame, suspects: Lookup) -> DataFrame:
         suspects.rows.selectExpr(*DOCUMENT_KEY, f"inline({_unpacked('chunks')})")
         .join(firsts, [*DOCUMENT_KEY, "first", "last"], "anti")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.expr("array_distinct(flatten(collect_list(sequence(first, last)))) AS repeated"))
+        .agg(
+            F.expr(f"{lines_where('true')} AS repeated"),
+            F.expr(f"size({lines_where('NOT by_words')}) AS n_bounded"),
+        )
     )
 
 
 def remove_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Cut repeated chunks out of each ``text``, and add ``n_lines_removed``.
 
+    ``n_paragraph_lines`` counts those of them that went only for their many words, and lie in no
+    repeated chunk that the rolling hash bounds.
+
     Lines end at LF and compare exactly. Of equal chunks the first stays: that with the lowest
     ``doc_id`` (null last), then by a hash of the text, then the earliest in its text. So each
     distinct line stays in the corpus at least once.
 
     Every row comes back once. A null text stays null, and a text that loses all its lines becomes
     empty. Rows equal in id and text are one document listed twice: they get the same result and do
-    not count as repeats of each other. A column ``n_lines_removed`` is replaced, and all others
-    pass through. An empty table gives an empty one.
+    not count as repeats of each other. Columns named like the two counts are replaced, and all
+    others pass through. An empty table gives an empty one.
     """
-    rows = _shortened(documents, chunking)
-    return unboxed(rows, text=F.col("text"), n_lines_removed=F.col("n_removed"))
+    return unboxed(
+        _shortened(documents, chunking),
+        text=F.col("text"),
+        n_lines_removed=F.col("n_removed"),
+        n_paragraph_lines=F.expr("n_removed - n_bounded"),
+    )
 
 
 def without_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -192,7 +222,8 @@ def without_repeated_chunks(documents: DataFrame, chunking: Chunking = Chunking(
 def _shortened(documents: DataFrame, chunking: Chunking) -> DataFrame:
     """All documents meet the suspects in one join. Only the suspects go through another."""
     suspects = _suspects(documents, chunking)
-    rows = planned_once(suspects.join_to(boxed(documents, *document_key()), DOCUMENT_KEY, "left"))
+    keyed = boxed(documents, *document_key())
+    rows = planned_once(suspects.join_to_few(keyed, DOCUMENT_KEY, "left"))
     clean, suspect = rows.where("chunks IS NULL"), rows.where("chunks IS NOT NULL")
     texts = suspect.select(*DOCUMENT_KEY, "chunks", "document.doc_id", "document.text")
     kept = "transform(array_except(sequence(0, size(lines) - 1), repeated), i -> lines[i])"
@@ -204,6 +235,7 @@ def _shortened(documents: DataFrame, chunking: Chunking) -> DataFrame:
             "document",
             f"IF(repeated IS NULL, document.text, {rest}) AS text",
             "bigint(zeroifnull(array_size(repeated))) AS n_removed",
+            "zeroifnull(n_bounded) AS n_bounded",
         )
-        .union(clean.selectExpr("document", "document.text", "0L"))
+        .union(clean.selectExpr("document", "document.text", "0L", "0"))
     )

@@ -51,7 +51,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages that stand earlier in the corpus."""
     shortened = line_dedup.remove_repeated_chunks(read_corpus(spark, data_dir))
-    return shortened.select("doc_id", "text", "n_lines_removed")
+    return shortened.select("doc_id", "text", "n_lines_removed", "n_paragraph_lines")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,13 +57,21 @@ def test_single_lines_and_blank_lines_stay_but_a_repeated_paragraph_goes(spark):
     assert shortened(spark, texts) == [texts[0], *without[1:]]
 
 
+def test_lines_that_go_only_for_their_many_words_are_counted_apart(spark):
+    paragraph, passage = prose(1, 51), [*lines("shared", 3), prose(2, 60), *lines("also", 3)]
+    texts = [["a", *passage, "b", paragraph, "c"], ["d", *passage, "e", paragraph], [paragraph]]
+    result = remove_repeated_chunks(documents_of(spark, enumerate(map("\n".join, texts))))
+    counts = result.select("doc_id", "n_lines_removed", "n_paragraph_lines")
+    assert_same_rows(counts, [(0, 0, 0), (1, 8, 1), (2, 1, 1)])
+
+
 def test_odd_rows(spark, either_join):
     text, other = "\n".join(lines("é", 9)), "\n".join(lines("twice", 2))
     rows = [(None, text), (7, text), (5, text), (5, text), (5, other), (6, other), (None, None)]
     rows += enumerate(ODD_TEXTS * 2, 10)
     documents = documents_of(spark, rows)
     result = remove_repeated_chunks(documents)
-    assert result.columns == [*documents.columns, "n_lines_removed"]
+    assert result.columns == [*documents.columns, "n_lines_removed", "n_paragraph_lines"]
     emptied = {(None, text): 9, (7, text): 9, (6, other): 2}
     expected = [(row[0], "", emptied[row]) if row in emptied else (*row, 0) for row in rows]
     assert_same_rows(result.select("doc_id", "text", "n_lines_removed"), expected)
@@ -98,7 +106,7 @@ def test_chunks_with_equal_hashes_but_other_bytes_stay(spark, monkeypatch):
     assert shortened(spark, texts) == [*texts[:2], [""]]
 
 
-def chunks_of(text):
+def chunks_of(text, with_paragraphs):
     """The first and last line of each chunk, with the default settings."""
     hashes, n_words = [xxhash.xxh64_intdigest(x, 42) for x in text], [len(x.split()) for x in text]
     rolling = [(a ^ (b << 1 | b >> 63) ^ 2**63) % 2**64 for a, b in pairwise(hashes)]
@@ -106,37 +114,47 @@ def chunks_of(text):
     cuts = sorted({0, *lowest, max(len(rolling) - 1, 0)})
     spans = [(a, b + 1) for a, b in pairwise(cuts)] or [(0, len(text) - 1)]
     found = {(a, b) for a, b in spans if sum(map(bool, n_words[a : b + 1])) > 1}
-    for i in range(len(text)):
+    for i in range(len(text) if with_paragraphs else 0):
         for runs in [(i, i + k) for k in range(4)], [(i - k, i) for k in range(min(4, i + 1))]:
             found.update([(a, b) for a, b in runs if sum(n_words[a : b + 1]) > 50][:1])
     return found
 
 
-def deduplicated(rows):
-    texts, places = {doc_id: text.encode().split(b"\n") for doc_id, text in rows}, defaultdict(list)
+def chunks_to_compare(texts, with_paragraphs):
+    wanted = {doc_id: chunks_of(text, with_paragraphs) for doc_id, text in texts.items()}
+    places = defaultdict(list)
     for doc_id, text in texts.items():
-        for a, b in chunks_of(text):
+        for a, b in chunks_of(text, with_paragraphs=True):
             places[tuple(text[a : b + 1])].append((doc_id, a, b))
     compared, passages = set(), defaultdict(set)
     for found in (found for found in places.values() if len(found) > 1):
-        compared.update(found)
         holders = frozenset(n for n, times in Counter(p[0] for p in found).items() if times % 2)
-        for doc_id, a, b in found:
+        for doc_id, a, b in (place for place in found if place[1:] in wanted[place[0]]):
+            compared.add((doc_id, a, b))
             passages[doc_id, len(found), holders].update(range(a, b + 1))
     for (doc_id, *_), inside in passages.items():
         edges = (n for n in range(len(texts[doc_id]) - 1) if (n in inside) != (n + 1 in inside))
         compared.update((doc_id, n, n + 1) for n in edges)
-    seen, removed = set(), defaultdict(set)
-    for doc_id, a, b in sorted(compared):
+    return compared
+
+
+def deduplicated(rows):
+    texts = {doc_id: text.encode().split(b"\n") for doc_id, text in rows}
+    seen, removed, by_boundaries = set(), defaultdict(set), defaultdict(set)
+    bounded = chunks_to_compare(texts, with_paragraphs=False)
+    for doc_id, a, b in sorted(bounded | chunks_to_compare(texts, with_paragraphs=True)):
         if (content := tuple(texts[doc_id][a : b + 1])) in seen:
             removed[doc_id].update(range(a, b + 1))
+            if (doc_id, a, b) in bounded:
+                by_boundaries[doc_id].update(range(a, b + 1))
         seen.add(content)
     for doc_id, text in texts.items():
-        kept = [line for n, line in enumerate(text) if n not in removed[doc_id]]
-        yield doc_id, b"\n".join(kept).decode(), len(removed[doc_id])
+        gone = removed[doc_id]
+        kept = [line for n, line in enumerate(text) if n not in gone]
+        yield doc_id, b"\n".join(kept).decode(), len(gone), len(gone - by_boundaries[doc_id])
 
 
 def test_the_report_on_the_sample_corpus(spark, medium_dir):
     wanted = list(deduplicated(sample_rows(medium_dir, "documents", "doc_id", "text")))
-    assert any(n_removed for *_, n_removed in wanted)
+    assert any(n_removed > n_paragraph_lines for *_, n_removed, n_paragraph_lines in wanted)
     assert_same_rows(queries.deduplicated_lines(spark, medium_dir), wanted)

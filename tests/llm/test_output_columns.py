@@ -13,6 +13,7 @@ from tests.llm.corpus import documents_of
 OPERATORS = {
     "secrets": find_secrets,
     "n_lines_removed": remove_repeated_chunks,
+    "n_paragraph_lines": remove_repeated_chunks,
     "personal_data": find_personal_data,
     "score": ToxicityModel(Lexicon({"blargost": 1.0})).scored,
 }
