@@ -61,6 +61,12 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     return 24 + 8 * F.zeroifnull(F.array_size(value)).cast("bigint")
 
 
+def _measure(rows: DataFrame) -> tuple[int, int]:
+    """The numbers of rows and of bytes."""
+    n_bytes = F.zeroifnull(F.sum(_bytes_of(F.col("row"), rows.schema)))
+    return tuple(rows.select(F.struct("*").alias("row")).agg(F.count("*"), n_bytes).first())
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored and measured table with few rows per key, to be joined to larger tables.
@@ -76,12 +82,14 @@ class Lookup:
     @classmethod
     def store(cls, rows: DataFrame) -> "Lookup":
         stored = materialize(rows)
-        sizes = stored.select(F.struct("*").alias("row")).agg(
-            F.count("*"), F.zeroifnull(F.sum(_bytes_of(F.col("row"), stored.schema)))
-        )
-        n_rows, n_bytes = sizes.first()
+        n_rows, n_bytes = _measure(stored)
         return cls(stored.coalesce(1 + n_bytes // _LEAST_TASK_BYTES), n_rows, n_bytes)
 
+    @classmethod
+    def distinct_of(cls, stored: DataFrame) -> "Lookup":
+        """The distinct rows of a table that is stored already. Its own size bounds theirs."""
+        return cls(stored.distinct(), *_measure(stored))
+
     def select(self, *expressions: str) -> "Lookup":
         """The same rows under other names, or with columns that are no wider."""
         return replace(self, rows=self.rows.selectExpr(*expressions))

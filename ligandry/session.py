@@ -10,12 +10,9 @@ from pathlib import Path
 from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ligandry.sources import storage
 
-MAX_BROADCAST_ROWS = 200_000
-
 _CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _SETTINGS = {
@@ -97,11 +94,6 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a counted table of narrow rows for broadcast; a larger one is left to a shuffle."""
-    return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
-
-
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda one, other: one.union(other), tables)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ligandry.session import broadcast_if_small
+from ligandry.operators.skew import Lookup
 from ligandry.sources import storage
 
 
@@ -69,11 +69,10 @@ class KeyedTable:
         contested = self._scan(changes)
         if not buckets:
             return self._winners(contested)
-        # Only the changed keys are regrouped. If they are few, the rest is not even shuffled.
-        base, changed = self._scan(buckets), contested.select(self.key).distinct()
-        changed = broadcast_if_small(changed, contested.count())
-        winners = self._winners(base.join(changed, self.key, "semi").unionByName(contested))
-        unchanged = base.join(changed, self.key, "anti").drop("written_in")
+        # Only the changed keys are regrouped. If they are small, the rest is not even shuffled.
+        base, changed = self._scan(buckets), Lookup.distinct_of(contested.select(self.key))
+        winners = self._winners(changed.join_to(base, self.key, "semi").unionByName(contested))
+        unchanged = changed.join_to(base, self.key, "anti").drop("written_in")
         return winners.unionByName(unchanged).select(base.columns[:-1])
 
     def _scan(self, folders: list[str]) -> DataFrame:

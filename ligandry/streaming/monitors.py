@@ -10,7 +10,8 @@ from ligandry.operators.descriptors import with_rules
 from ligandry.operators.labels import usable_measurements
 from ligandry.operators.scaffolds import scaffold_frequencies
 from ligandry.operators.screening import LOOSE, TOP_N, screen, top_hits
-from ligandry.session import broadcast_if_small, materialize, spread
+from ligandry.operators.skew import Lookup
+from ligandry.session import spread
 from ligandry.sources.keyed_table import KeyedTable
 from ligandry.streaming.progress import each_batch
 
@@ -92,9 +93,7 @@ def track_labels(activities: DataFrame, structures: DataFrame, folder: str) -> D
     )
 
     def attach(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
-        labels = structures.join(broadcast_if_small(changed, changed.count()), "smiles")
-        table.upsert(labels.drop("smiles"))
+        table.upsert(Lookup.store(batch).join_to(structures, ["smiles"]).drop("smiles"))
 
     return each_batch(means, folder, attach)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ligandry.operators import ordering, skew
 from ligandry.operators.scaffolds import member_lists, member_pages
-from ligandry.session import MAX_BROADCAST_ROWS, broadcast_if_small
+from ligandry.sources.keyed_table import KeyedTable
 from ligandry.sources.storage import small_table
 from tests.helpers import assert_same_rows, plan_of, rows_of, settings
 
@@ -65,12 +65,19 @@ def test_top_per_group_for_small_and_large_limits(spark, limit):
     assert_same_rows(best, [(n, n % 2, n // 2 + 1) for n in range(2 * limit)])
 
 
-def test_only_small_tables_are_marked_for_broadcast(spark):
-    rows = spark.range(10)
+@pytest.mark.parametrize("key_length, is_broadcast", [(10, True), (2000, False)])
+def test_changed_keys_are_broadcast_by_their_bytes_and_not_their_number(
+    spark, tmp_path, monkeypatch, key_length, is_broadcast
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 2000)
+    table = KeyedTable(spark, str(tmp_path), ["smiles"], n_buckets=2)
+    chain = f"repeat('C', int({key_length} + id)) AS smiles"
+    table.replace(spark.range(0, 4, 1, 1).selectExpr(chain, "'old' AS state"))
+    table.upsert(spark.range(2, 6, 1, 1).selectExpr(chain, "'new' AS state"))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        for n_rows, is_broadcast in (10, True), (MAX_BROADCAST_ROWS + 1, False):
-            plan = plan_of(rows.join(broadcast_if_small(rows, n_rows), "id"))
-            assert ("Broadcast" in plan) == is_broadcast
+        assert ("Broadcast" in plan_of(current := table.read())) == is_broadcast
+    wanted = [("C" * (key_length + n), "old" if n < 2 else "new") for n in range(6)]
+    assert_same_rows(current, wanted)
 
 
 def test_member_pages_are_bounded_and_join_up_in_order(spark):
