@@ -23,6 +23,8 @@ from ligandry.session import materialize, supply_workers, task_count
 
 BLOCK_EDGES = 1_000_000
 
+_LEAST_HUB_EDGES = 16
+
 logger = logging.getLogger(__name__)
 
 
@@ -166,10 +168,13 @@ def greedy_centres(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFram
 
     Nodes act by ``weight`` descending and then by id. In the stored table ``edges``, each edge runs
     from the node ``a`` that acts first, and carries that node's ``weight``.
+
+    A node is decided in the one block that has all edges into it, so hubs are taken apart first.
     """
     ends = edges.selectExpr("stack(2, a, false, b, true) AS (node, is_preceded)")
     first = ends.groupBy("node").agg(F.expr("NOT any(is_preceded) AS is_centre")).where("is_centre")
-    decided = _settle(_in_blocks(edges, ["b"], block_edges), materialize(first), _decide_centres)
+    relayed = _without_hubs(edges.select("a", "b"), max(block_edges // 2, _LEAST_HUB_EDGES))
+    decided = _settle(_in_blocks(relayed, ["b"], block_edges), materialize(first), _decide_centres)
     return (
         Lookup.store(decided.where("is_centre").selectExpr("node AS a"))
         .join_to(edges, ["a"], "semi", salt_by="b")
@@ -178,6 +183,35 @@ def greedy_centres(edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFram
     )
 
 
+def _without_hubs(edges: DataFrame, max_edges: int) -> DataFrame:
+    """Edges under which the same nodes are centres, with at most ``max_edges`` into any node.
+
+    The edges into a hub are dealt out in shares, each of which reaches it by way of two new nodes.
+    The first is a centre if no node of the share is, and so the second is a centre if any is.
+    """
+    while True:
+        hubs = Lookup.store(edges.groupBy("b").count().where(f"count > {max_edges}"))
+        if not hubs.n_rows:
+            return edges
+        share = F.expr(f"pmod(xxhash64(a, b), ceil(2 * count / {max_edges}))")
+        dealt = materialize(hubs.join_to(edges, ["b"], "left", "a").withColumn("share", share))
+        shares = dealt.where("share IS NOT NULL").select("b", "share").distinct()
+        first, second = _unused_ids(shares, edges)
+        into = dealt.selectExpr("a", f"IF(share IS NULL, b, {first}) AS b").distinct()
+        onward = shares.selectExpr(f"stack(2, {first}, {second}, {second}, b)")
+        edges = materialize(into.union(onward))
+
+
+def _unused_ids(shares: DataFrame, edges: DataFrame) -> tuple[str, str]:
+    """Two expressions that give each ``share`` of a hub ``b`` ids that no other node has."""
+    nodes = both_ways(edges).select("node").distinct()
+    for seed in count(step=2):
+        first, second = (f"xxhash64(b, share, {seed + n})" for n in range(2))
+        uses = nodes.union(shares.selectExpr(f"stack(2, {first}, {second})")).groupBy("node")
+        if uses.count().where("count > 1").isEmpty():
+            return first, second
+
+
 def _decide_centres(edges: pa.Table, known: pa.Table) -> pa.Table:
     """A node is taken once a centre precedes it, and a centre once all before it are taken."""
     block = _Block(edges["a"].to_numpy(), edges["b"].to_numpy())

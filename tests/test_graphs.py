@@ -1,6 +1,8 @@
 """The graph searches on the shapes that are hard for them: a long chain, and a hub."""
 
 import logging
+from collections import Counter, defaultdict
+from graphlib import TopologicalSorter
 
 import pytest
 
@@ -52,3 +54,42 @@ def test_centres_are_chosen_across_blocks_in_few_rounds(edges, rounds):
     found = graphs.greedy_centres(edges.selectExpr("*", "1 AS weight"), block_edges=1500)
     assert_same_rows(found, [(b, a) for a, b in CHAIN[::2] + SPOKES])
     assert len(rounds()) == 2 and sum(rounds()) <= 32
+
+
+def test_edges_into_a_hub_are_spread_over_blocks(spark, monkeypatch):
+    """All but one of the nodes before the two hubs are taken, and that one precedes only one."""
+    pairs = [(n, n + 1) for n in range(0, 2 * LENGTH, 2)]
+    into_hubs = [(taken, hub) for _, taken in pairs for hub in (HUB, HUB + 2)]
+    others = [(HUB, HUB + 1), (0, HUB + 2), (HUB + 2, HUB + 3)]
+    edges = small_table(spark, pairs + into_hubs + others, "a bigint, b bigint")
+    settle, sizes = graphs._settle, []
+
+    def watched(blocks, *arguments):
+        sizes.extend(n for _, n in rows_of(blocks.groupBy("block").count()))
+        return settle(blocks, *arguments)
+
+    monkeypatch.setattr(graphs, "_settle", watched)
+    found = graphs.greedy_centres(edges.selectExpr("*", "1 AS weight"), block_edges=1000)
+    assert_same_rows(found, [(b, a) for a, b in pairs + others[:2]])
+    assert max(sizes) <= 2000
+
+
+def centres_of(edges: list[tuple[int, int]]) -> set[int]:
+    before, centres = defaultdict(set), set()
+    for a, b in edges:
+        before[b].add(a)
+    for node in TopologicalSorter(before).static_order():
+        if centres.isdisjoint(before[node]):
+            centres.add(node)
+    return centres
+
+
+def test_hubs_of_hubs_and_repeated_edges_leave_the_same_centres(spark):
+    clashing = spark.sql(f"SELECT xxhash64({HUB}L, 0L, 0)").first()[0]
+    given = [(0, n) for n in range(1, 400)] + [(clashing, 1)] * 40 + [(400, HUB + 1)]
+    given += [(n, hub) for n in range(1, 400) for hub in (HUB, HUB + 1)]
+    relayed = rows_of(graphs._without_hubs(small_table(spark, given, "a bigint, b bigint"), 16))
+    assert max(Counter(b for _, b in relayed).values()) <= 16
+    assert all(b != clashing for _, b in relayed)
+    nodes = {node for edge in given for node in edge}
+    assert centres_of(relayed) & nodes == centres_of(given) == {0, 400, clashing, HUB}
