@@ -28,6 +28,9 @@ BLOCK_ROWS = 512
 
 # The centres of so many balls are broadcast. Further crowds are compared in tiles.
 _MAX_BALLS = 256
+# A shuffled sketch names its cells in so many earlier layouts, however many there are. That tells
+# most pairs that they have met before; the others learn it when they are verified.
+_RECENT_LAYOUTS = 4
 _ROUNDING_MARGIN = 1e-9
 _CELL = ["n_dims", "layout", "cell"]
 _TILE = [*_CELL, "low", "high"]
@@ -99,7 +102,11 @@ def _links(nodes: DataFrame, index: CollisionIndex, block_rows: int) -> DataFram
 
     tiled = spread(_in_tiles(sketches.drop("n_copies"), block_rows), *_TILE)
     candidates = tiled.groupBy(_TILE).applyInArrow(keep_candidates, tiled.schema)
-    with_vectors = candidates.join(nodes.select("node", "n_copies", "vector"), "node")
+    with_vectors = (
+        candidates.join(sketches.select("node", "cells"), "node")
+        .selectExpr("* EXCEPT (cells, earlier_cells)", "slice(cells, 1, layout) AS earlier_cells")
+        .join(nodes.select("node", "n_copies", "vector"), "node")
+    )
     verified = spread(with_vectors, *_TILE).groupBy(_TILE)
     verified = verified.applyInArrow(verify, "node bigint, root bigint, n_links bigint")
 
@@ -171,6 +178,7 @@ def _in_tiles(sketches: DataFrame, block_rows: int) -> DataFrame:
     in_core = "ball <=> core_ball"
     block = f"IF({in_core}, n_outer + pmod(hash(node), n_core), pmod(hash(node), n_outer))"
     partners = f"sequence(0, n_outer + IF({in_core}, 0, n_core) - 1)"
+    n_recent = f"least(layout, {_RECENT_LAYOUTS})"
     return (
         Lookup.store(crowded)
         .join_to(placed, _CELL, "left", salt_by="node")
@@ -182,7 +190,7 @@ def _in_tiles(sketches: DataFrame, block_rows: int) -> DataFrame:
             "least(block, partner) AS low",
             "greatest(block, partner) AS high",
             *["block", "node", "ball", "marks"],
-            "slice(cells, 1, layout) AS earlier_cells",
+            f"slice(cells, layout - {n_recent} + 1, {n_recent}) AS earlier_cells",
         )
     )
 

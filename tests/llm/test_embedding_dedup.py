@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from math import inf, nan
 
 import numpy as np
@@ -122,6 +123,24 @@ def test_a_tight_crowd_needs_work_in_proportion_to_its_size(spark, monkeypatch):
     assert sizes[0] < 2 * 6000 * CollisionIndex(n_vectors=6032).n_layouts
 
 
+def test_sketches_stay_small_and_pairs_that_meet_in_many_layouts_count_once(spark, monkeypatch):
+    extents, in_tiles = [], embedding_dedup._in_tiles
+
+    def measuring(*arguments):
+        tiled = in_tiles(*arguments)
+        extents.extend(tiled.selectExpr("max(layout)", "max(size(earlier_cells))").first())
+        return tiled
+
+    monkeypatch.setattr(embedding_dedup, "_in_tiles", measuring)
+    dice = np.random.default_rng(5)
+    originals = units(dice.standard_normal((100, 32)))
+    rows = list(enumerate(np.vstack([originals, turned(dice, originals, 0.951)]).tolist()))
+    found = near_duplicates(embeddings_of(spark, rows), replace(CERTAIN, cell_rows=4))
+    assert_same_rows(found, compare_all_pairs(rows))
+    last_layout, most_cells = extents
+    assert last_layout > 25 and most_cells == 4
+
+
 def test_an_empty_table(spark):
     assert near_duplicates(embeddings_of(spark, [])).collect() == []
 
