@@ -17,7 +17,7 @@ from ligandry.sources.storage import small_table
 from ligandry.sources.tables import SCHEMAS
 from tests.brute_force.collection import Collection
 from tests.brute_force.library import is_number
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 
 def awkward_fingerprints() -> list[tuple]:
@@ -178,6 +178,14 @@ def test_hashed_pairs_are_true_and_nearly_complete(spark, medium_dir, medium):
     assert len(found) == len(set(found)) >= 0.97 * len(true)
 
 
+@pytest.mark.parametrize("block_bits", [1500, similarity_joins.BLOCK_BITS])
+def test_hashed_pairs_come_once_each_from_one_shuffle_of_the_rows(prints, collection, block_bits):
+    pairs = similarity_joins.likely_pairs(prints, 0.7, block_bits=block_bits)
+    plan = plan_of(pairs)
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+    assert_same_rows(pairs, collection.pairs(0.7))
+
+
 def test_approximate_neighbours_are_nearly_as_close_as_the_true_ones(spark, medium_dir, medium):
     ids, similarity = medium
     place, found = {key: n for n, key in enumerate(ids)}, np.zeros((len(ids), 5))
