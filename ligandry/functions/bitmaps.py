@@ -2,6 +2,7 @@
 
 For each bit, a bitmap marks the targets that have it. Adding up the bitmaps of a probe's bits, in
 binary with one bitmap per digit, counts what it shares with every target (Rinfret et al. 2001).
+The rarest bits go first, and the others are counted only for the pairs that can still match.
 """
 
 from collections.abc import Iterator
@@ -16,13 +17,15 @@ from ligandry.arrays import Columns, rows_of
 # So many targets, bits of targets and words per addition stay in a processor's cache.
 _CHUNK_ROWS = 4096
 _CHUNK_BITS = 1 << 18
-_BATCH_WORDS = 8192
+_BATCH_WORDS = 16000
+# Counting one pair alone costs about as much as counting this many by bitmaps.
+_PAIRS_PER_LOOKUP = 200
 
 
 def block_matches(probes: pa.Table, targets: pa.Table, bars: np.ndarray) -> Iterator[Columns]:
-    """The rows ``probe`` and ``target``, ``n_shared`` and ``similarity`` from a probe's bar upwards.
+    """The rows ``probe`` and ``target``, ``n_shared`` and ``similarity`` from a probe's bar on.
 
-    Both blocks hold ``fp_spec``, and ``on_bits`` as non-empty sets. The pairs come in bounded parts.
+    Both blocks hold ``fp_spec``, and ``on_bits`` as non-empty sets. Pairs come in bounded parts.
     """
     for spec in pc.unique(targets["fp_spec"]).drop_null():
         asking, answering = (
@@ -36,13 +39,13 @@ def block_matches(probes: pa.Table, targets: pa.Table, bars: np.ndarray) -> Iter
 
 
 class _Sets:
-    """Sets end to end, with each bit as its place among ``known``, or just beyond them."""
+    """Sets end to end. A bit's code is its place among ``known``, counted from 1, or else 0."""
 
     def __init__(self, sets: pa.ChunkedArray, known: pa.Array):
         self.sizes = pc.list_value_length(sets).to_numpy().astype(np.int64)
         self._starts = np.append(0, self.sizes.cumsum())
-        self._codes = pc.index_in(pc.list_flatten(sets), known).fill_null(len(known)).to_numpy()
-        self._unknown = len(known)
+        self._codes = pc.index_in(pc.list_flatten(sets), known).fill_null(-1).to_numpy() + 1
+        self._filler = len(known) + 1
 
     def runs(self, order: np.ndarray, most_rows: int) -> list[np.ndarray]:
         """The ordered rows in runs with a bounded number of rows and of bits."""
@@ -51,17 +54,17 @@ class _Sets:
         return [order[start:end] for start, end in pairwise([0, *cuts, len(order)])]
 
     def by_position(self, rows: np.ndarray) -> np.ndarray:
-        """A matrix with one column of codes per set, filled up with the unknown bit."""
+        """A matrix with one column of sorted codes per set, filled up with a code of no bit."""
         places, column = rows_of(self._starts, rows)
-        codes = np.full((self.sizes[rows].max(), len(rows)), self._unknown, np.int32)
+        codes = np.full((self.sizes[rows].max(), len(rows)), self._filler, np.int32)
         codes[places - self._starts[rows][column], column] = self._codes[places]
-        return codes
+        return np.sort(codes, axis=0)
 
     def bitmaps(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bitmaps over ``rows``, and which is each code's. Absent codes share an empty one."""
         places, column = rows_of(self._starts, rows)
         codes, n_words = self._codes[places], -(-len(rows) // 64)
-        present = np.bincount(codes, minlength=self._unknown + 1) > 0
+        present = np.bincount(codes, minlength=self._filler + 1) > 0
         which = present.cumsum() * present
         words = np.zeros((present.sum() + 1, n_words), np.int64)
         np.add.at(words.ravel(), which[codes] * n_words + (column >> 6), 1 << (column & 63))
@@ -72,7 +75,8 @@ def _set_matches(
     probe_sets: pa.ChunkedArray, target_sets: pa.ChunkedArray, bars: np.ndarray
 ) -> Iterator[Columns]:
     # Sets of like size and bar go together, so that one least count holds for all of their pairs.
-    known = pc.unique(pc.list_flatten(target_sets))
+    bits, counts = pc.value_counts(pc.list_flatten(target_sets)).flatten()
+    known = bits.take(pc.sort_indices(counts))
     probes, targets = _Sets(probe_sets, known), _Sets(target_sets, known)
     chunks = targets.runs(targets.sizes.argsort(kind="stable"), _CHUNK_ROWS)
     batch_rows = _BATCH_WORDS * 64 // max(len(chunks[0]), 512)
@@ -86,14 +90,25 @@ def _set_matches(
             needed = max(int(np.ceil(bar / (1 + bar) * (probes.sizes[rows[0]] + smallest))), 1)
             if needed > min(len(codes), largest):
                 continue
-            row, column, n_shared = _at_least(_digits_of_sum(words, which[codes]), needed)
+            row, column, n_shared = _sharing(words, which.take(codes), needed)
             probe, target = rows[row], chunk[column]
             similarity = n_shared / (probes.sizes[probe] + targets.sizes[target] - n_shared)
+            pairs = Columns(probe=probe, target=target, n_shared=n_shared, similarity=similarity)
             if (reaches := similarity >= bars[probe]).any():
-                pairs = Columns(probe=probe, target=target, n_shared=n_shared, similarity=similarity)
                 yield pairs[reaches]
 
 
+def _sharing(words: np.ndarray, chosen: np.ndarray, needed: int) -> tuple[np.ndarray, ...]:
+    """The probe, target and exact count of all pairs that share ``needed`` bits, and a few more."""
+    n_late = max(needed - 4 - (len(chosen) - needed) // 4, 0)
+    early, late = np.split(chosen, [len(chosen) - n_late])
+    row, column, counts = _at_least(_digits_of_sum(words, early), needed - n_late)
+    if n_late and len(row) * _PAIRS_PER_LOOKUP > chosen.shape[1] * words.shape[1] * 64:
+        return _at_least(_digits_of_sum(words, chosen), needed)
+    held = words.take((late * words.shape[1]).take(row, axis=1) + (column >> 6))
+    return row, column, counts + (held >> (column & 63) & 1).sum(axis=0)
+
+
 def _digits_of_sum(words: np.ndarray, chosen: np.ndarray) -> list[np.ndarray]:
     """Add up the bitmaps that each column has ``chosen``. The lowest binary digit comes first."""
     waiting = [[] for _ in range(len(chosen).bit_length())]

@@ -3,7 +3,7 @@
 The approximate search sorts the fingerprints by MinHash keys, several times over, and compares each
 with the others in its stretch of the sorted order. Its cost does not depend on how crowded chemical
 space is. The exact search starts from that answer: the worst neighbour found so far sets a bar for
-each compound, and a signature join then finds everything that clears it.
+each compound, and an exact join then finds the best that clear it.
 """
 
 import math
@@ -22,6 +22,8 @@ from ligandry.operators.skew import salted_join, top_per_group
 from ligandry.session import materialize, spread, supply_workers
 
 _STRETCH = 192
+# Enough orders to set useful bars. Any number gives the same exact neighbours.
+_ORDERS_FOR_BARS = 6
 
 
 def nearest_neighbours(
@@ -47,7 +49,7 @@ def nearest_neighbours(
     copies = top_per_group(members.where("n_copies > 1"), "node", "compound_id", wanted, "copy_no")
     rows = members.where("n_copies = 1").unionByName(copies.drop("copy_no"))
     rows = rows.withColumn("asks", F.expr("asks AND compound_id = node")).where("asks OR answers")
-    rows = _with_sort_keys(rows, members.count())
+    rows = _with_sort_keys(rows, members.count(), exact)
 
     best = _leading(_sorted_stretch_matches(rows, wanted, threshold), wanted)
     if exact:
@@ -56,7 +58,7 @@ def nearest_neighbours(
         )
         probes = rows.where("asks").drop("sort_keys").join(bars, "compound_id", "left")
         probes = materialize(spread(probes))
-        best = _leading(matches(probes, rows.where("answers"), threshold), wanted)
+        best = _leading(matches(probes, rows.where("answers"), threshold, wanted=wanted), wanted)
 
     lists = best.groupBy(F.expr("probe_id AS node")).agg(
         F.expr("sort_array(collect_list(struct(place, target_id, similarity))) AS found")
@@ -98,13 +100,14 @@ def _leading(found: DataFrame, wanted: int) -> DataFrame:
     return top_per_group(found, "probe_id", "similarity DESC, target_id", wanted, "place")
 
 
-def _with_sort_keys(rows: DataFrame, n_rows: int) -> DataFrame:
+def _with_sort_keys(rows: DataFrame, n_rows: int, for_bars: bool) -> DataFrame:
     """In a larger table a stretch shares a longer key prefix, so more orders keep the recall up.
 
     The exponent is log 0.5 / log 0.08: the similarity of a good neighbour against a random pair's.
     """
     supply_workers(rows.sparkSession)
     n_orders = 2 + math.ceil(2 * (n_rows / _STRETCH) ** 0.27)
+    n_orders = min(n_orders, _ORDERS_FOR_BARS) if for_bars else n_orders
     keyed = spread(rows).withColumn("sort_keys", minhash_keys("on_bits", n_orders))
     return materialize(keyed.drop("node", "n_copies"))
 

@@ -108,6 +108,20 @@ def test_nearest_neighbours_among_copies_and_ties(prints, collection):
     assert_same_rows(nearest_neighbours(prints, 3), collection.neighbours(3, 0.3))
 
 
+def test_loose_matches_are_exact_in_small_blocks_and_shuffle_no_pairs(prints, collection):
+    found = similarity_joins.matches(prints, prints, 0.3, block_bits=2000)
+    assert "Exchange" not in plan_of(found)
+    assert_same_rows(found.where("probe_id < target_id").drop("n_shared"), collection.pairs(0.3))
+
+
+def test_a_block_of_copies_returns_only_the_wanted_matches(spark):
+    columns = ["id AS compound_id", "'a' AS fp_spec", "array(1) AS on_bits"]
+    copies = spark.range(600).selectExpr(*columns)
+    found = rows_of(similarity_joins.matches(copies, copies, 0.3, wanted=2))
+    assert {(probe, target, 1, 1) for probe in range(600) for target in (0, 1)} <= set(found)
+    assert len(found) < 600 * 20
+
+
 def test_approximate_neighbours_are_the_same_however_rows_are_stored(prints):
     first = rows_of(nearest_neighbours(prints, exact=False))
     assert_same_rows(nearest_neighbours(prints.repartition(3), exact=False), first)
