@@ -1 +1 @@
-"""Activity models and maps of descriptor space, fitted with MLlib."""
+"""Activity models and maps of descriptor space."""
