@@ -10,7 +10,7 @@ import pytest
 
 from ligandry.operators import analogues, diversity, graphs, screening, similarity_joins
 from ligandry.operators.fingerprints import one_per_compound
-from ligandry.operators.neighbours import nearest_neighbours
+from ligandry.operators.neighbours import estimate_from_neighbours, nearest_neighbours
 from ligandry.plans import neighbourhoods
 from ligandry.session import materialize
 from ligandry.sources.storage import small_table
@@ -132,6 +132,13 @@ def test_neighbours_can_be_limited_to_part_of_the_collection(prints, collection)
     assert_same_rows(found, collection.neighbours(5, 0.3, range(2001, 5000), range(-50, 2500)))
 
 
+def test_estimates_from_neighbours_need_no_signatures(prints, collection, monkeypatch):
+    monkeypatch.setattr(similarity_joins, "_prefix_signatures", None)
+    labelled = prints.selectExpr("*", "IF(compound_id < 2500, 5D, NULL) AS activity")
+    found = estimate_from_neighbours(labelled, 1).where("estimate IS NOT NULL").drop("estimate")
+    assert_same_rows(found, collection.neighbours(1, 0.3, range(2500, 5000), range(-50, 2500)))
+
+
 def test_series_are_the_connected_components(prints, collection):
     assert_same_rows(analogues.analogue_series(prints), collection.series(0.7))
 
