@@ -41,3 +41,10 @@ def test_pairs_that_lie_too_close_or_lack_a_value_are_left_out(prints):
     pairs = similarity_joins.similar_pairs(valued, 0.7, differing_by={"value": 2})
     known = [pair for pair in Collection(ROWS).pairs(0.7) if pair[0] % 5 and pair[1] % 5]
     assert_same_rows(pairs, [pair for pair in known if abs(pair[0] % 5 - pair[1] % 5) >= 2])
+
+
+def test_probes_find_smaller_and_larger_targets_in_another_table(prints):
+    probes, targets = (prints.where(f"pmod(compound_id, 2) = {side}") for side in (0, 1))
+    found = similarity_joins.matches(probes, targets, 0.7).drop("n_shared")
+    across = [pair for pair in Collection(ROWS).pairs(0.7) if (pair[0] + pair[1]) % 2]
+    assert_same_rows(found, [(b, a, s) if a % 2 else (a, b, s) for a, b, s in across])
