@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ligandry.functions import gap_codes
 from ligandry.functions.bitsets import minhash_keys, similarity_matrix
 from ligandry.operators.fingerprints import with_representatives
 from ligandry.operators.ordering import number_rows
@@ -56,8 +57,7 @@ def nearest_neighbours(
         bars = best.where(f"place = {wanted}").selectExpr(
             "probe_id AS compound_id", "similarity AS bar", "target_id AS last_id"
         )
-        probes = rows.where("asks").drop("sort_keys").join(bars, "compound_id", "left")
-        probes = materialize(spread(probes))
+        probes = materialize(rows.where("asks").drop("sort_keys").join(bars, "compound_id", "left"))
         best = _leading(matches(probes, rows.where("answers"), threshold, wanted=wanted), wanted)
 
     lists = best.groupBy(F.expr("probe_id AS node")).agg(
@@ -108,7 +108,7 @@ def _with_sort_keys(rows: DataFrame, n_rows: int, for_bars: bool) -> DataFrame:
     supply_workers(rows.sparkSession)
     n_orders = 2 + math.ceil(2 * (n_rows / _STRETCH) ** 0.27)
     n_orders = min(n_orders, _ORDERS_FOR_BARS) if for_bars else n_orders
-    keyed = spread(rows).withColumn("sort_keys", minhash_keys("on_bits", n_orders))
+    keyed = rows.withColumn("sort_keys", minhash_keys("on_bits", n_orders))
     return materialize(keyed.drop("node", "n_copies"))
 
 
@@ -118,6 +118,7 @@ def _sorted_stretch_matches(rows: DataFrame, wanted: int, threshold: float) -> D
     def best_in_stretch(stretch: pa.Table) -> pa.Table:
         ids, first = np.unique(stretch["compound_id"].to_numpy(), return_index=True)
         stretch = stretch.take(first)
+        stretch = stretch.append_column("on_bits", gap_codes.decode(stretch["coded"]))
         similarity = similarity_matrix(stretch, stretch)
         eligible = stretch["asks"].to_numpy()[:, None] & stretch["answers"].to_numpy()
         probe, target = np.nonzero(eligible & (similarity >= threshold))
@@ -130,8 +131,9 @@ def _sorted_stretch_matches(rows: DataFrame, wanted: int, threshold: float) -> D
     order = ["order_no", "fp_spec", "key", F.xxhash64("order_no", "compound_id")]
     places = number_rows(keys, order, "place")
     stretches = places.selectExpr("compound_id", f"(place - 1) DIV {_STRETCH} AS stretch_no")
+    coded = rows.withColumn("coded", gap_codes.gap_coded("on_bits")).drop("on_bits", "sort_keys")
     return (
-        spread(stretches.join(rows.drop("sort_keys").hint("merge"), "compound_id"), "stretch_no")
+        spread(stretches.join(coded.hint("merge"), "compound_id"), "stretch_no")
         .groupBy("stretch_no")
         .applyInArrow(best_in_stretch, "probe_id bigint, target_id bigint, similarity double")
         .distinct()
