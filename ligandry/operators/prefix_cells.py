@@ -4,7 +4,8 @@ Two sets that share s bits share one of the first n - s + 1 of either, in any co
 (Chaudhuri, Ganti and Kaushik 2006). Each of those bits sends the whole set to a cell (Vernica,
 Carey and Li 2010). There, sets of fitting sizes are paired by their next shared bit, sifted by
 their sketches and measured. Only the meeting under a pair's first two shared bits reports it. So
-neither signatures nor pairs are shuffled, and the shuffle grows in step with the table.
+neither signatures nor pairs are shuffled, and the shuffle grows in step with the table. Sets travel
+as ``gap_codes``.
 """
 
 import math
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ligandry.arrays import Columns
+from ligandry.functions import gap_codes
 from ligandry.functions.sql import constant_array, double
 from ligandry.operators.skew import Lookup
 from ligandry.session import materialize, supply_workers, task_count
@@ -30,6 +32,7 @@ _TASK_BITS = 1 << 24
 _SIFTED = 1 << 13
 _MEASURED = 1 << 16
 _SKETCH_BITS = 256
+_SCATTER = 0x61C8864680B583EB
 _COLUMNS = ["probe_id", "target_id", "n_shared", "similarity"]
 
 
@@ -51,12 +54,14 @@ def with_prefixes(
     )
 
 
-def in_tiles(placed: DataFrame, cell: list[str], stripe_bits: int) -> DataFrame:
+def in_tiles(
+    placed: DataFrame, cell: list[str], stripe_bits: int, n_bits: str = "size(on_bits)"
+) -> DataFrame:
     """Give each row of a cell a ``stripe``, and repeat it for each tile ``low``, ``high`` of two.
 
     A cell of at most ``stripe_bits`` is one stripe, and so one tile.
     """
-    stripes = F.expr(f"int(ceil(sum(size(on_bits)) / {stripe_bits})) AS n_stripes")
+    stripes = F.expr(f"int(ceil(sum({n_bits}) / {stripe_bits})) AS n_stripes")
     crowded = Lookup.store(placed.groupBy(cell).agg(stripes).where("n_stripes > 1"))
     return (
         crowded.join_to(placed, cell, "left", salt_by="compound_id")
@@ -92,28 +97,39 @@ def cell_matches(
         rows, (_, low, high) = pa.Table.from_batches(batches), (n.as_py() for n in tile)
         rows = rows.append_column("spec", pc.index_in(rows["fp_spec"], pc.unique(rows["fp_spec"])))
         for one, other in {(low, high), (high, low)}:
-            sides = _Side(rows, one, "n_asking", ranks), _Side(rows, other, "n_answering", ranks)
+            sides = _Side(rows, one, "n_asking"), _Side(rows, other, "n_answering")
             for probe, target in _meetings(*sides, threshold, larger_asks):
                 yield _measured(*sides, probe, target, threshold, larger_asks, gaps)
 
     supply_workers(sets.sparkSession)
-    ranks = np.array(rarity)
-    token = f"shiftleft({constant_array(rarity)}[int(bit & {len(rarity) - 1})], 48) ^ bit"
-    rarest_first = f"sort_array(transform(on_bits, bit -> struct({token}, bit AS bit))).bit"
-    sets = materialize(sets.withColumn("on_bits", F.expr(rarest_first)))
-    sets = sets.selectExpr("*", "greatest(n_asking, n_answering) AS n_places")
-    n_rows, n_bits = sets.selectExpr("sum(n_places)", "sum(1D * n_places * size(on_bits))").first()
+    short_form = {
+        "coded": gap_codes.gap_coded("tokens"),
+        "n_bits": F.size("tokens"),
+        "rarest": F.expr("slice(tokens, 1, greatest(n_asking, n_answering))"),
+    }
+    sets = materialize(_as_tokens(sets, rarity).withColumns(short_form).drop("tokens"))
+    n_rows, n_bits = sets.selectExpr("sum(size(rarest))", "sum(1D * size(rarest) * n_bits)").first()
     n_cells = 1 + (n_rows or 0) // _CELL_ROWS
-    leading = "posexplode(slice(on_bits, 1, n_places)) AS (place, bit)"
-    placed = sets.selectExpr("*", leading).selectExpr(
-        "* EXCEPT (n_places, bit)",
-        f"pmod(xxhash64(fp_spec, bigint(bit)), {n_cells}) AS cell",
+    placed = sets.selectExpr("*", "posexplode(rarest) AS (place, token)").selectExpr(
+        "* EXCEPT (rarest, token)", f"pmod(xxhash64(fp_spec, token), {n_cells}) AS cell"
     )
     keys = ["cell", "low", "high"]
     n_tasks = max(task_count(sets.sparkSession), math.ceil((n_bits or 0) / _TASK_BITS))
-    tiles = in_tiles(placed, ["cell"], STRIPE_BITS).repartition(n_tasks, *keys)
+    tiles = in_tiles(placed, ["cell"], STRIPE_BITS, "n_bits").drop("n_bits")
     schema = "{} bigint, {} bigint, {} int, {} double".format(*_COLUMNS)
-    return tiles.groupBy(keys).applyInArrow(measure, schema)
+    return tiles.repartition(n_tasks, *keys).groupBy(keys).applyInArrow(measure, schema)
+
+
+def _as_tokens(sets: DataFrame, rarity: Sequence[int]) -> DataFrame:
+    """Put sorted ``tokens`` in place of the bits: one small number for each, the rarest lowest."""
+    n_low = (len(rarity) - 1).bit_length()
+    ends = sets.selectExpr("min(array_min(on_bits))", "max(array_max(on_bits))").first()
+    lowest, highest = ((end or 0) >> n_low for end in ends)
+    ranks = constant_array(np.argsort(rarity, kind="stable").argsort().tolist())
+    rank = f"shiftleft({ranks}[int(bit & {len(rarity) - 1})], {(highest - lowest).bit_length()})"
+    token = f"{rank} | (shiftright(bigint(bit), {n_low}) - ({lowest}L))"
+    tokens = f"sort_array(transform(on_bits, bit -> {token})) AS tokens"
+    return sets.selectExpr("* EXCEPT (on_bits)", tokens)
 
 
 class _Side:
@@ -123,22 +139,22 @@ class _Side:
     within a set. One that may need only one shared bit also has an entry whose second is its first.
     """
 
-    def __init__(self, rows: pa.Table, stripe: int, prefix: str, ranks: np.ndarray):
+    def __init__(self, rows: pa.Table, stripe: int, prefix: str):
         in_prefix = rows["place"].to_numpy() < rows[prefix].to_numpy()
         self.rows = rows = rows.filter(in_prefix & (rows["stripe"].to_numpy() == stripe))
-        bits = pc.list_flatten(rows["on_bits"]).to_numpy()
-        self.tokens = ranks.take(bits & len(ranks) - 1) << 48 ^ bits
-        size = pc.list_value_length(rows["on_bits"]).to_numpy()
+        sets = gap_codes.decode(rows["coded"])
+        self.tokens = tokens = sets.flatten().to_numpy()
+        size = sets.value_lengths().to_numpy()
         start, length = size.cumsum() - size, rows[prefix].to_numpy()
         first, needs_two = start + rows["place"].to_numpy(), length < size
         second, row = _ranges(first + needs_two, start + length - first)
-        both = bits[first].astype(np.int64)[row] * 0x2545F4914F6CDD1D + bits[second]
-        key = both * 0x61C8864680B583EB >> 32 << 32 | size[row]
+        both = tokens[first][row] * 0x2545F4914F6CDD1D + tokens[second]
+        key = both * _SCATTER >> 32 << 32 | size[row]
         self.entries = Columns(key=key, row=row, second=second)[key.argsort()]
         ids, spec = rows["compound_id"].to_numpy().astype(np.int64), rows["spec"].to_numpy()
         self.sets = Columns(id=ids, spec=spec, size=size, start=start, first=first)
         folded, owner = np.zeros((len(size), _SKETCH_BITS), np.uint8), np.arange(len(size))
-        slots = (owner * _SKETCH_BITS).repeat(size) + (bits & _SKETCH_BITS - 1)
+        slots = (owner * _SKETCH_BITS).repeat(size) + (tokens * _SCATTER >> 56 & _SKETCH_BITS - 1)
         np.add.at(folded.ravel(), slots, np.uint8(1))
         self.sketches = np.packbits(folded & 1, axis=1).view(np.uint64).take(self.entries.row, 0)
 

@@ -4,12 +4,13 @@ from unittest.mock import Mock
 
 import pytest
 
-from ligandry.operators import prefix_cells, similarity_joins
+from ligandry.operators import analogues, prefix_cells, similarity_joins
 from ligandry.operators.fingerprints import one_per_compound
 from ligandry.sources.storage import small_table
 from ligandry.sources.tables import SCHEMAS
 from tests.brute_force.collection import Collection
 from tests.helpers import assert_same_rows
+from tests.test_shuffle_sizes import random_prints, times_shuffled
 from tests.test_similarity import awkward_fingerprints
 
 ROWS = awkward_fingerprints()
@@ -48,3 +49,8 @@ def test_probes_find_smaller_and_larger_targets_in_another_table(prints):
     found = similarity_joins.matches(probes, targets, 0.7).drop("n_shared")
     across = [pair for pair in Collection(ROWS).pairs(0.7) if (pair[0] + pair[1]) % 2]
     assert_same_rows(found, [(b, a, s) if a % 2 else (a, b, s) for a, b, s in across])
+
+
+def test_clustering_sends_sets_to_their_cells_in_a_short_form(spark):
+    """Each of these sets goes to 22 cells."""
+    assert times_shuffled(random_prints(spark), analogues.sphere_exclusion) < 10
