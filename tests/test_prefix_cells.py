@@ -1,5 +1,6 @@
 """The join for large tables of sparse fingerprints, against measuring every pair."""
 
+from functools import partial
 from unittest.mock import Mock
 
 import pytest
@@ -54,3 +55,8 @@ def test_probes_find_smaller_and_larger_targets_in_another_table(prints):
 def test_clustering_sends_sets_to_their_cells_in_a_short_form(spark):
     """Each of these sets goes to 22 cells."""
     assert times_shuffled(random_prints(spark), analogues.sphere_exclusion) < 10
+
+
+def test_hit_expansion_sends_sets_to_their_cells_in_a_short_form(spark):
+    expand = partial(analogues.expand_hits, starts="compound_id < 9")
+    assert times_shuffled(random_prints(spark), expand) < 10
