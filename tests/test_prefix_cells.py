@@ -60,3 +60,7 @@ def test_clustering_sends_sets_to_their_cells_in_a_short_form(spark):
 def test_hit_expansion_sends_sets_to_their_cells_in_a_short_form(spark):
     expand = partial(analogues.expand_hits, starts="compound_id < 9")
     assert times_shuffled(random_prints(spark), expand) < 10
+
+
+def test_series_send_sets_to_their_cells_in_a_short_form(spark):
+    assert times_shuffled(random_prints(spark), analogues.analogue_series) < 10
