@@ -5,16 +5,17 @@ import shutil
 import weakref
 from dataclasses import replace
 from statistics import correlation, fmean
+from threading import Barrier
 
 import pytest
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from ligandry.functions.descriptors import DESCRIPTORS
-from ligandry.models import forest
+from ligandry.models import forest, node_table
 from ligandry.models.features import Features
 from ligandry.models.forest import ForestSettings
-from ligandry.models.node_table import NODE_BYTES
+from ligandry.models.node_table import NODE_BYTES, NodeTable
 from ligandry.plans import modelling
 from tests.brute_force.forests import children_of, depth_of, explained, trees_of
 from tests.brute_force.library import Library, is_number
@@ -173,3 +174,22 @@ def test_explanations_follow_each_path_step_by_step(spark, medium_dir, stored, c
     assert_same_rows(found, wanted)
     usable = [(row["tpsa"], row["credits"]["tpsa"]) for row in collection if row["usable"]]
     assert correlation(*zip(*usable)) <= -0.4
+
+
+def test_the_next_block_is_fetched_while_rows_pass_through_one(spark, small, monkeypatch):
+    in_two = in_blocks_of(small[0], sum(small[0].nodes.tree_sizes[:3]))
+    both_busy, fetch, store = Barrier(2, timeout=30), NodeTable.block, node_table.materialize
+
+    def fetching(table, start):
+        if start:
+            both_busy.wait()
+        return fetch(table, start)
+
+    def storing(rows):
+        both_busy.wait()
+        return store(rows)
+
+    monkeypatch.setattr(NodeTable, "block", fetching)
+    monkeypatch.setattr(node_table, "materialize", storing)
+    rows = noisy_rows(spark, 50)
+    assert sorted(rows_of(in_two.predict(rows))) == sorted(rows_of(small[0].predict(rows)))
