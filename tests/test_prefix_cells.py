@@ -54,13 +54,13 @@ def test_probes_find_smaller_and_larger_targets_in_another_table(prints):
 
 def test_clustering_sends_sets_to_their_cells_in_a_short_form(spark):
     """Each of these sets goes to 22 cells."""
-    assert times_shuffled(random_prints(spark), analogues.sphere_exclusion) < 10
+    assert times_shuffled(random_prints(spark), analogues.sphere_exclusion) < 5.8
 
 
 def test_hit_expansion_sends_sets_to_their_cells_in_a_short_form(spark):
     expand = partial(analogues.expand_hits, starts="compound_id < 9")
-    assert times_shuffled(random_prints(spark), expand) < 10
+    assert times_shuffled(random_prints(spark), expand) < 5.8
 
 
 def test_series_send_sets_to_their_cells_in_a_short_form(spark):
-    assert times_shuffled(random_prints(spark), analogues.analogue_series) < 10
+    assert times_shuffled(random_prints(spark), analogues.analogue_series) < 5.8

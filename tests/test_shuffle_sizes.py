@@ -60,4 +60,4 @@ def test_copies_are_found_without_shuffling_the_other_sets(prints, monkeypatch,
 
 def test_estimates_from_neighbours_shuffle_the_sets_in_a_short_form(prints):
     labelled = prints.selectExpr("*", "IF(compound_id % 2 = 0, 5D, NULL) AS activity")
-    assert times_shuffled(labelled, neighbours.estimate_from_neighbours) < 8
+    assert times_shuffled(labelled, neighbours.estimate_from_neighbours) < 3.9
