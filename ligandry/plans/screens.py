@@ -94,7 +94,7 @@ def _keyed(spark: SparkSession, data_dir: str, *parts: str) -> tuple[DataFrame,
     compounds = inputs.entries(spark, data_dir).toDF("id", "input_smiles")
     queries = read_table(spark, data_dir, "screen_queries").select("query_id", "input_smiles")
     both = compounds.selectExpr("*", "false AS is_query").union(queries.selectExpr("*", "true"))
-    decoded = valid_structures(both, *fingerprinter.parts, *parts)
+    decoded = valid_structures(both, *fingerprinter.parts, *parts, settled=True)
     prints = materialize(fingerprinter.fingerprint_decoded(decoded, ["id", "is_query", *parts]))
     return (
         prints.where("NOT is_query").withColumnRenamed("id", "source_pos").drop("is_query"),
